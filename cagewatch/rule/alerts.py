@@ -1,10 +1,12 @@
-"""The rule body: from metric rows to the transactions behind each patron's latest alert.
+"""The rule body: from metric rows to each patron's latest alert, its cases and its transactions.
 
 Nothing here reads or writes a named table, so the body serves any feed that has the metric schema.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,68 +32,50 @@ from cagewatch.workspace import materialize
 CASE_HASH = "transmonitoringcasehashval"
 ALERT_COLUMNS = (*METRIC_COLUMNS, *WINDOW_COLUMNS, CASE_HASH, "customername", "ruleid")
 
-_PATRON = ("ptnid", "run")
+_PATRON_IN_RUN = ("ptnid", "run")
 
 
 def apply_rule(metric_rows: DataFrame, customers: DataFrame, run: Run) -> DataFrame:
     """Every transaction in each patron's latest recent alerting window, with its case hash.
 
-    ``metric_rows`` has the `METRIC_COLUMNS`; repeated rows all count. ``customers`` has
-    ``customernumber`` and ``customername``. The result has the `ALERT_COLUMNS`.
+    ``metric_rows`` has the `METRIC_COLUMNS` and ``customers`` has ``customernumber`` and
+    ``customername``; neither needs unique keys. Repeated rows all count, but the result, which has
+    the `ALERT_COLUMNS`, shows a property's transaction id once: under the window that ends last.
     """
-    return alert_transactions(counted_rows(metric_rows, run), customers, RunSet([run])).drop("run")
-
-
-def counted_rows(metric_rows: DataFrame, run: Run) -> DataFrame:
-    """The metric rows that a single run counts, materialized and marked as run 0."""
-    reviewed = metric_rows.withColumn("trans_date", F.to_date("transdt")).where(
-        run.review_window.holds("trans_date")
-    )
-    counted = qualifying(reviewed, run.settings.min_amount).select(*METRIC_COLUMNS)
-    return materialize(counted).withColumn("run", F.lit(0))
-
-
-def chosen_windows(counted: DataFrame, runs: RunSet) -> DataFrame:
-    """Per run and patron, the latest alerting window, provided that it is recent."""
-    own_length = runs.column(lambda run: run.settings.rolling_days)
-    by_length = {
-        length: rolling_columns(_PATRON, length)
-        for length in sorted({run.settings.rolling_days for run in runs})
-    }
-    windows = daily_totals(counted, _PATRON).withColumns(
-        {
-            name: F.coalesce(*[F.when(own_length == n, of[name]) for n, of in by_length.items()])
-            for name in (START, COUNT, AMOUNT)
-        }
-    )
-    recent = windows.where(F.col(END) >= runs.column(lambda run: run.recent_ends.start))
-    return latest_alerts(recent, runs.alert_test, _PATRON).select(*_PATRON, *WINDOW_COLUMNS)
-
-
-def alert_transactions(counted: DataFrame, customers: DataFrame, runs: RunSet) -> DataFrame:
-    """``run`` and the `ALERT_COLUMNS` for all runs. ``counted`` is read several times."""
-    hot = HotKeys.find(counted, ["ptnid"])
-
-    def inside(windows: DataFrame) -> DataFrame:
-        return hot.join(counted, windows, _PATRON, spread_by=["transid"]).where(is_inside_window())
-
-    rule_id = runs.column(lambda run: run.rule_id)
-    head = case_hash_head(rule_id)
-    is_large = (F.col(COUNT) > hot_key_rows(counted.sparkSession)) if hot else None
-    hashed = sorted_id_digests(
-        inside(chosen_windows(counted, runs)), [*_PATRON, *WINDOW_COLUMNS], head, "transid", is_large
-    )
-    names = customers.select(F.col("customernumber").alias("ptnid"), "customername")
-    alerts = inside(hashed.join(names, "ptnid", "left")).withColumns(
-        {CASE_HASH: F.try_element_at("digests", head), "ruleid": rule_id}
-    )
-    # A transaction comes more than once if it is in two metrics, if its patron is listed twice, or
-    # if several patrons share its id. The remaining columns only make the choice repeatable.
-    keys = ("transid", "src_property", "run")
-    ties = [name for name in (*METRIC_COLUMNS, "customername") if name not in (*keys, "ptnid")]
-    return first_per_key(alerts.select("run", *ALERT_COLUMNS), keys, [F.desc(END), "ptnid", *ties])
-
-
-def case_hash_head(rule_id: Column) -> Column:
+    rows = metric_rows.withColumns({"trans_date": F.to_date("transdt"), "is_repeat": F.lit(False)})
+    alerts = CountedRows.choose(rows, RunSet([run])).alerts(customers).transactions()
+    # The columns after the patron only make the choice among equals repeatable.
+    order = [F.desc(END), "ptnid", *METRIC_COLUMNS, "customername"]
+    return first_per_key(alerts.select(*ALERT_COLUMNS), ["transid", "src_property"], order)
+
+
+def case_hash_head() -> Column:
     """What precedes the sorted transaction ids in a case hash; null if the source is null."""
-    return F.concat(F.col("ptnid").cast("string"), rule_id, "transsource")
+    return F.concat(F.col("ptnid").cast("string"), "ruleid", "transsource")
+
+
+@dataclass(frozen=True)
+class CountedRows:
+    """The metric rows that any of the runs counts, stored once however many runs count them.
+
+    ``is_counted`` tells, for a row paired with a ``run``, whether that run is one of them.
+    """
+
+    rows: DataFrame
+    runs: RunSet
+    is_counted: Column
+
+    @classmethod
+    def choose(
+        cls, metric_rows: DataFrame, runs: RunSet, visible_to: Column | None = None
+    ) -> CountedRows:
+        """Keep the rows in some run's review window that reach its minimum amount.
+
+        Beside the `METRIC_COLUMNS`, rows have their ``trans_date``, and ``is_repeat`` if they count
+        without being listed. ``visible_to`` is a `RunSet.mask` of the runs that may see a row.
+        """
+        def counts(run: Run) -> Column:
+            is_reviewed = run.review_window.holds("trans_date")
+            return is_reviewed & (F.col("qualifieddebitamt") >= run.settings.min_amount)
+
+        raise NotImplementedError
