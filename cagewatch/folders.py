@@ -19,3 +19,9 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     file_system, path = locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def size_in_bytes(spark: SparkSession, *folders: str) -> int:
+    """The total size of the files in the folders."""
+    located = (locate(spark, folder) for folder in folders)
+    return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 MONEY = "decimal(14,2)"
 MONEY_TOTAL = "decimal(24,2)"

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
+
+# A filter tests at most this many separate ranges; beyond that it tests the span of them all.
+_MAX_RANGES = 64
 
 
 def add_days(day: date, days: int) -> date:
@@ -32,33 +32,43 @@ class DateRange:
     def __iter__(self) -> Iterator[date]:
         return map(date.fromordinal, range(self.start.toordinal(), self.end.toordinal() + 1))
 
+    def __contains__(self, day: date) -> bool:
+        return self.start <= day <= self.end
+
     def __str__(self) -> str:
         return f"{self.start} to {self.end}"
 
     def holds(self, column: str) -> Column:
-        """Whether a date column lies in the range."""
-        return F.col(column).between(date_literal(self.start), date_literal(self.end))
+        """Whether a date or timestamp column lies in the range."""
+        return covering_filter([self], column)
 
 
 ALL_DAYS = DateRange(date.min, date.max)
 
 
-def covering_filter(ranges: Iterable[DateRange], column: str, max_tests: int = 64) -> Column:
-    """A short filter, for a scan to push down, that keeps at least the dates in all the ranges."""
+def covering_filter(ranges: Iterable[DateRange], column: str, until: str | None = None) -> Column:
+    """A short filter, for a scan to push down, that keeps at least the rows dated in any range.
+
+    With ``until``, rows last from ``column`` to that column and are kept if they overlap a range.
+    """
     merged: list[DateRange] = []
     for days in sorted(ranges):
         if merged and days.start <= add_days(merged[-1].end, 1):
             merged[-1] = DateRange(merged[-1].start, max(merged[-1].end, days.end))
         else:
             merged.append(days)
-    if len(merged) > max_tests:
+    if len(merged) > _MAX_RANGES:
         merged = [DateRange(merged[0].start, merged[-1].end)]
-    return reduce(operator.or_, [days.holds(column) for days in merged], F.lit(False))
+    tests = [
+        f"`{until or column}` >= DATE '{days.start}' AND `{column}` < DATE '{days.end}' + 1"
+        for days in merged
+    ]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def date_literal(day: date) -> Column:
     """A date constant that is exact for every year from 1 to 9999."""
-    return F.expr(f"DATE '{day.isoformat()}'")
+    return F.expr(f"DATE '{day}'")
 
 
 def week_start(day: Column | str) -> Column:

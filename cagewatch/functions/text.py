@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, functions as F
 
 from cagewatch.functions.amounts import MONEY
 

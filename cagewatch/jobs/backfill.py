@@ -6,21 +6,22 @@ import logging
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.functions.dates import DateRange
+from cagewatch.jobs.daily import InvalidArguments
 from cagewatch.jobs.filing import file_alerts
 from cagewatch.rule.alerts import CASE_HASH
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import Run, RunSet
 from cagewatch.sinks.case_store import CaseStore
-from cagewatch.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def backfill(process_dates: DateRange, like: Run, inputs: RuleInputs, store: CaseStore) -> DataFrame:
+def backfill(
+    process_dates: DateRange, like: Run, inputs: RuleInputs, store: CaseStore
+) -> DataFrame:
     """File, as lookback, the cases that a run ``like`` this one would have raised on each date.
 
     The store ends as after single runs made oldest first, but many dates share one pass over the
@@ -28,13 +29,14 @@ def backfill(process_dates: DateRange, like: Run, inputs: RuleInputs, store: Cas
     or not, with ``dates_seen``, the number of dates that gave it.
     """
     if process_dates.start > process_dates.end:
-        raise ValueError(f"There are no process dates from {process_dates}.")
+        raise InvalidArguments(f"there are no process dates from {process_dates}")
+    every_run = (replace(like, process_date=day, is_lookback=True) for day in process_dates)
     sightings = []
-    for runs in RunSet.passes(replace(like, process_date=d, is_lookback=True) for d in process_dates):
-        alerts = materialize(inputs.alerts(runs))
-        _, counts = file_alerts(alerts, runs, store)
+    for runs in RunSet.passes(every_run):
+        alerts = inputs.alerts(runs).materialized()
+        _, counts = file_alerts(alerts, store)
         for run, run_counts in zip(runs, counts):
             logger.info("Lookback for %s: %s", run.process_date, run_counts)
-        sightings.append(alerts.select(CASE_HASH, "run").dropna().distinct())
+        sightings.append(alerts.cases.select(CASE_HASH).dropna())
     found = reduce(DataFrame.unionByName, sightings)
     return found.groupBy(CASE_HASH).agg(F.count("*").alias("dates_seen"))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession, functions as F
 
 from cagewatch.functions.dates import ALL_DAYS, DateRange
 from cagewatch.sinks.parquet import ParquetTable, append_missing
@@ -38,7 +37,7 @@ class LineLoader:
         self.quarantine = ParquetTable(spark, folder, QUARANTINE, partition_by="load_date")
 
     def load(self, zone: LandingZone, days: DateRange = ALL_DAYS) -> None:
-        """Put each line of the given file days into exactly one table, unless it is there already."""
+        """Put each line of the file days into exactly one table, unless it is there already."""
         parsed = materialize(parse_lines(zone.read(days)))
         is_valid = F.col("reason").isNull()
         append_missing(self.accepted, parsed.where(is_valid), days.holds("load_date"))

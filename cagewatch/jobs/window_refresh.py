@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, money_total
+from cagewatch.functions.dates import covering_filter
 from cagewatch.rule.settings import RuleSettings
 from cagewatch.rule.windows import (
     AMOUNT,
@@ -14,13 +16,14 @@ from cagewatch.rule.windows import (
     WINDOW_TYPES,
     qualifying,
     rolling_columns,
+    rolling_windows,
     trailing_days,
 )
-from cagewatch.sinks.change_table import SIGN, ChangeTable, signed, signed_changes
+from cagewatch.sinks.change_table import SIGN, ChangeTable, signed, signed_changes, touched_days
 from cagewatch.sinks.transactions import TRANSACTION_AMOUNTS, merge_versions
 from cagewatch.sources.metrics import MetricCatalog
 from cagewatch.sources.specs import TableSpec
-from cagewatch.workspace import temporary_table
+from cagewatch.workspace import materialize
 
 DAILY_WINDOWS = TableSpec(
     "daily_windows",
@@ -50,32 +53,53 @@ class WindowTable:
         self.transactions = ChangeTable(spark, folder, TRANSACTION_AMOUNTS)
         self.windows = ChangeTable(spark, folder, DAILY_WINDOWS)
 
-    def apply(self, versions: DataFrame) -> DataFrame:
-        """Take in delivered versions and report the windows that they insert, update or delete.
+    def apply(self, versions: DataFrame) -> list[int]:
+        """Take in delivered versions, and return the numbers of the refreshes that this made.
 
         Only windows that hold a changed day are recomputed, and known versions change nothing.
-        Changes that a stopped refresh left unapplied are caught up and reported too.
+        Changes that a stopped refresh left unapplied are caught up first.
         """
         merge_versions(self.transactions, versions)
         applied = []
         for batch, changes in self.transactions.unapplied_changes(self.windows):
             deltas = daily_deltas(changes, self.catalog, self.settings)
-            with temporary_table(self.spark, deltas) as deltas:
-                self.windows.commit(batch, self._window_changes(deltas))
+            if batch == 0:
+                self.windows.insert(batch, rolling_windows(deltas, self.settings.rolling_days))
+            else:
+                self.windows.commit(batch, self._window_changes(materialize(deltas)))
             applied.append(batch)
-        return _change_report(self.windows.changes(*applied))
+        return applied
+
+    def changed_windows(self, refreshes: Sequence[int]) -> DataFrame:
+        """The windows that some refreshes inserted, updated or deleted, with old and new totals."""
+        key = DAILY_WINDOWS.key
+        sides = [
+            F.expr(f"max({column}) FILTER (WHERE {SIGN} = {sign}) AS {side}_{name}")
+            for side, sign in (("old", -1), ("new", 1))
+            for name, column in (("count", COUNT), ("amount", AMOUNT))
+        ]
+        change_type = (
+            F.when(F.min(SIGN) > 0, "inserted")
+            .when(F.max(SIGN) < 0, "deleted")
+            .otherwise("updated")
+        )
+        return (
+            self.windows.changes(*refreshes)
+            .repartition(*key)
+            .groupBy(*key, COUNT, AMOUNT)
+            .agg(F.sum(SIGN).alias(SIGN))
+            .where(f"{SIGN} != 0")
+            .groupBy(*key)
+            .agg(change_type.alias("change_type"), *sides)
+        )
 
     def _window_changes(self, deltas: DataFrame) -> DataFrame:
         reach = self.settings.rolling_days
         key = DAILY_WINDOWS.key
         values = F.struct(*[name for name in DAILY_WINDOWS.columns if name not in key])
-        touched = deltas.groupBy(F.col("ptnid").alias("patron")).agg(
-            F.date_sub(F.min(END), reach).alias("first"), F.date_add(F.max(END), reach).alias("last")
-        )
-        is_near = (F.col("ptnid") == F.col("patron")) & F.col(END).between(F.col("first"), F.col("last"))
-        stored = self.windows.read(lambda rows: rows.join(touched, is_near, "left_semi"))
         days = (
-            stored.select(*key, "day_count", "day_amount", values.alias("old"))
+            self._stored_near(deltas)
+            .select(*key, "day_count", "day_amount", values.alias("old"))
             .unionByName(deltas, allowMissingColumns=True)
             .repartition("ptnid")
             .groupBy(*key)
@@ -83,31 +107,21 @@ class WindowTable:
                 F.sum("day_count").alias("day_count"),
                 money_total("day_amount").alias("day_amount"),
                 F.max("old").alias("old"),
-                F.bool_or(F.col("old").isNull()).alias("is_touched"),
+                F.bool_or(F.isnull("old")).alias("is_touched"),
             )
         )
-        holds_touched_day = F.bool_or("is_touched").over(trailing_days(["ptnid"], reach))
-        windows = days.withColumns({**rolling_columns(["ptnid"], reach), "is_touched": holds_touched_day})
+        is_touched = F.bool_or("is_touched").over(trailing_days(["ptnid"], reach))
+        windows = days.withColumns({**rolling_columns(["ptnid"], reach), "is_touched": is_touched})
         new = F.when(F.col("day_count") > 0, values)
         return signed_changes(windows.where("is_touched").select(*key, "old", new.alias("new")))
 
-
-def _change_report(changes: DataFrame) -> DataFrame:
-    key = DAILY_WINDOWS.key
-    net = changes.repartition(*key).groupBy(*key, COUNT, AMOUNT).agg(F.sum(SIGN).alias(SIGN))
-    sides = {
-        f"{side}_{name}": F.max(F.when(F.col(SIGN) == sign, F.col(column)))
-        for side, sign in (("old", -1), ("new", 1))
-        for name, column in (("count", COUNT), ("amount", AMOUNT))
-    }
-    change_type = (
-        F.when(F.col("old_count").isNull(), "inserted")
-        .when(F.col("new_count").isNull(), "deleted")
-        .otherwise("updated")
-    )
-    return (
-        net.where(F.col(SIGN) != 0)
-        .groupBy(*key)
-        .agg(*[value.alias(name) for name, value in sides.items()])
-        .select(*key, change_type.alias("change_type"), *sides)
-    )
+    def _stored_near(self, deltas: DataFrame) -> DataFrame:
+        """The stored days that can share a window with a changed day of the same patron."""
+        reach = self.settings.rolling_days
+        touched = deltas.groupBy(F.col("ptnid").alias("patron")).agg(
+            F.date_sub(F.min(END), reach).alias("near_from"),
+            F.date_add(F.max(END), reach).alias("near_until"),
+        )
+        is_near = F.expr(f"ptnid = patron AND {END} BETWEEN near_from AND near_until")
+        stored = self.windows.read(covering_filter(touched_days(deltas, END, reach), END))
+        return stored.join(touched, is_near, "left_semi")

@@ -9,8 +9,7 @@ from functools import reduce
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cagewatch.rule.settings import RuleSettings
 from cagewatch.sources.metrics import TICKETS_REDEEMED
@@ -59,7 +58,7 @@ class ProfileSpace:
         return cls(standardized, covariance / np.outer(spreads, spreads))
 
     def squared_distance(self) -> Column:
-        """The squared Mahalanobis distance from the mean, over the directions that have variance."""
+        """The squared Mahalanobis distance from the mean, over the directions that vary."""
         variances, directions = np.linalg.eigh(self.correlation)
         distance = F.lit(0.0)
         for variance, direction in zip(variances.tolist(), directions.T.tolist()):

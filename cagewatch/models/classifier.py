@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 # The strength of the pull of the weights towards 0, as a number of training rows.
 _PRIOR_ROWS = 10

@@ -5,8 +5,7 @@ Every fact is booked on the file day that first brought it, so later files canno
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cagewatch.functions.text import ticket_ref
 from cagewatch.operators.ranking import first_per_key
@@ -24,7 +23,8 @@ from cagewatch.workspace import materialize
 
 # Kinds of redemption whose share of a patron's redemptions is a feature.
 _TRAITS = ("qualified", "just_under", "large", "whole_tens", "cheque", "cancel_credit", "jackpot")
-_COUNTERS = (*_TRAITS, "log_amount", "tickets_given", "tickets_received", "redemptions", "properties")
+_PER_REDEMPTION = (*_TRAITS, "log_amount", "tickets_given", "tickets_received")
+_COUNTERS = (*_PER_REDEMPTION, "redemptions", "properties")
 
 REVIEW_FEATURES = (*_COUNTERS, "handovers")
 
@@ -43,7 +43,7 @@ def features_on_review_dates(
         ticket_ref("paperrefnum").alias("ticket_ref"),
     )
     rows = materialize(rows.where(F.col("ptnid").isNotNull()))
-    asked = reviews.select("ptnid", F.col("review_date").alias("load_date"), F.lit(True).alias("is_asked"))
+    asked = reviews.selectExpr("ptnid", "review_date AS load_date", "true AS is_asked")
     timeline = (
         _redemption_counts(rows, settings)
         .unionByName(_handover_counts(rows), allowMissingColumns=True)
@@ -59,11 +59,11 @@ def features_on_review_dates(
         .where("is_asked")
         .fillna(0)
     )
-    per_redemption = (*_TRAITS, "log_amount", "tickets_given", "tickets_received")
+    redemptions = F.col("redemptions") + _PRIOR_REDEMPTIONS
     return known.select(
         "ptnid",
         F.col("load_date").alias("review_date"),
-        *[(F.col(name) / (F.col("redemptions") + _PRIOR_REDEMPTIONS)).alias(name) for name in per_redemption],
+        *[(F.col(name) / redemptions).alias(name) for name in _PER_REDEMPTION],
         F.log1p("redemptions").alias("redemptions"),
         F.log1p(F.col("tickets_given") + F.col("tickets_received")).alias("handovers"),
         "properties",
@@ -110,5 +110,8 @@ def _handover_counts(rows: DataFrame) -> DataFrame:
             F.posexplode(F.array("issue.ptnid", "payout.ptnid")).alias("side", "ptnid"),
         )
         .groupBy("ptnid", "load_date")
-        .agg(F.sum(1 - F.col("side")).alias("tickets_given"), F.sum("side").alias("tickets_received"))
+        .agg(
+            F.count_if(F.col("side") == 0).alias("tickets_given"),
+            F.count_if(F.col("side") == 1).alias("tickets_received"),
+        )
     )

@@ -7,8 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.operators.skew import salted_join
 from cagewatch.workspace import scratch_table
@@ -22,8 +21,8 @@ def connected_components(edges: DataFrame, block_batches: int = BLOCK_BATCHES) -
 
     Each pass contracts bounded blocks of edges to one root per connected piece. Roots that share a
     node are linked, and these links are the next, smaller graph. Roots are chosen by fresh hashed
-    priorities, so a constant share of the nodes goes in every pass, even along a chain, and a hub is
-    left with one link per block. The label is some node of the component.
+    priorities, so a constant share of the nodes goes in every pass, even along a chain, and a hub
+    is left with one link per block. The label is some node of the component.
     """
     levels = []
     for step in itertools.count():

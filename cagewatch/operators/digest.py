@@ -7,59 +7,69 @@ import itertools
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cagewatch.operators.skew import SLICE, hot_key_rows, ordered_slices
-from cagewatch.workspace import scratch_table
+from cagewatch.workspace import materialize
 
-_IDS_PER_PIECE = 5_000
+_IDS_PER_PIECE = 1_000
 
 
-def sorted_id_digests(
-    rows: DataFrame, keys: Sequence[str], head: Column, id_column: str, is_large: Column | None
+def digest_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    head: Sequence[str],
+    id_column: str,
+    summaries: Sequence[Column],
+    is_large: Column | None = None,
 ) -> DataFrame:
-    """One row per group, with ``digests``: a map from each distinct non-null ``head`` to a digest.
+    """Aggregate ``summaries`` by the ``keys`` and ``head`` columns, and add each row's ``digest``.
 
-    A digest is the hex SHA-256 of the head followed by all the group's ids, sorted as text.
-    Repeated ids stay and null ids are skipped. ``is_large``, a condition on the keys, marks the
-    groups whose ids must not be gathered in memory; pass None if there are none.
+    It is the hex SHA-256 of the head columns followed by all ids with the same keys, sorted as
+    text; null if a head column is. Repeated ids stay and null ids are skipped. ``is_large`` is a
+    condition on the keys that marks the groups whose ids must not be gathered in memory.
     """
-    texts = rows.select(*keys, head.alias("_head"), F.col(id_column).cast("string").alias("_id"))
-    if is_large is None:
-        return _gathered_digests(texts, keys)
-    texts = scratch_table(texts)
-    return _gathered_digests(texts.where(~is_large), keys).unionByName(
-        _streamed_digests(texts.where(is_large), keys)
+    parts = [*dict.fromkeys([*keys, *head]), "_head"]
+    rows = rows.withColumns(
+        {
+            "_head": F.concat(*[F.col(name).cast("string") for name in head]),
+            "_id": F.col(id_column).cast("string"),
+        }
     )
+    small = rows if is_large is None else rows.where(~is_large)
+    ids = F.flatten(F.collect_list("_ids").over(Window.partitionBy(*keys)))
+    digests = (
+        small.groupBy(*parts)
+        .agg(F.collect_list("_id").alias("_ids"), *summaries)
+        .withColumn("digest", F.sha2(F.concat("_head", _sorted_text(ids)), 256))
+        .drop("_ids", "_head")
+    )
+    if is_large is None:
+        return digests
 
-
-def _sorted_text() -> Column:
-    return F.array_join(F.sort_array(F.collect_list("_id")), "")
+    large = materialize(rows.where(is_large))
+    streamed = large.groupBy(*parts).agg(*summaries)
+    streamed = streamed.join(_streamed_digests(large, keys), [*keys, "_head"], "left")
+    return digests.unionByName(streamed.drop("_head"))
 
 
-def _gathered_digests(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    groups = texts.groupBy(*keys).agg(
-        F.collect_set("_head").alias("heads"), _sorted_text().alias("text")
-    )
-    digests = F.transform("heads", lambda head: F.sha2(F.concat(head, "text"), 256))
-    return groups.select(*keys, F.map_from_arrays("heads", digests).alias("digests"))
+def _sorted_text(ids: Column) -> Column:
+    return F.array_join(F.sort_array(ids), "")
 
 
-def _streamed_digests(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _streamed_digests(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort and join the ids into short pieces on all executors, then hash piece after piece.
 
     SHA-256 cannot be split, so a group's finished text does pass through one hash state. That step
     runs at the speed of the hash and needs only one batch of pieces in memory.
     """
-    piece_ids = min(_IDS_PER_PIECE, hot_key_rows(texts.sparkSession))
+    piece_ids = min(_IDS_PER_PIECE, hot_key_rows(rows.sparkSession))
     pieces = (
-        ordered_slices(texts.drop("_head"), [*keys, "_id"], piece_ids)
-        .groupBy(*keys, SLICE)
-        .agg(_sorted_text().cast("binary").alias("text"))
+        ordered_slices(rows.select(*keys, "_id"), [*keys, "_id"], piece_ids)
+        .groupBy(SLICE, *keys)
+        .agg(_sorted_text(F.collect_list("_id")).cast("binary").alias("text"))
     )
-    openings = texts.groupBy(*keys).agg(
+    openings = rows.groupBy(*keys).agg(
         F.lit(-1).alias(SLICE), F.collect_set("_head").alias("heads")
     )
     in_order = (
@@ -73,14 +83,13 @@ def _streamed_digests(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         records = itertools.chain.from_iterable(zip(*batch.columns) for batch in batches)
         for group, parts in itertools.groupby(records, key=lambda record: record[0]):
             _, heads, _ = next(parts)
-            states = [hashlib.sha256(head.encode()) for head in heads.as_py()]
+            states = {head: hashlib.sha256(head.encode()) for head in heads.as_py()}
             for _, _, text in parts:
-                for state in states:
-                    state.update(text.as_py())
-            digests = pa.scalar([state.hexdigest() for state in states], pa.list_(pa.string()))
-            yield pa.record_batch({"group": [group], "heads": [heads], "digests": [digests]})
-
-    schema = StructType(in_order.schema.fields[:2]).add("digests", ArrayType(StringType()))
-    return in_order.mapInArrow(hash_groups, schema).select(
-        "group.*", F.map_from_arrays("heads", "digests").alias("digests")
-    )
+                for state in states.values():
+                    state.update(text.as_buffer())
+            for head, state in states.items():
+                digest = state.hexdigest()
+                yield pa.record_batch({"group": [group], "_head": [head], "digest": [digest]})
+
+    schema = in_order.schema[:1].add("_head", "string").add("digest", "string")
+    return in_order.mapInArrow(hash_groups, schema).select("group.*", "_head", "digest")

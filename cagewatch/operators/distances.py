@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.operators.skew import HotKeys
 from cagewatch.workspace import scratch_folder, scratch_table

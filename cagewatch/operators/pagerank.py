@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.operators.skew import HotKeys
 from cagewatch.workspace import scratch_table
@@ -12,7 +11,9 @@ _STEPS_PER_PASS = 5
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
-    """``node``, ``weight_out``, ``weight_in`` and ``score`` from (``source``, ``target``, ``weight``).
+    """The ``weight_out``, ``weight_in`` and ``score`` of every ``node`` of a weighted graph.
+
+    ``edges`` has the columns ``source``, ``target`` and ``weight``.
 
     Nodes without outgoing edges pass their score to all nodes evenly. That only scales the fixed
     point, so every node starts with one unit, the units flow along the edges until they have died

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from functools import partial
 
-from cagewatch.operators.skew import salted_join
+from pyspark.sql import DataFrame, functions as F
+
+from cagewatch.operators.skew import hot_key_rows, salted_join
 from cagewatch.workspace import scratch_table
 
 
@@ -20,42 +21,38 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     if looping.isEmpty():
         return walks
     # A walk may circle many times before its loop is noticed, so count again with the loops cut.
-    is_end = F.col("node") == F.col("target")
-    recounted = _walk(pointers.join(looping.where(~is_end), "node", "left_semi"))
+    recounted = _walk(pointers.join(looping.where("node != target"), "node", "left_semi"))
     return (
-        walks.where(~F.col("has_loop"))
-        .unionByName(looping.where(is_end).withColumn("hops", F.lit(0)))
+        walks.where("NOT has_loop")
+        .unionByName(looping.where("node = target").withColumn("hops", F.lit(0)))
         .unionByName(recounted.withColumn("has_loop", F.lit(True)))
     )
 
 
 def _walk(pointers: DataFrame) -> DataFrame:
     """Double every unfinished walk until all have ended: log2 of the longest path in passes."""
-    walks = scratch_table(
-        pointers.select(
-            "node",
-            "target",
-            F.lit(1).cast("long").alias("hops"),
-            F.col("target").alias("lowest"),
-            F.lit(False).alias("has_loop"),
-            F.lit(False).alias("done"),
-        )
+    first_steps = pointers.selectExpr(
+        "node", "target", "1L AS hops", "target AS lowest", "false AS has_loop", "false AS done"
     )
-    while not (unfinished := walks.where(~F.col("done"))).isEmpty():
-        walks = scratch_table(walks.where("done").unionByName(_extend(unfinished, walks)))
+    walks = scratch_table(first_steps)
+    # Walks converge as they grow, so each pass has its own hot targets, if there are enough walks.
+    may_be_skewed = walks.count() > hot_key_rows(walks.sparkSession)
+    join = partial(salted_join, spread_by=["node"]) if may_be_skewed else DataFrame.join
+    while not (unfinished := walks.where("NOT done")).isEmpty():
+        onward = walks.selectExpr("node AS target", "struct(*) AS next")
+        extended = _joined_up(join(unfinished, onward, ["target"], "left"))
+        walks = scratch_table(walks.where("done").unionByName(extended))
     return walks.select("node", "target", "hops", "has_loop")
 
 
-def _extend(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
-    """Append to each walk the one that starts where it stands."""
-    onward = walks.select(F.col("node").alias("target"), F.struct(*walks.columns).alias("next"))
+def _joined_up(legs: DataFrame) -> DataFrame:
+    """Append to each walk the ``next`` one, which starts where it stands."""
     # Two legs with the same least node have met it twice, so it is the least node of a loop.
-    circled = F.col("lowest").eqNullSafe(F.col("next.lowest"))
-    return salted_join(unfinished, onward, ["target"], "left", spread_by=["node"]).select(
+    return legs.withColumn("circled", F.expr("lowest <=> next.lowest")).selectExpr(
         "node",
-        F.coalesce(F.when(circled, F.col("lowest")), "next.target", "target").alias("target"),
-        (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
-        F.least("lowest", "next.lowest").alias("lowest"),
-        (circled | F.coalesce("next.has_loop", F.lit(False))).alias("has_loop"),
-        (circled | F.coalesce("next.done", F.lit(True))).alias("done"),
+        "if(circled, lowest, coalesce(next.target, target)) AS target",
+        "hops + coalesce(next.hops, 0) AS hops",
+        "least(lowest, next.lowest) AS lowest",
+        "circled OR coalesce(next.has_loop, false) AS has_loop",
+        "circled OR coalesce(next.done, true) AS done",
     )

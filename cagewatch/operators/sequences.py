@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cagewatch.operators.ranking import top_per_key
 from cagewatch.operators.skew import SLICE, HotKeys, hot_key_rows, ordered_slices
@@ -18,7 +17,7 @@ _LEAD_IN = "_lead_in"
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, hot: HotKeys
 ) -> DataFrame:
-    """Add each row's ``position`` in its key, from 1, and the ``previous`` and ``next`` row's value.
+    """Add each row's ``position`` in its key, from 1, and the ``previous`` and ``next`` value.
 
     ``value`` must not be null. A hot key is cut into slices, and the slices are stitched together
     from their sizes and their first and last values.
@@ -86,7 +85,9 @@ def with_preceding(
     )
 
 
-def _hot_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
+def _hot_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
+) -> DataFrame:
     slice_rows = hot_key_rows(rows.sparkSession)
     return materialize(ordered_slices(rows.where(hot.is_hot), [*keys, *order], slice_rows))
 

@@ -5,11 +5,12 @@ Which keys count as hot decides only how work is divided. Results are the same e
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.cagewatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -20,7 +21,9 @@ SLICE = "_slice"
 _MAX_HOT_KEYS = 5_000
 # How often the probe is expected to meet a key that is just large enough to be hot.
 _PROBE_HITS = 100
-_SALTS_PER_PARTITION = 4
+# A key that is just hot gets this many salts. Larger keys get more, up to a few per partition.
+_MIN_SALTS = 16
+_SALTS_PER_PARTITION = 8
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -30,39 +33,34 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some key columns, held as a bounded list of hashes."""
+    """The heaviest values of some key columns: by their hash, how many times too large they are."""
 
     columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    excess: Mapping[int, float]
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """Estimate key sizes with a probe of ``rows``, which should be cheap to read again."""
         threshold = hot_key_rows(rows.sparkSession)
-        fraction = min(1.0, _PROBE_HITS / threshold)
-        hits = rows.select(*columns).sample(fraction, seed=0).groupBy(*columns).count()
-        return cls._heaviest(hits, columns, "count", threshold * fraction)
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, columns: Sequence[str], row_count: str) -> HotKeys:
-        """Take key sizes from a table that already has one row and one count per key."""
-        return cls._heaviest(counts, columns, row_count, hot_key_rows(counts.sparkSession))
-
-    @classmethod
-    def _heaviest(
-        cls, counts: DataFrame, columns: Sequence[str], weight: str, threshold: float
-    ) -> HotKeys:
-        heavy = counts.where(F.col(weight) > threshold).select(F.xxhash64(*columns), weight)
-        found = heavy.orderBy(F.desc(weight)).take(_MAX_HOT_KEYS)
-        return cls(tuple(columns), tuple(row[0] for row in found))
+        hits = min(threshold, _PROBE_HITS)
+        heaviest = (
+            rows.select(F.xxhash64(*columns).alias("key"))
+            .sample(hits / threshold, seed=0)
+            .groupBy("key")
+            .count()
+            .where(f"count > {hits}")
+            .orderBy(F.desc("count"))
+            .take(_MAX_HOT_KEYS)
+        )
+        return cls(tuple(columns), {key: count / hits for key, count in heaviest})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.excess)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row belongs to one of the keys."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.expr(self._is_among(self.excess) if self else "false")
 
     def join(
         self,
@@ -79,16 +77,28 @@ class HotKeys:
         """
         if not self:
             return rows.join(lookup, list(on), how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(self.is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1).cast("long")
-        salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts)
-        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
+        salts = self._salts(rows.sparkSession)
+        salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         return (
             rows.withColumn("_salt", salt)
             .join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
             .drop("_salt")
         )
 
+    def _salts(self, spark: SparkSession) -> Column:
+        """The number of salts of each row's key, in a few steps that grow with the key's size."""
+        most = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        steps = defaultdict(list)
+        for key, excess in self.excess.items():
+            steps[min(_MIN_SALTS * 2 ** math.ceil(math.log2(excess)), most)].append(key)
+        branches = [f"WHEN {self._is_among(keys)} THEN {salts}" for salts, keys in steps.items()]
+        return F.expr(f"CASE {' '.join(branches)} ELSE 1 END")
+
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        columns = ", ".join(f"`{name}`" for name in self.columns)
+        return f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})"
+
 
 def salted_join(
     rows: DataFrame,

@@ -7,15 +7,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, money_total, share
 from cagewatch.operators.ranking import first_per_key
 from cagewatch.operators.skew import salted_join
 from cagewatch.operators.spans import with_span_group
+from cagewatch.plans.defaults import DEFAULT_RUN
 from cagewatch.plans.windows import patron_daily_windows
-from cagewatch.rule.runs import DEFAULT_RUN, Run
+from cagewatch.rule.runs import Run
 from cagewatch.rule.settings import STANDARD_SETTINGS, RuleSettings
 from cagewatch.rule.windows import (
     AMOUNT,
@@ -49,7 +49,7 @@ def alert_windows(
 def alert_branch_counts(
     spark: SparkSession, data_dir: str, settings: RuleSettings = STANDARD_SETTINGS
 ) -> DataFrame:
-    """Per day, the windows checked, those that each branch raises, and the patrons new to alerts."""
+    """Per day, the windows checked, those that each branch raises, and first-time patrons."""
     reason = F.col("alert_reason")
     first_alert = F.min(F.when(reason.isNotNull(), F.col(END))).over(Window.partitionBy("ptnid"))
     return (
@@ -180,7 +180,10 @@ def metric_contribution(
         days.withColumn("alert", latest.over(Window.partitionBy("ptnid")))
         .where(F.col(END).between(alert[START], alert[END]))
         .groupBy("ptnid", "metric_name", "alert")
-        .agg(F.sum("day_count").alias("transaction_count"), money_total("day_amount").alias("amount"))
+        .agg(
+            F.sum("day_count").alias("transaction_count"),
+            money_total("day_amount").alias("amount"),
+        )
         .select(
             "ptnid",
             "metric_name",

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import count_total, money_total
 from cagewatch.functions.payload import with_payload_fields
 from cagewatch.operators.components import connected_components
-from cagewatch.operators.digest import sorted_id_digests
+from cagewatch.operators.digest import digest_groups
 from cagewatch.operators.ranking import first_per_key
 from cagewatch.operators.sequences import with_neighbours
-from cagewatch.operators.skew import HotKeys, hot_key_rows, salted_join
-from cagewatch.rule.alerts import CASE_HASH, case_hash_head
+from cagewatch.operators.skew import HotKeys, salted_join
+from cagewatch.plans.defaults import DEFAULT_RUN
+from cagewatch.rule.alerts import CASE_HASH, CASE_HASH_HEAD
 from cagewatch.rule.cases import CASE_PAYLOAD
 from cagewatch.rule.evaluation import RuleInputs
-from cagewatch.rule.runs import DEFAULT_RUN, Run, RunSet
+from cagewatch.rule.runs import Run, RunSet
 from cagewatch.rule.windows import AMOUNT, COUNT, END, START
 from cagewatch.sources.patrons import reported_patrons
 from cagewatch.sources.specs import PATRON_REVIEWS, STORED_CASE_DETAILS, STORED_CASES, TRANSACTIONS
@@ -26,33 +26,20 @@ _TRANSACTION = list(TRANSACTIONS.key)
 
 
 def stored_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored detail's JSON payload as typed columns; ``is_parsed`` is false for broken ones."""
+    """Each stored JSON payload as typed columns; ``is_parsed`` is false for broken ones."""
     details = Tables(spark, data_dir).read(STORED_CASE_DETAILS)
     unpacked = with_payload_fields(details, "transattributeval", CASE_PAYLOAD)
     return unpacked.drop("transdt", "qualifieddebitamt", "transattributeval")
 
 
 def stored_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per defect of a filed case: a missing or repeated part, or a wrong total or hash."""
+    """One row per defect of a filed case: a missing or repeated part, a wrong total or hash."""
     tables = Tables(spark, data_dir)
     cases = tables.read(STORED_CASES)
-    transactions = materialize(
-        tables.read(STORED_CASE_DETAILS)
-        .groupBy(*_TRANSACTION, "case_id")
-        .agg(F.max("qualifieddebitamt").alias("amount"), F.count("*").alias("listings"))
-    )
-    totals = transactions.groupBy("case_id").agg(
-        F.count("*").alias("transaction_count"),
-        money_total("amount").alias("amount"),
-        F.max("listings").alias("most_listings"),
-    )
-    originals = first_per_key(cases, [CASE_HASH], ["case_id"]).select(
-        "case_id", F.lit(True).alias("is_original")
-    )
+    originals = cases.groupBy(CASE_HASH).agg(F.min("case_id").alias("case_id"))
     facts = (
-        cases.join(originals, "case_id", "left")
-        .join(_recomputed_hashes(cases, transactions), "case_id", "left")
-        .join(totals, "case_id", "full")
+        cases.join(originals.selectExpr("case_id", "true AS is_original"), "case_id", "left")
+        .join(_recomputed_cases(cases, tables.read(STORED_CASE_DETAILS)), "case_id", "full")
         .fillna(0, ["transaction_count", "amount"])
     )
 
@@ -60,7 +47,7 @@ def stored_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     recomputed = {
         "count_differs": (COUNT, "transaction_count"),
         "amount_differs": (AMOUNT, "amount"),
-        "hash_differs": (CASE_HASH, "recomputed_hash"),
+        "hash_differs": (CASE_HASH, "digest"),
     }
     checks = {
         "no_case": ~has_case,
@@ -73,7 +60,8 @@ def stored_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         },
     }
     findings = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
-    return facts.select("case_id", F.explode(findings).alias("finding"), "transaction_count", "amount")
+    finding = F.explode(findings).alias("finding")
+    return facts.select("case_id", finding, "transaction_count", "amount")
 
 
 def latest_case_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +141,7 @@ def case_families(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read(STORED_CASES)
         .join(components, "case_id", "left")
         .join(held_first, "case_id", "left")
-        .select("case_id", F.coalesce("component", "case_id").alias("component"), "count", START, END)
+        .selectExpr("case_id", "coalesce(component, case_id) AS component", "count", START, END)
     )
     families = members.groupBy("component").agg(
         F.min("case_id").alias("family_id"),
@@ -167,7 +155,7 @@ def case_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_case_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The work list: each patron whom a run alerts, with earlier cases and the last closed review."""
+    """The work list: each patron whom a run alerts, with earlier cases and the last finding."""
     tables = Tables(spark, data_dir)
     inputs = RuleInputs.load(tables)
     earlier = (
@@ -183,8 +171,9 @@ def alert_case_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     closed = tables.read(PATRON_REVIEWS).where(
         F.col("outcome").isNotNull() & (F.col("review_date") < run.process_date)
     )
-    last_review = first_per_key(closed, ["ptnid"], [F.desc("review_date"), F.desc("review_id")]).select(
-        "ptnid", F.col("review_date").alias("last_review_date"), F.col("outcome").alias("last_outcome")
+    newest_first = [F.desc("review_date"), F.desc("review_id")]
+    last_review = first_per_key(closed, ["ptnid"], newest_first).selectExpr(
+        "ptnid", "review_date AS last_review_date", "outcome AS last_outcome"
     )
     return (
         inputs.windows(RunSet([run]))
@@ -208,6 +197,7 @@ def case_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(AMOUNT).alias(AMOUNT),
         )
     )
+    reported = F.when(F.col("is_reported"), F.col("ptnid"))
     return (
         by_patron.join(reported_patrons(tables), "ptnid", "left")
         .rollup(F.col("ruleid"), F.col("filed_month"))
@@ -215,7 +205,7 @@ def case_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("cases").alias("case_count"),
             F.sum("lookbacks").alias("lookback_cases"),
             F.count_distinct("ptnid").alias("patrons"),
-            F.count_distinct(F.when(F.col("is_reported"), F.col("ptnid"))).alias("reported_patrons"),
+            F.count_distinct(reported).alias("reported_patrons"),
             F.max(AMOUNT).alias("largest_amount"),
         )
         .where(F.col("case_count") > 0)
@@ -229,12 +219,22 @@ def _filed_transactions(tables: Tables, *case_columns: str) -> DataFrame:
     return salted_join(details, cases, ["case_id"], spread_by=["transid"]).distinct()
 
 
-def _recomputed_hashes(cases: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The hash that each case's transactions give."""
-    heads = cases.select("case_id", case_hash_head(F.col("ruleid")).alias("head"))
-    heads = materialize(heads.join(transactions.groupBy("case_id").count(), "case_id"))
-    large = HotKeys.from_counts(heads, ["case_id"], "count")
-    is_large = (F.col("count") > hot_key_rows(cases.sparkSession)) if large else None
-    ids = large.join(transactions, heads, ["case_id"], spread_by=["transid"])
-    digests = sorted_id_digests(ids, ["case_id", "count"], F.col("head"), "transid", is_large)
-    return digests.select("case_id", F.get(F.map_values("digests"), 0).alias("recomputed_hash"))
+def _recomputed_cases(cases: DataFrame, details: DataFrame) -> DataFrame:
+    """The totals and the hash, as ``digest``, that each case id's details give."""
+    hot = HotKeys.find(details, ["case_id"])
+    transactions = details.groupBy(*_TRANSACTION, "case_id").agg(
+        F.max("qualifieddebitamt").alias("amount"), F.count("*").alias("listings")
+    )
+    heads = cases.select("case_id", *CASE_HASH_HEAD)
+    return digest_groups(
+        hot.join(transactions, heads, ["case_id"], "left", spread_by=["transid"]),
+        keys=["case_id"],
+        head=CASE_HASH_HEAD,
+        id_column="transid",
+        summaries=[
+            F.count("*").alias("transaction_count"),
+            money_total("amount").alias("amount"),
+            F.max("listings").alias("most_listings"),
+        ],
+        is_large=hot.is_hot if hot else None,
+    ).drop(*CASE_HASH_HEAD)

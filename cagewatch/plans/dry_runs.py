@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import money_total
-from cagewatch.rule.alerts import CASE_HASH, apply_rule
-from cagewatch.rule.cases import found_cases, new_cases
+from cagewatch.plans.defaults import DEFAULT_PAST_RUN, DEFAULT_RUN
+from cagewatch.rule.alerts import CASE_HASH, Alerts, chosen_windows, counted_rows
+from cagewatch.rule.cases import new_cases
 from cagewatch.rule.comparison import compare_windows
 from cagewatch.rule.evaluation import RuleInputs
-from cagewatch.rule.runs import DEFAULT_RUN, Run, RunSet
-from cagewatch.rule.windows import WINDOW_COLUMNS, WINDOW_TYPES
+from cagewatch.rule.runs import RUN, Run, RunSet
+from cagewatch.rule.windows import WINDOW_TYPES
+from cagewatch.sources.metrics import metric_rows
 from cagewatch.sources.parameters import load_settings
 from cagewatch.sources.requests import PRODUCTION_SCHEMA
 from cagewatch.sources.specs import STORED_CASES, TRANSACTIONS, TableSpec
 from cagewatch.sources.tables import Tables, inline_table
 from cagewatch.sources.versions import current_versions
-from cagewatch.workspace import materialize
+from cagewatch.workspace import scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -41,18 +41,18 @@ _CASE_SUMMARY = TableSpec(
 
 def rule_case_transactions(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Every transaction behind each patron's latest alerting week, with case hash and name."""
-    return RuleInputs.load(Tables(spark, data_dir)).alerts(RunSet([run])).drop("run")
+    return RuleInputs.load(Tables(spark, data_dir)).alerts(RunSet([run])).transactions().drop(RUN)
 
 
 def recent_alert_windows(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The patrons whom a run alerts, with the window of each: the quickest preview of a run."""
-    return RuleInputs.load(Tables(spark, data_dir)).windows(RunSet([run])).drop("run")
+    return RuleInputs.load(Tables(spark, data_dir)).windows(RunSet([run])).drop(RUN)
 
 
 def unfiled_cases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The cases that a run would file because no stored case has their hash."""
     tables = Tables(spark, data_dir)
-    found = found_cases(RuleInputs.load(tables).alerts(RunSet([run])))
+    found = RuleInputs.load(tables).alerts(RunSet([run])).cases
     return _CASE_SUMMARY.conform(new_cases(found, tables.read(STORED_CASES)))
 
 
@@ -69,36 +69,38 @@ def all_rules_one_run(
         logger.warning("Skipping rules with invalid settings: %s", ", ".join(skipped))
     valid = [Run(process_date, settings, rule_id) for rule_id, settings in configured if settings]
     inputs = RuleInputs.load(tables)
-    found = [_CASE_SUMMARY.conform(found_cases(inputs.alerts(runs))) for runs in RunSet.passes(valid)]
-    return reduce(DataFrame.unionByName, found, inline_table(spark, [], _CASE_SUMMARY.schema))
+    found = inline_table(spark, [], _CASE_SUMMARY.schema)
+    for runs in RunSet.passes(valid):
+        found = found.unionByName(_CASE_SUMMARY.conform(inputs.alerts(runs).cases))
+    return found.dropna(subset=CASE_HASH)
 
 
-def late_data_impact(
-    spark: SparkSession, data_dir: str, run: Run = Run(date(2024, 1, 24))
-) -> DataFrame:
+def late_data_impact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_PAST_RUN) -> DataFrame:
     """A past run against hindsight: the alerts that later files would add, withdraw or change."""
-    runs = RunSet([run, replace(run, in_hindsight=True)])
-    windows = RuleInputs.load(Tables(spark, data_dir)).windows(runs)
-    side = runs.column(lambda each: "hindsight" if each.in_hindsight else "run")
+    tables, runs = Tables(spark, data_dir), RunSet([run])
+    as_run = RuleInputs.load(tables).windows(runs).withColumn("side", F.lit("run"))
+    from_all_files = counted_rows(runs.share(metric_rows(tables)), runs)
+    in_hindsight = chosen_windows(from_all_files, runs).withColumn("side", F.lit("hindsight"))
     return compare_windows(
-        windows.withColumn("side", side), "impact", {"run": "withdrawn", "hindsight": "missed"}
+        as_run.unionByName(in_hindsight), "impact", {"run": "withdrawn", "hindsight": "missed"}
     )
 
 
 def run_control_totals(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The rows, patrons and money left after each stage of a run, from files to alerts."""
-    inputs = RuleInputs.load(Tables(spark, data_dir))
-    loaded = inputs.feed.where(run.load_window.holds("load_date"))
-    current = materialize(current_versions(loaded, TRANSACTIONS))
+    inputs, runs = RuleInputs.load(Tables(spark, data_dir)), RunSet([run])
+    loaded = inputs.feed.read(run.load_window)
+    current = scratch_table(current_versions(loaded, TRANSACTIONS))
     in_metrics = inputs.catalog.rows(current)
     reviewed = in_metrics.where(run.review_window.holds("trans_date"))
+    alerts = Alerts.find(counted_rows(runs.share(in_metrics), runs), inputs.customers, runs)
     stages = {
         "loaded": loaded,
         "deduplicated": current,
         "in_metrics": in_metrics,
         "reviewed": reviewed,
         "qualified": reviewed.where(F.col("qualifieddebitamt") >= run.settings.min_amount),
-        "alerted": apply_rule(in_metrics, inputs.customers, run),
+        "alerted": alerts.transactions(),
     }
     staged = [
         rows.withColumnRenamed("qualifieddebitamt", "debitamt").select(

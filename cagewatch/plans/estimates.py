@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.dates import week_start
 from cagewatch.plans.windows import patron_daily_windows
@@ -36,7 +35,10 @@ def approx_rolling_patrons(
         metric_rows(Tables(spark, data_dir))
         .where(F.col("ptnid").isNotNull())
         .groupBy("src_property", F.col("trans_date").alias(END))
-        .agg(F.hll_sketch_agg("ptnid", _HLL_LOG_REGISTERS).alias("patrons"), F.count("*").alias("rows"))
+        .agg(
+            F.hll_sketch_agg("ptnid", _HLL_LOG_REGISTERS).alias("patrons"),
+            F.count("*").alias("rows"),
+        )
     )
     return (
         spread_over_windows(daily, rolling_days)
@@ -58,7 +60,7 @@ def approx_window_quantiles(
     settings: RuleSettings = STANDARD_SETTINGS,
     percents: Sequence[int] = (50, 90, 95, 99),
 ) -> DataFrame:
-    """Weekly percentiles of the rolling counts and sums; each is a value that occurs in the week."""
+    """Weekly percentiles of the rolling counts and sums; each is one of the week's values."""
     windows = patron_daily_windows(spark, data_dir, settings)
     windows = materialize(windows.select(week_start(END).alias("week_start"), COUNT, AMOUNT))
     windows = windows.withColumn("estimate", F.col(AMOUNT).cast("double"))
@@ -78,7 +80,10 @@ def approx_window_quantiles(
     return (
         windows.join(F.broadcast(estimates), ["week_start", "estimate"])
         .groupBy("week_start", "pct", "window_count")
-        .agg(F.min(AMOUNT).alias("amount_quantile"), F.min("count_quantile").alias("count_quantile"))
+        .agg(
+            F.min(AMOUNT).alias("amount_quantile"),
+            F.min("count_quantile").alias("count_quantile"),
+        )
     )
 
 
@@ -105,9 +110,9 @@ def approx_heavy_patrons(spark: SparkSession, data_dir: str, min_share: float =
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("rows").alias("property_rows"),
         )
-        .select(
+        .selectExpr(
             "src_property",
-            F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")).alias("ptnid", "approx_rows"),
+            f"inline(approx_top_k_estimate(sketch, {candidates})) AS (ptnid, approx_rows)",
             "property_rows",
         )
         .where(F.col("approx_rows") >= min_share * 0.75 * F.col("property_rows"))

@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
-from datetime import date
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.dates import DateRange, add_days
 from cagewatch.jobs.backfill import backfill
 from cagewatch.jobs.daily import RunArguments, run_daily
 from cagewatch.jobs.queue import RUN_LOG, work_off_queue
 from cagewatch.plans.case_tables import empty_store, store_copy
-from cagewatch.rule.alerts import CASE_HASH, alert_transactions, chosen_windows
+from cagewatch.plans.defaults import DEFAULT_ARGUMENTS, DEFAULT_LOOKBACK, DEFAULT_RUN
+from cagewatch.rule.alerts import CASE_HASH
 from cagewatch.rule.comparison import compare_windows
 from cagewatch.rule.evaluation import RuleInputs
-from cagewatch.rule.runs import DEFAULT_RUN, Run, RunSet
+from cagewatch.rule.runs import RUN, Run, RunSet
 from cagewatch.rule.windows import WINDOW_COLUMNS, WINDOW_TYPES
 from cagewatch.sinks.case_store import CaseStore
 from cagewatch.sinks.database import Database
@@ -27,15 +26,10 @@ from cagewatch.sources.parameters import load_settings
 from cagewatch.sources.requests import OK, PRODUCTION_SCHEMA, UAT_SCHEMA
 from cagewatch.sources.specs import RUN_REQUESTS, STORED_CASES, TableSpec
 from cagewatch.sources.tables import Tables, inline_table
-from cagewatch.workspace import is_single_process, materialize, scratch_folder
+from cagewatch.workspace import is_single_process, scratch_folder
 
 DATABASE_URL_SETTING = "spark.cagewatch.caseDatabase.url"
 
-DEFAULT_ARGUMENTS = RunArguments(
-    "PROD", PRODUCTION_SCHEMA, str(DEFAULT_RUN.job_run_id), str(DEFAULT_RUN.process_date)
-)
-DEFAULT_LOOKBACK = DateRange(date(2023, 12, 12), date(2024, 2, 5))
-
 _CASE_FACTS = ("ptnid", "transsource", *WINDOW_COLUMNS)
 _SIDED_WINDOWS = TableSpec("sided_windows", {"side": "string", "ptnid": "bigint", **WINDOW_TYPES})
 
@@ -53,37 +47,38 @@ def daily_rule_run(
 def case_database_write(
     spark: SparkSession, data_dir: str, arguments: RunArguments = DEFAULT_ARGUMENTS
 ) -> DataFrame:
-    """The scheduled job against the investigators' SQL database; returns this job run's cases there.
+    """The scheduled job against the investigators' SQL database; returns this job run's cases.
 
     The session's `DATABASE_URL_SETTING` names the database. A single-process session without it
     gets an in-memory Derby database, which no other process can see.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url is None and not is_single_process(spark):
-        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors can reach.")
+        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors reach.")
     url = url or f"jdbc:derby:memory:cases{uuid.uuid4().hex};create=true"
     tables = Tables(spark, data_dir)
     store = CaseStore(Database(spark, url, arguments.env_schema).table)
 
     def open_store(env_schema: str) -> CaseStore:
-        if env_schema == PRODUCTION_SCHEMA and store.cases.read().isEmpty():
+        if env_schema == PRODUCTION_SCHEMA and store.is_empty():
             store.import_history(tables.read(STORED_CASES))
         return store
 
     run_daily(arguments, tables, open_store)
-    return _added_cases(store).where(F.col("jobrunid") == F.lit(arguments.jobrunid).try_cast("long"))
+    job_run = F.lit(arguments.jobrunid).try_cast("long")
+    return _added_cases(store).where(F.col("jobrunid") == job_run)
 
 
 def next_day_new_cases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """File the day before a run and then the run; returns the cases that are new on the second day."""
+    """File the day before a run and then the run; returns the second day's new cases."""
     tables = Tables(spark, data_dir)
     store = store_copy(tables)
     runs = RunSet([replace(run, process_date=add_days(run.process_date, -1)), run])
-    alerts = materialize(RuleInputs.load(tables).alerts(runs))
-    first_day, second_day = (alerts.where(F.col("run") == index) for index in range(2))
-    store.file(first_day, runs)
-    added = store.file(second_day, runs)
-    alerted = first_day.select("ptnid").distinct().withColumn("alerted_day_before", F.lit(True))
+    alerts = RuleInputs.load(tables).alerts(runs).materialized()
+    first_day, second_day = alerts.of_runs(0), alerts.of_runs(1)
+    store.file(first_day)
+    added = store.file(second_day)
+    alerted = first_day.cases.selectExpr("ptnid", "true AS alerted_day_before").distinct()
     return (
         added.join(alerted, "ptnid", "left")
         .fillna(False, "alerted_day_before")
@@ -100,11 +95,10 @@ def case_write_restart(
     """
     tables = Tables(spark, data_dir)
     folder = scratch_folder(spark, "cases")
-    runs = RunSet([run])
     for writes_made in (stop_after, None, None):
         store = CaseStore.in_folder(spark, folder, filed_elsewhere=tables.read(STORED_CASES))
-        alerts = materialize(RuleInputs.load(tables).alerts(runs))
-        for write in store.prepare(alerts, runs).writes[:writes_made]:
+        alerts = RuleInputs.load(tables).alerts(RunSet([run]))
+        for write in store.prepare(alerts).writes[:writes_made]:
             write()
     return store.row_counts()
 
@@ -135,7 +129,7 @@ def lookback_backfill(
 
 
 def scheduled_runs_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the queue of run requests against one store per schema; returns the accepted runs."""
+    """Work off the run requests against one store per schema; returns the accepted runs."""
     tables = Tables(spark, data_dir)
 
     @cache
@@ -161,12 +155,9 @@ def uat_on_production_data(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     }
     windows = inline_table(spark, [], _SIDED_WINDOWS.schema)
     if sides:
-        inputs, runs = RuleInputs.load(tables), RunSet(sides.values())
-        side = F.lit(list(sides))[F.col("run")]
-        counted = inputs.counted(runs)
-        uat_alerts = alert_transactions(counted.where(side == "uat"), inputs.customers, runs)
-        empty_store(spark).file(materialize(uat_alerts), runs)
-        windows = chosen_windows(counted, runs).withColumn("side", side)
+        alerts = RuleInputs.load(tables).alerts(RunSet(sides.values())).materialized()
+        windows = alerts.cases.withColumn("side", F.get(F.lit(list(sides)), RUN))
+        empty_store(spark).file(alerts.of(windows.where(F.col("side") == "uat")))
     return compare_windows(windows, "difference", {"prod": "prod_only", "uat": "uat_only"})
 
 
@@ -176,5 +167,5 @@ def _with_row_counts(store: CaseStore) -> DataFrame:
 
 
 def _added_cases(store: CaseStore) -> DataFrame:
-    counts = ("attribute_rows", "detail_rows", "detail_amount")
-    return _with_row_counts(store).select(CASE_HASH, *_CASE_FACTS, "jobrunid", "islookback", *counts)
+    filing = ("jobrunid", "islookback", "attribute_rows", "detail_rows", "detail_amount")
+    return _with_row_counts(store).select(CASE_HASH, *_CASE_FACTS, *filing)

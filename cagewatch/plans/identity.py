@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import money_total
 from cagewatch.operators.pointers import follow_pointers
@@ -53,8 +52,9 @@ def merged_identity_alerts(
     windows = rolling_windows(person_days, settings.rolling_days, ["survivor"])
     latest = latest_alerts(windows, test, ["survivor"]).select("survivor", *WINDOW_COLUMNS)
     alerts_alone = test.passes(F.col("day_count"), F.col("day_amount"))
+    days = account_days.withColumnRenamed(END, "day")
     return (
-        salted_join(account_days.withColumnRenamed(END, "day"), latest, ["survivor"], spread_by=["ptnid"])
+        salted_join(days, latest, ["survivor"], spread_by=["ptnid"])
         .where(F.col("day").between(F.col(START), F.col(END)))
         .groupBy("ptnid", *latest.columns)
         .agg(*sums)
@@ -71,4 +71,5 @@ def _merged_accounts(tables: Tables) -> DataFrame:
         .groupBy(F.col("customernumber").alias("node"))
         .agg(F.min("merged_into").alias("target"))
     )
-    return follow_pointers(pointers).withColumnsRenamed({"node": "customernumber", "target": "survivor"})
+    ends = follow_pointers(pointers)
+    return ends.withColumnsRenamed({"node": "customernumber", "target": "survivor"})

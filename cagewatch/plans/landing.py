@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.jobs.ingest import LANDED_TRANSACTIONS, LineLoader
 from cagewatch.sinks.change_table import SIGN, ChangeTable
@@ -25,7 +24,7 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current transactions after the accepted lines are merged in, with what happened to each."""
+    """The current transactions after merging in the accepted lines, with what happened to each."""
     tables = Tables(spark, data_dir)
     target = ChangeTable(spark, scratch_folder(spark, "upsert"), LANDED_TRANSACTIONS)
     merge_versions(target, tables.read(TRANSACTIONS).withColumn("line_id", F.lit(None)))

@@ -5,27 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, money_total
 from cagewatch.operators.sequences import with_neighbours
 from cagewatch.operators.skew import HotKeys
-from cagewatch.rule.evaluation import seen_by_runs
-from cagewatch.rule.runs import DEFAULT_RUN, Run, RunSet
-from cagewatch.sources.feed import FeedFolder
-from cagewatch.sources.metrics import MetricCatalog
+from cagewatch.plans.defaults import DEFAULT_RUN
+from cagewatch.rule.evaluation import RuleInputs
+from cagewatch.rule.runs import Run, RunSet
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.parameters import typed_settings
 from cagewatch.sources.patrons import patron_names
 from cagewatch.sources.requests import checked_requests
 from cagewatch.sources.specs import CUSTOMERS, RULE_PARAMETERS, RUN_REQUESTS, TRANSACTIONS
-from cagewatch.sources.tables import Tables
-from cagewatch.sources.versions import (
-    current_transactions,
-    current_versions,
-    loaded_feed,
-    version_spans,
-)
+from cagewatch.sources.tables import Tables, inline_table
+from cagewatch.sources.versions import current_transactions, current_versions
 from cagewatch.workspace import scratch_folder
 
 
@@ -44,7 +38,7 @@ def load_window_transactions(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Lay the feed out by file day, then load one version per transaction from a run's days."""
-    feed = FeedFolder(spark, scratch_folder(spark, "feed"))
+    feed = Feed(spark, scratch_folder(spark, "feed"))
     feed.deliver(Tables(spark, data_dir).read(TRANSACTIONS))
     return current_versions(feed.read(run.load_window), TRANSACTIONS)
 
@@ -88,7 +82,10 @@ def patron_details(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = (
         tables.read(CUSTOMERS)
         .groupBy("customernumber")
-        .agg(F.count("*").alias("listings"), F.count_distinct("customername").alias("name_variants"))
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_distinct("customername").alias("name_variants"),
+        )
     )
     return patron_names(tables).join(listings, "customernumber")
 
@@ -99,21 +96,19 @@ def load_window_buffer(
     run: Run = DEFAULT_RUN,
     buffers: Sequence[int] = (1, 2, 3, 5),
 ) -> DataFrame:
-    """Per file buffer and reviewed date, the metric rows loaded and the gain over the least buffer."""
-    tables = Tables(spark, data_dir)
-    runs = RunSet(replace(run, buffer_days=days) for days in sorted(buffers))
-    feed = loaded_feed(tables, replace(run, buffer_days=max(buffers)).load_window)
+    """Per file buffer and reviewed date, the metric rows loaded and the gain over the least one."""
+    runs = RunSet(replace(run, buffer_days=days) for days in buffers)
+    rows = RuleInputs.load(Tables(spark, data_dir)).metric_rows(runs)
     totals = (
-        seen_by_runs(MetricCatalog.load(tables).rows(version_spans(feed)), runs)
-        .groupBy("run", "trans_date")
+        runs.fan_out(rows.where(run.review_window.holds("trans_date")))
+        .groupBy(runs.column(lambda each: each.buffer_days).alias("buffer_days"), "trans_date")
         .agg(F.count("*").alias("metric_rows"), money_total("qualifieddebitamt").alias("amount"))
     )
-    every_day = runs.calendar(spark).join(totals, ["run", "trans_date"], "left").fillna(0)
-    least_buffer = F.first("metric_rows").over(Window.partitionBy("trans_date").orderBy("run"))
-    return every_day.select(
-        runs.column(lambda each: each.buffer_days).alias("buffer_days"),
-        "trans_date",
-        "metric_rows",
-        "amount",
-        (F.col("metric_rows") - least_buffer).alias("rows_gained"),
+    cells = [{"buffer_days": b, "trans_date": day} for b in buffers for day in run.review_window]
+    grid = inline_table(spark, cells, "buffer_days int, trans_date date")
+    least = F.first("metric_rows").over(Window.partitionBy("trans_date").orderBy("buffer_days"))
+    return (
+        grid.join(totals, grid.columns, "left")
+        .fillna(0)
+        .withColumn("rows_gained", F.col("metric_rows") - least)
     )

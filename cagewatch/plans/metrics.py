@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import money_total, share
 from cagewatch.functions.dates import week_start
 from cagewatch.operators.ranking import top_per_key
-from cagewatch.rule.runs import DEFAULT_RUN, Run
+from cagewatch.plans.defaults import DEFAULT_RUN
+from cagewatch.rule.runs import Run
 from cagewatch.rule.settings import STANDARD_SETTINGS, RuleSettings
 from cagewatch.rule.windows import qualifying
 from cagewatch.sources.metrics import (
@@ -57,7 +57,8 @@ def qualified_transactions(
     spark: SparkSession, data_dir: str, settings: RuleSettings = STANDARD_SETTINGS
 ) -> DataFrame:
     """The redemptions that reach the minimum amount, also those without a patron."""
-    return combined_metrics(spark, data_dir).where(F.col("qualifieddebitamt") >= settings.min_amount)
+    rows = combined_metrics(spark, data_dir)
+    return rows.where(F.col("qualifieddebitamt") >= settings.min_amount)
 
 
 def top_patrons_per_property(
@@ -68,7 +69,10 @@ def top_patrons_per_property(
     patrons = materialize(
         qualifying(metric_rows(Tables(spark, data_dir)), settings.min_amount)
         .groupBy("src_property", week_start("trans_date").alias("week_start"), "ptnid")
-        .agg(F.count("*").alias("transaction_count"), money_total("qualifieddebitamt").alias("amount"))
+        .agg(
+            F.count("*").alias("transaction_count"),
+            money_total("qualifieddebitamt").alias("amount"),
+        )
     )
     totals = patrons.groupBy(*week).agg(F.sum("amount").alias("week_amount"))
     leaders = top_per_key(patrons, week, [F.desc("amount"), "ptnid"], places, "place")

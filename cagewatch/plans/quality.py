@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import count_total, money_total
 from cagewatch.functions.text import trimmed
@@ -61,9 +60,10 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per property and source column: nulls, blanks, exact distinct values and the top value's rows."""
+    """Per property and source column: nulls, blanks, distinct values and the top value's rows."""
     # Every cell becomes a row with its value in the slot of its type, which spares formatting it.
-    slots = {kind: f"slot_{index}" for index, kind in enumerate(dict.fromkeys(EXTRACT_FIELDS.values()))}
+    kinds = sorted(set(EXTRACT_FIELDS.values()))
+    slots = {kind: f"slot_{index}" for index, kind in enumerate(kinds)}
     cells = [
         F.struct(
             F.lit(position).alias("position"),

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.dates import DateRange, add_days
 from cagewatch.models.alert_features import ALERT_FEATURES, HORIZON_DAYS, activity_snapshots
@@ -28,13 +27,15 @@ def review_outcome_model(
     settings: RuleSettings = STANDARD_SETTINGS,
     scored_from: date = date(2024, 1, 25),
 ) -> DataFrame:
-    """For each review from a date on, the chance that it ends as reported, learned from earlier ones."""
+    """The chance that each review from a date on ends as reported, learned from earlier ones."""
     tables = Tables(spark, data_dir)
     reviews = tables.read(PATRON_REVIEWS)
     features = features_on_review_dates(
         reviews, tables.read(TRANSACTIONS), MetricCatalog.load(tables), settings
     )
-    reviews = materialize(salted_join(reviews, features, ["ptnid", "review_date"], spread_by=["review_id"]))
+    reviews = materialize(
+        salted_join(reviews, features, ["ptnid", "review_date"], spread_by=["review_id"])
+    )
     is_scored, outcome = F.col("review_date") >= scored_from, F.col("outcome")
     training = reviews.where(~is_scored & outcome.isin(REPORTED, CLEARED))
     scored = with_score(
@@ -50,7 +51,7 @@ def next_week_alert_risk(
     as_of: date = date(2024, 1, 22),
     training_weeks: int = 3,
 ) -> DataFrame:
-    """Each patron's chance of an alert in the week after ``as_of``, from the files up to that day."""
+    """Each patron's chance of an alert in the week after ``as_of``, from the files up to it."""
     rows = metric_rows(Tables(spark, data_dir), load_window=DateRange(date.min, as_of))
     # The last training week ends the day before ``as_of``, the last day that is fully delivered.
     past = [add_days(as_of, -1 - HORIZON_DAYS * week) for week in range(1, training_weeks + 1)]
@@ -61,7 +62,10 @@ def next_week_alert_risk(
 
 
 def patron_segments(
-    spark: SparkSession, data_dir: str, settings: RuleSettings = STANDARD_SETTINGS, segments: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    settings: RuleSettings = STANDARD_SETTINGS,
+    segments: int = 6,
 ) -> DataFrame:
     """Each patron's redemption profile and peer group, for tuning thresholds group by group."""
     profiles = patron_profiles(metric_rows(Tables(spark, data_dir)), settings)
@@ -71,9 +75,9 @@ def patron_segments(
 def patron_anomaly_scores(
     spark: SparkSession, data_dir: str, settings: RuleSettings = STANDARD_SETTINGS
 ) -> DataFrame:
-    """How far each patron's profile lies from everyone else's, beside whether the rule alerts them."""
-    rows = metric_rows(Tables(spark, data_dir))
-    rows = materialize(rows.select("ptnid", "transid", "transdt", "metric_name", "qualifieddebitamt"))
+    """How far each patron's profile lies from the others', and whether the rule alerts them."""
+    columns = ("ptnid", "transid", "transdt", "metric_name", "qualifieddebitamt")
+    rows = materialize(metric_rows(Tables(spark, data_dir)).select(*columns))
     profiles = materialize(patron_profiles(rows, settings))
     return profiles.join(alerted_patrons(rows, settings), "ptnid", "left").select(
         "ptnid",

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, money_total
 from cagewatch.functions.text import ticket_ref
@@ -21,7 +20,6 @@ from cagewatch.sources.metrics import (
     metric_rows,
 )
 from cagewatch.sources.patrons import reported_patrons
-from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import Tables
 from cagewatch.workspace import materialize
 
@@ -30,16 +28,17 @@ _LEG_COLUMNS = ("src_property", "transid", "ptnid", "transdt", "ticket_ref")
 
 
 def ticket_redemption_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each redeemed ticket with its latest earlier issue; a handover if another patron cashed it."""
+    """Each redeemed ticket with its latest earlier issue; a handover if the patrons differ."""
     return _matched_redemptions(_ticket_rows(Tables(spark, data_dir)))
 
 
 def repeated_paper_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets and slips paid out more than once, with the amount paid beyond the first payout."""
-    payout = F.struct("transdt", "transid", F.coalesce("qualifieddebitamt", F.lit(0)).alias("amount"))
+    paid = F.coalesce("qualifieddebitamt", F.lit(0))
+    payout = F.struct("transdt", "transid", paid.alias("amount"))
     return (
         metric_rows(Tables(spark, data_dir))
-        .dropDuplicates(list(TRANSACTIONS.key))
+        .where("NOT is_repeat")
         .withColumn("ticket_ref", ticket_ref("paperrefnum"))
         .where(F.col("ticket_ref").isNotNull())
         .groupBy(*_TICKET)
@@ -68,19 +67,20 @@ def ticket_passing_rings(
     settings: RuleSettings = STANDARD_SETTINGS,
     min_handovers: int = 2,
 ) -> DataFrame:
-    """Each patron in a ring: a group connected by pairs who repeatedly cash each other's tickets."""
+    """Each patron in a ring: a group linked by pairs who repeatedly cash each other's tickets."""
     rows = _ticket_rows(Tables(spark, data_dir), *REDEMPTION_METRICS)
     links = materialize(
         _handovers(rows)
-        .groupBy(F.least("giver", "receiver").alias("a"), F.greatest("giver", "receiver").alias("b"))
+        .selectExpr("least(giver, receiver) AS a", "greatest(giver, receiver) AS b")
+        .groupBy("a", "b")
         .count()
         .where(F.col("count") >= min_handovers)
     )
     # A link's handovers are booked to one of its two ends, so that a ring counts them once.
     patrons = (
-        links.select("count", F.posexplode(F.array("a", "b")).alias("end", "ptnid"))
+        links.selectExpr("stack(2, a, count, b, 0L) AS (ptnid, booked)")
         .groupBy("ptnid")
-        .agg(F.count("*").alias("partners"), F.sum(F.col("count") * F.col("end")).alias("handovers"))
+        .agg(F.count("*").alias("partners"), F.sum("booked").alias("handovers"))
     )
     components = connected_components(links).withColumnRenamed("node", "ptnid")
     alerted = alerted_patrons(rows.where(F.col("metric_name") != TICKETS_ISSUED), settings)
@@ -97,7 +97,7 @@ def ticket_passing_rings(
 
 
 def hops_from_reported_patrons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many handovers, in either direction, lie between a patron and the nearest reported one."""
+    """How many handovers, either way, lie between a patron and the nearest reported one."""
     tables = Tables(spark, data_dir)
     seeds = reported_patrons(tables).select(F.col("ptnid").alias("node"))
     distances = nearest_seeds(_handovers(_ticket_rows(tables)).toDF("a", "b"), seeds)

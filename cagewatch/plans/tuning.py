@@ -6,10 +6,9 @@ import itertools
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from cagewatch.functions.amounts import money_total
+from cagewatch.functions.amounts import count_total
 from cagewatch.operators.ranking import top_per_key
 from cagewatch.operators.sequences import with_running_total
 from cagewatch.plans.windows import patron_daily_windows
@@ -81,7 +80,7 @@ def window_length_sweep(
     settings: RuleSettings = STANDARD_SETTINGS,
     other_lengths: Sequence[int] = (1, 3, 14, 28),
 ) -> DataFrame:
-    """Per window length and alerted patron, how much sooner than the rule's own length it alerts."""
+    """Per window length and alerted patron, how much sooner it alerts than the rule's own."""
     own_length = settings.rolling_days + 1
     daily = daily_totals(qualifying(metric_rows(Tables(spark, data_dir)), settings.min_amount))
     windows = []
@@ -130,7 +129,7 @@ def threshold_for_budget(
                 F.lit(all_patrons).cast("long").alias("all_patrons"),
                 F.lit(allowed).cast("long").alias("allowed_patrons"),
                 F.min(F.when(fits, F.col("peak"))).alias("threshold"),
-                F.coalesce(F.max(F.when(fits, F.col("reached_by"))), F.lit(0)).alias("alerted_patrons"),
+                count_total(F.when(fits, F.col("count"))).alias("alerted_patrons"),
             )
         )
     ranked = with_running_total(peaks, [F.desc("peak")], "count", "reached_by")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.dates import DateRange, add_days
 from cagewatch.jobs.window_refresh import DAILY_WINDOWS, WindowTable
 from cagewatch.operators.skew import salted_join
+from cagewatch.plans.defaults import DEFAULT_RUN
 from cagewatch.plans.metrics import qualified_transactions
-from cagewatch.rule.runs import DEFAULT_RUN, REVIEWED_END_DATES, Run
+from cagewatch.rule.runs import REVIEWED_END_DATES, Run
 from cagewatch.rule.settings import STANDARD_SETTINGS, RuleSettings
 from cagewatch.rule.windows import (
     END,
@@ -23,9 +23,9 @@ from cagewatch.rule.windows import (
     rolling_windows,
     sliding_windows,
 )
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.metrics import METRIC_COLUMNS, MetricCatalog, metric_rows
 from cagewatch.sources.tables import Tables
-from cagewatch.sources.versions import loaded_feed
 from cagewatch.workspace import materialize, scratch_folder
 
 
@@ -69,8 +69,10 @@ def daily_windows_refresh(
     settings: RuleSettings = STANDARD_SETTINGS,
     stored_through: date = DEFAULT_RUN.review_window.end,
 ) -> DataFrame:
-    """Store the rolling totals as of one file day, apply the later files and report what changed."""
+    """Store the rolling totals as of one file day, apply the later files and report the changes."""
     tables = Tables(spark, data_dir)
-    table = WindowTable(spark, scratch_folder(spark, "windows"), MetricCatalog.load(tables), settings)
-    table.apply(loaded_feed(tables, DateRange(date.min, stored_through)))
-    return table.apply(loaded_feed(tables, DateRange(add_days(stored_through, 1), date.max)))
+    feed, folder = Feed.of(tables), scratch_folder(spark, "windows")
+    table = WindowTable(spark, folder, MetricCatalog.load(tables), settings)
+    table.apply(feed.read(DateRange(date.min, stored_through)))
+    refreshes = table.apply(feed.read(DateRange(add_days(stored_through, 1), date.max)))
+    return table.changed_windows(refreshes)

@@ -1,17 +1,18 @@
-"""The rule body: from metric rows to the transactions behind each patron's latest alert.
+"""The rule body: from metric rows to each patron's latest alert, its cases and its transactions.
 
 Nothing here reads or writes a named table, so the body serves any feed that has the metric schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from dataclasses import dataclass, replace
 
-from cagewatch.operators.digest import sorted_id_digests
+from pyspark.sql import Column, DataFrame, functions as F
+
+from cagewatch.operators.digest import digest_groups
 from cagewatch.operators.ranking import first_per_key
 from cagewatch.operators.skew import HotKeys, hot_key_rows
-from cagewatch.rule.runs import Run, RunSet
+from cagewatch.rule.runs import RUN, RUNS, Run, RunSet, applies_to_run
 from cagewatch.rule.windows import (
     AMOUNT,
     COUNT,
@@ -21,77 +22,130 @@ from cagewatch.rule.windows import (
     daily_totals,
     is_inside_window,
     latest_alerts,
-    qualifying,
     rolling_columns,
 )
 from cagewatch.sources.metrics import METRIC_COLUMNS
 from cagewatch.workspace import materialize
 
 CASE_HASH = "transmonitoringcasehashval"
-ALERT_COLUMNS = (*METRIC_COLUMNS, *WINDOW_COLUMNS, CASE_HASH, "customername", "ruleid")
+# The columns that precede the window's sorted transaction ids in the text of a case hash.
+CASE_HASH_HEAD = ("ptnid", "ruleid", "transsource")
+
+_CASE_COLUMNS = (*WINDOW_COLUMNS, CASE_HASH, "customername", "ruleid")
+ALERT_COLUMNS = (*METRIC_COLUMNS, *_CASE_COLUMNS)
 
-_PATRON = ("ptnid", "run")
+_PATRON_IN_RUN = ("ptnid", RUN)
 
 
 def apply_rule(metric_rows: DataFrame, customers: DataFrame, run: Run) -> DataFrame:
     """Every transaction in each patron's latest recent alerting window, with its case hash.
 
-    ``metric_rows`` has the `METRIC_COLUMNS`; repeated rows all count. ``customers`` has
-    ``customernumber`` and ``customername``. The result has the `ALERT_COLUMNS`.
+    ``metric_rows`` has the `METRIC_COLUMNS` and ``customers`` has ``customernumber`` and
+    ``customername``; neither needs unique keys. Repeated rows all count, but the result, which has
+    the `ALERT_COLUMNS`, shows a property's transaction id once: under the window that ends last.
     """
-    return alert_transactions(counted_rows(metric_rows, run), customers, RunSet([run])).drop("run")
+    runs = RunSet([run])
+    rows = metric_rows.withColumns({"trans_date": F.to_date("transdt"), "is_repeat": F.lit(False)})
+    alerts = Alerts.find(counted_rows(runs.share(rows), runs), customers, runs)
+    # The columns after the patron only make the choice among equals repeatable.
+    order = [F.desc(END), "ptnid", *METRIC_COLUMNS, "customername"]
+    return first_per_key(alerts.transactions().drop(RUN), ["transid", "src_property"], order)
 
 
-def counted_rows(metric_rows: DataFrame, run: Run) -> DataFrame:
-    """The metric rows that a single run counts, materialized and marked as run 0."""
-    reviewed = metric_rows.withColumn("trans_date", F.to_date("transdt")).where(
-        run.review_window.holds("trans_date")
-    )
-    counted = qualifying(reviewed, run.settings.min_amount).select(*METRIC_COLUMNS)
-    return materialize(counted).withColumn("run", F.lit(0))
+def counted_rows(metric_rows: DataFrame, runs: RunSet) -> DataFrame:
+    """Keep each patron's metric rows for the `RUNS` that review their date and their amount."""
+    rows = metric_rows.where("ptnid IS NOT NULL")
+    rows = runs.keep_dated(rows, "trans_date", lambda run: run.review_window)
+    rows = runs.keep_at_least(rows, "qualifieddebitamt", lambda run: run.settings.min_amount)
+    return rows.select(*METRIC_COLUMNS, "is_repeat", RUNS)
 
 
 def chosen_windows(counted: DataFrame, runs: RunSet) -> DataFrame:
-    """Per run and patron, the latest alerting window, provided that it is recent."""
-    own_length = runs.column(lambda run: run.settings.rolling_days)
-    by_length = {
-        length: rolling_columns(_PATRON, length)
-        for length in sorted({run.settings.rolling_days for run in runs})
-    }
-    windows = daily_totals(counted, _PATRON).withColumns(
-        {
-            name: F.coalesce(*[F.when(own_length == n, of[name]) for n, of in by_length.items()])
-            for name in (START, COUNT, AMOUNT)
-        }
-    )
+    """Per `RUN` and patron, the latest alerting window, provided that it is recent."""
+    # Daily totals reach their patron's partition before they are copied for each run.
+    daily = runs.fan_out(daily_totals(counted, ["ptnid", RUNS]).repartition("ptnid"))
+    windows = daily.withColumns(_rolling_columns_of(runs))
     recent = windows.where(F.col(END) >= runs.column(lambda run: run.recent_ends.start))
-    return latest_alerts(recent, runs.alert_test, _PATRON).select(*_PATRON, *WINDOW_COLUMNS)
-
-
-def alert_transactions(counted: DataFrame, customers: DataFrame, runs: RunSet) -> DataFrame:
-    """``run`` and the `ALERT_COLUMNS` for all runs. ``counted`` is read several times."""
-    hot = HotKeys.find(counted, ["ptnid"])
-
-    def inside(windows: DataFrame) -> DataFrame:
-        return hot.join(counted, windows, _PATRON, spread_by=["transid"]).where(is_inside_window())
-
-    rule_id = runs.column(lambda run: run.rule_id)
-    head = case_hash_head(rule_id)
-    is_large = (F.col(COUNT) > hot_key_rows(counted.sparkSession)) if hot else None
-    hashed = sorted_id_digests(
-        inside(chosen_windows(counted, runs)), [*_PATRON, *WINDOW_COLUMNS], head, "transid", is_large
-    )
-    names = customers.select(F.col("customernumber").alias("ptnid"), "customername")
-    alerts = inside(hashed.join(names, "ptnid", "left")).withColumns(
-        {CASE_HASH: F.try_element_at("digests", head), "ruleid": rule_id}
-    )
-    # A transaction comes more than once if it is in two metrics, if its patron is listed twice, or
-    # if several patrons share its id. The remaining columns only make the choice repeatable.
-    keys = ("transid", "src_property", "run")
-    ties = [name for name in (*METRIC_COLUMNS, "customername") if name not in (*keys, "ptnid")]
-    return first_per_key(alerts.select("run", *ALERT_COLUMNS), keys, [F.desc(END), "ptnid", *ties])
-
-
-def case_hash_head(rule_id: Column) -> Column:
-    """What precedes the sorted transaction ids in a case hash; null if the source is null."""
-    return F.concat(F.col("ptnid").cast("string"), rule_id, "transsource")
+    latest = latest_alerts(recent, runs.alert_test, _PATRON_IN_RUN)
+    return latest.select(*_PATRON_IN_RUN, *WINDOW_COLUMNS)
+
+
+@dataclass(frozen=True)
+class Alerts:
+    """What some runs found.
+
+    ``cases`` has one row per `RUN`, alerted patron and source, with the window, the case hash (null
+    without a source), the customer's name and a summary of the transactions. The transactions
+    themselves stay in ``counted``, once for all runs, until those of some cases are asked for.
+    """
+
+    runs: RunSet
+    cases: DataFrame
+    counted: DataFrame
+    hot_patrons: HotKeys
+
+    @classmethod
+    def find(cls, counted: DataFrame, customers: DataFrame, runs: RunSet) -> Alerts:
+        """Apply the runs to their `counted_rows`."""
+        counted = materialize(counted)
+        hot = HotKeys.find(counted, ["ptnid"])
+        rule_id = runs.column(lambda run: run.rule_id)
+        windows, is_large = chosen_windows(counted, runs), None
+        if hot:
+            windows = materialize(windows)
+            is_large = F.col(COUNT) > hot_key_rows(counted.sparkSession)
+        summaries = [
+            F.count_if(~F.col("is_repeat")).alias("detail_rows"),
+            F.min("transdt").alias("first_transdt"),
+            F.max("transdt").alias("last_transdt"),
+            F.sort_array(F.collect_set("src_property")).alias("property_names"),
+        ]
+        rows = counted.drop("transtypname", "qualifieddebitamt", "paperrefnum", "checknum")
+        cases = digest_groups(
+            _inside(rows, windows, hot).withColumn("ruleid", rule_id),
+            keys=windows.columns,
+            head=CASE_HASH_HEAD,
+            id_column="transid",
+            summaries=summaries,
+            is_large=is_large,
+        )
+        names = customers.selectExpr("customernumber AS ptnid", "customername")
+        cases = cases.withColumnRenamed("digest", CASE_HASH).join(names, "ptnid", "left")
+        return cls(runs, cases, counted, hot)
+
+    def materialized(self) -> Alerts:
+        """The same alerts with their cases computed once, to be read several times."""
+        return self.of(materialize(self.cases))
+
+    def of(self, cases: DataFrame) -> Alerts:
+        """Just the alerts of some of the cases."""
+        return replace(self, cases=cases)
+
+    def of_runs(self, *positions: int) -> Alerts:
+        """Just the alerts of some of the runs."""
+        return self.of(self.cases.where(F.col(RUN).isin(*positions)))
+
+    def transactions(self) -> DataFrame:
+        """Each case's transactions, once each, with the `RUN` and the `ALERT_COLUMNS`."""
+        cases = self.cases.selectExpr(*_PATRON_IN_RUN, *_CASE_COLUMNS, "transsource AS case_source")
+        rows = _inside(self.counted.where("NOT is_repeat"), cases, self.hot_patrons)
+        return rows.where("transsource <=> case_source").select(RUN, *ALERT_COLUMNS)
+
+
+def _inside(counted: DataFrame, windows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each row with every window of its patron that counts it; there is at most one per run."""
+    paired = hot.join(counted, windows, ["ptnid"], spread_by=["transid"])
+    return paired.where(applies_to_run() & is_inside_window())
+
+
+def _rolling_columns_of(runs: RunSet) -> dict[str, Column]:
+    """`rolling_columns` with the window length of each row's run."""
+    lengths = sorted({run.settings.rolling_days for run in runs})
+    by_length = {days: rolling_columns(_PATRON_IN_RUN, days) for days in lengths}
+    if len(lengths) == 1:
+        return by_length[lengths[0]]
+    own = runs.column(lambda run: run.settings.rolling_days)
+    return {
+        name: F.coalesce(*[F.when(own == days, by_length[days][name]) for days in lengths])
+        for name in (START, COUNT, AMOUNT)
+    }

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cagewatch.functions.amounts import MONEY
 from cagewatch.functions.payload import PayloadField, write_payload
 from cagewatch.operators.ranking import first_per_key
-from cagewatch.operators.skew import HotKeys
-from cagewatch.rule.alerts import CASE_HASH
-from cagewatch.rule.runs import RunSet
-from cagewatch.rule.windows import AMOUNT, COUNT, END, START, WINDOW_COLUMNS, WINDOW_TYPES
+from cagewatch.rule.alerts import CASE_HASH, Alerts
+from cagewatch.rule.runs import RUN, RunSet
+from cagewatch.rule.windows import AMOUNT, COUNT, END, START, WINDOW_TYPES
 from cagewatch.sources.specs import STORED_CASE_DETAILS, TableSpec
 
 SOURCE_NAME = "ALL PROPERTIES"
@@ -121,25 +119,10 @@ def stamped(rows: DataFrame, runs: RunSet) -> DataFrame:
     )
 
 
-def found_cases(alerts: DataFrame) -> DataFrame:
-    """One row per run and hash, with what the case's rows share and a summary of them."""
-    shared = ("ruleid", "ptnid", "customername", "transsource", *WINDOW_COLUMNS)
-    return (
-        alerts.where(F.col(CASE_HASH).isNotNull())
-        .groupBy(CASE_HASH, "run", *shared)
-        .agg(
-            F.count("*").alias("detail_rows"),
-            F.min("transdt").alias("first_transdt"),
-            F.max("transdt").alias("last_transdt"),
-            F.sort_array(F.collect_set("src_property")).alias("property_names"),
-        )
-    )
-
-
 def new_cases(found: DataFrame, known: DataFrame) -> DataFrame:
-    """The found cases whose hash is not ``known``, each as the earliest run found it."""
-    earliest = first_per_key(found, [CASE_HASH], ["run", "ptnid"])
-    return earliest.join(known.select(CASE_HASH), CASE_HASH, "left_anti")
+    """The found cases with a hash that is not ``known``, each as the earliest run found it."""
+    earliest = first_per_key(found.dropna(subset=CASE_HASH), [CASE_HASH], [RUN, "ptnid"])
+    return earliest.join(known.select(CASE_HASH).distinct(), CASE_HASH, "left_anti")
 
 
 def numbered(cases: DataFrame, last_id: int) -> DataFrame:
@@ -160,9 +143,8 @@ def attribute_rows(cases: DataFrame) -> DataFrame:
     )
 
 
-def detail_rows(alerts: DataFrame, cases: DataFrame, payload: Sequence[PayloadField]) -> DataFrame:
-    """The alert rows of the given cases, each with its JSON payload."""
-    keys = [CASE_HASH, "run"]
-    large = HotKeys.from_counts(cases, [CASE_HASH], "detail_rows")
-    details = large.join(alerts, cases.select(*keys), keys, spread_by=["transid"])
-    return details.withColumns({"transattributeval": write_payload(payload), "case_id": F.lit(None)})
+def detail_rows(alerts: Alerts, payload: Sequence[PayloadField]) -> DataFrame:
+    """The transactions of the alerts, each with its JSON payload."""
+    return alerts.transactions().withColumns(
+        {"transattributeval": write_payload(payload), "case_id": F.lit(None)}
+    )

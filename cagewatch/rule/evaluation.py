@@ -4,67 +4,57 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cagewatch.functions.dates import covering_filter
-from cagewatch.rule.alerts import alert_transactions, chosen_windows, counted_rows
-from cagewatch.rule.runs import RunSet
-from cagewatch.rule.windows import qualifying
-from cagewatch.sources.metrics import METRIC_COLUMNS, MetricCatalog
+from pyspark.sql import DataFrame, Window, functions as F
+
+from cagewatch.operators.ranking import first_per_key
+from cagewatch.operators.skew import HotKeys
+from cagewatch.rule.alerts import Alerts, chosen_windows, counted_rows
+from cagewatch.rule.runs import RUNS, RunSet, keep_for
+from cagewatch.sources.feed import Feed
+from cagewatch.sources.metrics import MetricCatalog
 from cagewatch.sources.patrons import patron_names
 from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import Tables
-from cagewatch.sources.versions import current_versions, is_current_within, version_spans
-from cagewatch.workspace import materialize
+from cagewatch.sources.versions import current_versions
 
 
 @dataclass(frozen=True)
 class RuleInputs:
     """The raw feed of versions, the metric catalog and one name per customer."""
 
-    feed: DataFrame
+    feed: Feed
     catalog: MetricCatalog
     customers: DataFrame
 
     @classmethod
-    def load(cls, tables: Tables) -> RuleInputs:
-        """The inputs as the source tables hold them. Nothing is read until a run needs it."""
-        return cls(tables.read(TRANSACTIONS), MetricCatalog.load(tables), patron_names(tables))
+    def load(cls, tables: Tables, feed: Feed | None = None) -> RuleInputs:
+        """The inputs as the source tables hold them, or their lookups with another ``feed``."""
+        return cls(feed or Feed.of(tables), MetricCatalog.load(tables), patron_names(tables))
 
-    def alerts(self, runs: RunSet) -> DataFrame:
-        """The rule's output rows of all runs."""
-        return alert_transactions(self.counted(runs), self.customers, runs)
+    def alerts(self, runs: RunSet) -> Alerts:
+        """The cases and transactions that the runs find."""
+        return Alerts.find(counted_rows(self.metric_rows(runs), runs), self.customers, runs)
 
     def windows(self, runs: RunSet) -> DataFrame:
         """Just each run's alerted patrons and their windows, which needs no hashing."""
-        return chosen_windows(self.counted(runs), runs)
-
-    def counted(self, runs: RunSet) -> DataFrame:
-        """The metric rows that each run counts, from the versions in its own load window.
-
-        Versions are compared and stored once. They fan out to their runs only when they are read,
-        so the shuffle of the feed does not grow with the number of runs.
-        """
-        loaded = self.feed.where(covering_filter((run.load_window for run in runs), "load_date"))
-        if len(runs) == 1:
-            current = current_versions(loaded, TRANSACTIONS)
-            return counted_rows(self.catalog.rows(current), *runs)
-        reviewed = self.catalog.rows(version_spans(loaded)).where(
-            covering_filter((run.review_window for run in runs), "trans_date")
-        )
-        candidates = qualifying(reviewed, min(run.settings.min_amount for run in runs)).select(
-            *METRIC_COLUMNS, "trans_date", "load_date", "outranked_before", "outranked_after"
-        )
-        min_amount = runs.column(lambda run: run.settings.min_amount)
-        counted = qualifying(seen_by_runs(materialize(candidates), runs), min_amount)
-        return counted.select("run", *METRIC_COLUMNS)
-
-
-def seen_by_runs(spans: DataFrame, runs: RunSet) -> DataFrame:
-    """Each dated row of `version_spans` once per ``run`` that reviews it as the current version."""
-    # The calendar has one row per run and reviewed day, whatever the size of the feed.
-    calendar = F.broadcast(runs.calendar(spans.sparkSession))
-    return spans.join(calendar, "trans_date").where(
-        is_current_within(F.col("load_start"), F.col("load_end"))
-    )
+        return chosen_windows(counted_rows(self.metric_rows(runs), runs), runs)
+
+    def metric_rows(self, runs: RunSet) -> DataFrame:
+        """The redemptions, each for the `RUNS` in whose load window it is the newest version."""
+        return self.catalog.rows(_current_versions(self.feed, runs))
+
+
+def _current_versions(feed: Feed, runs: RunSet) -> DataFrame:
+    key, newest_first = TRANSACTIONS.key, TRANSACTIONS.newest_first
+    load_windows = {run.load_window for run in runs}
+    versions = feed.read(*load_windows)
+    if len(load_windows) == 1:
+        return runs.share(current_versions(versions, TRANSACTIONS))
+
+    if HotKeys.find(versions, key):
+        # This leaves one row per file day of a transaction that was sent over and over.
+        versions = first_per_key(versions, [*key, "load_date"], newest_first)
+    loaded = runs.keep_dated(runs.share(versions), "load_date", lambda run: run.load_window)
+    in_order = Window.partitionBy(*key).orderBy(*newest_first)
+    load_a_newer_one = F.bit_or(RUNS).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return keep_for(loaded, F.bitwise_not(F.coalesce(load_a_newer_one, F.lit(0))))

@@ -1,16 +1,17 @@
-"""Runs of the rule: which files and dates each one looks at."""
+"""Runs of the rule: which files and dates each one looks at, and how many share one pass."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from cagewatch.functions.dates import ALL_DAYS, DateRange, add_days, date_literal
+from cagewatch.functions.dates import DateRange, add_days, covering_filter, date_literal
 from cagewatch.rule.settings import DAILY_RULE_ID, STANDARD_SETTINGS, AlertTest, RuleSettings
 from cagewatch.sources.tables import inline_table
 
@@ -18,16 +19,17 @@ from cagewatch.sources.tables import inline_table
 REVIEWED_END_DATES = 7
 # Extra file days that catch rows filed early; 1 would cover just the process date itself.
 LOAD_BUFFER_DAYS = 3
-# The most runs that are evaluated in one pass over the feed.
-RUNS_PER_PASS = 62
+
+# The column that names one run of a set by its position.
+RUN = "run"
+# The column that names all runs to which a row applies, with one bit of a bigint per position.
+RUNS = "runs"
+RUNS_PER_PASS = 63
 
 
 @dataclass(frozen=True)
 class Run:
-    """One application of a rule for one process date.
-
-    A run ``in_hindsight`` reviews the same dates but reads the files of all days, also later ones.
-    """
+    """One application of a rule for one process date."""
 
     process_date: date
     settings: RuleSettings = STANDARD_SETTINGS
@@ -35,7 +37,6 @@ class Run:
     job_run_id: int = 0
     is_lookback: bool = False
     buffer_days: int = LOAD_BUFFER_DAYS
-    in_hindsight: bool = False
 
     @property
     def review_window(self) -> DateRange:
@@ -46,8 +47,6 @@ class Run:
     @property
     def load_window(self) -> DateRange:
         """The file days that the run reads."""
-        if self.in_hindsight:
-            return ALL_DAYS
         return DateRange.ending(self.process_date, self.settings.raw_load_days + self.buffer_days)
 
     @property
@@ -56,17 +55,17 @@ class Run:
         return DateRange.ending(self.review_window.end, self.settings.rolling_days + 1)
 
 
-# The run that the named queries describe unless they are given another.
-DEFAULT_RUN = Run(date(2024, 1, 31), job_run_id=9001)
-
-
 class RunSet:
-    """Runs that are evaluated together. Rows name theirs by its position, in the column ``run``."""
+    """Runs that are evaluated in one pass over the feed.
+
+    A row is not copied for each run. It carries the `RUNS` to which it applies, and each step
+    takes away the runs that exclude it, so shuffles do not grow with the number of runs.
+    """
 
     def __init__(self, runs: Iterable[Run]):
-        self.runs = tuple(runs)
-        if not 1 <= len(self.runs) <= RUNS_PER_PASS:
-            raise ValueError(f"Expected 1 to {RUNS_PER_PASS} runs, got {len(self.runs)}.")
+        self._runs = tuple(runs)
+        if not 1 <= len(self) <= RUNS_PER_PASS:
+            raise ValueError(f"Expected 1 to {RUNS_PER_PASS} runs, got {len(self)}.")
 
     @classmethod
     def passes(cls, runs: Iterable[Run]) -> Iterator[RunSet]:
@@ -76,39 +75,74 @@ class RunSet:
             yield cls(chunk)
 
     def __iter__(self) -> Iterator[Run]:
-        return iter(self.runs)
+        return iter(self._runs)
 
     def __len__(self) -> int:
-        return len(self.runs)
+        return len(self._runs)
 
     @property
     def alert_test(self) -> AlertTest:
-        """The test with the thresholds of each row's run."""
+        """The test with the thresholds of each row's `RUN`."""
         return AlertTest(
             self.column(lambda run: run.settings.min_count),
             self.column(lambda run: run.settings.amount_1),
             self.column(lambda run: run.settings.amount_2),
         )
 
-    def column(self, value_of: Callable[[Run], object]) -> Column:
-        """A property of each row's run; a plain constant if all runs agree on it."""
+    def column(self, value_of: Callable[[Run], Hashable]) -> Column:
+        """A property of each row's `RUN`; a plain constant if all runs agree on it."""
         values = [value_of(run) for run in self]
         literal = date_literal if isinstance(values[0], date) else F.lit
         if len(set(values)) == 1:
             return literal(values[0])
-        return F.array(*map(literal, values))[F.col("run")]
-
-    def calendar(self, spark: SparkSession) -> DataFrame:
-        """One row per run and reviewed ``trans_date``, with the run's first and last file day."""
-        records = [
-            {
-                "run": index,
-                "trans_date": day,
-                "load_start": run.load_window.start,
-                "load_end": run.load_window.end,
-            }
-            for index, run in enumerate(self)
-            for day in run.review_window
+        return F.get(F.array(*map(literal, values)), RUN)
+
+    def share(self, rows: DataFrame) -> DataFrame:
+        """Mark ``rows`` as applying to all the runs."""
+        return rows.withColumn(RUNS, F.expr(f"{2 ** len(self) - 1}L"))
+
+    def keep_dated(
+        self, rows: DataFrame, column: str, days_of: Callable[[Run], DateRange]
+    ) -> DataFrame:
+        """Keep each row for the runs whose days hold its date."""
+        ranges = {days_of(run) for run in self}
+        rows = rows.where(covering_filter(ranges, column))
+        if len(ranges) == 1:
+            return rows
+        days = [{column: day, "_held": bits} for day, bits in self._runs_by(days_of).items()]
+        calendar = inline_table(rows.sparkSession, days, f"{column} date, _held bigint")
+        # The calendar has at most one row per run and day of its window, however large the feed.
+        return keep_for(rows.join(F.broadcast(calendar), column), F.col("_held")).drop("_held")
+
+    def keep_at_least(
+        self, rows: DataFrame, column: str, minimum_of: Callable[[Run], Decimal]
+    ) -> DataFrame:
+        """Keep each row for the runs whose minimum its value reaches."""
+        reached = [
+            F.when(F.col(column) >= minimum, F.expr(f"{bits}L")).otherwise(0)
+            for minimum, bits in self._runs_by(lambda run: [minimum_of(run)]).items()
         ]
-        schema = "run int, trans_date date, load_start date, load_end date"
-        return inline_table(spark, records, schema)
+        return keep_for(rows, sum(reached[1:], reached[0]))
+
+    def fan_out(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every `RUN` to which it applies."""
+        positions = F.expr(f"explode(sequence(0, {len(self) - 1}))")
+        return rows.withColumn(RUN, positions).where(applies_to_run()).drop(RUNS)
+
+    def _runs_by(self, values_of: Callable[[Run], Iterable[Hashable]]) -> Counter:
+        """For each value, the bits of the runs that have it."""
+        bits = Counter()
+        for position, run in enumerate(self):
+            for value in values_of(run):
+                bits[value] |= 1 << position
+        return bits
+
+
+def applies_to_run() -> Column:
+    """Whether a row's `RUNS` include the `RUN` that it is paired with."""
+    return F.getbit(RUNS, RUN) == 1
+
+
+def keep_for(rows: DataFrame, runs: Column) -> DataFrame:
+    """Narrow each row's `RUNS` to those among ``runs``, and drop the rows that have none left."""
+    return rows.withColumn(RUNS, runs.bitwiseAND(F.col(RUNS))).where(f"{RUNS} != 0")

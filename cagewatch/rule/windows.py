@@ -10,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, money_total
 from cagewatch.operators.ranking import first_per_key
@@ -27,18 +26,18 @@ WINDOW_COLUMNS = tuple(WINDOW_TYPES)
 
 def qualifying(metric_rows: DataFrame, min_amount: Decimal | int | Column) -> DataFrame:
     """The rows that the rule counts: those of a known patron that reach the minimum amount."""
-    return metric_rows.where(F.col("ptnid").isNotNull() & (F.col("qualifieddebitamt") >= min_amount))
+    return metric_rows.where(F.isnotnull("ptnid") & (F.col("qualifieddebitamt") >= min_amount))
 
 
 def daily_totals(metric_rows: DataFrame, keys: Sequence[str] = ("ptnid",)) -> DataFrame:
-    """``day_count`` and ``day_amount`` per key and date, which ends a window. Null ids don't count."""
+    """``day_count`` and ``day_amount`` per key and window end date. Null ids don't count."""
     return metric_rows.groupBy(*keys, F.to_date("transdt").alias(END)).agg(
         F.count("transid").alias("day_count"), money_total("qualifieddebitamt").alias("day_amount")
     )
 
 
 def trailing_days(keys: Sequence[str], rolling_days: int) -> WindowSpec:
-    """The frame of a key's daily rows from ``rolling_days`` before a row's date through that date."""
+    """The frame of a key's daily rows: a row's date and the ``rolling_days`` before it."""
     return Window.partitionBy(*keys).orderBy(F.unix_date(END)).rangeBetween(-rolling_days, 0)
 
 
@@ -76,7 +75,7 @@ def spread_over_windows(daily: DataFrame, rolling_days: int) -> DataFrame:
 def sliding_windows(
     daily: DataFrame, rolling_days: int, keys: Sequence[str] = ("ptnid",)
 ) -> DataFrame:
-    """A window for every calendar date that has any daily row in reach, not just for active days."""
+    """A window for every calendar date with a daily row in reach, not just for active days."""
     # Partitioning by the first key moves each daily row once instead of once per window.
     return (
         spread_over_windows(daily.repartition(keys[0]), rolling_days)

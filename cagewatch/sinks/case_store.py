@@ -6,16 +6,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import money_total
 from cagewatch.functions.dates import DateRange
 from cagewatch.functions.payload import PayloadField
 from cagewatch.operators.skew import salted_join
 from cagewatch.rule import cases
-from cagewatch.rule.alerts import CASE_HASH
-from cagewatch.rule.runs import RunSet
+from cagewatch.rule.alerts import CASE_HASH, Alerts
 from cagewatch.sinks.parquet import AppendTable, ParquetTable, append_missing
 from cagewatch.sources.specs import TableSpec
 from cagewatch.workspace import materialize
@@ -32,12 +30,16 @@ class Filing:
 class CaseStore:
     """The case, attribute, creation and detail tables of one schema, for one writer at a time.
 
-    The tables share no transaction, so the order of writes stands in for one. The creation row comes
-    first and shows that a case was begun; the case row comes last and makes its hash known.
-    Hashes in ``filed_elsewhere``, such as an archive, are known too.
+    The tables share no transaction, so the order of writes stands in for one. The creation row
+    comes first and shows that a case was begun; the case row comes last and makes its hash known.
+    The cases in ``filed_elsewhere``, such as an archive, are known too.
     """
 
-    def __init__(self, open_table: Callable[[TableSpec], AppendTable], filed_elsewhere: DataFrame | None = None):
+    def __init__(
+        self,
+        open_table: Callable[[TableSpec], AppendTable],
+        filed_elsewhere: DataFrame | None = None,
+    ):
         self.filed_elsewhere = filed_elsewhere
         self.cases = open_table(cases.CASES)
         self.attributes = open_table(cases.ATTRIBUTES)
@@ -46,10 +48,16 @@ class CaseStore:
         self.unhashed = open_table(cases.UNHASHED)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, filed_elsewhere: DataFrame | None = None) -> CaseStore:
+    def in_folder(
+        cls, spark: SparkSession, folder: str, filed_elsewhere: DataFrame | None = None
+    ) -> CaseStore:
         """A store of Parquet tables, which are created by their first write."""
         return cls(partial(ParquetTable, spark, folder), filed_elsewhere)
 
+    def is_empty(self) -> bool:
+        """Whether nothing was imported or filed yet."""
+        return all(table.read().isEmpty() for table in (self.cases, self.creations, self.details))
+
     def import_history(self, stored_cases: DataFrame, details: DataFrame | None = None) -> None:
         """Seed an empty store with cases filed earlier, keeping every row and id as it is."""
         if details is not None:
@@ -58,23 +66,23 @@ class CaseStore:
         self.cases.append(stored_cases.withColumn("customername", F.lit(None)))
 
     def prepare(
-        self, alerts: DataFrame, runs: RunSet, payload: Sequence[PayloadField] = cases.CASE_PAYLOAD
+        self, alerts: Alerts, payload: Sequence[PayloadField] = cases.CASE_PAYLOAD
     ) -> Filing:
-        """Work out what filing the materialized ``alerts`` would add, without writing to the store."""
+        """Work out what filing the alerts would add, without writing to the store."""
         known = self.cases.read().select("case_id", CASE_HASH)
         if self.filed_elsewhere is not None:
             known = known.unionByName(self.filed_elsewhere.select(*known.columns))
         last_id = known.agg(F.max("case_id")).first()[0] or 0
-        new = cases.new_cases(cases.found_cases(alerts), known)
-        new = materialize(cases.stamped(cases.numbered(new, last_id), runs))
+        new = cases.numbered(cases.new_cases(alerts.cases, known), last_id)
+        new = materialize(cases.stamped(new, alerts.runs))
         if new.isEmpty():
             return Filing(new, ())
-        # Only after a stop do the large tables need to be searched for rows that are there already.
+        # Only after a stop must the large tables be searched for rows that are there already.
         is_resumed = not self.creations.read().join(new, CASE_HASH, "left_semi").isEmpty()
         tables = (
             (self.creations, new),
             (self.attributes, cases.attribute_rows(new)),
-            (self.details, cases.detail_rows(alerts, new, payload)),
+            (self.details, cases.detail_rows(alerts.of(new), payload)),
             (self.cases, new),
         )
         writes = [
@@ -84,19 +92,20 @@ class CaseStore:
         return Filing(new, writes)
 
     def file(
-        self, alerts: DataFrame, runs: RunSet, payload: Sequence[PayloadField] = cases.CASE_PAYLOAD
+        self, alerts: Alerts, payload: Sequence[PayloadField] = cases.CASE_PAYLOAD
     ) -> DataFrame:
-        """Add the cases of the materialized ``alerts`` that are not stored yet, and return them."""
-        filing = self.prepare(alerts, runs, payload)
+        """Add the cases of the alerts that are not stored yet, and return them."""
+        filing = self.prepare(alerts, payload)
         for write in filing.writes:
             write()
         return filing.cases
 
-    def set_aside_unhashed(self, alerts: DataFrame, runs: RunSet) -> None:
+    def set_aside_unhashed(self, alerts: Alerts) -> None:
         """Keep the alert rows that belong to no case, once per rule and process date."""
-        dates = [run.process_date for run in runs]
-        rows = cases.stamped(alerts.where(F.col(CASE_HASH).isNull()), runs)
-        append_missing(self.unhashed, rows, DateRange(min(dates), max(dates)).holds("process_date"))
+        dates = [run.process_date for run in alerts.runs]
+        is_same_date = DateRange(min(dates), max(dates)).holds("process_date")
+        rows = alerts.of(alerts.cases.where(F.col(CASE_HASH).isNull())).transactions()
+        append_missing(self.unhashed, cases.stamped(rows, alerts.runs), is_same_date)
 
     def created_cases(self) -> DataFrame:
         """The case rows that runs filed, as opposed to imported ones."""
@@ -116,7 +125,8 @@ class CaseStore:
         for counter, table in tables.items():
             hashes = table.read().select(CASE_HASH, F.lit(counter).alias("counter"))
             rows = rows.unionByName(hashes, allowMissingColumns=True)
+        counters = (*tables, "detail_rows")
         return rows.groupBy(CASE_HASH).agg(
-            *[F.count_if(F.col("counter") == name).alias(name) for name in (*tables, "detail_rows")],
+            *[F.count_if(F.col("counter") == name).alias(name) for name in counters],
             money_total("qualifieddebitamt").alias("detail_amount"),
         )

@@ -1,4 +1,4 @@
-"""The transaction feed as files, in one folder per file day."""
+"""The transaction feed as files."""
 
 from __future__ import annotations
 
@@ -8,37 +8,55 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cagewatch.folders import matching_paths
-from cagewatch.functions.dates import DateRange
+from cagewatch.functions.dates import ALL_DAYS, DateRange, covering_filter
 from cagewatch.sources.specs import TRANSACTIONS
-from cagewatch.sources.tables import inline_table
+from cagewatch.sources.tables import Tables, inline_table
 
 
 @dataclass(frozen=True)
-class FeedFolder:
-    """Parquet files of delivered versions under ``folder/load_date=yyyy-MM-dd/``."""
+class Feed:
+    """Parquet files of delivered versions, best kept in one ``load_date=yyyy-MM-dd`` folder a day.
+
+    Files that hold ``load_date`` as a column work too; they are skipped by their statistics.
+    """
 
     spark: SparkSession
     folder: str
 
-    def deliver(self, versions: DataFrame) -> None:
-        """Add files. Rebalancing gives a quiet day one file and splits a busy day over several."""
-        rows = TRANSACTIONS.conform(versions).hint("rebalance", "load_date")
-        rows.write.mode("append").partitionBy("load_date").parquet(self.folder)
-
-    def file_days(self) -> list[date]:
-        """The days that have a folder, in order."""
-        paths = matching_paths(self.spark, self.folder, "load_date=????-??-??")
-        return [date.fromisoformat(path.rpartition("=")[2]) for path in paths]
+    @classmethod
+    def of(cls, tables: Tables) -> Feed:
+        """The feed among the source tables."""
+        return cls(tables.spark, tables.location(TRANSACTIONS))
 
-    def read(self, load_window: DateRange) -> DataFrame:
-        """The versions of a load window. Other days' files are not even listed; days may be missing."""
-        days = [day for day in self.file_days() if load_window.start <= day <= load_window.end]
-        if not days:
+    def deliver(self, versions: DataFrame, by_day: bool = True) -> None:
+        """Add files. Rebalancing gives a quiet day one file and splits a busy day over several."""
+        rows = TRANSACTIONS.conform(versions)
+        writer = rows.write
+        if by_day:
+            writer = rows.hint("rebalance", "load_date").write.partitionBy("load_date")
+        writer.mode("append").parquet(self.folder)
+
+    def read(self, *load_windows: DateRange) -> DataFrame:
+        """The versions in the files of any of the load windows, whose days may be missing.
+
+        The folders of other days are not even listed.
+        """
+        reader = self.spark.read.schema(TRANSACTIONS.schema)
+        if ALL_DAYS in load_windows:
+            return reader.parquet(self.folder)
+        folders = self._day_folders()
+        if not folders:
+            return reader.parquet(self.folder).where(covering_filter(load_windows, "load_date"))
+        wanted = [folders[day] for day in folders if any(day in days for days in load_windows)]
+        if not wanted:
             return inline_table(self.spark, [], TRANSACTIONS.schema)
-        reader = self.spark.read.schema(TRANSACTIONS.schema).option("basePath", self.folder)
-        return reader.parquet(*[f"{self.folder}/load_date={day}" for day in days])
+        return reader.option("basePath", self.folder).parquet(*wanted)
 
     def read_stream(self) -> DataFrame:
         """The versions as a stream that picks up each file once, however late it comes."""
         reader = self.spark.readStream.schema(TRANSACTIONS.schema)
         return reader.option("maxFileAge", "36500d").parquet(self.folder)
+
+    def _day_folders(self) -> dict[date, str]:
+        paths = matching_paths(self.spark, self.folder, "load_date=????-??-??")
+        return {date.fromisoformat(path.rpartition("=")[2]): path for path in paths}

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cagewatch.functions.dates import ALL_DAYS, DateRange
 from cagewatch.sources.specs import METRIC_TYPES, TRANSACTION_TYPES
@@ -54,10 +53,14 @@ class MetricCatalog:
     ) -> DataFrame:
         """One row per dated transaction and metric that holds it, with its ``trans_date``.
 
-        This equals the union of the single metrics but reads the transactions once. Spark
-        broadcasts the type tables when their size allows it.
+        This equals the union of the single metrics but reads the transactions once. Of the rows
+        of a transaction in several metrics, all but the first have ``is_repeat``. Spark broadcasts
+        the type tables when their size allows it.
         """
-        memberships = self.memberships.where(F.col("metric_name").isin(*metrics))
+        first_metric = F.min("metric_name").over(Window.partitionBy("transtypname"))
+        metric = F.col("metric_name")
+        memberships = self.memberships.where(metric.isin(*metrics))
+        memberships = memberships.withColumn("is_repeat", metric != first_metric)
         return (
             transactions.where(F.col("transdt").isNotNull())
             .join(self.type_names, "dttypid")

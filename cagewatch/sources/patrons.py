@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.operators.ranking import first_per_key
 from cagewatch.sources.specs import CUSTOMERS, PATRON_REVIEWS

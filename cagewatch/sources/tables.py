@@ -24,11 +24,15 @@ class Tables:
     folder: str
     lookup_schema: str | None = None
 
+    def location(self, spec: TableSpec) -> str:
+        """Where the table's files are."""
+        return f"{self.folder}/{spec.name}.parquet"
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The table with its declared columns and types."""
         if spec.is_lookup and self.lookup_schema:
             return spec.conform(self.spark.table(f"{self.lookup_schema}.{spec.name}"))
-        return self.spark.read.schema(spec.schema).parquet(f"{self.folder}/{spec.name}.parquet")
+        return self.spark.read.schema(spec.schema).parquet(self.location(spec))
 
 
 def inline_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cagewatch.functions.dates import ALL_DAYS, DateRange
 from cagewatch.operators.ranking import first_per_key
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import TRANSACTIONS, TableSpec
 from cagewatch.sources.tables import Tables
 
@@ -16,43 +16,6 @@ def current_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return first_per_key(rows, spec.key, spec.newest_first)
 
 
-def loaded_feed(tables: Tables, load_window: DateRange = ALL_DAYS) -> DataFrame:
-    """Every version in the files of the load window. The filter prunes folders and row groups."""
-    feed = tables.read(TRANSACTIONS)
-    return feed if load_window == ALL_DAYS else feed.where(load_window.holds("load_date"))
-
-
 def current_transactions(tables: Tables, load_window: DateRange = ALL_DAYS) -> DataFrame:
     """Each transaction's newest version among the files of the load window."""
-    return current_versions(loaded_feed(tables, load_window), TRANSACTIONS)
-
-
-def version_spans(feed: DataFrame) -> DataFrame:
-    """Each file day's best version of a transaction, with the nearest days that bring a better one.
-
-    ``outranked_before`` and ``outranked_after`` decide, by `is_current_within`, for any load window
-    whether the version is the current one. Many windows so share one pass over the feed. The first
-    step leaves a transaction one row per file day, however often it was sent.
-    """
-    per_day = first_per_key(feed, [*TRANSACTIONS.key, "load_date"], TRANSACTIONS.newest_first)
-    better_versions = (
-        Window.partitionBy(*TRANSACTIONS.key)
-        .orderBy(*TRANSACTIONS.newest_first)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    loaded = F.col("load_date")
-    return per_day.withColumn("_days", F.collect_list("load_date").over(better_versions)).select(
-        *feed.columns,
-        F.array_max(F.filter("_days", lambda day: day < loaded)).alias("outranked_before"),
-        F.array_min(F.filter("_days", lambda day: day > loaded)).alias("outranked_after"),
-    )
-
-
-def is_current_within(load_start: Column, load_end: Column) -> Column:
-    """Whether a row of `version_spans` is the newest version in the files of these days."""
-    before, after = F.col("outranked_before"), F.col("outranked_after")
-    return (
-        F.col("load_date").between(load_start, load_end)
-        & (before.isNull() | (before < load_start))
-        & (after.isNull() | (after > load_end))
-    )
+    return current_versions(Feed.of(tables).read(load_window), TRANSACTIONS)

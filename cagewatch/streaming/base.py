@@ -2,32 +2,38 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cagewatch.functions.dates import DateRange, add_days
-from cagewatch.sources.feed import FeedFolder
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import Tables
-from cagewatch.sources.versions import loaded_feed
 from cagewatch.workspace import scratch_folder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark, state grows with the history. RocksDB keeps it on disk, and a batch then
+# uploads only what it changed.
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class FeedStream(ABC):
-    """A job that follows a feed folder and keeps its tables and its progress below ``folder``.
+    """A job that follows a feed and keeps its tables and its progress below ``folder``.
 
     No job sets a watermark. Rows come weeks late, and monitoring may not drop any of them.
     """
 
-    def __init__(self, feed: FeedFolder, folder: str):
+    def __init__(self, feed: Feed, folder: str):
         self.spark = feed.spark
         self.feed = feed
         self.folder = folder
@@ -43,7 +49,7 @@ class FeedStream(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a Spark trigger, such as ``processingTime="5 minutes"``."""
         writer = self.writer(self.feed.read_stream()).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _unless_configured(self.spark, _STATE_OPTIONS):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self) -> None:
@@ -52,16 +58,16 @@ class FeedStream(ABC):
 
 
 def replay(
-    tables: Tables, open_job: Callable[[FeedFolder, str], FeedStream], deliveries: int = 3
+    tables: Tables, open_job: Callable[[Feed, str], FeedStream], deliveries: int = 2
 ) -> DataFrame:
     """Deliver the stored feed in order of its file days to a job, and return the job's result.
 
     The job is stopped after each delivery and opened anew, as a scheduler would run it.
     """
     folder = scratch_folder(tables.spark, "stream")
-    inbox = FeedFolder(tables.spark, f"{folder}/inbox")
+    inbox = Feed(tables.spark, f"{folder}/inbox")
     for days in _delivery_days(tables, deliveries):
-        inbox.deliver(loaded_feed(tables, days))
+        inbox.deliver(Feed.of(tables).read(days), by_day=False)
         open_job(inbox, folder).catch_up()
     return open_job(inbox, folder).result()
 
@@ -71,22 +77,19 @@ def _delivery_days(tables: Tables, deliveries: int) -> Iterator[DateRange]:
     if first is None:
         return
     days = (last - first).days + 1
-    step = -(-days // deliveries)
+    step = math.ceil(days / deliveries)
     for offset in range(0, days, step):
         yield DateRange(add_days(first, offset), add_days(first, offset + step - 1))
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give queries started in the block RocksDB state, unless the session names another store.
-
-    Without a watermark, state grows with the history and would not fit the executors' memory.
-    """
-    is_unset = spark.conf.get(_STATE_STORE_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Give queries started in the block those of the options that the session leaves open."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
     try:
         yield
     finally:
-        if is_unset:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cagewatch.functions.dates import DateRange
 from cagewatch.jobs.filing import file_alerts
 from cagewatch.operators.skew import salted_join
 from cagewatch.rule.alerts import CASE_HASH
@@ -17,13 +15,10 @@ from cagewatch.rule.runs import Run, RunSet
 from cagewatch.rule.settings import STANDARD_SETTINGS, RuleSettings
 from cagewatch.rule.windows import WINDOW_COLUMNS
 from cagewatch.sinks.case_store import CaseStore
-from cagewatch.sources.feed import FeedFolder
-from cagewatch.sources.metrics import MetricCatalog
-from cagewatch.sources.patrons import patron_names
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import STORED_CASES
 from cagewatch.sources.tables import Tables
 from cagewatch.streaming.base import FeedStream, replay
-from cagewatch.workspace import materialize
 
 
 class CaseCreation(FeedStream):
@@ -35,7 +30,7 @@ class CaseCreation(FeedStream):
 
     def __init__(
         self,
-        feed: FeedFolder,
+        feed: Feed,
         folder: str,
         tables: Tables,
         settings: RuleSettings = STANDARD_SETTINGS,
@@ -51,12 +46,9 @@ class CaseCreation(FeedStream):
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Run the rule for the batch's file days, with the batch as the job run."""
         days = sorted(day for (day,) in arrivals.select("load_date").distinct().collect())
+        inputs = RuleInputs.load(self.tables, self.feed)
         for runs in RunSet.passes(Run(day, self.settings, job_run_id=batch_id) for day in days):
-            needed = DateRange(runs.runs[0].load_window.start, runs.runs[-1].load_window.end)
-            inputs = RuleInputs(
-                self.feed.read(needed), MetricCatalog.load(self.tables), patron_names(self.tables)
-            )
-            file_alerts(materialize(inputs.alerts(runs)), runs, self.store)
+            file_alerts(inputs.alerts(runs).materialized(), self.store)
 
     def result(self) -> DataFrame:
         details, cases = self.store.details.read(), self.store.cases.read()

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cagewatch.functions.dates import covering_filter
 from cagewatch.functions.text import ticket_ref
 from cagewatch.operators.skew import HotKeys
 from cagewatch.sinks.change_table import SIGN, ChangeTable, touched_days
-from cagewatch.sources.feed import FeedFolder
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.metrics import TICKETS_ISSUED, TICKETS_REDEEMED, MetricCatalog
 from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import Tables
@@ -41,7 +40,7 @@ class TicketHandovers(FeedStream):
     Either leg may arrive first, and any time apart, so legs wait in a table instead of join state.
     """
 
-    def __init__(self, feed: FeedFolder, folder: str, catalog: MetricCatalog, within_days: int = 3):
+    def __init__(self, feed: Feed, folder: str, catalog: MetricCatalog, within_days: int = 3):
         super().__init__(feed, folder)
         self.catalog = catalog
         self.within_days = within_days
@@ -61,16 +60,15 @@ class TicketHandovers(FeedStream):
         if batch_id in self.legs.batches():
             # A replayed batch must still run through, or the stream would not remember its legs.
             new_legs.count()
-        by_day = new_legs.sortWithinPartitions("trans_date")
-        self.legs.commit(batch_id, by_day.withColumn(SIGN, F.lit(1)))
+        self.legs.insert(batch_id, new_legs.sortWithinPartitions("trans_date"))
 
         new = self.legs.changes(batch_id)
         in_reach = covering_filter(touched_days(new, "trans_date", self.within_days), "trans_date")
-        earlier = self.legs.read(lambda rows: rows.where(in_reach), before=batch_id)
+        earlier = self.legs.read(in_reach, before=batch_id)
         legs = earlier.withColumn("is_new", F.lit(False)).unionByName(
             new.drop(SIGN).withColumn("is_new", F.lit(True))
         )
-        self.handovers.commit(batch_id, self._new_pairs(legs).withColumn(SIGN, F.lit(1)))
+        self.handovers.insert(batch_id, self._new_pairs(legs))
 
     def result(self) -> DataFrame:
         return self.handovers.read()
@@ -84,15 +82,17 @@ class TicketHandovers(FeedStream):
 
         def side(metric: str, prefix: str, band: Column) -> DataFrame:
             own = [F.col(name).alias(f"{prefix}_{name}") for name in (*_SIDE, "is_new")]
-            return legs.where(F.col("metric_name") == metric).select(*_TICKET, band.alias("band"), *own)
+            of_metric = legs.where(F.col("metric_name") == metric)
+            return of_metric.select(*_TICKET, band.alias("band"), *own)
 
         band = F.floor(F.unix_date("trans_date") / self.within_days)
         issues = side(TICKETS_ISSUED, "issue", band)
         redemptions = side(TICKETS_REDEEMED, "redeem", F.explode(F.array(band, band - 1)))
         issuer = [*_TICKET, "band", "issue_ptnid", "issue_is_new"]
         hot = HotKeys.find(legs, list(_TICKET))
+        issuers = issues.select(*issuer).distinct()
         candidates = hot.join(
-            redemptions, issues.select(*issuer).distinct(), [*_TICKET, "band"], spread_by=["redeem_transid"]
+            redemptions, issuers, [*_TICKET, "band"], spread_by=["redeem_transid"]
         ).where("issue_ptnid != redeem_ptnid AND (issue_is_new OR redeem_is_new)")
 
         issued = F.col("issue_transdt")

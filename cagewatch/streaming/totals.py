@@ -5,8 +5,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cagewatch.functions.amounts import MONEY_TOTAL, count_total, money_total
@@ -15,7 +14,7 @@ from cagewatch.rule.settings import STANDARD_SETTINGS, RuleSettings
 from cagewatch.rule.windows import COUNT, END, START, WINDOW_TYPES, is_alert, sliding_windows
 from cagewatch.sinks.change_table import SIGN, ChangeTable, signed
 from cagewatch.sinks.transactions import TRANSACTION_AMOUNTS, merge_versions
-from cagewatch.sources.feed import FeedFolder
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.metrics import MetricCatalog
 from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import Tables
@@ -46,7 +45,7 @@ class _TotalsStream(FeedStream):
 
     def __init__(
         self,
-        feed: FeedFolder,
+        feed: Feed,
         folder: str,
         catalog: MetricCatalog,
         settings: RuleSettings,
@@ -80,7 +79,7 @@ class MetricTotals(_TotalsStream):
 
     def __init__(
         self,
-        feed: FeedFolder,
+        feed: Feed,
         folder: str,
         catalog: MetricCatalog,
         settings: RuleSettings = STANDARD_SETTINGS,
@@ -111,7 +110,7 @@ class SlidingAlerts(_TotalsStream):
 
     def __init__(
         self,
-        feed: FeedFolder,
+        feed: Feed,
         folder: str,
         catalog: MetricCatalog,
         settings: RuleSettings = STANDARD_SETTINGS,

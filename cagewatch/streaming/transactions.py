@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cagewatch.sinks.change_table import ChangeTable
 from cagewatch.sinks.parquet import ParquetTable
 from cagewatch.sinks.transactions import CURRENT_TRANSACTIONS, merge_versions
-from cagewatch.sources.feed import FeedFolder
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import EXTRACT_FIELDS, TableSpec
 from cagewatch.sources.tables import Tables
 from cagewatch.streaming.base import FeedStream, replay
@@ -19,7 +19,7 @@ DISTINCT_VERSIONS = TableSpec("distinct_versions", {**EXTRACT_FIELDS, "src_prope
 class VersionIngest(FeedStream):
     """Appends each delivered version once, however often and however late it is sent again."""
 
-    def __init__(self, feed: FeedFolder, folder: str):
+    def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
         self.versions = ParquetTable(self.spark, folder, DISTINCT_VERSIONS)
 
@@ -34,7 +34,7 @@ class VersionIngest(FeedStream):
 class TransactionUpsert(FeedStream):
     """Merges each batch into the table of current transactions."""
 
-    def __init__(self, feed: FeedFolder, folder: str):
+    def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
         self.transactions = ChangeTable(self.spark, folder, CURRENT_TRANSACTIONS)
 
@@ -56,4 +56,4 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current transactions, after the feed is replayed through `TransactionUpsert`."""
-    return replay(Tables(spark, data_dir), TransactionUpsert)
+    return replay(Tables(spark, data_dir), TransactionUpsert, deliveries=3)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import math
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cagewatch.functions.dates import covering_filter
 from cagewatch.operators.spans import with_span_group
-from cagewatch.sinks.change_table import ChangeTable
-from cagewatch.sources.feed import FeedFolder
+from cagewatch.sinks.change_table import ChangeTable, touched_days
+from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import Tables
 from cagewatch.streaming.base import FeedStream, replay
-from cagewatch.workspace import temporary_table
+from cagewatch.workspace import materialize
 
 # Both ends are in the key: a visit that grows is withdrawn and added anew.
 VISITS = TableSpec(
@@ -36,7 +38,7 @@ class PatronVisits(FeedStream):
     A late sighting may extend a stored visit or join two of them.
     """
 
-    def __init__(self, feed: FeedFolder, folder: str, gap_hours: int = 2):
+    def __init__(self, feed: Feed, folder: str, gap_hours: int = 2):
         super().__init__(feed, folder)
         self.gap_hours = gap_hours
         self.visits = ChangeTable(self.spark, folder, VISITS)
@@ -56,22 +58,22 @@ class PatronVisits(FeedStream):
             F.max("transdt").alias("visit_end"),
             F.count("*").alias("sightings"),
         )
-        with temporary_table(self.spark, VISITS.conform(slots)) as slots:
-            reach = slots.groupBy(*_VISITOR).agg((F.min("visit_start") - gap).alias("reach"))
-            stored = self.visits.read(
-                lambda rows: rows.join(reach, _VISITOR).where(F.col("visit_end") >= F.col("reach"))
-            )
-            spans = stored.unionByName(slots)
-            merged = (
-                with_span_group(spans, _VISITOR, "visit_start", F.col("visit_end") + gap, "visit")
-                .groupBy(*_VISITOR, "visit")
-                .agg(
-                    F.min("visit_start").alias("visit_start"),
-                    F.max("visit_end").alias("visit_end"),
-                    F.sum("sightings").alias("sightings"),
-                )
+        slots = materialize(VISITS.conform(slots))
+        days = touched_days(slots, "visit_start", margin=math.ceil(self.gap_hours / 24))
+        stored = self.visits.read(covering_filter(days, "visit_start", until="visit_end"))
+        reach = slots.groupBy(*_VISITOR).agg((F.min("visit_start") - gap).alias("reach"))
+        stored = stored.join(reach, _VISITOR).where("visit_end >= reach").drop("reach")
+        spans = stored.unionByName(slots)
+        merged = (
+            with_span_group(spans, _VISITOR, "visit_start", F.col("visit_end") + gap, "visit")
+            .groupBy(*_VISITOR, "visit")
+            .agg(
+                F.min("visit_start").alias("visit_start"),
+                F.max("visit_end").alias("visit_end"),
+                F.sum("sightings").alias("sightings"),
             )
-            self.visits.replace(batch_id, stored, merged)
+        )
+        self.visits.replace(batch_id, stored, merged)
 
     def result(self) -> DataFrame:
         return self.visits.read()

@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,15 +55,3 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     file_system, path = locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `scratch_table`, but only for the block, so that an endless stream leaves nothing."""
-    folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    try:
-        yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        file_system, path = locate(spark, folder)
-        file_system.delete(path, True)
