@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cagewatch.folders import matching_paths
+from cagewatch.folders import locate, matching_paths
 from cagewatch.functions.dates import ALL_DAYS, DateRange, covering_filter
 from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import Tables, inline_table
@@ -55,7 +55,11 @@ class Feed:
     def read_stream(self) -> DataFrame:
         """The versions as a stream that picks up each file once, however late it comes."""
         reader = self.spark.readStream.schema(TRANSACTIONS.schema)
-        return reader.option("maxFileAge", "36500d").parquet(self.folder)
+        file_system, path = locate(self.spark, self.folder)
+        # A stream follows a folder or a pattern, so a lone file is given as a pattern.
+        parent, _, name = self.folder.rpartition("/")
+        files = f"{parent}/{{{name}}}" if file_system.isFile(path) else self.folder
+        return reader.option("maxFileAge", "36500d").parquet(files)
 
     def _day_folders(self) -> dict[date, str]:
         paths = matching_paths(self.spark, self.folder, "load_date=????-??-??")

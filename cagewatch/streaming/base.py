@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cagewatch.functions.dates import DateRange, add_days
+from cagewatch.session import configured
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import Tables
 from cagewatch.workspace import scratch_folder
 
 # Without a watermark, state grows with the history. RocksDB keeps it on disk, and a batch then
-# uploads only what it changed.
+# uploads only what it changed. A session that sets these options itself keeps its values.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,7 +49,8 @@ class FeedStream(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a Spark trigger, such as ``processingTime="5 minutes"``."""
         writer = self.writer(self.feed.read_stream()).trigger(**trigger)
-        with _unless_configured(self.spark, _STATE_OPTIONS):
+        options = {name: self.spark.conf.get(name, value) for name, value in _STATE_OPTIONS.items()}
+        with configured(self.spark, options):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self) -> None:
@@ -80,16 +81,3 @@ def _delivery_days(tables: Tables, deliveries: int) -> Iterator[DateRange]:
     step = math.ceil(days / deliveries)
     for offset in range(0, days, step):
         yield DateRange(add_days(first, offset), add_days(first, offset + step - 1))
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Give queries started in the block those of the options that the session leaves open."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,0 +1,7 @@
+"""Tests of the library. They read the sample tables below the folder in TEST_DATA_DIR."""
+
+from __future__ import annotations
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparison")

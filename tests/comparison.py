@@ -25,6 +25,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over the tables in a folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(_frozen(row) for row in frame.collect())
@@ -41,7 +47,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
     found, wanted = Counter(row for row, _ in actual), Counter(row for row, _ in expected)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], []), "(unexpected, missing)"
     for (_, found_floats), (_, wanted_floats) in zip(actual, expected):
-        assert found_floats == wanted_floats or found_floats == pytest.approx(wanted_floats, rel=1e-12)
+        if found_floats != wanted_floats:
+            assert found_floats == pytest.approx(wanted_floats, rel=1e-12)
     return len(actual)
 
 
