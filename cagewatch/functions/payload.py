@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,12 +10,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The JSON value types, as Spark names them, that may fill a field of each declared type.
-_ACCEPTED_TYPES = {
-    "string": "^STRING",
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-}
+# The JSON value types, by the start of Spark's name for them, that may fill each declared type.
+_ACCEPTED_TYPES = {"string": ["STR"], "bigint": ["BIG"], "double": ["BIG", "DEC", "DOU"]}
 
 
 class PayloadField(NamedTuple):
@@ -37,9 +34,9 @@ def with_payload_fields(rows: DataFrame, payload: str, fields: Sequence[PayloadF
     another type makes just that column null, and of a repeated key the last value counts.
     """
     # Spark stops reading after the first JSON value. Parsing the text as the first of two array
-    # elements, before a marker that the text cannot contain, also exposes what trails the object.
-    marker = F.sha2(payload, 256)
-    framed = F.concat(F.lit("["), payload, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+    # elements, before a marker that no stored text can know, also exposes what trails the object.
+    marker = uuid.uuid4().hex
+    framed = F.concat(F.lit("["), payload, F.lit(f',{{"_end":"{marker}"}}]'))
     slots = ", ".join(f"`{field.key}`: variant" for field in fields)
     parsed = rows.withColumn(
         "_elements", F.from_json(framed, f"array<struct<{slots}, _end: string>>", _STRICT_JSON)
@@ -54,5 +51,5 @@ def with_payload_fields(rows: DataFrame, payload: str, fields: Sequence[PayloadF
 
 
 def _typed(value: Column, data_type: str) -> Column:
-    fits = F.schema_of_variant(value).rlike(_ACCEPTED_TYPES[data_type])
+    fits = F.substring(F.schema_of_variant(value), 1, 3).isin(_ACCEPTED_TYPES[data_type])
     return F.when(fits, value.try_cast(data_type))

@@ -33,7 +33,7 @@ def backfill(
     every_run = (replace(like, process_date=day, is_lookback=True) for day in process_dates)
     sightings = []
     for runs in RunSet.passes(every_run):
-        alerts = inputs.alerts(runs).materialized()
+        alerts = inputs.alerts(runs)
         _, counts = file_alerts(alerts, store)
         for run, run_counts in zip(runs, counts):
             logger.info("Lookback for %s: %s", run.process_date, run_counts)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, money_total
-from cagewatch.functions.dates import covering_filter
 from cagewatch.rule.settings import RuleSettings
 from cagewatch.rule.windows import (
     AMOUNT,
@@ -19,7 +18,7 @@ from cagewatch.rule.windows import (
     rolling_windows,
     trailing_days,
 )
-from cagewatch.sinks.change_table import SIGN, ChangeTable, signed, signed_changes, touched_days
+from cagewatch.sinks.change_table import SIGN, ChangeTable, same_days, signed, signed_changes
 from cagewatch.sinks.transactions import TRANSACTION_AMOUNTS, merge_versions
 from cagewatch.sources.metrics import MetricCatalog
 from cagewatch.sources.specs import TableSpec
@@ -123,5 +122,4 @@ class WindowTable:
             F.date_add(F.max(END), reach).alias("near_until"),
         )
         is_near = F.expr(f"ptnid = patron AND {END} BETWEEN near_from AND near_until")
-        stored = self.windows.read(covering_filter(touched_days(deltas, END, reach), END))
-        return stored.join(touched, is_near, "left_semi")
+        return self.windows.read(same_days(deltas, END, reach)).join(touched, is_near, "left_semi")

@@ -71,7 +71,7 @@ def features_on_review_dates(
 
 
 def _redemption_counts(rows: DataFrame, settings: RuleSettings) -> DataFrame:
-    amount, metric = F.col("qualifieddebitamt"), F.col("metric_name")
+    amount, metric = F.col("qualifieddebitamt").cast("double"), F.col("metric_name")
     traits = {
         "qualified": amount >= settings.min_amount,
         "just_under": (amount < settings.min_amount) & (amount * 5 >= settings.min_amount * 4),

@@ -26,35 +26,32 @@ def digest_groups(
     """Aggregate ``summaries`` by the ``keys`` and ``head`` columns, and add each row's ``digest``.
 
     It is the hex SHA-256 of the head columns followed by all ids with the same keys, sorted as
-    text; null if a head column is. Repeated ids stay and null ids are skipped. ``is_large`` is a
-    condition on the keys that marks the groups whose ids must not be gathered in memory.
+    text; null if a head column is. Repeated ids stay and null ids are skipped. ``is_large`` holds
+    for all rows of those keys whose ids must not be gathered in memory.
     """
-    parts = [*dict.fromkeys([*keys, *head]), "_head"]
-    rows = rows.withColumns(
-        {
-            "_head": F.concat(*[F.col(name).cast("string") for name in head]),
-            "_id": F.col(id_column).cast("string"),
-        }
-    )
+    parts = list(dict.fromkeys([*keys, *head]))
+    head_text = F.concat(*[F.col(name).cast("string") for name in head])
     small = rows if is_large is None else rows.where(~is_large)
     ids = F.flatten(F.collect_list("_ids").over(Window.partitionBy(*keys)))
     digests = (
         small.groupBy(*parts)
-        .agg(F.collect_list("_id").alias("_ids"), *summaries)
-        .withColumn("digest", F.sha2(F.concat("_head", _sorted_text(ids)), 256))
-        .drop("_ids", "_head")
+        .agg(F.collect_list(id_column).alias("_ids"), *summaries)
+        .withColumn("digest", F.sha2(F.concat(head_text, _sorted_text(ids)), 256))
+        .drop("_ids")
     )
     if is_large is None:
         return digests
 
-    large = materialize(rows.where(is_large))
-    streamed = large.groupBy(*parts).agg(*summaries)
+    large = materialize(rows.where(is_large)).withColumns(
+        {"_head": head_text, "_id": F.col(id_column).cast("string")}
+    )
+    streamed = large.groupBy(*parts).agg(*summaries).withColumn("_head", head_text)
     streamed = streamed.join(_streamed_digests(large, keys), [*keys, "_head"], "left")
     return digests.unionByName(streamed.drop("_head"))
 
 
 def _sorted_text(ids: Column) -> Column:
-    return F.array_join(F.sort_array(ids), "")
+    return F.array_join(F.sort_array(ids.cast("array<string>")), "")
 
 
 def _streamed_digests(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

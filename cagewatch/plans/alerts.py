@@ -72,7 +72,7 @@ def alert_window_transactions(
 ) -> DataFrame:
     """The redemptions inside each patron's latest alerting window, one row each, however many."""
     columns = ["metric_name", *METRIC_COLUMNS]
-    rows = metric_rows(Tables(spark, data_dir)).select(*columns)
+    rows = metric_rows(Tables(spark, data_dir)).select(*columns, "trans_date")
     return _inside_latest_alert(rows, settings).select(*columns, *WINDOW_COLUMNS)
 
 
@@ -82,7 +82,7 @@ def latest_alert_window(spark: SparkSession, data_dir: str, run: Run = DEFAULT_R
     A window's ids must fit in its one row. `alert_window_transactions` has no such limit.
     """
     rows = metric_rows(Tables(spark, data_dir)).select(
-        "ptnid", "transid", "transdt", "qualifieddebitamt"
+        "ptnid", "transid", "trans_date", "qualifieddebitamt"
     )
     return (
         _inside_latest_alert(rows, run.settings)

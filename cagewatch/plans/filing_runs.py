@@ -74,7 +74,7 @@ def next_day_new_cases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     tables = Tables(spark, data_dir)
     store = store_copy(tables)
     runs = RunSet([replace(run, process_date=add_days(run.process_date, -1)), run])
-    alerts = RuleInputs.load(tables).alerts(runs).materialized()
+    alerts = RuleInputs.load(tables).alerts(runs)
     first_day, second_day = alerts.of_runs(0), alerts.of_runs(1)
     store.file(first_day)
     added = store.file(second_day)
@@ -155,7 +155,7 @@ def uat_on_production_data(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     }
     windows = inline_table(spark, [], _SIDED_WINDOWS.schema)
     if sides:
-        alerts = RuleInputs.load(tables).alerts(RunSet(sides.values())).materialized()
+        alerts = RuleInputs.load(tables).alerts(RunSet(sides.values()))
         windows = alerts.cases.withColumn("side", F.get(F.lit(list(sides)), RUN))
         empty_store(spark).file(alerts.of(windows.where(F.col("side") == "uat")))
     return compare_windows(windows, "difference", {"prod": "prod_only", "uat": "uat_only"})

@@ -76,7 +76,7 @@ def patron_anomaly_scores(
     spark: SparkSession, data_dir: str, settings: RuleSettings = STANDARD_SETTINGS
 ) -> DataFrame:
     """How far each patron's profile lies from the others', and whether the rule alerts them."""
-    columns = ("ptnid", "transid", "transdt", "metric_name", "qualifieddebitamt")
+    columns = ("ptnid", "transid", "trans_date", "metric_name", "qualifieddebitamt")
     rows = materialize(metric_rows(Tables(spark, data_dir)).select(*columns))
     profiles = materialize(patron_profiles(rows, settings))
     return profiles.join(alerted_patrons(rows, settings), "ptnid", "left").select(

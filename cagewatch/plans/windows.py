@@ -35,9 +35,10 @@ def rolling_window_transactions(
     """Every qualifying redemption with its patron's rolling count and sum on its date."""
     # Rows without a patron form one group; inside a struct, null equals null in the join as well.
     rows = materialize(qualified_transactions(spark, data_dir, settings)).withColumns(
-        {"patron": F.struct("ptnid"), END: F.to_date("transdt")}
+        {"patron": F.struct("ptnid"), "trans_date": F.to_date("transdt")}
     )
     windows = rolling_windows(daily_totals(rows, ["patron"]), settings.rolling_days, ["patron"])
+    rows = rows.withColumnRenamed("trans_date", END)
     return salted_join(rows, windows, [END, "patron"], spread_by=["transid"]).select(
         "metric_name", *METRIC_COLUMNS, *WINDOW_COLUMNS
     )

@@ -46,9 +46,10 @@ def apply_rule(metric_rows: DataFrame, customers: DataFrame, run: Run) -> DataFr
     """
     runs = RunSet([run])
     rows = metric_rows.withColumns({"trans_date": F.to_date("transdt"), "is_repeat": F.lit(False)})
-    alerts = Alerts.find(counted_rows(runs.share(rows), runs), customers, runs)
+    names = first_per_key(customers, ["customernumber"], [F.asc_nulls_last("customername")])
+    alerts = Alerts.find(counted_rows(runs.share(rows), runs), names, runs)
     # The columns after the patron only make the choice among equals repeatable.
-    order = [F.desc(END), "ptnid", *METRIC_COLUMNS, "customername"]
+    order = [F.desc(END), "ptnid", *METRIC_COLUMNS]
     return first_per_key(alerts.transactions().drop(RUN), ["transid", "src_property"], order)
 
 
@@ -57,7 +58,7 @@ def counted_rows(metric_rows: DataFrame, runs: RunSet) -> DataFrame:
     rows = metric_rows.where("ptnid IS NOT NULL")
     rows = runs.keep_dated(rows, "trans_date", lambda run: run.review_window)
     rows = runs.keep_at_least(rows, "qualifieddebitamt", lambda run: run.settings.min_amount)
-    return rows.select(*METRIC_COLUMNS, "is_repeat", RUNS)
+    return rows.select(*METRIC_COLUMNS, "trans_date", "is_repeat", RUNS)
 
 
 def chosen_windows(counted: DataFrame, runs: RunSet) -> DataFrame:
@@ -86,36 +87,13 @@ class Alerts:
 
     @classmethod
     def find(cls, counted: DataFrame, customers: DataFrame, runs: RunSet) -> Alerts:
-        """Apply the runs to their `counted_rows`."""
+        """Apply the runs to their `counted_rows`. ``customers`` has one row per number."""
         counted = materialize(counted)
         hot = HotKeys.find(counted, ["ptnid"])
-        rule_id = runs.column(lambda run: run.rule_id)
-        windows, is_large = chosen_windows(counted, runs), None
-        if hot:
-            windows = materialize(windows)
-            is_large = F.col(COUNT) > hot_key_rows(counted.sparkSession)
-        summaries = [
-            F.count_if(~F.col("is_repeat")).alias("detail_rows"),
-            F.min("transdt").alias("first_transdt"),
-            F.max("transdt").alias("last_transdt"),
-            F.sort_array(F.collect_set("src_property")).alias("property_names"),
-        ]
-        rows = counted.drop("transtypname", "qualifieddebitamt", "paperrefnum", "checknum")
-        cases = digest_groups(
-            _inside(rows, windows, hot).withColumn("ruleid", rule_id),
-            keys=windows.columns,
-            head=CASE_HASH_HEAD,
-            id_column="transid",
-            summaries=summaries,
-            is_large=is_large,
-        )
         names = customers.selectExpr("customernumber AS ptnid", "customername")
-        cases = cases.withColumnRenamed("digest", CASE_HASH).join(names, "ptnid", "left")
-        return cls(runs, cases, counted, hot)
-
-    def materialized(self) -> Alerts:
-        """The same alerts with their cases computed once, to be read several times."""
-        return self.of(materialize(self.cases))
+        cases = _hashed_cases(counted, runs, hot).join(names, "ptnid", "left")
+        # Left lazy, a hash could be worked out anew for every transaction that joins its case.
+        return cls(runs, materialize(cases), counted, hot)
 
     def of(self, cases: DataFrame) -> Alerts:
         """Just the alerts of some of the cases."""
@@ -132,6 +110,28 @@ class Alerts:
         return rows.where("transsource <=> case_source").select(RUN, *ALERT_COLUMNS)
 
 
+def _hashed_cases(counted: DataFrame, runs: RunSet, hot: HotKeys) -> DataFrame:
+    windows, is_large = chosen_windows(counted, runs), None
+    if hot:
+        windows = materialize(windows)
+        is_large = F.col(COUNT) > hot_key_rows(counted.sparkSession)
+    rows = counted.drop("transtypname", "qualifieddebitamt", "paperrefnum", "checknum")
+    return digest_groups(
+        _inside(rows, windows, hot).withColumn("ruleid", runs.column(lambda run: run.rule_id)),
+        keys=_PATRON_IN_RUN,
+        head=CASE_HASH_HEAD,
+        id_column="transid",
+        summaries=[
+            *[F.any_value(name).alias(name) for name in WINDOW_COLUMNS],
+            F.count_if(~F.col("is_repeat")).alias("detail_rows"),
+            F.min("transdt").alias("first_transdt"),
+            F.max("transdt").alias("last_transdt"),
+            F.sort_array(F.collect_set("src_property")).alias("property_names"),
+        ],
+        is_large=is_large,
+    ).withColumnRenamed("digest", CASE_HASH)
+
+
 def _inside(counted: DataFrame, windows: DataFrame, hot: HotKeys) -> DataFrame:
     """Each row with every window of its patron that counts it; there is at most one per run."""
     paired = hot.join(counted, windows, ["ptnid"], spread_by=["transid"])

@@ -31,7 +31,7 @@ def qualifying(metric_rows: DataFrame, min_amount: Decimal | int | Column) -> Da
 
 def daily_totals(metric_rows: DataFrame, keys: Sequence[str] = ("ptnid",)) -> DataFrame:
     """``day_count`` and ``day_amount`` per key and window end date. Null ids don't count."""
-    return metric_rows.groupBy(*keys, F.to_date("transdt").alias(END)).agg(
+    return metric_rows.groupBy(*keys, F.col("trans_date").alias(END)).agg(
         F.count("transid").alias("day_count"), money_total("qualifieddebitamt").alias("day_amount")
     )
 
@@ -95,8 +95,8 @@ def is_alert(test: AlertTest) -> Column:
 
 
 def is_inside_window() -> Column:
-    """Whether a row's transaction is dated inside the row's window."""
-    return F.to_date("transdt").between(F.col(START), F.col(END))
+    """Whether a row's ``trans_date`` lies inside the row's window."""
+    return F.expr(f"trans_date >= {START} AND trans_date <= {END}")
 
 
 def latest_alerts(

@@ -2,35 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cagewatch.functions.dates import DateRange, add_days
-from cagewatch.session import configured
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import Tables
 from cagewatch.workspace import scratch_folder
 
-# Without a watermark, state grows with the history. RocksDB keeps it on disk, and a batch then
-# uploads only what it changed. A session that sets these options itself keeps its values.
-_STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class FeedStream(ABC):
     """A job that follows a feed and keeps its tables and its progress below ``folder``.
 
-    No job sets a watermark. Rows come weeks late, and monitoring may not drop any of them.
+    Rows come weeks late and monitoring may drop none, so no watermark could ever free streaming
+    state. What a job must remember is kept in tables instead, of which a batch reads only the part
+    that it touches.
     """
 
     def __init__(self, feed: Feed, folder: str):
@@ -39,19 +30,26 @@ class FeedStream(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writer(self, versions: DataFrame) -> DataStreamWriter:
-        """The transformation and sink for the stream of delivered versions."""
+    def process(self, versions: DataFrame, batch_id: int) -> None:
+        """Take in one batch of delivered versions. After a stop, the same batch may come again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's output as it stands in its tables."""
 
+    def prepare(self, versions: DataFrame) -> DataFrame:
+        """Reduce the stream to what `process` needs, so that the files are read by column."""
+        return versions
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a Spark trigger, such as ``processingTime="5 minutes"``."""
-        writer = self.writer(self.feed.read_stream()).trigger(**trigger)
-        options = {name: self.spark.conf.get(name, value) for name, value in _STATE_OPTIONS.items()}
-        with configured(self.spark, options):
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        return (
+            self.prepare(self.feed.read_stream())
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self) -> None:
         """Process the files that have arrived since the last stop, then stop again."""
@@ -73,11 +71,11 @@ def replay(
     return open_job(inbox, folder).result()
 
 
-def _delivery_days(tables: Tables, deliveries: int) -> Iterator[DateRange]:
-    first, last = tables.read(TRANSACTIONS).agg(F.min("load_date"), F.max("load_date")).first()
-    if first is None:
-        return
-    days = (last - first).days + 1
-    step = math.ceil(days / deliveries)
-    for offset in range(0, days, step):
-        yield DateRange(add_days(first, offset), add_days(first, offset + step - 1))
+def _delivery_days(tables: Tables, deliveries: int) -> list[DateRange]:
+    """As when a job goes live: the history at once, then one week of files per delivery."""
+    (last,) = tables.read(TRANSACTIONS).agg(F.max("load_date")).first()
+    if last is None:
+        return []
+    ends = sorted({add_days(last, -7 * weeks) for weeks in range(deliveries)})
+    starts = [date.min, *[add_days(end, 1) for end in ends]]
+    return list(map(DateRange, starts, ends))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from cagewatch.jobs.filing import file_alerts
 from cagewatch.operators.skew import salted_join
@@ -40,15 +39,15 @@ class CaseCreation(FeedStream):
         self.settings = settings
         self.store = CaseStore.in_folder(self.spark, folder, tables.read(STORED_CASES))
 
-    def writer(self, versions: DataFrame) -> DataStreamWriter:
-        return versions.select("load_date").writeStream.foreachBatch(self.process)
+    def prepare(self, versions: DataFrame) -> DataFrame:
+        return versions.select("load_date")
 
-    def process(self, arrivals: DataFrame, batch_id: int) -> None:
+    def process(self, versions: DataFrame, batch_id: int) -> None:
         """Run the rule for the batch's file days, with the batch as the job run."""
-        days = sorted(day for (day,) in arrivals.select("load_date").distinct().collect())
+        days = sorted(day for (day,) in versions.select("load_date").distinct().collect())
         inputs = RuleInputs.load(self.tables, self.feed)
         for runs in RunSet.passes(Run(day, self.settings, job_run_id=batch_id) for day in days):
-            file_alerts(inputs.alerts(runs).materialized(), self.store)
+            file_alerts(inputs.alerts(runs), self.store)
 
     def result(self) -> DataFrame:
         details, cases = self.store.details.read(), self.store.cases.read()

@@ -5,12 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from cagewatch.functions.dates import covering_filter
 from cagewatch.functions.text import ticket_ref
 from cagewatch.operators.skew import HotKeys
-from cagewatch.sinks.change_table import SIGN, ChangeTable, touched_days
+from cagewatch.sinks.change_table import SIGN, ChangeTable, same_days
+from cagewatch.sinks.transactions import insert_unseen
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.metrics import TICKETS_ISSUED, TICKETS_REDEEMED, MetricCatalog
 from cagewatch.sources.specs import TableSpec
@@ -47,24 +46,16 @@ class TicketHandovers(FeedStream):
         self.legs = ChangeTable(self.spark, folder, TICKET_LEGS)
         self.handovers = ChangeTable(self.spark, folder, HANDOVERS)
 
-    def writer(self, versions: DataFrame) -> DataStreamWriter:
-        legs = (
-            self.catalog.rows(versions, [TICKETS_ISSUED, TICKETS_REDEEMED])
-            .withColumn("ticket_ref", ticket_ref("paperrefnum"))
-            .select(*TICKET_LEGS.columns)
-        )
-        return legs.dropna().dropDuplicates().writeStream.foreachBatch(self.process)
+    def prepare(self, versions: DataFrame) -> DataFrame:
+        reference = ticket_ref("paperrefnum").alias("ticket_ref")
+        return versions.select("dttypid", "src_property", reference, *_SIDE).dropna()
 
-    def process(self, new_legs: DataFrame, batch_id: int) -> None:
+    def process(self, versions: DataFrame, batch_id: int) -> None:
         """Store first-time legs and append the pairs that they complete."""
-        if batch_id in self.legs.batches():
-            # A replayed batch must still run through, or the stream would not remember its legs.
-            new_legs.count()
-        self.legs.insert(batch_id, new_legs.sortWithinPartitions("trans_date"))
-
+        delivered = self.catalog.rows(versions, [TICKETS_ISSUED, TICKETS_REDEEMED])
+        insert_unseen(self.legs, batch_id, delivered)
         new = self.legs.changes(batch_id)
-        in_reach = covering_filter(touched_days(new, "trans_date", self.within_days), "trans_date")
-        earlier = self.legs.read(in_reach, before=batch_id)
+        earlier = self.legs.read(same_days(new, "trans_date", self.within_days), before=batch_id)
         legs = earlier.withColumn("is_new", F.lit(False)).unionByName(
             new.drop(SIGN).withColumn("is_new", F.lit(True))
         )

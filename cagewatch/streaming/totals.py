@@ -6,7 +6,6 @@ from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cagewatch.functions.amounts import MONEY_TOTAL, count_total, money_total
 from cagewatch.jobs.window_refresh import daily_deltas
@@ -57,8 +56,8 @@ class _TotalsStream(FeedStream):
         self.transactions = ChangeTable(self.spark, folder, TRANSACTION_AMOUNTS)
         self.output = ChangeTable(self.spark, folder, output)
 
-    def writer(self, versions: DataFrame) -> DataStreamWriter:
-        return versions.select(*TRANSACTION_AMOUNTS.columns).writeStream.foreachBatch(self.process)
+    def prepare(self, versions: DataFrame) -> DataFrame:
+        return TRANSACTION_AMOUNTS.conform(versions)
 
     def process(self, versions: DataFrame, batch_id: int) -> None:
         """Merge one batch, then apply all changes that the output lacks, also a stopped batch's."""

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from cagewatch.sinks.change_table import ChangeTable
-from cagewatch.sinks.parquet import ParquetTable
-from cagewatch.sinks.transactions import CURRENT_TRANSACTIONS, merge_versions
+from cagewatch.sinks.transactions import CURRENT_TRANSACTIONS, insert_unseen, merge_versions
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import EXTRACT_FIELDS, TableSpec
 from cagewatch.sources.tables import Tables
@@ -21,11 +19,10 @@ class VersionIngest(FeedStream):
 
     def __init__(self, feed: Feed, folder: str):
         super().__init__(feed, folder)
-        self.versions = ParquetTable(self.spark, folder, DISTINCT_VERSIONS)
+        self.versions = ChangeTable(self.spark, folder, DISTINCT_VERSIONS)
 
-    def writer(self, versions: DataFrame) -> DataStreamWriter:
-        distinct = versions.select(*DISTINCT_VERSIONS.columns).dropDuplicates()
-        return distinct.writeStream.format("parquet").option("path", self.versions.folder)
+    def process(self, versions: DataFrame, batch_id: int) -> None:
+        insert_unseen(self.versions, batch_id, versions)
 
     def result(self) -> DataFrame:
         return self.versions.read()
@@ -38,9 +35,6 @@ class TransactionUpsert(FeedStream):
         super().__init__(feed, folder)
         self.transactions = ChangeTable(self.spark, folder, CURRENT_TRANSACTIONS)
 
-    def writer(self, versions: DataFrame) -> DataStreamWriter:
-        return versions.writeStream.foreachBatch(self.process)
-
     def process(self, versions: DataFrame, batch_id: int) -> None:
         """Merge one batch. A replayed batch holds nothing newer, so it changes nothing."""
         merge_versions(self.transactions, versions)

@@ -5,17 +5,21 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from cagewatch.functions.dates import covering_filter
 from cagewatch.operators.spans import with_span_group
-from cagewatch.sinks.change_table import ChangeTable, touched_days
+from cagewatch.sinks.change_table import ChangeTable, same_days
+from cagewatch.sinks.transactions import insert_unseen
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import Tables
 from cagewatch.streaming.base import FeedStream, replay
 from cagewatch.workspace import materialize
 
+SIGHTINGS = TableSpec(
+    "sightings",
+    {"ptnid": "bigint", "src_property": "string", "transid": "bigint", "transdt": "timestamp_ntz"},
+)
+
 # Both ends are in the key: a visit that grows is withdrawn and added anew.
 VISITS = TableSpec(
     "visits",
@@ -41,13 +45,20 @@ class PatronVisits(FeedStream):
     def __init__(self, feed: Feed, folder: str, gap_hours: int = 2):
         super().__init__(feed, folder)
         self.gap_hours = gap_hours
+        self.sightings = ChangeTable(self.spark, folder, SIGHTINGS)
         self.visits = ChangeTable(self.spark, folder, VISITS)
 
-    def writer(self, versions: DataFrame) -> DataStreamWriter:
-        sightings = versions.select(*_VISITOR, "transid", "transdt").dropna().dropDuplicates()
-        return sightings.writeStream.foreachBatch(self.process)
+    def prepare(self, versions: DataFrame) -> DataFrame:
+        return SIGHTINGS.conform(versions).dropna()
+
+    def process(self, versions: DataFrame, batch_id: int) -> None:
+        insert_unseen(self.sightings, batch_id, versions)
+        self._merge(batch_id, self.sightings.changes(batch_id))
 
-    def process(self, sightings: DataFrame, batch_id: int) -> None:
+    def result(self) -> DataFrame:
+        return self.visits.read()
+
+    def _merge(self, batch_id: int, sightings: DataFrame) -> None:
         """Merge first-time sightings into the stored visits that they can reach."""
         gap = F.make_dt_interval(F.lit(0), F.lit(self.gap_hours))
         # Sightings in one slot as long as the gap are in one visit anyway. Reducing them first
@@ -59,8 +70,8 @@ class PatronVisits(FeedStream):
             F.count("*").alias("sightings"),
         )
         slots = materialize(VISITS.conform(slots))
-        days = touched_days(slots, "visit_start", margin=math.ceil(self.gap_hours / 24))
-        stored = self.visits.read(covering_filter(days, "visit_start", until="visit_end"))
+        gap_days = math.ceil(self.gap_hours / 24)
+        stored = self.visits.read(same_days(slots, "visit_start", gap_days, until="visit_end"))
         reach = slots.groupBy(*_VISITOR).agg((F.min("visit_start") - gap).alias("reach"))
         stored = stored.join(reach, _VISITOR).where("visit_end >= reach").drop("reach")
         spans = stored.unionByName(slots)
@@ -75,9 +86,6 @@ class PatronVisits(FeedStream):
         )
         self.visits.replace(batch_id, stored, merged)
 
-    def result(self) -> DataFrame:
-        return self.visits.read()
-
 
 def stream_patron_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits, also those still open, after the feed is replayed through `PatronVisits`."""

@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cagewatch.session import build_session, configured
-from tests.builders import AS_IF_LARGE, write_tables
+from cagewatch.session import build_session
+from tests.builders import AS_IF_LARGE, configured, write_tables
 from tests.messy import messy_tables
 
 

@@ -16,8 +16,7 @@ from cagewatch.operators.pointers import follow_pointers
 from cagewatch.operators.skew import HOT_KEY_ROWS_SETTING
 from cagewatch.plans.tickets import ticket_flow_rank
 from cagewatch.portable_sql import sql_for
-from cagewatch.session import configured
-from tests.builders import version, write_tables
+from tests.builders import configured, version, write_tables
 from tests.comparison import rows_of, sql_rows
 
 

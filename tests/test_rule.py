@@ -12,10 +12,9 @@ from cagewatch.operators.skew import HOT_KEY_ROWS_SETTING
 from cagewatch.plans.defaults import DEFAULT_RUN
 from cagewatch.rule.alerts import CASE_HASH, apply_rule
 from cagewatch.rule.windows import AMOUNT, COUNT, END, START
-from cagewatch.session import configured
 from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import inline_table
-from tests.builders import case_hash, day, version
+from tests.builders import case_hash, configured, day, version
 
 
 def _rows(ptnid: int, *amounts: str | None, days_back: int = 0) -> list[dict]:

@@ -51,7 +51,7 @@ def test_a_full_pass_gives_each_run_what_it_finds_alone(spark, messy_dir):
     inputs = RuleInputs.load(Tables(spark, messy_dir))
     variants = [STANDARD_SETTINGS, RuleSettings(2, 30, Decimal(40), 3, Decimal(200))]
     runs = [Run(day(n % 9), variants[n % 2], str(n)) for n in range(RUNS_PER_PASS)]
-    together = inputs.alerts(RunSet(runs)).materialized()
+    together = inputs.alerts(RunSet(runs))
     for position in (1, RUNS_PER_PASS - 1):
         alone = rows_of(inputs.alerts(RunSet([runs[position]])).transactions().drop(RUN))
         assert alone

@@ -15,10 +15,9 @@ from cagewatch.plans.dry_runs import recent_alert_windows
 from cagewatch.plans.loading import load_window_transactions
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import Run, RunSet
-from cagewatch.session import configured
 from cagewatch.sources.tables import Tables
 from cagewatch.workspace import CHECKPOINT_SETTING, scratch_table, shared_folder
-from tests.builders import AS_IF_LARGE, day
+from tests.builders import AS_IF_LARGE, configured, day
 
 
 def _plan(frame: DataFrame, capsys: pytest.CaptureFixture) -> str:

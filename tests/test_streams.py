@@ -59,11 +59,11 @@ def _crash(job: FeedStream, owner: type, method: str, after_calls: int) -> None:
 @pytest.mark.parametrize(
     ("name", "commits_before_crash"),
     [
-        ("stream_feed_ingest", []),
+        ("stream_feed_ingest", [1]),
         ("stream_transaction_upsert", [1]),
         ("stream_metric_daily_totals", [1, 2]),
         ("stream_sliding_alerts", [2]),
-        ("stream_patron_visits", [1]),
+        ("stream_patron_visits", [1, 2]),
         ("stream_ticket_handovers", [1, 2]),
     ],
 )
