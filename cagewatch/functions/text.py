@@ -39,6 +39,5 @@ def trimmed(text: Column | str) -> Column:
 def ticket_ref(paper_reference: Column | str) -> Column:
     """The comparable form of a ticket or slip number: trimmed, ASCII letters in upper case."""
     text = F.trim(paper_reference)
-    is_ascii = F.octet_length(text) == F.length(text)
-    letter_by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
-    return F.when(text != "", F.when(is_ascii, F.upper(text)).otherwise(letter_by_letter))
+    upper = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(text.rlike("[a-z]"), upper).when(text != "", text)

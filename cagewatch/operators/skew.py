@@ -31,6 +31,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The heaviest values of some key columns: by their hash, how many times too large they are."""
@@ -88,7 +93,7 @@ class HotKeys:
 
     def _salts(self, spark: SparkSession) -> Column:
         """The number of salts of each row's key, in a few steps that grow with the key's size."""
-        most = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most = _SALTS_PER_PARTITION * shuffle_partitions(spark)
         steps = defaultdict(list)
         for key, excess in self.excess.items():
             steps[min(_MIN_SALTS * 2 ** math.ceil(math.log2(excess)), most)].append(key)

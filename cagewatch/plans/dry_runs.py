@@ -9,14 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import money_total
-from cagewatch.plans.defaults import DEFAULT_PAST_RUN, DEFAULT_RUN
-from cagewatch.rule.alerts import CASE_HASH, Alerts, chosen_windows, counted_rows
+from cagewatch.plans.defaults import DEFAULT_RUN
+from cagewatch.rule.alerts import CASE_HASH, Alerts, counted_rows
 from cagewatch.rule.cases import new_cases
-from cagewatch.rule.comparison import compare_windows
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import RUN, Run, RunSet
 from cagewatch.rule.windows import WINDOW_TYPES
-from cagewatch.sources.metrics import metric_rows
 from cagewatch.sources.parameters import load_settings
 from cagewatch.sources.requests import PRODUCTION_SCHEMA
 from cagewatch.sources.specs import STORED_CASES, TRANSACTIONS, TableSpec
@@ -75,17 +73,6 @@ def all_rules_one_run(
     return found.dropna(subset=CASE_HASH)
 
 
-def late_data_impact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_PAST_RUN) -> DataFrame:
-    """A past run against hindsight: the alerts that later files would add, withdraw or change."""
-    tables, runs = Tables(spark, data_dir), RunSet([run])
-    as_run = RuleInputs.load(tables).windows(runs).withColumn("side", F.lit("run"))
-    from_all_files = counted_rows(runs.share(metric_rows(tables)), runs)
-    in_hindsight = chosen_windows(from_all_files, runs).withColumn("side", F.lit("hindsight"))
-    return compare_windows(
-        as_run.unionByName(in_hindsight), "impact", {"run": "withdrawn", "hindsight": "missed"}
-    )
-
-
 def run_control_totals(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The rows, patrons and money left after each stage of a run, from files to alerts."""
     inputs, runs = RuleInputs.load(Tables(spark, data_dir)), RunSet([run])

@@ -115,7 +115,7 @@ def _ticket_rows(tables: Tables, *more_metrics: str) -> DataFrame:
     """The materialized rows of ticket issues, ticket redemptions and any further metrics."""
     rows = metric_rows(tables, [TICKETS_ISSUED, TICKETS_REDEEMED, *more_metrics])
     rows = rows.withColumn("ticket_ref", ticket_ref("paperrefnum"))
-    return materialize(rows.select("metric_name", *_LEG_COLUMNS, "qualifieddebitamt"))
+    return materialize(rows.select("metric_name", *_LEG_COLUMNS, "trans_date", "qualifieddebitamt"))
 
 
 def _matched_redemptions(ticket_rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cagewatch.operators.digest import digest_groups
 from cagewatch.operators.ranking import first_per_key
-from cagewatch.operators.skew import HotKeys, hot_key_rows
+from cagewatch.operators.skew import HotKeys, hot_key_rows, shuffle_partitions
 from cagewatch.rule.runs import RUN, RUNS, Run, RunSet, applies_to_run
 from cagewatch.rule.windows import (
     AMOUNT,
@@ -63,9 +63,14 @@ def counted_rows(metric_rows: DataFrame, runs: RunSet) -> DataFrame:
 
 def chosen_windows(counted: DataFrame, runs: RunSet) -> DataFrame:
     """Per `RUN` and patron, the latest alerting window, provided that it is recent."""
-    # Daily totals reach their patron's partition before they are copied for each run.
-    daily = runs.fan_out(daily_totals(counted, ["ptnid", RUNS]).repartition("ptnid"))
-    windows = daily.withColumns(_rolling_columns_of(runs))
+    daily = daily_totals(counted, ["ptnid", RUNS])
+    # Daily totals are shuffled before they are copied for each run. Spark cannot foresee that
+    # growth, so it may merge the partitions only for a single run.
+    if len(runs) > 1:
+        daily = daily.repartition(shuffle_partitions(daily.sparkSession), "ptnid")
+    else:
+        daily = daily.repartition("ptnid")
+    windows = runs.fan_out(daily).withColumns(_rolling_columns_of(runs))
     recent = windows.where(F.col(END) >= runs.column(lambda run: run.recent_ends.start))
     latest = latest_alerts(recent, runs.alert_test, _PATRON_IN_RUN)
     return latest.select(*_PATRON_IN_RUN, *WINDOW_COLUMNS)

@@ -33,8 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Make a new folder in the shared one, which is removed again when the application ends."""
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,7 +55,5 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    file_system, path = locate(spark, folder)
-    file_system.deleteOnExit(path)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -8,16 +8,18 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame, functions as F
 
-from cagewatch.operators.skew import HOT_KEY_ROWS_SETTING, salted_join
+from cagewatch.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING, salted_join
 from cagewatch.plans.alerts import alert_windows
 from cagewatch.plans.defaults import DEFAULT_RUN
-from cagewatch.plans.dry_runs import recent_alert_windows
+from cagewatch.plans.dry_runs import recent_alert_windows, rule_case_transactions
 from cagewatch.plans.loading import load_window_transactions
+from cagewatch.rule.alerts import CASE_HASH, apply_rule
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import Run, RunSet
-from cagewatch.sources.tables import Tables
+from cagewatch.sources.specs import CUSTOMERS
+from cagewatch.sources.tables import Tables, inline_table
 from cagewatch.workspace import CHECKPOINT_SETTING, scratch_table, shared_folder
-from tests.builders import AS_IF_LARGE, configured, day
+from tests.builders import AS_IF_LARGE, case_hash, configured, day, noon
 
 
 def _plan(frame: DataFrame, capsys: pytest.CaptureFixture) -> str:
@@ -73,3 +75,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_no_hash_is_worked_out_while_cases_meet_their_transactions(spark, sample_dir, capsys):
+    assert "sha2" not in _plan(rule_case_transactions(spark, sample_dir), capsys)
+
+
+def test_a_case_too_large_to_gather_gets_the_exact_hash(spark):
+    transids = range(2 * DEFAULT_HOT_KEY_ROWS)
+    rows = spark.range(len(transids)).selectExpr(
+        "id AS transid",
+        "7L AS ptnid",
+        "'CAGE' AS transsource",
+        f"TIMESTAMP_NTZ '{noon(0)}' AS transdt",
+        "50.00 AS qualifieddebitamt",
+        *[f"'' AS {name}" for name in ("src_property", "transtypname", "paperrefnum", "checknum")],
+    )
+    alerts = apply_rule(rows, inline_table(spark, [], CUSTOMERS.schema), DEFAULT_RUN)
+    cases = alerts.groupBy(CASE_HASH).count().collect()
+    assert cases == [(case_hash("720CAGE", *transids), len(transids))]
