@@ -21,7 +21,7 @@ from cagewatch.jobs.window_refresh import WindowTable
 from cagewatch.rule.cases import CASES
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import RUN, Run
-from cagewatch.rule.settings import DAILY_RULE_ID, STANDARD_SETTINGS
+from cagewatch.rule.settings import DAILY_RULE_ID, STANDARD_SETTINGS, RuleSettings
 from cagewatch.session import build_session
 from cagewatch.sinks.case_store import CaseStore
 from cagewatch.sinks.database import Database
@@ -45,18 +45,11 @@ logger = logging.getLogger(__name__)
 EXIT_NO_SETTINGS = 1
 EXIT_BAD_ARGUMENTS = 2
 
-# How to open each streaming job on the source tables and an output folder.
-_STREAMS: dict[str, Callable[[Tables, str], FeedStream]] = {
-    "versions": lambda tables, out: VersionIngest(Feed.of(tables), out),
-    "transactions": lambda tables, out: TransactionUpsert(Feed.of(tables), out),
-    "totals": lambda tables, out: MetricTotals(Feed.of(tables), out, MetricCatalog.load(tables)),
-    "warnings": lambda tables, out: SlidingAlerts(Feed.of(tables), out, MetricCatalog.load(tables)),
-    "cases": lambda tables, out: CaseCreation(Feed.of(tables), out, tables),
-    "visits": lambda tables, out: PatronVisits(Feed.of(tables), out),
-    "handovers": lambda tables, out: TicketHandovers(
-        Feed.of(tables), out, MetricCatalog.load(tables)
-    ),
-}
+_STREAMS = ("versions", "transactions", "totals", "warnings", "cases", "visits", "handovers")
+
+
+class _NoSettings(Exception):
+    """A job needs the settings of a rule that has no valid ones."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -66,33 +59,33 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cagewatch").setLevel(logging.INFO)
     tables = Tables(build_session(), options.tables, options.lookup_schema)
     try:
-        return options.job(tables, options) or 0
+        options.job(tables, options)
     except InvalidArguments as error:
         logger.error("Refused: %s", error)
         return EXIT_BAD_ARGUMENTS
+    except _NoSettings:
+        logger.error("Stopped: set rule %s in schema %s first.", options.ruleid, options.env_schema)
+        return EXIT_NO_SETTINGS
+    return 0
 
 
-def _daily(tables: Tables, options: Namespace) -> int:
+def _daily(tables: Tables, options: Namespace) -> None:
     """Apply the rule for one process date and file its new cases."""
     arguments = RunArguments(**{f.name: getattr(options, f.name) for f in fields(RunArguments)})
     report = run_daily(arguments, tables, partial(_open_store, tables, options), options.dry_run)
+    if report.status == NO_SETTINGS:
+        raise _NoSettings
     if report.status == DONE:
         if arguments.run_test_mode != "no":
             report.alerts.transactions().drop(RUN).show(truncate=False)
         CASES.conform(report.new_cases).show(truncate=False)
-    return EXIT_NO_SETTINGS if report.status == NO_SETTINGS else 0
 
 
-def _backfill(tables: Tables, options: Namespace) -> int:
+def _backfill(tables: Tables, options: Namespace) -> None:
     """File, as lookback, the cases of a range of past process dates."""
-    settings = load_settings(tables, options.env_schema, options.ruleid).get(options.ruleid)
-    if settings is None:
-        logger.error("Rule %s has no valid settings in %s.", options.ruleid, options.env_schema)
-        return EXIT_NO_SETTINGS
     dates = DateRange(options.first, options.last)
-    like = Run(dates.start, settings, options.ruleid, options.jobrunid)
+    like = Run(dates.start, _settings(tables, options), options.ruleid, options.jobrunid)
     backfill(dates, like, RuleInputs.load(tables), _open_store(tables, options, options.env_schema))
-    return 0
 
 
 def _queue(tables: Tables, options: Namespace) -> None:
@@ -124,7 +117,7 @@ def _refresh_windows(tables: Tables, options: Namespace) -> None:
 
 def _stream(tables: Tables, options: Namespace) -> None:
     """Start or resume a streaming job on the feed."""
-    job = _STREAMS[options.name](tables, options.output)
+    job = _open_stream(tables, options)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -140,6 +133,32 @@ def _report(tables: Tables, options: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _open_stream(tables: Tables, options: Namespace) -> FeedStream:
+    feed, folder = Feed.of(tables), options.output
+    match options.name:
+        case "versions":
+            return VersionIngest(feed, folder)
+        case "transactions":
+            return TransactionUpsert(feed, folder)
+        case "totals":
+            return MetricTotals(feed, folder, MetricCatalog.load(tables))
+        case "warnings":
+            return SlidingAlerts(feed, folder, MetricCatalog.load(tables))
+        case "cases":
+            return CaseCreation(feed, folder, tables, _settings(tables, options))
+        case "visits":
+            return PatronVisits(feed, folder)
+        case _:
+            return TicketHandovers(feed, folder, MetricCatalog.load(tables))
+
+
+def _settings(tables: Tables, options: Namespace) -> RuleSettings:
+    settings = load_settings(tables, options.env_schema, options.ruleid)
+    if settings is None:
+        raise _NoSettings
+    return settings
+
+
 def _open_store(tables: Tables, options: Namespace, env_schema: str) -> CaseStore:
     if options.store.startswith("jdbc:"):
         return CaseStore(Database(tables.spark, options.store, env_schema).table)
@@ -194,6 +213,7 @@ def _parser() -> ArgumentParser:
     command("refresh-windows", _refresh_windows, days, output)
 
     sub = command("stream", _stream, output)
+    sub.set_defaults(env_schema=PRODUCTION_SCHEMA, ruleid=DAILY_RULE_ID)
     sub.add_argument("name", choices=_STREAMS)
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 

@@ -15,7 +15,7 @@ from cagewatch.rule.cases import new_cases
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import RUN, Run, RunSet
 from cagewatch.rule.windows import WINDOW_TYPES
-from cagewatch.sources.parameters import load_settings
+from cagewatch.sources.parameters import load_rules
 from cagewatch.sources.requests import PRODUCTION_SCHEMA
 from cagewatch.sources.specs import STORED_CASES, TRANSACTIONS, TableSpec
 from cagewatch.sources.tables import Tables, inline_table
@@ -62,7 +62,7 @@ def all_rules_one_run(
 ) -> DataFrame:
     """The cases of every validly configured variant of the rule, from one pass over the feed."""
     tables = Tables(spark, data_dir)
-    configured = sorted(load_settings(tables, env_schema).items())
+    configured = sorted(load_rules(tables, env_schema).items())
     if skipped := [rule_id for rule_id, settings in configured if settings is None]:
         logger.warning("Skipping rules with invalid settings: %s", ", ".join(skipped))
     valid = [Run(process_date, settings, rule_id) for rule_id, settings in configured if settings]

@@ -151,7 +151,7 @@ def uat_on_production_data(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     sides = {
         side: replace(run, settings=settings)
         for side, env_schema in (("prod", PRODUCTION_SCHEMA), ("uat", UAT_SCHEMA))
-        if (settings := load_settings(tables, env_schema, run.rule_id).get(run.rule_id))
+        if (settings := load_settings(tables, env_schema, run.rule_id))
     }
     windows = inline_table(spark, [], _SIDED_WINDOWS.schema)
     if sides:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.text import ticket_ref
-from cagewatch.operators.skew import HotKeys
+from cagewatch.operators.skew import salted_join
 from cagewatch.sinks.change_table import SIGN, ChangeTable, same_days
 from cagewatch.sinks.transactions import insert_unseen
 from cagewatch.sources.feed import Feed
@@ -80,15 +80,14 @@ class TicketHandovers(FeedStream):
         issues = side(TICKETS_ISSUED, "issue", band)
         redemptions = side(TICKETS_REDEEMED, "redeem", F.explode(F.array(band, band - 1)))
         issuer = [*_TICKET, "band", "issue_ptnid", "issue_is_new"]
-        hot = HotKeys.find(legs, list(_TICKET))
         issuers = issues.select(*issuer).distinct()
-        candidates = hot.join(
+        candidates = salted_join(
             redemptions, issuers, [*_TICKET, "band"], spread_by=["redeem_transid"]
         ).where("issue_ptnid != redeem_ptnid AND (issue_is_new OR redeem_is_new)")
 
         issued = F.col("issue_transdt")
         deadline = issued + F.make_dt_interval(F.lit(self.within_days))
-        return hot.join(issues, candidates, issuer, spread_by=["issue_transid"]).where(
+        return salted_join(issues, candidates, issuer, spread_by=["issue_transid"]).where(
             (F.col("issue_transid") != F.col("redeem_transid"))
             & F.col("redeem_transdt").between(issued, deadline)
         )

@@ -13,6 +13,9 @@ from cagewatch.session import build_session
 from tests.builders import AS_IF_LARGE, configured, write_tables
 from tests.messy import messy_tables
 
+# The tests run thousands of tiny stages, which never repay the JVM's optimizing compiler.
+_QUICK_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,8 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     options = {
         "spark.checkpoint.dir": str(home / "checkpoints"),
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1",
-        "spark.driver.defaultJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join([f"-Dderby.system.home={home}", *_QUICK_JVM]),
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.shuffle.partitions": "3",

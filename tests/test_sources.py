@@ -13,7 +13,7 @@ from cagewatch.functions.dates import ALL_DAYS, DateRange, covering_filter
 from cagewatch.rule.settings import RuleSettings
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.landing import parse_lines
-from cagewatch.sources.parameters import load_settings
+from cagewatch.sources.parameters import load_rules, load_settings
 from cagewatch.sources.patrons import patron_names
 from cagewatch.sources.requests import checked_requests
 from cagewatch.sources.specs import EXTRACT_FIELDS, LANDING, RUN_REQUESTS, TRANSACTIONS
@@ -75,8 +75,9 @@ def test_a_malformed_setting_does_not_fall_back_to_an_older_one(spark, tmp_path)
     ]
     tables = Tables(spark, write_tables(tmp_path, rule_params=with_ids("param_id", history)))
     changed = RuleSettings(min_amount=Decimal("60.5"))
-    assert load_settings(tables, "dbo") == {"20": changed, "21": None}
-    assert load_settings(tables, "uat") == {}
+    assert load_rules(tables, "dbo") == {"20": changed, "21": None}
+    assert load_settings(tables, "dbo", "20") == changed
+    assert load_settings(tables, "uat", "20") is None
 
 
 def test_a_request_is_refused_for_its_first_fault(spark):
