@@ -59,13 +59,17 @@ def covering_filter(ranges: Iterable[DateRange], column: str, until: str | None
             merged.append(days)
     if len(merged) > _MAX_RANGES:
         merged = [DateRange(merged[0].start, merged[-1].end)]
-    tests = [
-        f"`{until or column}` >= DATE '{days.start}' AND `{column}` < DATE '{days.end}' + 1"
-        for days in merged
-    ]
+    tests = [_overlap_test(days, column, until or column) for days in merged]
     return F.expr(" OR ".join(tests) or "false")
 
 
+def _overlap_test(days: DateRange, first: str, last: str) -> str:
+    """A range is open where it reaches an end of Python's calendar, since Spark's goes further."""
+    lower = "true" if days.start == date.min else f"`{last}` >= DATE '{days.start}'"
+    upper = "true" if days.end == date.max else f"`{first}` < DATE '{add_days(days.end, 1)}'"
+    return f"{lower} AND {upper}"
+
+
 def date_literal(day: date) -> Column:
     """A date constant that is exact for every year from 1 to 9999."""
     return F.expr(f"DATE '{day}'")

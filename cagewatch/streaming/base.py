@@ -1,19 +1,13 @@
-"""What all streaming jobs share: starting, resuming, and replaying a stored feed."""
+"""What all streaming jobs share: following the feed, stopping and resuming."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from datetime import date
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cagewatch.functions.dates import DateRange, add_days
 from cagewatch.sources.feed import Feed
-from cagewatch.sources.specs import TRANSACTIONS
-from cagewatch.sources.tables import Tables
-from cagewatch.workspace import scratch_folder
 
 
 class FeedStream(ABC):
@@ -54,28 +48,3 @@ class FeedStream(ABC):
     def catch_up(self) -> None:
         """Process the files that have arrived since the last stop, then stop again."""
         self.start(availableNow=True).awaitTermination()
-
-
-def replay(
-    tables: Tables, open_job: Callable[[Feed, str], FeedStream], deliveries: int = 2
-) -> DataFrame:
-    """Deliver the stored feed in order of its file days to a job, and return the job's result.
-
-    The job is stopped after each delivery and opened anew, as a scheduler would run it.
-    """
-    folder = scratch_folder(tables.spark, "stream")
-    inbox = Feed(tables.spark, f"{folder}/inbox")
-    for days in _delivery_days(tables, deliveries):
-        inbox.deliver(Feed.of(tables).read(days), by_day=False)
-        open_job(inbox, folder).catch_up()
-    return open_job(inbox, folder).result()
-
-
-def _delivery_days(tables: Tables, deliveries: int) -> list[DateRange]:
-    """As when a job goes live: the history at once, then one week of files per delivery."""
-    (last,) = tables.read(TRANSACTIONS).agg(F.max("load_date")).first()
-    if last is None:
-        return []
-    ends = sorted({add_days(last, -7 * weeks) for weeks in range(deliveries)})
-    starts = [date.min, *[add_days(end, 1) for end in ends]]
-    return list(map(DateRange, starts, ends))

@@ -17,7 +17,8 @@ from cagewatch.sinks.case_store import CaseStore
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import STORED_CASES
 from cagewatch.sources.tables import Tables
-from cagewatch.streaming.base import FeedStream, replay
+from cagewatch.streaming.base import FeedStream
+from cagewatch.streaming.replay import replay
 
 
 class CaseCreation(FeedStream):

@@ -14,7 +14,8 @@ from cagewatch.sources.feed import Feed
 from cagewatch.sources.metrics import TICKETS_ISSUED, TICKETS_REDEEMED, MetricCatalog
 from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import Tables
-from cagewatch.streaming.base import FeedStream, replay
+from cagewatch.streaming.base import FeedStream
+from cagewatch.streaming.replay import replay
 
 _TICKET = {"src_property": "string", "ticket_ref": "string"}
 _SIDE = {"transid": "bigint", "ptnid": "bigint", "transdt": "timestamp_ntz"}

@@ -9,7 +9,8 @@ from cagewatch.sinks.transactions import CURRENT_TRANSACTIONS, insert_unseen, me
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import EXTRACT_FIELDS, TableSpec
 from cagewatch.sources.tables import Tables
-from cagewatch.streaming.base import FeedStream, replay
+from cagewatch.streaming.base import FeedStream
+from cagewatch.streaming.replay import replay
 
 DISTINCT_VERSIONS = TableSpec("distinct_versions", {**EXTRACT_FIELDS, "src_property": "string"})
 
@@ -50,4 +51,4 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current transactions, after the feed is replayed through `TransactionUpsert`."""
-    return replay(Tables(spark, data_dir), TransactionUpsert, deliveries=3)
+    return replay(Tables(spark, data_dir), TransactionUpsert, deliveries=2)

@@ -12,7 +12,8 @@ from cagewatch.sinks.transactions import insert_unseen
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import Tables
-from cagewatch.streaming.base import FeedStream, replay
+from cagewatch.streaming.base import FeedStream
+from cagewatch.streaming.replay import replay
 from cagewatch.workspace import materialize
 
 SIGHTINGS = TableSpec(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from cagewatch.functions.dates import DateRange
 from cagewatch.portable_sql import sql_for
+from cagewatch.rule.windows import AMOUNT
 from cagewatch.sinks.change_table import SIGN, ChangeTable
 from cagewatch.sinks.parquet import ParquetTable
 from cagewatch.sources.feed import Feed
@@ -21,8 +22,12 @@ from cagewatch.sources.tables import Tables, inline_table
 from cagewatch.streaming.base import FeedStream
 from cagewatch.streaming.cases import CaseCreation
 from cagewatch.streaming.handovers import TicketHandovers
-from cagewatch.streaming.totals import MetricTotals, SlidingAlerts
-from cagewatch.streaming.transactions import TransactionUpsert, VersionIngest
+from cagewatch.streaming.totals import MetricTotals, SlidingAlerts, stream_sliding_alerts
+from cagewatch.streaming.transactions import (
+    TransactionUpsert,
+    VersionIngest,
+    stream_transaction_upsert,
+)
 from cagewatch.streaming.visits import PatronVisits
 from tests.builders import day, noon, version, write_tables
 from tests.comparison import assert_matches_sql, rows_of
@@ -114,3 +119,16 @@ def test_a_late_sighting_joins_two_visits_across_midnight(spark, tmp_path):
         job.catch_up()
     visits = sorted(job.result().select("visit_start", "sightings").collect())
     assert visits == [(noon(1, hours=10), 3), (noon(1, hours=16.5), 1)]
+
+
+def test_windows_past_the_year_9999_are_corrected_like_any_other(spark, tmp_path):
+    far_future = {"transdt": datetime(9999, 12, 31, 23)}
+    feed = [version(1, 1, 20, "700", **far_future), version(1, 1, 0, "800", **far_future)]
+    warnings = stream_sliding_alerts(spark, write_tables(tmp_path, devtrans=feed))
+    assert rows_of(warnings.select(AMOUNT)) == Counter({(800,): 7})
+
+
+def test_a_feed_in_day_folders_is_replayed_too(spark, tmp_path):
+    versions = inline_table(spark, [version(n, 1, n) for n in (0, 9, 20)], TRANSACTIONS.schema)
+    Feed.of(Tables(spark, str(tmp_path))).deliver(versions)
+    assert rows_of(stream_transaction_upsert(spark, str(tmp_path))) == rows_of(versions)
