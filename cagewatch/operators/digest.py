@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -15,39 +16,50 @@ from cagewatch.workspace import materialize
 _IDS_PER_PIECE = 1_000
 
 
-def digest_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    head: Sequence[str],
-    id_column: str,
-    summaries: Sequence[Column],
-    is_large: Column | None = None,
-) -> DataFrame:
-    """Aggregate ``summaries`` by the ``keys`` and ``head`` columns, and add each row's ``digest``.
+@dataclass(frozen=True)
+class GroupDigest:
+    """Aggregates ``summaries`` by the ``keys`` and ``head`` columns, and adds a ``digest``.
 
-    It is the hex SHA-256 of the head columns followed by all ids with the same keys, sorted as
-    text; null if a head column is. Repeated ids stay and null ids are skipped. ``is_large`` holds
-    for all rows of those keys whose ids must not be gathered in memory.
+    That is the hex SHA-256 of the head columns followed by all ids with the same keys, sorted as
+    text; null if a head column is. Repeated ids stay and null ids are skipped. Both methods give
+    the same rows.
     """
-    parts = list(dict.fromkeys([*keys, *head]))
-    head_text = F.concat(*[F.col(name).cast("string") for name in head])
-    small = rows if is_large is None else rows.where(~is_large)
-    ids = F.flatten(F.collect_list("_ids").over(Window.partitionBy(*keys)))
-    digests = (
-        small.groupBy(*parts)
-        .agg(F.collect_list(id_column).alias("_ids"), *summaries)
-        .withColumn("digest", F.sha2(F.concat(head_text, _sorted_text(ids)), 256))
-        .drop("_ids")
-    )
-    if is_large is None:
-        return digests
 
-    large = materialize(rows.where(is_large)).withColumns(
-        {"_head": head_text, "_id": F.col(id_column).cast("string")}
-    )
-    streamed = large.groupBy(*parts).agg(*summaries).withColumn("_head", head_text)
-    streamed = streamed.join(_streamed_digests(large, keys), [*keys, "_head"], "left")
-    return digests.unionByName(streamed.drop("_head"))
+    keys: Sequence[str]
+    head: Sequence[str]
+    id_column: str
+    summaries: Sequence[Column]
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The quick way, for groups whose ids fit in a task's memory."""
+        ids = F.flatten(F.collect_list("_ids").over(Window.partitionBy(*self.keys)))
+        return (
+            self._summarized(rows, F.collect_list(self.id_column).alias("_ids"))
+            .withColumn("digest", F.sha2(F.concat(self._head_text, _sorted_text(ids)), 256))
+            .drop("_ids")
+        )
+
+    def streamed(self, rows: DataFrame) -> DataFrame:
+        """The way for groups of any size, whose ids are sorted on all executors."""
+        rows = materialize(rows)
+        texts = rows.select(
+            *self.keys,
+            self._head_text.alias("_head"),
+            F.col(self.id_column).cast("string").alias("_id"),
+        )
+        return (
+            self._summarized(rows)
+            .withColumn("_head", self._head_text)
+            .join(_streamed_digests(texts, self.keys), [*self.keys, "_head"], "left")
+            .drop("_head")
+        )
+
+    @property
+    def _head_text(self) -> Column:
+        return F.concat(*[F.col(name).cast("string") for name in self.head])
+
+    def _summarized(self, rows: DataFrame, *more: Column) -> DataFrame:
+        return rows.groupBy(*dict.fromkeys([*self.keys, *self.head])).agg(*self.summaries, *more)
 
 
 def _sorted_text(ids: Column) -> Column:

@@ -105,6 +105,9 @@ class HotKeys:
         return f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
+NO_HOT_KEYS = HotKeys((), {})
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -116,6 +119,12 @@ def salted_join(
     return HotKeys.find(rows, on).join(rows, lookup, on, how, spread_by)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Prepare a scan for costly work per row. It is shuffled only if it would leave cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str], slice_rows: int) -> DataFrame:
     """Cut ``rows``, sorted in parallel, into slices of at most ``slice_rows`` rows.
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cagewatch.functions.amounts import count_total, money_total
 from cagewatch.functions.payload import with_payload_fields
 from cagewatch.operators.components import connected_components
-from cagewatch.operators.digest import digest_groups
+from cagewatch.operators.digest import GroupDigest
 from cagewatch.operators.ranking import first_per_key
 from cagewatch.operators.sequences import with_neighbours
-from cagewatch.operators.skew import HotKeys, salted_join
+from cagewatch.operators.skew import NO_HOT_KEYS, HotKeys, on_all_cores, salted_join
 from cagewatch.plans.defaults import DEFAULT_RUN
 from cagewatch.rule.alerts import CASE_HASH, CASE_HASH_HEAD
 from cagewatch.rule.cases import CASE_PAYLOAD
@@ -27,7 +27,7 @@ _TRANSACTION = list(TRANSACTIONS.key)
 
 def stored_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored JSON payload as typed columns; ``is_parsed`` is false for broken ones."""
-    details = Tables(spark, data_dir).read(STORED_CASE_DETAILS)
+    details = on_all_cores(Tables(spark, data_dir).read(STORED_CASE_DETAILS))
     unpacked = with_payload_fields(details, "transattributeval", CASE_PAYLOAD)
     return unpacked.drop("transdt", "qualifieddebitamt", "transattributeval")
 
@@ -221,20 +221,22 @@ def _filed_transactions(tables: Tables, *case_columns: str) -> DataFrame:
 
 def _recomputed_cases(cases: DataFrame, details: DataFrame) -> DataFrame:
     """The totals and the hash, as ``digest``, that each case id's details give."""
-    hot = HotKeys.find(details, ["case_id"])
-    transactions = details.groupBy(*_TRANSACTION, "case_id").agg(
-        F.max("qualifieddebitamt").alias("amount"), F.count("*").alias("listings")
-    )
     heads = cases.select("case_id", *CASE_HASH_HEAD)
-    return digest_groups(
-        hot.join(transactions, heads, ["case_id"], "left", spread_by=["transid"]),
-        keys=["case_id"],
-        head=CASE_HASH_HEAD,
-        id_column="transid",
-        summaries=[
-            F.count("*").alias("transaction_count"),
-            money_total("amount").alias("amount"),
-            F.max("listings").alias("most_listings"),
-        ],
-        is_large=hot.is_hot if hot else None,
-    ).drop(*CASE_HASH_HEAD)
+
+    def transactions(details: DataFrame, hot: HotKeys) -> DataFrame:
+        distinct = details.groupBy(*_TRANSACTION, "case_id").agg(
+            F.max("qualifieddebitamt").alias("amount"), F.count("*").alias("listings")
+        )
+        return hot.join(distinct, heads, ["case_id"], "left", spread_by=["transid"])
+
+    summaries = [
+        F.count("*").alias("transaction_count"),
+        money_total("amount").alias("amount"),
+        F.max("listings").alias("most_listings"),
+    ]
+    digest = GroupDigest(["case_id"], CASE_HASH_HEAD, "transid", summaries)
+    hot = HotKeys.find(details, ["case_id"])
+    totals = digest.gathered(transactions(details.where(~hot.is_hot), NO_HOT_KEYS))
+    if hot:
+        totals = totals.unionByName(digest.streamed(transactions(details.where(hot.is_hot), hot)))
+    return totals.drop(*CASE_HASH_HEAD)

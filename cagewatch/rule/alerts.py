@@ -9,9 +9,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cagewatch.operators.digest import digest_groups
+from cagewatch.operators.digest import GroupDigest
 from cagewatch.operators.ranking import first_per_key
-from cagewatch.operators.skew import HotKeys, hot_key_rows, shuffle_partitions
+from cagewatch.operators.skew import NO_HOT_KEYS, HotKeys, shuffle_partitions
 from cagewatch.rule.runs import RUN, RUNS, Run, RunSet, applies_to_run
 from cagewatch.rule.windows import (
     AMOUNT,
@@ -116,25 +116,25 @@ class Alerts:
 
 
 def _hashed_cases(counted: DataFrame, runs: RunSet, hot: HotKeys) -> DataFrame:
-    windows, is_large = chosen_windows(counted, runs), None
+    """Ordinary patrons are judged and hashed within their partition; hot ones are kept spread."""
+    rule_id = runs.column(lambda run: run.rule_id)
+
+    def alerted(rows: DataFrame, hot: HotKeys) -> DataFrame:
+        narrow = rows.drop("transtypname", "qualifieddebitamt", "paperrefnum", "checknum")
+        return _inside(narrow, chosen_windows(rows, runs), hot).withColumn("ruleid", rule_id)
+
+    summaries = [
+        *[F.any_value(name).alias(name) for name in WINDOW_COLUMNS],
+        F.count_if(~F.col("is_repeat")).alias("detail_rows"),
+        F.min("transdt").alias("first_transdt"),
+        F.max("transdt").alias("last_transdt"),
+        F.sort_array(F.collect_set("src_property")).alias("property_names"),
+    ]
+    digest = GroupDigest(_PATRON_IN_RUN, CASE_HASH_HEAD, "transid", summaries)
+    cases = digest.gathered(alerted(counted.where(~hot.is_hot), NO_HOT_KEYS))
     if hot:
-        windows = materialize(windows)
-        is_large = F.col(COUNT) > hot_key_rows(counted.sparkSession)
-    rows = counted.drop("transtypname", "qualifieddebitamt", "paperrefnum", "checknum")
-    return digest_groups(
-        _inside(rows, windows, hot).withColumn("ruleid", runs.column(lambda run: run.rule_id)),
-        keys=_PATRON_IN_RUN,
-        head=CASE_HASH_HEAD,
-        id_column="transid",
-        summaries=[
-            *[F.any_value(name).alias(name) for name in WINDOW_COLUMNS],
-            F.count_if(~F.col("is_repeat")).alias("detail_rows"),
-            F.min("transdt").alias("first_transdt"),
-            F.max("transdt").alias("last_transdt"),
-            F.sort_array(F.collect_set("src_property")).alias("property_names"),
-        ],
-        is_large=is_large,
-    ).withColumnRenamed("digest", CASE_HASH)
+        cases = cases.unionByName(digest.streamed(alerted(counted.where(hot.is_hot), hot)))
+    return cases.withColumnRenamed("digest", CASE_HASH)
 
 
 def _inside(counted: DataFrame, windows: DataFrame, hot: HotKeys) -> DataFrame:

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import DataFrame, functions as F
 
-from cagewatch.operators.digest import digest_groups
+from cagewatch.operators.digest import GroupDigest
 from cagewatch.operators.sequences import with_neighbours, with_preceding, with_running_total
 from cagewatch.operators.skew import HotKeys, hot_key_rows, salted_join
 from cagewatch.operators.spans import with_span_group
@@ -86,20 +86,14 @@ def test_a_long_span_holds_later_ones_together(spark):
     assert [row.group for row in sorted(grouped.collect())] == [1, 1, 1, 2, 1]
 
 
-@pytest.mark.parametrize("large", [None, ["hot", "a", "nothing"], []])
-def test_digests_are_the_same_gathered_or_streamed(spark, events, large):
+@pytest.mark.parametrize("way", [GroupDigest.gathered, GroupDigest.streamed])
+def test_digests_are_the_same_gathered_or_streamed(spark, events, way):
     rows = [(key, [None, "", "é"][time % 3], value and value % 40) for key, time, value in events]
     rows.append(("nothing", "x", None))
     expected = Counter()
     for (key, source), count in Counter(row[:2] for row in rows).items():
         ids = [row[2] for row in rows if row[0] == key and row[2] is not None]
         expected[key, source, count, None if source is None else case_hash(key + source, *ids)] = 1
-    digests = digest_groups(
-        spark.createDataFrame(rows, "key string, source string, id bigint"),
-        keys=["key"],
-        head=["key", "source"],
-        id_column="id",
-        summaries=[F.count("*").alias("rows")],
-        is_large=None if large is None else F.col("key").isin(large),
-    )
-    assert rows_of(digests) == expected
+    frame = spark.createDataFrame(rows, "key string, source string, id bigint")
+    digest = GroupDigest(["key"], ["key", "source"], "id", [F.count("*").alias("rows")])
+    assert rows_of(way(digest, frame)) == expected
