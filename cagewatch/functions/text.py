@@ -26,7 +26,7 @@ def parse_exact(text: Column, data_type: str, notation: str | None = None) -> Co
     A plain cast would round, trim and accept exponents, and so let damaged values through.
     """
     if data_type == "string":
-        return text
+        return F.when(text != "", text)
     pattern = rf"\A(?:{notation or NOTATIONS[data_type]})\z"
     return F.when(text.rlike(pattern), text.try_cast(data_type))
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession, functions as F
 
 from cagewatch.functions.dates import ALL_DAYS, DateRange
 from cagewatch.sinks.parquet import ParquetTable, append_missing
+from cagewatch.sinks.transactions import CURRENT_TRANSACTIONS
 from cagewatch.sources.landing import LandingZone, parse_lines
 from cagewatch.sources.specs import LANDING, TRANSACTIONS, TableSpec
 from cagewatch.workspace import materialize
@@ -22,7 +23,7 @@ QUARANTINE = TableSpec(
 
 # Between equal versions the later line wins, and any line wins over a row that came without one.
 LANDED_TRANSACTIONS = replace(
-    TRANSACTIONS,
+    CURRENT_TRANSACTIONS,
     name="landed_transactions",
     columns=ACCEPTED_LINES.columns,
     version=(*TRANSACTIONS.version, "line_id"),

@@ -28,6 +28,7 @@ DAILY_WINDOWS = TableSpec(
     "daily_windows",
     {"ptnid": "bigint", **WINDOW_TYPES, "day_count": "bigint", "day_amount": MONEY_TOTAL},
     key=("ptnid", END),
+    sorted_by=END,
 )
 
 

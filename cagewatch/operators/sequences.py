@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cagewatch.operators.ranking import top_per_key
 from cagewatch.operators.skew import SLICE, HotKeys, hot_key_rows, ordered_slices
+from cagewatch.sources.tables import inline_table
 from cagewatch.workspace import materialize
 
 # Negative on the helper rows that sort before a slice's own rows, 0 on the rows themselves.
@@ -124,18 +125,19 @@ def _lead_ins(
 def with_running_total(
     rows: DataFrame, order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
-    """Add the sum of ``value`` from the table's first row through each row.
+    """Add the sum of the whole numbers in ``value`` from the table's first row through each row.
 
-    Slices are summed in parallel; only one total per slice is accumulated in a single task.
+    Slices are summed in parallel; only one total per slice is collected.
     """
-    sliced = materialize(ordered_slices(rows, order, hot_key_rows(rows.sparkSession)))
-    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(SLICE)
-        .agg(F.sum(value).alias("_total"))
-        .select(SLICE, F.coalesce(F.sum("_total").over(earlier_slices), F.lit(0)).alias("_offset"))
-    )
+    spark = rows.sparkSession
+    sliced = materialize(ordered_slices(rows, order, hot_key_rows(spark)))
+    offsets, total = [], 0
+    for number, slice_total in sorted(sliced.groupBy(SLICE).sum(value).collect()):
+        offsets.append({SLICE: number, "_offset": total})
+        total += slice_total
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, SLICE).select(
-        *rows.columns, (F.col("_offset") + F.sum(value).over(so_far)).alias(name)
+    return (
+        sliced.join(inline_table(spark, offsets, f"{SLICE} bigint, _offset bigint"), SLICE)
+        .withColumn(name, F.col("_offset") + F.sum(value).over(so_far))
+        .drop(SLICE, "_offset")
     )

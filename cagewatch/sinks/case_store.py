@@ -55,14 +55,20 @@ class CaseStore:
         return cls(partial(ParquetTable, spark, folder), filed_elsewhere)
 
     def is_empty(self) -> bool:
-        """Whether nothing was imported or filed yet."""
-        return all(table.read().isEmpty() for table in (self.cases, self.creations, self.details))
+        """Whether no import was completed and no case was begun yet."""
+        return self.cases.read().isEmpty() and self.creations.read().isEmpty()
 
     def import_history(self, stored_cases: DataFrame, details: DataFrame | None = None) -> None:
-        """Seed an empty store with cases filed earlier, keeping every row and id as it is."""
+        """Seed an empty store with cases filed earlier, keeping every row and id as it is.
+
+        The case rows come last, so an import that stopped before them can be started again.
+        """
         if details is not None:
-            hashes = stored_cases.select("case_id", CASE_HASH)
-            self.details.append(salted_join(details, hashes, ["case_id"], "left", ["transid"]))
+            if self.details.read().isEmpty():
+                hashes = stored_cases.select("case_id", CASE_HASH)
+                self.details.append(salted_join(details, hashes, ["case_id"], "left", ["transid"]))
+            elif self.details.read().count() != details.count():
+                raise RuntimeError("The store holds other details than those to be imported.")
         self.cases.append(stored_cases.withColumn("customername", F.lit(None)))
 
     def prepare(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.dates import ALL_DAYS, DateRange
 from cagewatch.functions.text import parse_exact
@@ -43,20 +43,25 @@ def parse_lines(lines: DataFrame, spec: TableSpec = TRANSACTIONS) -> DataFrame:
     columns are required. ``reason`` is field_count or the name of the first faulty field.
     """
     fields = {name: kind for name, kind in spec.columns.items() if name not in lines.columns}
-    texts = {name: F.trim(F.get("_parts", index)) for index, name in enumerate(fields)}
-    typed = lines.withColumn("_parts", F.split("raw_line", FIELD_SEPARATOR, -1)).withColumns(
-        {name: F.when(text != "", parse_exact(text, fields[name])) for name, text in texts.items()}
+    parts = F.col("_parts")
+    texts = {name: F.col(f"_{name}") for name in fields}
+    # Each step names its results. Repeating the expressions instead would make the generated code
+    # too long for the JVM to compile.
+    typed = (
+        lines.withColumn("_parts", F.split("raw_line", FIELD_SEPARATOR, -1))
+        .withColumns({f"_{name}": F.trim(F.get(parts, n)) for n, name in enumerate(fields)})
+        .withColumns({name: parse_exact(texts[name], kind) for name, kind in fields.items()})
     )
 
-    has_all_fields = F.col("raw_line").isNotNull() & (F.size("_parts") == len(fields))
-    fault = F.when(~has_all_fields, _fault("field_count", F.lit(None).cast("string")))
-    for name, text in texts.items():
-        is_faulty = F.col(name).isNull()
-        if name not in spec.key + spec.version:
-            is_faulty &= text != ""
-        fault = fault.when(is_faulty, _fault(name, text))
-    return typed.withColumn("_fault", fault).select(*lines.columns, *fields, "_fault.*")
-
-
-def _fault(reason: str, value: Column) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), value.alias("bad_value"))
+    # The position of the first faulty field, or -1 if the number of fields is wrong.
+    fault = F.when(F.isnull("raw_line") | (F.size(parts) != len(fields)), -1)
+    for position, name in enumerate(fields):
+        is_required = name in spec.key + spec.version
+        is_faulty = F.isnull(name) if is_required else F.isnull(name) & (texts[name] != "")
+        fault = fault.when(is_faulty, position)
+    return typed.withColumn("_fault", fault).select(
+        *lines.columns,
+        *fields,
+        F.get(F.lit(["field_count", *fields]), F.col("_fault") + 1).alias("reason"),
+        F.trim(F.get(parts, "_fault")).alias("bad_value"),
+    )

@@ -15,6 +15,7 @@ class TableSpec:
     """A table's layout. Columns that are not declared are never read.
 
     Of several rows with the same ``key``, that with the greatest ``version`` columns is current.
+    A table that streams search is written ``sorted_by`` the searched column, so scans skip pages.
     """
 
     name: str
@@ -22,6 +23,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
     is_lookup: bool = False
+    sorted_by: str | None = None
 
     @property
     def schema(self) -> str:

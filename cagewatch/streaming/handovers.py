@@ -22,7 +22,9 @@ _SIDE = {"transid": "bigint", "ptnid": "bigint", "transdt": "timestamp_ntz"}
 
 # A leg is the issue or the redemption of a ticket.
 TICKET_LEGS = TableSpec(
-    "ticket_legs", {"metric_name": "string", **_TICKET, **_SIDE, "trans_date": "date"}
+    "ticket_legs",
+    {"metric_name": "string", **_TICKET, **_SIDE, "trans_date": "date"},
+    sorted_by="trans_date",
 )
 
 HANDOVERS = TableSpec(

@@ -35,7 +35,7 @@ METRIC_TOTALS = TableSpec(
 )
 
 SLIDING_WINDOWS = TableSpec(
-    "sliding_windows", {"ptnid": "bigint", **WINDOW_TYPES}, key=(END, "ptnid", START)
+    "sliding_windows", {"ptnid": "bigint", **WINDOW_TYPES}, key=(END, "ptnid", START), sorted_by=END
 )
 WARNINGS = TableSpec("warnings", SLIDING_WINDOWS.columns, SLIDING_WINDOWS.key)
 

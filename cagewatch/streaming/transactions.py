@@ -12,7 +12,9 @@ from cagewatch.sources.tables import Tables
 from cagewatch.streaming.base import FeedStream
 from cagewatch.streaming.replay import replay
 
-DISTINCT_VERSIONS = TableSpec("distinct_versions", {**EXTRACT_FIELDS, "src_property": "string"})
+DISTINCT_VERSIONS = TableSpec(
+    "distinct_versions", {**EXTRACT_FIELDS, "src_property": "string"}, sorted_by="transid"
+)
 
 
 class VersionIngest(FeedStream):

@@ -19,6 +19,7 @@ from cagewatch.workspace import materialize
 SIGHTINGS = TableSpec(
     "sightings",
     {"ptnid": "bigint", "src_property": "string", "transid": "bigint", "transdt": "timestamp_ntz"},
+    sorted_by="transid",
 )
 
 # Both ends are in the key: a visit that grows is withdrawn and added anew.
@@ -32,6 +33,7 @@ VISITS = TableSpec(
         "sightings": "bigint",
     },
     key=("ptnid", "src_property", "visit_start", "visit_end"),
+    sorted_by="visit_start",
 )
 
 _VISITOR = ["ptnid", "src_property"]

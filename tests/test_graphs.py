@@ -66,7 +66,7 @@ def test_components_do_not_depend_on_the_block_size(spark, any_key_size, block_e
 
 
 def test_each_node_gets_its_nearest_and_then_least_seed(spark, any_key_size):
-    edges = _edges(chain_length=8)
+    edges = _edges(chain_length=11)
     seeds = [edges[0][0], 3, 3, 17, 120, 110, 7_777]
     expected = {}
     for seed in seeds:
