@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.dates import DateRange, add_days
 from cagewatch.jobs.window_refresh import DAILY_WINDOWS, WindowTable
-from cagewatch.operators.skew import salted_join
+from cagewatch.operators.skew import HotKeys
 from cagewatch.plans.defaults import DEFAULT_RUN
 from cagewatch.plans.metrics import qualified_transactions
 from cagewatch.rule.runs import REVIEWED_END_DATES, Run
@@ -20,28 +20,27 @@ from cagewatch.rule.windows import (
     is_alert,
     patron_windows,
     qualifying,
-    rolling_windows,
     sliding_windows,
+    with_own_window,
 )
 from cagewatch.sources.feed import Feed
-from cagewatch.sources.metrics import METRIC_COLUMNS, MetricCatalog, metric_rows
+from cagewatch.sources.metrics import MetricCatalog, metric_rows
+from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import Tables
-from cagewatch.workspace import materialize, scratch_folder
+from cagewatch.workspace import scratch_folder
 
 
 def rolling_window_transactions(
     spark: SparkSession, data_dir: str, settings: RuleSettings = STANDARD_SETTINGS
 ) -> DataFrame:
-    """Every qualifying redemption with its patron's rolling count and sum on its date."""
-    # Rows without a patron form one group; inside a struct, null equals null in the join as well.
-    rows = materialize(qualified_transactions(spark, data_dir, settings)).withColumns(
-        {"patron": F.struct("ptnid"), "trans_date": F.to_date("transdt")}
-    )
-    windows = rolling_windows(daily_totals(rows, ["patron"]), settings.rolling_days, ["patron"])
-    rows = rows.withColumnRenamed("trans_date", END)
-    return salted_join(rows, windows, [END, "patron"], spread_by=["transid"]).select(
-        "metric_name", *METRIC_COLUMNS, *WINDOW_COLUMNS
-    )
+    """Every qualifying redemption with its patron's rolling count and sum on its date.
+
+    Rows without a patron form one group.
+    """
+    tables = Tables(spark, data_dir)
+    paid_out = tables.read(TRANSACTIONS).where(F.col("debitamt") >= settings.min_amount)
+    rows = qualified_transactions(spark, data_dir, settings)
+    return with_own_window(rows, settings.rolling_days, HotKeys.find(paid_out, ["ptnid"]))
 
 
 def patron_daily_windows(

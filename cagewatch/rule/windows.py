@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, money_total
 from cagewatch.operators.ranking import first_per_key
+from cagewatch.operators.skew import HotKeys, salted_join
 from cagewatch.rule.settings import AlertTest, RuleSettings
+from cagewatch.workspace import materialize
 
 START = "windowstartdate"
 END = "windowenddate"
@@ -64,6 +66,28 @@ def patron_windows(metric_rows: DataFrame, settings: RuleSettings) -> DataFrame:
     return rolling_windows(daily, settings.rolling_days)
 
 
+def with_own_window(metric_rows: DataFrame, rolling_days: int, hot: HotKeys) -> DataFrame:
+    """Add to each row the `WINDOW_COLUMNS` of the window that its date ends.
+
+    An ordinary patron's rows are summed where they lie, after one shuffle. Those of a hot patron
+    stay spread, and look their window up among the patron's daily totals.
+    """
+    columns = [*metric_rows.columns, *WINDOW_COLUMNS]
+    rows = materialize(metric_rows) if hot else metric_rows
+    rows = rows.withColumns(dict.fromkeys(["trans_date", END], F.to_date("transdt")))
+    as_totals = rows.where(~hot.is_hot).selectExpr(
+        "*", "if(transid IS NULL, 0, 1) AS day_count", "qualifieddebitamt AS day_amount"
+    )
+    ordinary = rolling_windows(as_totals, rolling_days).select(*columns)
+    if not hot:
+        return ordinary
+    # Inside a struct, a null patron equals a null patron in the join as well.
+    busy = rows.where(hot.is_hot).withColumn("patron", F.struct("ptnid"))
+    windows = rolling_windows(daily_totals(busy, ["patron"]), rolling_days, ["patron"])
+    looked_up = salted_join(busy, windows, [END, "patron"], spread_by=["transid"])
+    return ordinary.unionByName(looked_up.select(*columns))
+
+
 def spread_over_windows(daily: DataFrame, rolling_days: int) -> DataFrame:
     """Each daily row once per window that holds it; ``is_anchored`` marks the one that it ends."""
     spread = daily.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(rolling_days))))
