@@ -21,7 +21,7 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def size_in_bytes(spark: SparkSession, *folders: str) -> int:
-    """The total size of the files in the folders."""
-    located = (locate(spark, folder) for folder in folders)
+def size_in_bytes(spark: SparkSession, *locations: str) -> int:
+    """The total size of some files or folders."""
+    located = (locate(spark, location) for location in locations)
     return sum(file_system.getContentSummary(path).getLength() for file_system, path in located)

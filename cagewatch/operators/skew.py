@@ -9,9 +9,12 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from cagewatch.folders import size_in_bytes
+
 HOT_KEY_ROWS_SETTING = "spark.cagewatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -24,6 +27,9 @@ _PROBE_HITS = 100
 # A key that is just hot gets this many salts. Larger keys get more, up to a few per partition.
 _MIN_SALTS = 16
 _SALTS_PER_PARTITION = 8
+# A lookup table counts as small up to this many files, of this many bytes in all.
+_SMALL_FILES = 64
+_SMALL_BYTES = 2**20
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -119,6 +125,18 @@ def salted_join(
     return HotKeys.find(rows, on).join(rows, lookup, on, how, spread_by)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Broadcast a reduction of small files, even where the session broadcasts nothing by itself.
+
+    A join on the few keys of such a table could not be spread evenly by a shuffle.
+    """
+    files = [unquote(uri) for uri in lookup.inputFiles()]
+    has_few_files = 0 < len(files) <= _SMALL_FILES
+    if has_few_files and size_in_bytes(lookup.sparkSession, *files) <= _SMALL_BYTES:
+        return F.broadcast(lookup)
+    return lookup
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Prepare a scan for costly work per row. It is shuffled only if it would leave cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -42,7 +42,7 @@ def alert_windows(
     spark: SparkSession, data_dir: str, settings: RuleSettings = STANDARD_SETTINGS
 ) -> DataFrame:
     """Every patron window that alerts, and the branch of the test that it meets."""
-    windows = _judged_windows(spark, data_dir, settings).where(is_alert(settings.alert_test))
+    windows = _tested_windows(spark, data_dir, settings).where(is_alert(settings.alert_test))
     return windows.select("ptnid", *WINDOW_COLUMNS, "alert_reason")
 
 
@@ -53,7 +53,7 @@ def alert_branch_counts(
     reason = F.col("alert_reason")
     first_alert = F.min(F.when(reason.isNotNull(), F.col(END))).over(Window.partitionBy("ptnid"))
     return (
-        _judged_windows(spark, data_dir, settings)
+        _tested_windows(spark, data_dir, settings)
         .withColumn("is_first", F.col(END) == first_alert)
         .groupBy(END)
         .agg(
@@ -196,7 +196,7 @@ def metric_contribution(
     )
 
 
-def _judged_windows(spark: SparkSession, data_dir: str, settings: RuleSettings) -> DataFrame:
+def _tested_windows(spark: SparkSession, data_dir: str, settings: RuleSettings) -> DataFrame:
     reason = settings.alert_test.reason(F.col(COUNT), F.col(AMOUNT))
     return patron_daily_windows(spark, data_dir, settings).withColumn("alert_reason", reason)
 

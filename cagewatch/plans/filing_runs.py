@@ -163,7 +163,7 @@ def uat_on_production_data(spark: SparkSession, data_dir: str, run: Run = DEFAUL
 
 def _with_row_counts(store: CaseStore) -> DataFrame:
     """The cases that runs filed in the store, with their rows in each table."""
-    return store.cases.read().join(store.row_counts().where(F.col("creation_rows") > 0), CASE_HASH)
+    return store.created_cases().join(store.row_counts(), CASE_HASH)
 
 
 def _added_cases(store: CaseStore) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH tested AS (
     SELECT *, CASE
         WHEN run_test_mode = 'unit_test_only' THEN 'skipped'
         WHEN (regexp_full_match(process_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -14,4 +14,4 @@ SELECT request_id, verdict,
        CASE WHEN verdict = 'ok' THEN TRY_CAST(process_date AS DATE) END AS process_date,
        CASE WHEN verdict = 'ok' THEN TRY_CAST(jobrunid AS BIGINT) END AS jobrunid,
        CASE WHEN verdict = 'ok' THEN if(islookback = 'yes', '1', '0') END AS islookback
-FROM judged
+FROM tested

@@ -43,7 +43,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """For a grid of thresholds: alerting windows, their patrons, and those whom analysts reported.
 
-    Windows are formed once per minimum amount; the other thresholds only judge them.
+    Windows are formed once per minimum amount; the other thresholds only test them.
     """
     tables = Tables(spark, data_dir)
     thresholds = ["min_amount", "min_count", "amount_1", "amount_2"]

@@ -116,7 +116,7 @@ class Alerts:
 
 
 def _hashed_cases(counted: DataFrame, runs: RunSet, hot: HotKeys) -> DataFrame:
-    """Ordinary patrons are judged and hashed within their partition; hot ones are kept spread."""
+    """Ordinary patrons are tested and hashed within their partition; hot ones are kept spread."""
     rule_id = runs.column(lambda run: run.rule_id)
 
     def alerted(rows: DataFrame, hot: HotKeys) -> DataFrame:

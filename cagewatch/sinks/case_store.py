@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cagewatch.functions.amounts import money_total
 from cagewatch.functions.dates import DateRange
 from cagewatch.functions.payload import PayloadField
+from cagewatch.operators.ranking import first_per_key
 from cagewatch.operators.skew import salted_join
 from cagewatch.rule import cases
 from cagewatch.rule.alerts import CASE_HASH, Alerts
@@ -115,7 +116,9 @@ class CaseStore:
 
     def created_cases(self) -> DataFrame:
         """The case rows that runs filed, as opposed to imported ones."""
-        created = self.cases.read().join(self.creations.read(), CASE_HASH, "left_semi")
+        # Imported hashes may repeat any number of times; those that runs filed never do.
+        once_each = first_per_key(self.cases.read(), [CASE_HASH], ["case_id"])
+        created = once_each.join(self.creations.read(), CASE_HASH, "left_semi")
         return created.select(*cases.CASES.columns)
 
     def row_counts(self) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cagewatch.functions.dates import ALL_DAYS, DateRange
+from cagewatch.operators.skew import broadcast_if_small
 from cagewatch.sources.specs import METRIC_TYPES, TRANSACTION_TYPES
 from cagewatch.sources.tables import Tables
 from cagewatch.sources.versions import current_transactions, current_versions
@@ -54,8 +55,7 @@ class MetricCatalog:
         """One row per dated transaction and metric that holds it, with its ``trans_date``.
 
         This equals the union of the single metrics but reads the transactions once. Of the rows
-        of a transaction in several metrics, all but the first have ``is_repeat``. Spark broadcasts
-        the type tables when their size allows it.
+        of a transaction in several metrics, all but the first have ``is_repeat``.
         """
         first_metric = F.min("metric_name").over(Window.partitionBy("transtypname"))
         metric = F.col("metric_name")
@@ -63,8 +63,8 @@ class MetricCatalog:
         memberships = memberships.withColumn("is_repeat", metric != first_metric)
         return (
             transactions.where(F.col("transdt").isNotNull())
-            .join(self.type_names, "dttypid")
-            .join(memberships, "transtypname")
+            .join(broadcast_if_small(self.type_names), "dttypid")
+            .join(broadcast_if_small(memberships), "transtypname")
             .withColumnRenamed("debitamt", "qualifieddebitamt")
             .withColumn("trans_date", F.to_date("transdt"))
         )

@@ -33,6 +33,9 @@ _NAMES = [None, "", "  ", "Ada", "ada", ' "Zoë" \\ ', "\U0001f3b0", "Ａ"]
 _REFERENCES = [None, " ", "MANUAL", "é", "É"]
 _TYPE_IDS = [None, 99, *range(1, 10), *[TICKET_PAID] * 5, *[TICKET_ISSUED] * 3]
 
+# An alert in the feed whose case is among the stored ones, and twice at that.
+_FILED_ALREADY = version(2_000, 60, 2, "700")
+
 
 def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of each source table."""
@@ -76,7 +79,7 @@ def _feed(random: Random) -> list[dict]:
         )
         versions[tuple(row[name] for name in (*TRANSACTIONS.key, *TRANSACTIONS.version))] = row
     splitter = [version(1_000 + n, 50, n % 3, "49.99") for n in range(12)]
-    rows = [*versions.values(), *splitter]
+    rows = [*versions.values(), *splitter, _FILED_ALREADY]
     return rows + random.sample(rows, 100) + rows[:1] * 40
 
 
@@ -177,6 +180,8 @@ def _filed_cases(random: Random) -> tuple[list[dict], list[dict]]:
                 "process_date": day(days_back - 2),
             }
         )
+    for case in cases[:2]:
+        case[CASE_HASH] = case_hash(f"{_FILED_ALREADY['ptnid']}20CAGE", _FILED_ALREADY["transid"])
     return [case for case in cases if case["case_id"] % 20 != 10], details
 
 

@@ -13,13 +13,14 @@ from cagewatch.plans.alerts import alert_windows
 from cagewatch.plans.defaults import DEFAULT_RUN
 from cagewatch.plans.dry_runs import recent_alert_windows, rule_case_transactions
 from cagewatch.plans.loading import load_window_transactions
+from cagewatch.plans.metrics import combined_metrics
 from cagewatch.rule.alerts import CASE_HASH, apply_rule
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import Run, RunSet
 from cagewatch.sources.specs import CUSTOMERS
 from cagewatch.sources.tables import Tables, inline_table
 from cagewatch.workspace import CHECKPOINT_SETTING, scratch_table, shared_folder
-from tests.builders import AS_IF_LARGE, case_hash, configured, day, noon
+from tests.builders import AS_IF_LARGE, case_hash, configured, day, noon, write_tables
 
 
 def _plan(frame: DataFrame, capsys: pytest.CaptureFixture) -> str:
@@ -54,6 +55,15 @@ def test_more_runs_add_no_shuffle(spark, sample_dir, capsys):
     assert plans[0].count("hashpartitioning") == plans[1].count("hashpartitioning")
 
 
+@pytest.mark.parametrize(("type_count", "broadcasts"), [(0, 2), (50_000, 1)])
+def test_only_small_type_tables_are_broadcast(spark, tmp_path, capsys, type_count, broadcasts):
+    types = [{"dttypid": n, "dttypname": case_hash("", n)} for n in range(type_count)]
+    folder = write_tables(tmp_path / "100% odd name", devtranstype=types)
+    with configured(spark, AS_IF_LARGE):
+        plan = _plan(combined_metrics(spark, folder), capsys)
+    assert plan.count(") BroadcastHashJoin") == broadcasts
+
+
 def test_a_key_with_most_rows_is_spread_over_all_partitions(spark):
     rows = spark.range(300_000).selectExpr("if(id % 10 = 0, id, -1) AS key", "id")
     lookup = spark.range(-1, 300_000).selectExpr("id AS key")
