@@ -1,10 +1,16 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
+
+Whatever is made here is removed when the application ends, or sooner with `released_afterwards`.
+"""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +18,8 @@ from cagewatch.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -21,34 +29,43 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-process session may leave the setting out; it gets a temporary folder.
+    Only a single-process session may leave the setting out. It gets a new folder beside Spark's own
+    working files, under ``spark.local.dir``.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not is_single_process(spark):
+        if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+            context.setCheckpointDir(configured)
+        elif is_single_process(spark):
+            local_dirs = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+            context.setCheckpointDir(local_dirs.split(",")[0])
+            # Spark has just made a folder with a fresh name there, and only that one is removed.
+            file_system, fresh_folder = locate(spark, context.getCheckpointDir())
+            file_system.deleteOnExit(fresh_folder)
+        else:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cagewatch-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared one, which is removed again when the application ends."""
+    """Make a new folder in the shared one."""
     folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    _remove_later(spark, folder)
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _remove_later(rows.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet files that last until the application ends, and read them back.
+    """Write ``rows`` as Parquet files in a scratch folder, and read them back.
 
     Unlike a checkpoint, the files tell the planner their true size and can be read by column.
     Loops need that, because size estimates multiply with every join that they pass through.
@@ -57,3 +74,28 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "table")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def released_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that a block makes as soon as it ends.
+
+    Long-lived applications wrap each unit of work in this. DataFrames that rest on those results
+    cannot be used afterwards.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = locate(spark, own_folder)
+    file_system.deleteOnExit(path)
+    _made_in_block.get([]).append(own_folder)
