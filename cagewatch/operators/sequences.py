@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cagewatch.operators.ranking import top_per_key
 from cagewatch.operators.skew import SLICE, HotKeys, hot_key_rows, ordered_slices
-from cagewatch.sources.tables import inline_table
 from cagewatch.workspace import materialize
 
 # Negative on the helper rows that sort before a slice's own rows, 0 on the rows themselves.
@@ -36,7 +35,8 @@ def with_neighbours(
 
     if not hot:
         return within(rows, keys)
-    sliced = _hot_slices(rows, keys, order, hot)
+    busy, ordinary = hot.split(rows)
+    sliced = _sliced(busy, [*keys, *order])
     slice_keys = [SLICE, *keys]
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     seams = (
@@ -59,7 +59,7 @@ def with_neighbours(
         F.coalesce("previous", "_before").alias("previous"),
         F.coalesce("next", "_after").alias("next"),
     )
-    return stitched.unionByName(within(rows.where(~hot.is_hot), keys))
+    return stitched.unionByName(within(ordinary, keys))
 
 
 def with_preceding(
@@ -74,7 +74,8 @@ def with_preceding(
     hot = HotKeys.find(rows, keys)
     if not hot:
         return _look_back(rows, keys, order, value, names)
-    sliced = _hot_slices(rows, keys, order, hot).withColumn(_LEAD_IN, F.lit(0))
+    busy, ordinary = hot.split(rows)
+    sliced = _sliced(busy, [*keys, *order]).withColumn(_LEAD_IN, F.lit(0))
     led_in = sliced.unionByName(
         _lead_ins(sliced, keys, order, value, names), allowMissingColumns=True
     )
@@ -82,15 +83,12 @@ def with_preceding(
         _look_back(led_in, [SLICE, *keys], [_LEAD_IN, *order], value, names)
         .where(F.col(_LEAD_IN) == 0)
         .drop(SLICE, _LEAD_IN)
-        .unionByName(_look_back(rows.where(~hot.is_hot), keys, order, value, names))
+        .unionByName(_look_back(ordinary, keys, order, value, names))
     )
 
 
-def _hot_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys
-) -> DataFrame:
-    slice_rows = hot_key_rows(rows.sparkSession)
-    return materialize(ordered_slices(rows.where(hot.is_hot), [*keys, *order], slice_rows))
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return materialize(ordered_slices(rows, order, hot_key_rows(rows.sparkSession)))
 
 
 def _look_back(
@@ -127,17 +125,16 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of the whole numbers in ``value`` from the table's first row through each row.
 
-    Slices are summed in parallel; only one total per slice is collected.
+    Slices are summed in parallel, and a window over their totals gives each one's offset.
     """
-    spark = rows.sparkSession
-    sliced = materialize(ordered_slices(rows, order, hot_key_rows(spark)))
-    offsets, total = [], 0
-    for number, slice_total in sorted(sliced.groupBy(SLICE).sum(value).collect()):
-        offsets.append({SLICE: number, "_offset": total})
-        total += slice_total
+    sliced = _sliced(rows, order)
+    own = F.sum(value)
+    offsets = sliced.groupBy(SLICE).agg(
+        (F.sum(own).over(Window.orderBy(SLICE)) - own).alias("_offset")
+    )
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.join(inline_table(spark, offsets, f"{SLICE} bigint, _offset bigint"), SLICE)
+        sliced.join(offsets, SLICE)
         .withColumn(name, F.col("_offset") + F.sum(value).over(so_far))
         .drop(SLICE, "_offset")
     )

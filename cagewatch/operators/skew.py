@@ -5,27 +5,30 @@ Which keys count as hot decides only how work is divided. Results are the same e
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cagewatch.folders import size_in_bytes
+from cagewatch.functions.names import unused_name
+from cagewatch.sources.tables import inline_table
+from cagewatch.workspace import scratch_table
 
 HOT_KEY_ROWS_SETTING = "spark.cagewatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 SLICE = "_slice"
 
-# A key that is not among this many heaviest ones has under 1/5,000 of the rows.
-_MAX_HOT_KEYS = 5_000
+# The table of hot keys is held in memory up to the first size, and broadcast up to the second.
+_KEYS_IN_MEMORY = 1_000
+_KEYS_TO_BROADCAST = 2_000_000
 # How often the probe is expected to meet a key that is just large enough to be hot.
 _PROBE_HITS = 100
 # A key that is just hot gets this many salts. Larger keys get more, up to a few per partition.
-_MIN_SALTS = 16
+_MIN_SALTS = 32
 _SALTS_PER_PARTITION = 8
 # A lookup table counts as small up to this many files, of this many bytes in all.
 _SMALL_FILES = 64
@@ -44,34 +47,48 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some key columns: by their hash, how many times too large they are."""
+    """All values of some key columns that have too many rows.
+
+    ``table`` has each one's hash and its number of salts. It is None if no key is hot.
+    """
 
     columns: tuple[str, ...]
-    excess: Mapping[int, float]
+    table: DataFrame | None = None
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """Estimate key sizes with a probe of ``rows``, which should be cheap to read again."""
-        threshold = hot_key_rows(rows.sparkSession)
+        spark = rows.sparkSession
+        threshold = hot_key_rows(spark)
         hits = min(threshold, _PROBE_HITS)
-        heaviest = (
+        most_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+        heavy = (
             rows.select(F.xxhash64(*columns).alias("key"))
             .sample(hits / threshold, seed=0)
             .groupBy("key")
             .count()
             .where(f"count > {hits}")
-            .orderBy(F.desc("count"))
-            .take(_MAX_HOT_KEYS)
+            .selectExpr("key", f"int(least(count * {_MIN_SALTS} / {hits}, {most_salts})) AS salts")
         )
-        return cls(tuple(columns), {key: count / hits for key, count in heaviest})
+        some = [row.asDict() for row in heavy.take(_KEYS_IN_MEMORY + 1)]
+        if not some:
+            return cls(tuple(columns))
+        if len(some) <= _KEYS_IN_MEMORY:
+            table = F.broadcast(inline_table(spark, some, "key bigint, salts int"))
+        elif (table := scratch_table(heavy)).count() <= _KEYS_TO_BROADCAST:
+            table = F.broadcast(table)
+        return cls(tuple(columns), table)
 
     def __bool__(self) -> bool:
-        return bool(self.excess)
+        return self.table is not None
 
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row belongs to one of the keys."""
-        return F.expr(self._is_among(self.excess) if self else "false")
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that belong to one of the keys, and the others."""
+        if not self:
+            return rows.limit(0), rows
+        key = unused_name(rows, "hot_key")
+        keys, is_same = self.table.select(F.col("key").alias(key)), self._has_hash(key)
+        return rows.join(keys, is_same, "left_semi"), rows.join(keys, is_same, "left_anti")
 
     def join(
         self,
@@ -88,30 +105,50 @@ class HotKeys:
         """
         if not self:
             return rows.join(lookup, list(on), how)
-        salts = self._salts(rows.sparkSession)
-        salt = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), salts).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        return (
-            rows.withColumn("_salt", salt)
-            .join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
-            .drop("_salt")
-        )
+        salt = unused_name(rows, "salt")
+        salted = self._with_one_salt(rows, salt, spread_by)
+        return salted.join(self._with_every_salt(lookup, salt), [*on, salt], how).drop(salt)
+
+    @contextmanager
+    def joined_in_place(
+        self, rows: DataFrame, spread_by: Sequence[str] = ()
+    ) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Shuffle ``rows`` by their key once, for any number of inner joins in which they stay put.
+
+        They are cached meanwhile, so they should be a table that lost parts can be reread from.
+        """
+        on, salt = list(self.columns), unused_name(rows, "salt")
+        if self:
+            rows, on = self._with_one_salt(rows, salt, spread_by), [*on, salt]
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), *on)
+        rows = rows.sortWithinPartitions(*on).persist()
+
+        def join(lookup: DataFrame) -> DataFrame:
+            return rows.join(self._with_every_salt(lookup, salt) if self else lookup, on).drop(salt)
+
+        try:
+            rows.count()
+            yield join
+        finally:
+            rows.unpersist()
+
+    def _with_one_salt(self, rows: DataFrame, salt: str, spread_by: Sequence[str]) -> DataFrame:
+        one = F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), F.coalesce(salt, F.lit(1)))
+        return self._with_salt_count(rows, salt).withColumn(salt, one.cast("int"))
+
+    def _with_every_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(salt, F.lit(1)) - 1))
+        return self._with_salt_count(rows, salt).withColumn(salt, every)
 
-    def _salts(self, spark: SparkSession) -> Column:
-        """The number of salts of each row's key, in a few steps that grow with the key's size."""
-        most = _SALTS_PER_PARTITION * shuffle_partitions(spark)
-        steps = defaultdict(list)
-        for key, excess in self.excess.items():
-            steps[min(_MIN_SALTS * 2 ** math.ceil(math.log2(excess)), most)].append(key)
-        branches = [f"WHEN {self._is_among(keys)} THEN {salts}" for salts, keys in steps.items()]
-        return F.expr(f"CASE {' '.join(branches)} ELSE 1 END")
+    def _with_salt_count(self, rows: DataFrame, name: str) -> DataFrame:
+        key = unused_name(rows, "hot_key")
+        return rows.join(self.table.toDF(key, name), self._has_hash(key), "left").drop(key)
 
-    def _is_among(self, hashes: Iterable[int]) -> str:
-        columns = ", ".join(f"`{name}`" for name in self.columns)
-        return f"xxhash64({columns}) IN ({', '.join(f'{value}L' for value in hashes)})"
+    def _has_hash(self, column: str) -> Column:
+        return F.xxhash64(*self.columns) == F.col(column)
 
 
-NO_HOT_KEYS = HotKeys((), {})
+NO_HOT_KEYS = HotKeys(())
 
 
 def salted_join(
@@ -140,7 +177,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Prepare a scan for costly work per row. It is shuffled only if it would leave cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores / 2 else scan
 
 
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str], slice_rows: int) -> DataFrame:

@@ -236,7 +236,8 @@ def _recomputed_cases(cases: DataFrame, details: DataFrame) -> DataFrame:
     ]
     digest = GroupDigest(["case_id"], CASE_HASH_HEAD, "transid", summaries)
     hot = HotKeys.find(details, ["case_id"])
-    totals = digest.gathered(transactions(details.where(~hot.is_hot), NO_HOT_KEYS))
+    busy, ordinary = hot.split(details)
+    totals = digest.gathered(transactions(ordinary, NO_HOT_KEYS))
     if hot:
-        totals = totals.unionByName(digest.streamed(transactions(details.where(hot.is_hot), hot)))
+        totals = totals.unionByName(digest.streamed(transactions(busy, hot)))
     return totals.drop(*CASE_HASH_HEAD)

@@ -131,9 +131,10 @@ def _hashed_cases(counted: DataFrame, runs: RunSet, hot: HotKeys) -> DataFrame:
         F.sort_array(F.collect_set("src_property")).alias("property_names"),
     ]
     digest = GroupDigest(_PATRON_IN_RUN, CASE_HASH_HEAD, "transid", summaries)
-    cases = digest.gathered(alerted(counted.where(~hot.is_hot), NO_HOT_KEYS))
+    busy, ordinary = hot.split(counted)
+    cases = digest.gathered(alerted(ordinary, NO_HOT_KEYS))
     if hot:
-        cases = cases.unionByName(digest.streamed(alerted(counted.where(hot.is_hot), hot)))
+        cases = cases.unionByName(digest.streamed(alerted(busy, hot)))
     return cases.withColumnRenamed("digest", CASE_HASH)
 
 

@@ -75,14 +75,15 @@ def with_own_window(metric_rows: DataFrame, rolling_days: int, hot: HotKeys) ->
     columns = [*metric_rows.columns, *WINDOW_COLUMNS]
     rows = materialize(metric_rows) if hot else metric_rows
     rows = rows.withColumns(dict.fromkeys(["trans_date", END], F.to_date("transdt")))
-    as_totals = rows.where(~hot.is_hot).selectExpr(
+    busy, ordinary = hot.split(rows)
+    as_totals = ordinary.selectExpr(
         "*", "if(transid IS NULL, 0, 1) AS day_count", "qualifieddebitamt AS day_amount"
     )
     ordinary = rolling_windows(as_totals, rolling_days).select(*columns)
     if not hot:
         return ordinary
     # Inside a struct, a null patron equals a null patron in the join as well.
-    busy = rows.where(hot.is_hot).withColumn("patron", F.struct("ptnid"))
+    busy = busy.withColumn("patron", F.struct("ptnid"))
     windows = rolling_windows(daily_totals(busy, ["patron"]), rolling_days, ["patron"])
     looked_up = salted_join(busy, windows, [END, "patron"], spread_by=["transid"])
     return ordinary.unionByName(looked_up.select(*columns))

@@ -41,7 +41,7 @@ def _timelines(events: list[tuple]) -> list[list[tuple]]:
 
 def test_the_probe_finds_the_keys_above_the_threshold(spark, frame, events):
     sizes = Counter(key for key, _, _ in events)
-    found = frame.where(HotKeys.find(frame, ["key"]).is_hot).select("key").distinct()
+    found = HotKeys.find(frame, ["key"]).split(frame)[0].select("key").distinct()
     expected = {key for key, size in sizes.items() if size > hot_key_rows(spark)}
     assert {key for (key,) in found.collect()} == expected
 
