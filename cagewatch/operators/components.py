@@ -47,6 +47,19 @@ def connected_components(edges: DataFrame, block_batches: int = BLOCK_BATCHES) -
     return labels
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The least position connected to each position, given ``root`` so far and some more edges."""
+    left, right = root[left], root[right]
+    while (apart := left != right).any():
+        left, right = left[apart], right[apart]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
+
+
 def _contract_blocks(edges: DataFrame, seed: int, block_batches: int) -> DataFrame:
     """(``node``, ``root``) for every node of every block; the root has the least priority."""
 
@@ -57,12 +70,7 @@ def _contract_blocks(edges: DataFrame, seed: int, block_batches: int) -> DataFra
             by_priority = np.argsort(np.r_[priority_a, priority_b][first], kind="stable")
             nodes = nodes[by_priority]
             left, right = np.split(np.argsort(by_priority)[ends], 2)
-            root = np.arange(len(nodes))
-            while (left != right).any():
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while (root[root] != root).any():
-                    root = root[root]
-                left, right = root[left], root[right]
+            root = merge_roots(np.arange(len(nodes)), left, right)
             yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
     ranked = edges.select(
