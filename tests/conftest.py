@@ -37,9 +37,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    """The folder that holds the sample tables in each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples: Path) -> str:
     """The sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

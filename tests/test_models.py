@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from datetime import date
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -25,9 +23,9 @@ from tests.messy import messy_tables
 
 
 @pytest.fixture(scope="module")
-def large_dir() -> str:
+def large_dir(samples) -> str:
     """The sample tables that have enough patrons to measure accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(samples / "sf0.1")
 
 
 def _area_under_roc(scored: list[tuple[float, bool]]) -> float:
