@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The JSON value types, by the start of Spark's name for them, that may fill each declared type.
-_ACCEPTED_TYPES = {"string": ["STR"], "bigint": ["BIG"], "double": ["BIG", "DEC", "DOU"]}
+# A JSON string, with its content as the first group.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Put before the content of every string, which no other JSON value can then be taken for.
+_TEXT_MARK = "s"
 
 
 class PayloadField(NamedTuple):
@@ -33,23 +35,33 @@ def with_payload_fields(rows: DataFrame, payload: str, fields: Sequence[PayloadF
     A payload counts as parsed only if it is exactly one JSON object. A missing key or a value of
     another type makes just that column null, and of a repeated key the last value counts.
     """
-    # Spark stops reading after the first JSON value. Parsing the text as the first of two array
-    # elements, before a marker that no stored text can know, also exposes what trails the object.
-    marker = uuid.uuid4().hex
-    framed = F.concat(F.lit("["), payload, F.lit(f',{{"_end":"{marker}"}}]'))
-    slots = ", ".join(f"`{field.key}`: variant" for field in fields)
-    parsed = rows.withColumn(
-        "_elements", F.from_json(framed, f"array<struct<{slots}, _end: string>>", _STRICT_JSON)
-    )
-    is_whole = (F.size("_elements") == 2) & (F.get("_elements", 1)["_end"] == marker)
-    parsed = parsed.withColumn("_object", F.when(is_whole, F.get("_elements", 0)))
+    # Spark gives any valid value as text and keeps the last of a repeated key, but it would not
+    # say which values were strings.
+    marked = F.regexp_replace(payload, _JSON_STRING, f'"{_TEXT_MARK}$1"')
+    slots = ", ".join(f"`{_TEXT_MARK}{field.key}` string" for field in fields)
+    parsed = rows.withColumn("_values", F.when(_is_one_object(payload), F.from_json(marked, slots)))
+    values = F.col("_values")
     return parsed.select(
         *rows.columns,
-        F.col("_object").isNotNull().alias("is_parsed"),
-        *[_typed(F.col("_object")[f.key], f.data_type).alias(f.key.lower()) for f in fields],
+        values.isNotNull().alias("is_parsed"),
+        *[_typed(values[_TEXT_MARK + f.key], f.data_type).alias(f.key.lower()) for f in fields],
     )
 
 
+def _is_one_object(text: str) -> Column:
+    """A strict parse that converts none of the text's values, so no error in one is passed over.
+
+    Spark stops reading after the first JSON value. Parsing the text as the first of two array
+    elements, before a key that no stored text can know, also exposes what trails the object.
+    """
+    key = f"end_{uuid.uuid4().hex}"
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{key}":true}}]'))
+    elements = F.from_json(framed, f"array<struct<{key}: boolean>>", _STRICT_JSON)
+    return elements == F.expr(f"array(named_struct('{key}', NULL), named_struct('{key}', true))")
+
+
 def _typed(value: Column, data_type: str) -> Column:
-    fits = F.substring(F.schema_of_variant(value), 1, 3).isin(_ACCEPTED_TYPES[data_type])
-    return F.when(fits, value.try_cast(data_type))
+    if data_type == "string":
+        return F.when(value.startswith(_TEXT_MARK), F.substr(value, F.lit(len(_TEXT_MARK) + 1)))
+    # A number too large for a double comes as "Infinity", in quotes.
+    return F.btrim(value, F.lit('"')).try_cast(data_type)

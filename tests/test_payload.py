@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from random import Random
+
+import pytest
 
 from cagewatch.functions.payload import PayloadField, with_payload_fields, write_payload
 from cagewatch.plans.case_history import stored_payload_fields
@@ -41,6 +44,12 @@ _PAYLOADS = [
     '{"Customer\\u004eumber": 5, "LegalCustomerName": " \\"Zo\\u00eb\\" \\\\ \\ud83c\\udfb0"}',
     '{"TransactionDebitAmt": 0.1234567890123456789012345678901234567890123, "DebitAmt": 1e-400}',
     '{"TransactionDebitAmt": 999999999999.99, "DebitAmt": 1e400, "CustomerNumber": -0}',
+    '{"LegalCustomerName":"Zo\\u00e","CustomerNumber":4}',
+    '{"DebitAmt":[3x],"CustomerNumber":4}',
+    '{"PreviousValue":{"b":{"a":1,"a":2},"c":9},"DebitAmt":1}',
+    '{"PreviousValue":"x","PreviousValue":{"a":1,"a":2}}',
+    '{"CustomerNumber": 1, "CustomerNumber": "2", "DebitAmt": "Infinity", "TransactionType": ""}',
+    '{"LegalCustomerName": "' + 'a\\"' * 50_000 + '"}',
 ]
 
 
@@ -63,11 +72,26 @@ def _typed(value: object, data_type: str) -> object:
     return value if type(value) is str else None
 
 
-def test_unusual_payloads_unpack_as_python_reads_them(spark, tmp_path):
-    details = with_ids("case_id", [{"transattributeval": text} for text in _PAYLOADS])
+def _mutated(count: int) -> list[str]:
+    """Payloads with a few characters or JSON fragments put in, left out or replaced at random."""
+    random = Random(1)
+    originals = [text for text in _PAYLOADS if _unpacked(text)[0] and 2 < len(text) < 200]
+    fragments = [*'{}[]":,\\ \n\x00-+.e0159xu/', "", "", "null", "true", '"DebitAmt":', ',"a":1']
+    texts = []
+    for text in random.choices([text for text in originals if "ud83c" not in text], k=count):
+        for _ in range(random.randint(1, 3)):
+            at = random.randrange(len(text))
+            text = text[:at] + random.choice(fragments) + text[at + random.randrange(3) :]
+        texts.append(text)
+    return texts
+
+
+@pytest.mark.parametrize("texts", [_PAYLOADS, _mutated(20_000)], ids=["crafted", "mutated"])
+def test_unusual_payloads_unpack_as_python_reads_them(spark, tmp_path, texts):
+    details = with_ids("case_id", [{"transattributeval": text} for text in texts])
     unpacked = stored_payload_fields(spark, write_tables(tmp_path, stored_case_details=details))
-    found = {_PAYLOADS[row.case_id - 1]: row[3:] for row in unpacked.collect()}
-    assert found == {text: _unpacked(text) for text in _PAYLOADS}
+    found = {texts[row.case_id - 1]: row[3:] for row in unpacked.collect()}
+    assert [(text, found[text]) for text in texts if found[text] != _unpacked(text)] == []
 
 
 def test_stored_payloads_unpack_as_python_reads_them(spark, sample_dir):
