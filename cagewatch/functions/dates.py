@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-# A filter tests at most this many separate ranges; beyond that it tests the span of them all.
-_MAX_RANGES = 64
+from cagewatch.functions.ranges import outlined, united
 
 
 def add_days(day: date, days: int) -> date:
@@ -47,20 +47,29 @@ ALL_DAYS = DateRange(date.min, date.max)
 
 
 def covering_filter(ranges: Iterable[DateRange], column: str, until: str | None = None) -> Column:
-    """A short filter, for a scan to push down, that keeps at least the rows dated in any range.
+    """A filter that keeps exactly the rows dated in any range, and whose outline a scan can use.
 
     With ``until``, rows last from ``column`` to that column and are kept if they overlap a range.
     """
-    merged: list[DateRange] = []
-    for days in sorted(ranges):
-        if merged and days.start <= add_days(merged[-1].end, 1):
-            merged[-1] = DateRange(merged[-1].start, max(merged[-1].end, days.end))
-        else:
-            merged.append(days)
-    if len(merged) > _MAX_RANGES:
-        merged = [DateRange(merged[0].start, merged[-1].end)]
-    tests = [_overlap_test(days, column, until or column) for days in merged]
-    return F.expr(" OR ".join(tests) or "false")
+    until = until or column
+    exact = united((r.start.toordinal(), r.end.toordinal()) for r in ranges if r.start <= r.end)
+    outline = [DateRange(*map(date.fromordinal, ends)) for ends in outlined(exact)]
+    in_outline = " OR ".join(_overlap_test(days, column, until) for days in outline) or "false"
+    if len(outline) == len(exact):
+        return F.expr(in_outline)
+    gaps = ", ".join(
+        f"(DATE '{date.fromordinal(end + 1)}' AS opens, DATE '{date.fromordinal(start)}' AS closes)"
+        for (_, end), (start, _) in itertools.pairwise(exact)
+    )
+    in_gap = f"exists(array({gaps}), gap -> `{column}` >= gap.opens AND `{until}` < gap.closes)"
+    return F.expr(f"({in_outline}) AND NOT {in_gap}")
+
+
+def days_among(rows: DataFrame, column: str) -> list[date]:
+    """The distinct dates in a column, in order. Any beyond Python's calendar count as its ends."""
+    in_calendar = f"least(greatest(to_date({column}), DATE '{date.min}'), DATE '{date.max}')"
+    dated = rows.where(f"{column} IS NOT NULL")
+    return sorted(day for (day,) in dated.selectExpr(in_calendar).distinct().collect())
 
 
 def _overlap_test(days: DateRange, first: str, last: str) -> str:
