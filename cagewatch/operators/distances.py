@@ -3,46 +3,40 @@
 from __future__ import annotations
 
 import itertools
-from functools import partial
 
 from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.operators.skew import HotKeys
 from cagewatch.workspace import scratch_folder, scratch_table
 
-# After this many levels, and again whenever their number doubles, used edges are thrown away.
-_FIRST_PRUNING = 8
-
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(``node``, ``hops``, ``seed``) for every node that undirected edges connect to a seed.
 
     ``edges`` has the columns ``a`` and ``b``, and ``seeds`` the column ``node``. Of several equally
     near seeds the least is named. The search goes on, one level per pass, until it finds nothing.
+    The edges are shuffled once; after that only each level moves.
     """
     spark = edges.sparkSession
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     neighbours = scratch_table(both_ways.distinct())
-    join = partial(HotKeys.find(neighbours, ["node"]).join, on=["node"], spread_by=["neighbour"])
+    hubs = HotKeys.find(neighbours, ["node"])
 
     folder = scratch_folder(spark, "levels")
     found = seeds.selectExpr("node", "node AS seed").distinct()
-    levels = spark.read.schema(found.schema)
-    previous, next_pruning = found.limit(0), _FIRST_PRUNING
-    for hops in itertools.count():
-        if hops == next_pruning:
-            neighbours = scratch_table(join(neighbours, levels.parquet(folder), how="left_anti"))
-            next_pruning *= 2
-        found.write.parquet(f"{folder}/hops={hops}")
-        frontier = levels.parquet(f"{folder}/hops={hops}")
-        if frontier.isEmpty():
-            break
-        # A neighbour of the frontier that is not new lies in the frontier or the level before it.
-        found = (
-            join(neighbours, frontier)
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.min("seed").alias("seed"))
-            .join(frontier.unionByName(previous), "node", "left_anti")
-        )
-        previous = frontier
+    levels, previous = spark.read.schema(found.schema), found.limit(0)
+    with hubs.joined_in_place(neighbours, spread_by=["neighbour"]) as edges_from:
+        for hops in itertools.count():
+            found.write.parquet(f"{folder}/hops={hops}")
+            frontier = levels.parquet(f"{folder}/hops={hops}")
+            if frontier.isEmpty():
+                break
+            # A neighbour of the frontier that is not new lies in it or in the level before it.
+            found = (
+                edges_from(frontier)
+                .groupBy(F.col("neighbour").alias("node"))
+                .agg(F.min("seed").alias("seed"))
+                .join(frontier.unionByName(previous), "node", "left_anti")
+            )
+            previous = frontier
     return levels.parquet(folder).select("node", "hops", "seed")
