@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cagewatch.rule.settings import RuleSettings
 from cagewatch.sources.metrics import TICKETS_REDEEMED
 
+logger = logging.getLogger(__name__)
+
 PROFILE_FEATURES = ("log_count", "log_amount", "ticket_share", "qualified_share")
 
 # A direction of the standardized features with less variance than this is rounding noise.
@@ -75,4 +78,7 @@ def with_segment(profiles: DataFrame, segments: int, seed: int = 1) -> DataFrame
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardized)))
     learner = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
-    return learner.fit(points).transform(points).drop("features")
+    model = learner.fit(points)
+    if model.summary.numIter >= learner.getMaxIter():
+        logger.warning("The segments were still moving after %d iterations.", learner.getMaxIter())
+    return model.transform(points).drop("features")

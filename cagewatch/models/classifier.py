@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+logger = logging.getLogger(__name__)
+
 # The strength of the pull of the weights towards 0, as a number of training rows.
 _PRIOR_ROWS = 10
 
@@ -23,5 +26,7 @@ def with_score(training: DataFrame, rows: DataFrame, features: Sequence[str]) ->
     vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
     learner = LogisticRegression(regParam=_PRIOR_ROWS / examples, maxIter=50, tol=1e-4)
     model = learner.fit(training.select(vector.alias("features"), F.col("label").cast("double")))
+    if model.summary.totalIterations >= learner.getMaxIter():
+        logger.warning("The weights were still moving after %d iterations.", learner.getMaxIter())
     scored = model.transform(rows.withColumn("features", vector))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))

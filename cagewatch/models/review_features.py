@@ -1,6 +1,7 @@
 """What was known about a patron on the day of a review.
 
 Every fact is booked on the file day that first brought it, so later files cannot change a feature.
+A correction or void takes the former version back on its own file day.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ def features_on_review_dates(
     reviews: DataFrame, feed: DataFrame, catalog: MetricCatalog, settings: RuleSettings
 ) -> DataFrame:
     """The `REVIEW_FEATURES` of each distinct ``ptnid`` and ``review_date``; 0 without activity."""
-    first_seen = first_per_key(feed, TRANSACTIONS.key, ["load_date", F.desc("lastmoddate")])
-    rows = catalog.rows(first_seen, [*REDEMPTION_METRICS, TICKETS_ISSUED]).select(
+    rows = catalog.rows(_standing_versions(feed), [*REDEMPTION_METRICS, TICKETS_ISSUED]).select(
         *("ptnid", "load_date", "transdt", "src_property", "metric_name", "qualifieddebitamt"),
+        "replaced_on",
         F.col("checknum").isNotNull().alias("by_cheque"),
         ticket_ref("paperrefnum").alias("ticket_ref"),
     )
@@ -70,6 +71,17 @@ def features_on_review_dates(
     )
 
 
+def _standing_versions(feed: DataFrame) -> DataFrame:
+    """The versions that were current at the end of a file day, until the day ``replaced_on``."""
+    daily = first_per_key(feed, [*TRANSACTIONS.key, "load_date"], [F.desc("lastmoddate")])
+    by_arrival = Window.partitionBy(*TRANSACTIONS.key).orderBy("load_date")
+    return (
+        daily.withColumn("newest", F.max("lastmoddate").over(by_arrival))
+        .where("lastmoddate = newest")
+        .withColumn("replaced_on", F.lead("load_date").over(by_arrival))
+    )
+
+
 def _redemption_counts(rows: DataFrame, settings: RuleSettings) -> DataFrame:
     amount, metric = F.col("qualifieddebitamt").cast("double"), F.col("metric_name")
     traits = {
@@ -81,13 +93,16 @@ def _redemption_counts(rows: DataFrame, settings: RuleSettings) -> DataFrame:
         "cancel_credit": metric == CANCEL_CREDITS_REDEEMED,
         "jackpot": metric == JACKPOTS_REDEEMED,
     }
+    sign = F.col("sign")
     return (
         rows.where(metric != TICKETS_ISSUED)
-        .groupBy("ptnid", "load_date", "src_property")
+        .selectExpr("*", "stack(2, 1, load_date, -1, replaced_on) AS (sign, booked_on)")
+        .dropna(subset="booked_on")
+        .groupBy("ptnid", F.col("booked_on").alias("load_date"), "src_property")
         .agg(
-            F.count("*").alias("redemptions"),
-            F.sum(F.log1p(F.greatest(amount, F.lit(0)))).alias("log_amount"),
-            *[F.count_if(traits[name]).alias(name) for name in _TRAITS],
+            F.sum(sign).alias("redemptions"),
+            F.sum(sign * F.log1p(F.greatest(amount, F.lit(0)))).alias("log_amount"),
+            *[F.sum(F.when(traits[name], sign).otherwise(0)).alias(name) for name in _TRAITS],
         )
     )
 

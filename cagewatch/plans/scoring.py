@@ -51,7 +51,11 @@ def next_week_alert_risk(
     as_of: date = date(2024, 1, 22),
     training_weeks: int = 3,
 ) -> DataFrame:
-    """Each patron's chance of an alert in the week after ``as_of``, from the files up to it."""
+    """Each patron's chance of an alert in the week after ``as_of``, from the files up to it.
+
+    The classifier learns from a bounded sample of labelled rows: one snapshot of every patron for
+    each of the last ``training_weeks`` weeks. All patrons are scored.
+    """
     rows = metric_rows(Tables(spark, data_dir), load_window=DateRange(date.min, as_of))
     # The last training week ends the day before ``as_of``, the last day that is fully delivered.
     past = [add_days(as_of, -1 - HORIZON_DAYS * week) for week in range(1, training_weeks + 1)]
