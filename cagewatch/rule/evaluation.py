@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from cagewatch.functions.dates import covering_filter
 from cagewatch.operators.ranking import first_per_key
 from cagewatch.operators.skew import HotKeys
 from cagewatch.rule.alerts import Alerts, chosen_windows, counted_rows
@@ -33,22 +34,43 @@ class RuleInputs:
 
     def alerts(self, runs: RunSet) -> Alerts:
         """The cases and transactions that the runs find."""
-        return Alerts.find(counted_rows(self.metric_rows(runs), runs), self.customers, runs)
+        return Alerts.find(self._counted_rows(runs), self.customers, runs)
 
     def windows(self, runs: RunSet) -> DataFrame:
         """Just each run's alerted patrons and their windows, which needs no hashing."""
-        return chosen_windows(counted_rows(self.metric_rows(runs), runs), runs)
+        return chosen_windows(self._counted_rows(runs), runs)
 
     def metric_rows(self, runs: RunSet) -> DataFrame:
         """The redemptions, each for the `RUNS` in whose load window it is the newest version."""
-        return self.catalog.rows(_current_versions(self.feed, runs))
+        versions = self.feed.read(*{run.load_window for run in runs})
+        return self.catalog.rows(_current_versions(versions, runs))
 
+    def _counted_rows(self, runs: RunSet) -> DataFrame:
+        versions = _slimmed(self.feed.read(*{run.load_window for run in runs}), runs)
+        return counted_rows(self.catalog.rows(_current_versions(versions, runs)), runs)
 
-def _current_versions(feed: Feed, runs: RunSet) -> DataFrame:
+
+def may_count(runs: RunSet) -> Column:
+    """Whether a version has the patron, amount and date for any of the runs to count it."""
+    least_amount = min(run.settings.min_amount for run in runs)
+    is_reviewed = covering_filter([run.review_window for run in runs], "transdt")
+    return F.isnotnull("ptnid") & (F.col("debitamt") >= least_amount) & is_reviewed
+
+
+def _slimmed(versions: DataFrame, runs: RunSet) -> DataFrame:
+    """Leave only key and version of the rows that cannot count, which are most.
+
+    They must still meet the other versions of their transaction, since they may void one.
+    """
+    values = set(TRANSACTIONS.columns) - {*TRANSACTIONS.key, *TRANSACTIONS.version}
+    return versions.withColumn("may_count", may_count(runs)).selectExpr(
+        *[f"if(may_count, {c}, NULL) AS {c}" if c in values else c for c in TRANSACTIONS.columns]
+    )
+
+
+def _current_versions(versions: DataFrame, runs: RunSet) -> DataFrame:
     key, newest_first = TRANSACTIONS.key, TRANSACTIONS.newest_first
-    load_windows = {run.load_window for run in runs}
-    versions = feed.read(*load_windows)
-    if len(load_windows) == 1:
+    if len({run.load_window for run in runs}) == 1:
         return runs.share(current_versions(versions, TRANSACTIONS))
 
     if HotKeys.find(versions, key):
