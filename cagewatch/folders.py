@@ -8,17 +8,51 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def java_class(spark: SparkSession, name: str) -> JavaObject:
+    """A class of the session's JVM, by its full name."""
+    return getattr(spark._jvm, name)
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location's path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob, sorted; none if the folder is missing."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, path = locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+def literal_path(location: str) -> str:
+    """A location with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is a single file."""
+    file_system, path = locate(spark, location)
+    return file_system.isFile(path)
+
+
+def leave_mark(spark: SparkSession, location: str) -> None:
+    """Make an empty file, unless it is there. Its name says it all, so it is never half written."""
+    file_system, path = locate(spark, location)
+    file_system.createNewFile(path)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries, from one listing; none if there is no such folder."""
+    file_system, path = locate(spark, folder)
+    if not file_system.isDirectory(path):
+        return []
+    entries = file_system.listStatus(path)
+    paths = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # Fetching the array as one text takes a single call into the JVM instead of several per entry.
+    listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = file_system.makeQualified(path).toString().rstrip("/")
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
 def size_in_bytes(spark: SparkSession, *locations: str) -> int:

@@ -13,7 +13,7 @@ from cagewatch.jobs.daily import InvalidArguments
 from cagewatch.jobs.filing import file_alerts
 from cagewatch.rule.alerts import CASE_HASH
 from cagewatch.rule.evaluation import RuleInputs
-from cagewatch.rule.runs import Run, RunSet
+from cagewatch.rule.runs import BACKFILL, Run, RunSet
 from cagewatch.sinks.case_store import CaseStore
 
 logger = logging.getLogger(__name__)
@@ -30,7 +30,8 @@ def backfill(
     """
     if process_dates.start > process_dates.end:
         raise InvalidArguments(f"there are no process dates from {process_dates}")
-    every_run = (replace(like, process_date=day, is_lookback=True) for day in process_dates)
+    like = replace(like, is_lookback=True, filed_by=BACKFILL)
+    every_run = (replace(like, process_date=day) for day in process_dates)
     sightings = []
     for runs in RunSet.passes(every_run):
         alerts = inputs.alerts(runs)

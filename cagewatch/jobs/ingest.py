@@ -14,11 +14,17 @@ from cagewatch.sources.specs import LANDING, TRANSACTIONS, TableSpec
 from cagewatch.workspace import materialize
 
 ACCEPTED_LINES = TableSpec(
-    "accepted_lines", {"line_id": "bigint", **TRANSACTIONS.columns}, key=LANDING.key
+    "accepted_lines",
+    {"line_id": "bigint", **TRANSACTIONS.columns},
+    key=LANDING.key,
+    dated_by="load_date",
 )
 
 QUARANTINE = TableSpec(
-    "quarantine", {**LANDING.columns, "reason": "string", "bad_value": "string"}, key=LANDING.key
+    "quarantine",
+    {**LANDING.columns, "reason": "string", "bad_value": "string"},
+    key=LANDING.key,
+    dated_by="load_date",
 )
 
 # Between equal versions the later line wins, and any line wins over a row that came without one.
@@ -34,12 +40,12 @@ class LineLoader:
     """The accepted and the rejected lines below one folder, both divided by file day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.accepted = ParquetTable(spark, folder, ACCEPTED_LINES, partition_by="load_date")
-        self.quarantine = ParquetTable(spark, folder, QUARANTINE, partition_by="load_date")
+        self.accepted = ParquetTable(spark, folder, ACCEPTED_LINES, by_day=True)
+        self.quarantine = ParquetTable(spark, folder, QUARANTINE, by_day=True)
 
     def load(self, zone: LandingZone, days: DateRange = ALL_DAYS) -> None:
         """Put each line of the file days into exactly one table, unless it is there already."""
         parsed = materialize(parse_lines(zone.read(days)))
         is_valid = F.col("reason").isNull()
-        append_missing(self.accepted, parsed.where(is_valid), days.holds("load_date"))
-        append_missing(self.quarantine, parsed.where(~is_valid), days.holds("load_date"))
+        append_missing(self.accepted, parsed.where(is_valid), days)
+        append_missing(self.quarantine, parsed.where(~is_valid), days)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, money_total
-from cagewatch.rule.settings import RuleSettings
+from cagewatch.jobs.live_totals import LiveTotals
+from cagewatch.rule.settings import RuleSettings, SettingsSource
 from cagewatch.rule.windows import (
     AMOUNT,
     COUNT,
@@ -18,8 +19,7 @@ from cagewatch.rule.windows import (
     rolling_windows,
     trailing_days,
 )
-from cagewatch.sinks.change_table import SIGN, ChangeTable, same_days, signed, signed_changes
-from cagewatch.sinks.transactions import TRANSACTION_AMOUNTS, merge_versions
+from cagewatch.sinks.change_table import SIGN, same_days, same_keys, signed, signed_changes
 from cagewatch.sources.metrics import MetricCatalog
 from cagewatch.sources.specs import TableSpec
 from cagewatch.workspace import materialize
@@ -41,34 +41,24 @@ def daily_deltas(changes: DataFrame, catalog: MetricCatalog, settings: RuleSetti
     )
 
 
-class WindowTable:
-    """Each patron's daily and rolling totals, stored below one folder."""
+class WindowTable(LiveTotals):
+    """Each patron's daily and rolling totals. Only windows that hold a changed day are redone."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog: MetricCatalog, settings: RuleSettings
+        self, spark: SparkSession, folder: str, catalog: MetricCatalog, settings: SettingsSource
     ):
-        self.spark = spark
-        self.catalog = catalog
-        self.settings = settings
-        self.transactions = ChangeTable(spark, folder, TRANSACTION_AMOUNTS)
-        self.windows = ChangeTable(spark, folder, DAILY_WINDOWS)
+        super().__init__(spark, folder, catalog, settings, DAILY_WINDOWS)
 
-    def apply(self, versions: DataFrame) -> list[int]:
-        """Take in delivered versions, and return the numbers of the refreshes that this made.
+    def adjust(self, batch: int, changes: DataFrame, settings: RuleSettings) -> None:
+        deltas, reach = daily_deltas(changes, self.catalog, settings), settings.rolling_days
+        if batch == 0:
+            self.output.insert(batch, rolling_windows(deltas, reach))
+        else:
+            self.output.commit(batch, self._window_changes(materialize(deltas), reach))
 
-        Only windows that hold a changed day are recomputed, and known versions change nothing.
-        Changes that a stopped refresh left unapplied are caught up first.
-        """
-        merge_versions(self.transactions, versions)
-        applied = []
-        for batch, changes in self.transactions.unapplied_changes(self.windows):
-            deltas = daily_deltas(changes, self.catalog, self.settings)
-            if batch == 0:
-                self.windows.insert(batch, rolling_windows(deltas, self.settings.rolling_days))
-            else:
-                self.windows.commit(batch, self._window_changes(materialize(deltas)))
-            applied.append(batch)
-        return applied
+    def recompute(self, batch: int, transactions: DataFrame, settings: RuleSettings) -> None:
+        days = daily_deltas(transactions, self.catalog, settings)
+        self.output.replace(batch, self.output.read(), rolling_windows(days, settings.rolling_days))
 
     def changed_windows(self, refreshes: Sequence[int]) -> DataFrame:
         """The windows that some refreshes inserted, updated or deleted, with old and new totals."""
@@ -84,7 +74,7 @@ class WindowTable:
             .otherwise("updated")
         )
         return (
-            self.windows.changes(*refreshes)
+            self.output.changes(*refreshes)
             .repartition(*key)
             .groupBy(*key, COUNT, AMOUNT)
             .agg(F.sum(SIGN).alias(SIGN))
@@ -93,12 +83,11 @@ class WindowTable:
             .agg(change_type.alias("change_type"), *sides)
         )
 
-    def _window_changes(self, deltas: DataFrame) -> DataFrame:
-        reach = self.settings.rolling_days
+    def _window_changes(self, deltas: DataFrame, reach: int) -> DataFrame:
         key = DAILY_WINDOWS.key
         values = F.struct(*[name for name in DAILY_WINDOWS.columns if name not in key])
         days = (
-            self._stored_near(deltas)
+            self._stored_near(deltas, reach)
             .select(*key, "day_count", "day_amount", values.alias("old"))
             .unionByName(deltas, allowMissingColumns=True)
             .repartition("ptnid")
@@ -115,12 +104,12 @@ class WindowTable:
         new = F.when(F.col("day_count") > 0, values)
         return signed_changes(windows.where("is_touched").select(*key, "old", new.alias("new")))
 
-    def _stored_near(self, deltas: DataFrame) -> DataFrame:
+    def _stored_near(self, deltas: DataFrame, reach: int) -> DataFrame:
         """The stored days that can share a window with a changed day of the same patron."""
-        reach = self.settings.rolling_days
         touched = deltas.groupBy(F.col("ptnid").alias("patron")).agg(
             F.date_sub(F.min(END), reach).alias("near_from"),
             F.date_add(F.max(END), reach).alias("near_until"),
         )
         is_near = F.expr(f"ptnid = patron AND {END} BETWEEN near_from AND near_until")
-        return self.windows.read(same_days(deltas, END, reach)).join(touched, is_near, "left_semi")
+        in_reach = same_keys(deltas, ["ptnid"], same_days(deltas, END, reach))
+        return self.output.read(in_reach).join(touched, is_near, "left_semi")

@@ -1,4 +1,7 @@
-"""Queries over the cases filed so far: audits, overlaps and reports."""
+"""Queries over the cases filed so far: audits, overlaps and reports.
+
+Each reads the case ``store`` that it is given, or else the archive among the source tables.
+"""
 
 from __future__ import annotations
 
@@ -15,8 +18,9 @@ from cagewatch.plans.defaults import DEFAULT_RUN
 from cagewatch.rule.alerts import CASE_HASH, CASE_HASH_HEAD
 from cagewatch.rule.cases import CASE_PAYLOAD
 from cagewatch.rule.evaluation import RuleInputs
-from cagewatch.rule.runs import Run, RunSet
+from cagewatch.rule.runs import ARCHIVE, Run, RunSet
 from cagewatch.rule.windows import AMOUNT, COUNT, END, START
+from cagewatch.sinks.case_store import CaseStore
 from cagewatch.sources.patrons import reported_patrons
 from cagewatch.sources.specs import PATRON_REVIEWS, STORED_CASE_DETAILS, STORED_CASES, TRANSACTIONS
 from cagewatch.sources.tables import Tables
@@ -25,21 +29,24 @@ from cagewatch.workspace import materialize
 _TRANSACTION = list(TRANSACTIONS.key)
 
 
-def stored_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_payload_fields(
+    spark: SparkSession, data_dir: str, store: CaseStore | None = None
+) -> DataFrame:
     """Each stored JSON payload as typed columns; ``is_parsed`` is false for broken ones."""
-    details = on_all_cores(Tables(spark, data_dir).read(STORED_CASE_DETAILS))
-    unpacked = with_payload_fields(details, "transattributeval", CASE_PAYLOAD)
+    _, details = _filed(Tables(spark, data_dir), store)
+    unpacked = with_payload_fields(on_all_cores(details), "transattributeval", CASE_PAYLOAD)
     return unpacked.drop("transdt", "qualifieddebitamt", "transattributeval")
 
 
-def stored_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_case_audit(
+    spark: SparkSession, data_dir: str, store: CaseStore | None = None
+) -> DataFrame:
     """One row per defect of a filed case: a missing or repeated part, a wrong total or hash."""
-    tables = Tables(spark, data_dir)
-    cases = tables.read(STORED_CASES)
+    cases, details = _filed(Tables(spark, data_dir), store)
     originals = cases.groupBy(CASE_HASH).agg(F.min("case_id").alias("case_id"))
     facts = (
         cases.join(originals.selectExpr("case_id", "true AS is_original"), "case_id", "left")
-        .join(_recomputed_cases(cases, tables.read(STORED_CASE_DETAILS)), "case_id", "full")
+        .join(_recomputed_cases(cases, details), "case_id", "full")
         .fillna(0, ["transaction_count", "amount"])
     )
 
@@ -64,10 +71,12 @@ def stored_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("case_id", finding, "transaction_count", "amount")
 
 
-def latest_case_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_case_per_transaction(
+    spark: SparkSession, data_dir: str, store: CaseStore | None = None
+) -> DataFrame:
     """Each filed transaction under the one latest case that holds it, so that it counts once."""
-    tables = Tables(spark, data_dir)
-    held = _filed_transactions(tables, "ruleid", "ptnid", END, "process_date")
+    cases, details = _filed(Tables(spark, data_dir), store)
+    held = _holdings(cases.select("case_id", "ruleid", "ptnid", END, "process_date"), details)
     return (
         held.groupBy(*_TRANSACTION)
         .agg(
@@ -85,13 +94,14 @@ def latest_case_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def case_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_succession(
+    spark: SparkSession, data_dir: str, store: CaseStore | None = None
+) -> DataFrame:
     """How many transactions each case shares with, adds to and drops from its predecessor.
 
     The predecessor is the case just before it with the same rule, patron and source.
     """
-    tables = Tables(spark, data_dir)
-    cases = tables.read(STORED_CASES)
+    cases, details = _filed(Tables(spark, data_dir), store)
     series, order = ["ptnid", "ruleid", "transsource"], [END, "case_id"]
     chained = with_neighbours(
         cases.select(*series, *order), series, order, F.struct(*order), HotKeys.find(cases, series)
@@ -99,7 +109,7 @@ def case_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     chained = materialize(chained)
 
     # Each detail is shown to its own case and to the next one, so no two cases are ever joined.
-    details = tables.read(STORED_CASE_DETAILS).select("case_id", *_TRANSACTION)
+    details = details.select("case_id", *_TRANSACTION)
     viewers = F.posexplode(F.array_compact(F.array("case_id", "next.case_id")))
     own, inherited = F.col("is_own"), F.col("is_inherited")
     overlaps = (
@@ -123,10 +133,10 @@ def case_succession(spark: SparkSession, data_dir: str) -> DataFrame:
     return successions.join(overlaps, "case_id", "left").fillna(0, overlaps.columns)
 
 
-def case_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_families(spark: SparkSession, data_dir: str, store: CaseStore | None = None) -> DataFrame:
     """Each case with its family: all cases that it shares transactions with, through any chain."""
-    tables = Tables(spark, data_dir)
-    held = materialize(_filed_transactions(tables))
+    cases, details = _filed(Tables(spark, data_dir), store)
+    held = materialize(_holdings(cases.select("case_id"), details))
     # Linking each holder of a transaction to the first one connects them without forming all pairs.
     first_holders = materialize(held.groupBy(*_TRANSACTION).agg(F.min("case_id").alias("first")))
     links = (
@@ -138,8 +148,7 @@ def case_families(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "case_id")
     held_first = first_holders.groupBy(F.col("first").alias("case_id")).count()
     members = materialize(
-        tables.read(STORED_CASES)
-        .join(components, "case_id", "left")
+        cases.join(components, "case_id", "left")
         .join(held_first, "case_id", "left")
         .selectExpr("case_id", "coalesce(component, case_id) AS component", "count", START, END)
     )
@@ -154,13 +163,53 @@ def case_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted_join(members, families, ["component"], spread_by=["case_id"]).drop("component")
 
 
-def alert_case_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def case_lineage(spark: SparkSession, data_dir: str, store: CaseStore | None = None) -> DataFrame:
+    """Each filed hash once, with what filed it and its place among the cases of its patron.
+
+    A patron's cases, of all rules and sources, follow one another by process date, window end and
+    hash. ``new_transactions`` counts those of a case that no earlier one holds.
+    """
+    cases, details = _filed(Tables(spark, data_dir), store)
+    once = materialize(first_per_key(cases, [CASE_HASH], ["case_id"]))
+    order, hot = ["process_date", END, CASE_HASH], HotKeys.find(once, ["ptnid"])
+    chained = materialize(with_neighbours(once, ["ptnid"], order, F.col(CASE_HASH), hot))
+
+    held = materialize(_holdings(chained.select("case_id", "ptnid", "position"), details))
+    first_holder = F.min_by("case_id", "position").alias("first")
+    firsts = held.groupBy(*_TRANSACTION, "ptnid").agg(first_holder)
+    counts = (
+        held.selectExpr("case_id", "false AS is_first")
+        .union(firsts.selectExpr("first", "true"))
+        .groupBy("case_id")
+        .agg(
+            F.expr("count_if(NOT is_first) AS transaction_count"),
+            F.expr("count_if(is_first) AS new_transactions"),
+        )
+    )
+    origins = store.creations.read() if store else once.withColumn("filed_by", F.lit(ARCHIVE))
+    return (
+        chained.join(counts, "case_id", "left")
+        .join(origins.select("case_id", "filed_by"), "case_id", "left")
+        .fillna({"filed_by": ARCHIVE, "transaction_count": 0, "new_transactions": 0})
+        .selectExpr(
+            *(CASE_HASH, "ruleid", "ptnid", "transsource", END, "process_date", "filed_by"),
+            "transaction_count",
+            "position - 1 AS earlier_cases",
+            "previous AS previous_hash",
+            "new_transactions",
+        )
+    )
+
+
+def alert_case_history(
+    spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN, store: CaseStore | None = None
+) -> DataFrame:
     """The work list: each patron whom a run alerts, with earlier cases and the last finding."""
     tables = Tables(spark, data_dir)
     inputs = RuleInputs.load(tables)
+    cases, _ = _filed(tables, store)
     earlier = (
-        tables.read(STORED_CASES)
-        .where(F.col("process_date") < run.process_date)
+        cases.where(F.col("process_date") < run.process_date)
         .groupBy("ptnid")
         .agg(
             F.count_distinct(CASE_HASH).alias("earlier_cases"),
@@ -185,11 +234,14 @@ def alert_case_history(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RU
     )
 
 
-def case_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_volume_report(
+    spark: SparkSession, data_dir: str, store: CaseStore | None = None
+) -> DataFrame:
     """Filed cases and their patrons by rule and month, with subtotals per rule and a total."""
     tables = Tables(spark, data_dir)
+    cases, _ = _filed(tables, store)
     by_patron = (
-        first_per_key(tables.read(STORED_CASES), [CASE_HASH], ["case_id"])
+        first_per_key(cases, [CASE_HASH], ["case_id"])
         .groupBy("ptnid", "ruleid", F.trunc("process_date", "month").alias("filed_month"))
         .agg(
             F.count("*").alias("cases"),
@@ -212,11 +264,20 @@ def case_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _filed_transactions(tables: Tables, *case_columns: str) -> DataFrame:
-    """One row per stored case and transaction that it holds, with some of the case's columns."""
-    details = tables.read(STORED_CASE_DETAILS).select("case_id", *_TRANSACTION)
-    cases = tables.read(STORED_CASES).select("case_id", *case_columns)
-    return salted_join(details, cases, ["case_id"], spread_by=["transid"]).distinct()
+def _filed(tables: Tables, store: CaseStore | None) -> tuple[DataFrame, DataFrame]:
+    """The case rows and the detail rows, with the archive's columns."""
+    if store is None:
+        return tables.read(STORED_CASES), tables.read(STORED_CASE_DETAILS)
+    return (
+        store.cases.read().select(*STORED_CASES.columns),
+        store.details.read().select(*STORED_CASE_DETAILS.columns),
+    )
+
+
+def _holdings(cases: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per case and transaction that it holds, with the case's columns."""
+    listed = details.select("case_id", *_TRANSACTION)
+    return salted_join(listed, cases, ["case_id"], spread_by=["transid"]).distinct()
 
 
 def _recomputed_cases(cases: DataFrame, details: DataFrame) -> DataFrame:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
-from functools import cache
+from datetime import date
+from functools import cache, partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cagewatch.functions.dates import DateRange, add_days
+from cagewatch.functions.dates import ALL_DAYS, DateRange, add_days
 from cagewatch.jobs.backfill import backfill
-from cagewatch.jobs.daily import RunArguments, run_daily
+from cagewatch.jobs.daily import RunArguments, RunReport, run_daily
 from cagewatch.jobs.queue import RUN_LOG, work_off_queue
+from cagewatch.jobs.review import EXPORTED_TRANSACTIONS
+from cagewatch.plans.case_history import case_lineage
 from cagewatch.plans.case_tables import empty_store, store_copy
 from cagewatch.plans.defaults import DEFAULT_ARGUMENTS, DEFAULT_LOOKBACK, DEFAULT_RUN
 from cagewatch.rule.alerts import CASE_HASH
@@ -26,7 +32,9 @@ from cagewatch.sources.parameters import load_settings
 from cagewatch.sources.requests import OK, PRODUCTION_SCHEMA, UAT_SCHEMA
 from cagewatch.sources.specs import RUN_REQUESTS, STORED_CASES, TableSpec
 from cagewatch.sources.tables import Tables, inline_table
-from cagewatch.workspace import is_single_process, scratch_folder
+from cagewatch.streaming.cases import CaseCreation
+from cagewatch.streaming.replay import ReplayedFeed
+from cagewatch.workspace import is_single_process, scratch_folder, scratch_table
 
 DATABASE_URL_SETTING = "spark.cagewatch.caseDatabase.url"
 
@@ -41,7 +49,7 @@ def daily_rule_run(
     tables = Tables(spark, data_dir)
     open_store = cache(lambda env_schema: store_copy(tables, with_details=True))
     report = run_daily(arguments, tables, open_store)
-    return _added_cases(open_store(arguments.env_schema) if report.counts else empty_store(spark))
+    return _added_cases(spark, report, open_store)
 
 
 def case_database_write(
@@ -50,23 +58,53 @@ def case_database_write(
     """The scheduled job against the investigators' SQL database; returns this job run's cases.
 
     The session's `DATABASE_URL_SETTING` names the database. A single-process session without it
-    gets an in-memory Derby database, which no other process can see.
+    gets an in-memory Derby database, which no other process can see and which is dropped again.
     """
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    if url is None and not is_single_process(spark):
-        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors reach.")
-    url = url or f"jdbc:derby:memory:cases{uuid.uuid4().hex};create=true"
     tables = Tables(spark, data_dir)
-    store = CaseStore(Database(spark, url, arguments.env_schema).table)
+    with _case_database(spark) as url:
 
-    def open_store(env_schema: str) -> CaseStore:
-        if env_schema == PRODUCTION_SCHEMA and store.is_empty():
-            store.import_history(tables.read(STORED_CASES))
-        return store
+        @cache
+        def open_store(env_schema: str) -> CaseStore:
+            store = CaseStore(Database(spark, url, env_schema).table)
+            if env_schema == PRODUCTION_SCHEMA and store.is_empty():
+                store.import_history(tables.read(STORED_CASES))
+            return store
 
-    run_daily(arguments, tables, open_store)
-    job_run = F.lit(arguments.jobrunid).try_cast("long")
-    return _added_cases(store).where(F.col("jobrunid") == job_run)
+        added = _added_cases(spark, run_daily(arguments, tables, open_store), open_store)
+        job_run = F.lit(arguments.jobrunid).try_cast("long")
+        return scratch_table(added.where(F.col("jobrunid") == job_run))
+
+
+def run_review_export(
+    spark: SparkSession, data_dir: str, arguments: RunArguments = DEFAULT_ARGUMENTS
+) -> DataFrame:
+    """File the day before a run, then export the run unfiled; returns the exported transactions."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "review")
+    open_store = cache(lambda env_schema: store_copy(tables, with_details=True))
+    day_before = add_days(date.fromisoformat(arguments.process_date), -1)
+    run_daily(replace(arguments, process_date=str(day_before)), tables, open_store)
+    run_daily(arguments, tables, open_store, dry_run=True, export_to=folder)
+    return ParquetTable(spark, folder, EXPORTED_TRANSACTIONS).read()
+
+
+def connected_case_store(
+    spark: SparkSession, data_dir: str, arguments: RunArguments = DEFAULT_ARGUMENTS
+) -> DataFrame:
+    """Let the case stream and a daily run file into one copy of the archive; returns its lineage.
+
+    The stream takes the days before the run, then the run files its day, and then the stream goes
+    on through that day and all later ones.
+    """
+    tables, day = Tables(spark, data_dir), date.fromisoformat(arguments.process_date)
+    store = store_copy(tables, with_details=True)
+    feed = ReplayedFeed.as_of(tables, add_days(day, -1))
+    settings = partial(load_settings, tables, arguments.env_schema, arguments.ruleid)
+    stream = CaseCreation(feed, scratch_folder(spark, "stream"), tables, settings, store)
+    stream.catch_up()
+    run_daily(arguments, tables, lambda env_schema: store)
+    feed.release(DateRange(day, date.max))
+    stream.catch_up()
+    return case_lineage(spark, data_dir, store)
 
 
 def next_day_new_cases(spark: SparkSession, data_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -114,7 +152,7 @@ def lookback_backfill(
     store = store_copy(tables)
     seen = backfill(process_dates, like, RuleInputs.load(tables), store)
     return (
-        _with_row_counts(store)
+        _with_row_counts(store, process_dates)
         .join(seen, CASE_HASH)
         .select(
             CASE_HASH,
@@ -161,11 +199,36 @@ def uat_on_production_data(spark: SparkSession, data_dir: str, run: Run = DEFAUL
     return compare_windows(windows, "difference", {"prod": "prod_only", "uat": "uat_only"})
 
 
-def _with_row_counts(store: CaseStore) -> DataFrame:
-    """The cases that runs filed in the store, with their rows in each table."""
-    return store.created_cases().join(store.row_counts(), CASE_HASH)
+@contextmanager
+def _case_database(spark: SparkSession) -> Iterator[str]:
+    """The URL of the configured database, or of an in-memory one that lasts for the block."""
+    if configured := spark.conf.get(DATABASE_URL_SETTING, None):
+        yield configured
+        return
+    if not is_single_process(spark):
+        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that all executors reach.")
+    in_memory = f"jdbc:derby:memory:cases{uuid.uuid4().hex}"
+    try:
+        yield f"{in_memory};create=true"
+    finally:
+        # Derby reports a dropped database as an error.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{in_memory};drop=true")
+
 
+def _with_row_counts(store: CaseStore, process_dates: DateRange) -> DataFrame:
+    """The cases that the runs of some dates filed, with their rows in each table."""
+    counts = store.row_counts(process_dates, by="case_id").where("creation_rows > 0")
+    return store.cases.read(process_dates).join(counts, "case_id")
 
-def _added_cases(store: CaseStore) -> DataFrame:
+
+def _added_cases(
+    spark: SparkSession, report: RunReport, open_store: Callable[[str], CaseStore]
+) -> DataFrame:
+    """What the store holds of a run's process date; nothing if the run did not take place."""
+    if report.alerts:
+        store, days = open_store(report.arguments.env_schema), report.alerts.runs.process_dates
+    else:
+        store, days = empty_store(spark), ALL_DAYS
     filing = ("jobrunid", "islookback", "attribute_rows", "detail_rows", "detail_amount")
-    return _with_row_counts(store).select(CASE_HASH, *_CASE_FACTS, *filing)
+    return _with_row_counts(store, days).select(CASE_HASH, *_CASE_FACTS, *filing)

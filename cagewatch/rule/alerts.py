@@ -108,11 +108,13 @@ class Alerts:
         """Just the alerts of some of the runs."""
         return self.of(self.cases.where(F.col(RUN).isin(*positions)))
 
-    def transactions(self) -> DataFrame:
-        """Each case's transactions, once each, with the `RUN` and the `ALERT_COLUMNS`."""
-        cases = self.cases.selectExpr(*_PATRON_IN_RUN, *_CASE_COLUMNS, "transsource AS case_source")
+    def transactions(self, *case_columns: str) -> DataFrame:
+        """Each case's transactions, once each, with `RUN`, `ALERT_COLUMNS` and ``case_columns``."""
+        cases = self.cases.selectExpr(
+            *_PATRON_IN_RUN, *_CASE_COLUMNS, *case_columns, "transsource AS case_source"
+        )
         rows = _inside(self.counted.where("NOT is_repeat"), cases, self.hot_patrons)
-        return rows.where("transsource <=> case_source").select(RUN, *ALERT_COLUMNS)
+        return rows.where("transsource <=> case_source").select(RUN, *ALERT_COLUMNS, *case_columns)
 
 
 def _hashed_cases(counted: DataFrame, runs: RunSet, hot: HotKeys) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The case model: four tables, and how alert rows become their rows."""
+"""The case model: four tables joined by case id, and how alert rows become their rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from cagewatch.functions.amounts import MONEY
 from cagewatch.functions.payload import PayloadField, write_payload
+from cagewatch.operators.key_filter import possible_matches
 from cagewatch.operators.ranking import first_per_key
 from cagewatch.rule.alerts import CASE_HASH, Alerts
 from cagewatch.rule.runs import RUN, RunSet
@@ -51,17 +52,24 @@ CASES = TableSpec(
         "process_date": "date",
     },
     key=(CASE_HASH,),
+    dated_by="process_date",
+    searched_by=CASE_HASH,
 )
 
+# The columns that tie a row of another table to its case, and date it.
+_OF_CASE = {"case_id": "bigint", CASE_HASH: "string", "process_date": "date"}
+
 ATTRIBUTES = TableSpec(
     "dim_case_attribute",
-    {CASE_HASH: "string", "attribute_name": "string", "attribute_value": "string"},
+    {**_OF_CASE, "attribute_name": "string", "attribute_value": "string"},
     key=(CASE_HASH, "attribute_name"),
+    dated_by="process_date",
 )
 
 CREATIONS = TableSpec(
     "fact_case_creation",
     {
+        "case_id": "bigint",
         CASE_HASH: "string",
         "ruleid": "string",
         "ptnid": "bigint",
@@ -75,15 +83,19 @@ CREATIONS = TableSpec(
         "first_transdt": "timestamp_ntz",
         "last_transdt": "timestamp_ntz",
         "property_names": "array<string>",
+        "filed_by": "string",
     },
     key=(CASE_HASH,),
+    dated_by="process_date",
+    searched_by=CASE_HASH,
 )
 
-# Details belong to their case by hash. Only imported ones also carry the id that they came with.
+# An imported detail whose case is missing has an id, but neither hash nor date.
 DETAILS = TableSpec(
     "fact_case_detail",
-    {CASE_HASH: "string", **STORED_CASE_DETAILS.columns},
+    {**_OF_CASE, **STORED_CASE_DETAILS.columns},
     key=("transid", "src_property", CASE_HASH),
+    dated_by="process_date",
 )
 
 # Alert rows without a source have no hash and so no case; they are kept for someone to look into.
@@ -100,8 +112,18 @@ UNHASHED = TableSpec(
         "qualifieddebitamt": MONEY,
     },
     key=("transid", "src_property", "process_date", "ruleid"),
+    dated_by="process_date",
 )
 
+# Archived details for which a migration found no case.
+ORPHANS = TableSpec("orphaned_detail", STORED_CASE_DETAILS.columns, STORED_CASE_DETAILS.key)
+
+# All that is left of a purged case.
+PURGED = TableSpec("purged_hash", {CASE_HASH: "string"}, key=(CASE_HASH,), searched_by=CASE_HASH)
+
+# New cases are numbered above these ids, which no stored case need have.
+RESERVED_IDS = TableSpec("reserved_case_id", {"case_id": "bigint"}, key=("case_id",))
+
 _ID_LANES = 1024
 
 
@@ -112,6 +134,7 @@ def stamped(rows: DataFrame, runs: RunSet) -> DataFrame:
             "jobrunid": runs.column(lambda run: run.job_run_id).cast("long"),
             "islookback": runs.column(lambda run: "1" if run.is_lookback else "0"),
             "srcname": F.lit(SOURCE_NAME),
+            "filed_by": runs.column(lambda run: run.filed_by),
             "process_date": runs.column(lambda run: run.process_date),
             "review_start": runs.column(lambda run: run.review_window.start),
             "review_end": runs.column(lambda run: run.review_window.end),
@@ -119,10 +142,15 @@ def stamped(rows: DataFrame, runs: RunSet) -> DataFrame:
     )
 
 
+def earliest(found: DataFrame) -> DataFrame:
+    """The found cases that have a hash, each as the earliest run found it."""
+    return first_per_key(found.dropna(subset=CASE_HASH), [CASE_HASH], [RUN, "ptnid"])
+
+
 def new_cases(found: DataFrame, known: DataFrame) -> DataFrame:
-    """The found cases with a hash that is not ``known``, each as the earliest run found it."""
-    earliest = first_per_key(found.dropna(subset=CASE_HASH), [CASE_HASH], [RUN, "ptnid"])
-    return earliest.join(known.select(CASE_HASH).distinct(), CASE_HASH, "left_anti")
+    """The `earliest` found cases whose hash is not ``known``. Only likely matches are shuffled."""
+    likely = possible_matches(known.select(CASE_HASH), found, [CASE_HASH])
+    return earliest(found).join(likely.distinct(), CASE_HASH, "left_anti")
 
 
 def numbered(cases: DataFrame, last_id: int) -> DataFrame:
@@ -136,15 +164,16 @@ def numbered(cases: DataFrame, last_id: int) -> DataFrame:
 
 
 def attribute_rows(cases: DataFrame) -> DataFrame:
-    """Each case's window facts as name and value rows."""
+    """Each case's window facts as name and value rows; a null gets none."""
     values = [F.col(column).cast("string").alias(name) for name, column in CASE_ATTRIBUTES.items()]
-    return cases.select(CASE_HASH, *values).unpivot(
-        CASE_HASH, list(CASE_ATTRIBUTES), "attribute_name", "attribute_value"
+    return (
+        cases.select(*_OF_CASE, *values)
+        .unpivot(list(_OF_CASE), list(CASE_ATTRIBUTES), "attribute_name", "attribute_value")
+        .dropna(subset="attribute_value")
     )
 
 
 def detail_rows(alerts: Alerts, payload: Sequence[PayloadField]) -> DataFrame:
-    """The transactions of the alerts, each with its JSON payload."""
-    return alerts.transactions().withColumns(
-        {"transattributeval": write_payload(payload), "case_id": F.lit(None)}
-    )
+    """The transactions of some numbered and stamped cases, each with its JSON payload."""
+    transactions = alerts.transactions("case_id", "process_date")
+    return transactions.withColumn("transattributeval", write_payload(payload))

@@ -26,6 +26,9 @@ RUN = "run"
 RUNS = "runs"
 RUNS_PER_PASS = 63
 
+# What may file a case.
+DAILY, BACKFILL, QUEUE, STREAM, ARCHIVE = "daily", "backfill", "queue", "stream", "archive"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -37,6 +40,7 @@ class Run:
     job_run_id: int = 0
     is_lookback: bool = False
     buffer_days: int = LOAD_BUFFER_DAYS
+    filed_by: str = DAILY
 
     @property
     def review_window(self) -> DateRange:
@@ -80,6 +84,12 @@ class RunSet:
     def __len__(self) -> int:
         return len(self._runs)
 
+    @property
+    def process_dates(self) -> DateRange:
+        """From the earliest run's process date to the latest one's."""
+        dates = [run.process_date for run in self]
+        return DateRange(min(dates), max(dates))
+
     @property
     def alert_test(self) -> AlertTest:
         """The test with the thresholds of each row's `RUN`."""

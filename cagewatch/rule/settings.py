@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, fields
 from decimal import Decimal
 
 from pyspark.sql import Column, functions as F
@@ -51,6 +52,11 @@ class RuleSettings:
     amount_1: Decimal = Decimal(400)
     amount_2: Decimal = Decimal(700)
 
+    @classmethod
+    def parse(cls, texts: Mapping[str, str]) -> RuleSettings:
+        """The settings from each one's value as ``str`` writes it."""
+        return cls(**{each.name: type(each.default)(texts[each.name]) for each in fields(cls)})
+
     @property
     def alert_test(self) -> AlertTest:
         """The test with these thresholds."""
@@ -58,3 +64,11 @@ class RuleSettings:
 
 
 STANDARD_SETTINGS = RuleSettings()
+
+# Fixed settings, or a function that looks them up and gives None if there are no valid ones.
+SettingsSource = RuleSettings | Callable[[], RuleSettings | None]
+
+
+def current_settings(source: SettingsSource) -> RuleSettings | None:
+    """What a source says now."""
+    return source() if callable(source) else source

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import money_total
-from cagewatch.functions.dates import DateRange
+from cagewatch.functions.dates import ALL_DAYS, DateRange
 from cagewatch.functions.payload import PayloadField
-from cagewatch.operators.ranking import first_per_key
+from cagewatch.operators.key_filter import possible_matches
 from cagewatch.operators.skew import salted_join
 from cagewatch.rule import cases
 from cagewatch.rule.alerts import CASE_HASH, Alerts
+from cagewatch.rule.runs import ARCHIVE
 from cagewatch.sinks.parquet import AppendTable, ParquetTable, append_missing
 from cagewatch.sources.specs import TableSpec
 from cagewatch.workspace import materialize
 
+# What a case keeps of the run that began it, whichever run completes it.
+_FIXED_WHEN_BEGUN = ("case_id", "jobrunid", "islookback", "process_date")
+
 
 @dataclass(frozen=True)
 class Filing:
@@ -31,9 +35,9 @@ class Filing:
 class CaseStore:
     """The case, attribute, creation and detail tables of one schema, for one writer at a time.
 
-    The tables share no transaction, so the order of writes stands in for one. The creation row
-    comes first and shows that a case was begun; the case row comes last and makes its hash known.
-    The cases in ``filed_elsewhere``, such as an archive, are known too.
+    The tables are joined by ``case_id``. They share no transaction, so the order of writes stands
+    in for one. The creation row comes first and shows that a case was begun; the case row comes
+    last and makes its hash known. Purged hashes and the cases in ``filed_elsewhere`` are known too.
     """
 
     def __init__(
@@ -47,6 +51,9 @@ class CaseStore:
         self.creations = open_table(cases.CREATIONS)
         self.details = open_table(cases.DETAILS)
         self.unhashed = open_table(cases.UNHASHED)
+        self.orphans = open_table(cases.ORPHANS)
+        self.purged = open_table(cases.PURGED)
+        self.reserved_ids = open_table(cases.RESERVED_IDS)
 
     @classmethod
     def in_folder(
@@ -65,38 +72,69 @@ class CaseStore:
         The case rows come last, so an import that stopped before them can be started again.
         """
         if details is not None:
+            self.reserve_ids(details)
             if self.details.read().isEmpty():
-                hashes = stored_cases.select("case_id", CASE_HASH)
-                self.details.append(salted_join(details, hashes, ["case_id"], "left", ["transid"]))
+                owners = stored_cases.select("case_id", CASE_HASH, "process_date")
+                self.details.append(salted_join(details, owners, ["case_id"], "left", ["transid"]))
             elif self.details.read().count() != details.count():
                 raise RuntimeError("The store holds other details than those to be imported.")
         self.cases.append(stored_cases.withColumn("customername", F.lit(None)))
 
+    def reserve_ids(self, used: DataFrame) -> None:
+        """Make new cases start above every ``case_id`` in ``used``."""
+        self.reserved_ids.append(used.agg(F.max("case_id").alias("case_id")))
+
+    def used_ids(self) -> DataFrame:
+        """Case ids, among them the greatest that was ever given out or reserved."""
+        tables = self.cases, self.creations, self.reserved_ids
+        ids = [table.highest("case_id") for table in tables]
+        if self.filed_elsewhere is not None:
+            ids.append(self.filed_elsewhere.select("case_id"))
+        return reduce(DataFrame.union, ids)
+
+    def with_standing(self, found: DataFrame) -> DataFrame:
+        """Add whether each hash ``is_known``, and as ``begun`` its creation row, if there is one.
+
+        The stored hashes are filtered by those in ``found`` before any is shuffled, so ``found`` is
+        read more than once.
+        """
+        known = [self.cases.matching(found), self.purged.matching(found)]
+        if self.filed_elsewhere is not None:
+            known.append(possible_matches(self.filed_elsewhere, found, [CASE_HASH]))
+        sightings = self.creations.matching(found).select(
+            CASE_HASH, F.struct(*_FIXED_WHEN_BEGUN).alias("begun")
+        )
+        for rows in known:
+            sightings = sightings.unionByName(rows.select(CASE_HASH), allowMissingColumns=True)
+        standings = sightings.groupBy(CASE_HASH).agg(
+            F.bool_or(F.isnull("begun")).alias("is_known"), F.min("begun").alias("begun")
+        )
+        return found.join(standings, CASE_HASH, "left").fillna(False, "is_known")
+
     def prepare(
         self, alerts: Alerts, payload: Sequence[PayloadField] = cases.CASE_PAYLOAD
     ) -> Filing:
         """Work out what filing the alerts would add, without writing to the store."""
-        known = self.cases.read().select("case_id", CASE_HASH)
-        if self.filed_elsewhere is not None:
-            known = known.unionByName(self.filed_elsewhere.select(*known.columns))
-        last_id = known.agg(F.max("case_id")).first()[0] or 0
-        new = cases.numbered(cases.new_cases(alerts.cases, known), last_id)
-        new = materialize(cases.stamped(new, alerts.runs))
-        if new.isEmpty():
-            return Filing(new, ())
-        # Only after a stop must the large tables be searched for rows that are there already.
-        is_resumed = not self.creations.read().join(new, CASE_HASH, "left_semi").isEmpty()
+        last_id = self.used_ids().agg(F.max("case_id")).first()[0] or 0
+        unknown = cases.earliest(self.with_standing(alerts.cases).where("NOT is_known"))
+        new = materialize(
+            cases.stamped(cases.numbered(unknown, last_id), alerts.runs).withColumns(
+                {name: F.expr(f"coalesce(begun.{name}, {name})") for name in _FIXED_WHEN_BEGUN}
+            )
+        )
+        new_count, begun_count = new.selectExpr("count(*)", "count(begun)").first()
         tables = (
             (self.creations, new),
             (self.attributes, cases.attribute_rows(new)),
             (self.details, cases.detail_rows(alerts.of(new), payload)),
             (self.cases, new),
         )
+        # Only after a stop must the tables be searched for rows that are there already.
         writes = [
-            partial(append_missing, table, rows) if is_resumed else partial(table.append, rows)
+            partial(append_missing, table, rows) if begun_count else partial(table.append, rows)
             for table, rows in tables
         ]
-        return Filing(new, writes)
+        return Filing(new, writes if new_count else ())
 
     def file(
         self, alerts: Alerts, payload: Sequence[PayloadField] = cases.CASE_PAYLOAD
@@ -109,33 +147,29 @@ class CaseStore:
 
     def set_aside_unhashed(self, alerts: Alerts) -> None:
         """Keep the alert rows that belong to no case, once per rule and process date."""
-        dates = [run.process_date for run in alerts.runs]
-        is_same_date = DateRange(min(dates), max(dates)).holds("process_date")
         rows = alerts.of(alerts.cases.where(F.col(CASE_HASH).isNull())).transactions()
-        append_missing(self.unhashed, cases.stamped(rows, alerts.runs), is_same_date)
+        append_missing(self.unhashed, cases.stamped(rows, alerts.runs), alerts.runs.process_dates)
 
-    def created_cases(self) -> DataFrame:
-        """The case rows that runs filed, as opposed to imported ones."""
-        # Imported hashes may repeat any number of times; those that runs filed never do.
-        once_each = first_per_key(self.cases.read(), [CASE_HASH], ["case_id"])
-        created = once_each.join(self.creations.read(), CASE_HASH, "left_semi")
-        return created.select(*cases.CASES.columns)
+    def created_cases(self, days: DateRange = ALL_DAYS) -> DataFrame:
+        """The case rows that the runs of some process dates filed, as opposed to archived ones."""
+        by_runs = self.creations.read(days).where(F.col("filed_by") != ARCHIVE)
+        return self.cases.read(days).join(by_runs, "case_id", "left_semi")
 
-    def row_counts(self) -> DataFrame:
-        """Per hash in any of the four tables, its rows in each and the sum of its details."""
+    def row_counts(self, days: DateRange = ALL_DAYS, by: str = CASE_HASH) -> DataFrame:
+        """Per hash or id in any of the four tables, its rows in each and the sum of its details."""
         tables = {
             "case_rows": self.cases,
             "attribute_rows": self.attributes,
             "creation_rows": self.creations,
         }
-        rows = self.details.read().select(
-            CASE_HASH, F.lit("detail_rows").alias("counter"), "qualifieddebitamt"
+        rows = self.details.read(days).select(
+            by, F.lit("detail_rows").alias("counter"), "qualifieddebitamt"
         )
         for counter, table in tables.items():
-            hashes = table.read().select(CASE_HASH, F.lit(counter).alias("counter"))
-            rows = rows.unionByName(hashes, allowMissingColumns=True)
+            owners = table.read(days).select(by, F.lit(counter).alias("counter"))
+            rows = rows.unionByName(owners, allowMissingColumns=True)
         counters = (*tables, "detail_rows")
-        return rows.groupBy(CASE_HASH).agg(
+        return rows.groupBy(by).agg(
             *[F.count_if(F.col("counter") == name).alias(name) for name in counters],
             money_total("qualifieddebitamt").alias("detail_amount"),
         )

@@ -5,20 +5,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cagewatch.folders import matching_paths
+from cagewatch.folders import child_names
+from cagewatch.functions.dates import ALL_DAYS, DateRange
+from cagewatch.operators.key_filter import possible_matches
 from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import inline_table
 
+_MONTH = "month"
+
 
 class AppendTable(Protocol):
-    """A table that can be read and added to."""
+    """A table that can be read and added to. It has no rows until it is first written."""
 
     spec: TableSpec
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing was written yet."""
+    def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
+        """All rows, or those of some days if the table is ``dated_by`` a column."""
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """At least the rows whose ``searched_by`` value is in ``keys``, found without a shuffle."""
+
+    def highest(self, column: str) -> DataFrame:
+        """Values of a column, among them its greatest."""
 
     def append(self, rows: DataFrame) -> None:
         """Add the declared columns of ``rows``."""
@@ -26,40 +36,69 @@ class AppendTable(Protocol):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """The folder named after ``spec`` below ``root``, optionally divided by one column."""
+    """An `AppendTable` in the folder named after ``spec`` below ``root``.
+
+    A table that is ``dated_by`` a column has a subfolder per month, or with ``by_day`` per day.
+    """
 
     spark: SparkSession
     root: str
     spec: TableSpec
-    partition_by: str | None = None
+    by_day: bool = False
 
     @property
     def folder(self) -> str:
         """Where the files are."""
         return f"{self.root}/{self.spec.name}"
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing was written yet."""
-        if not matching_paths(self.spark, self.root, self.spec.name):
+    def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
+        """The rows of the given days. The subfolders of other days are not even listed."""
+        names = [name for name in child_names(self.spark, self.folder) if name[0] not in "._"]
+        wanted = [f"{self.folder}/{name}" for name in names if self._may_hold(name, days)]
+        if not wanted:
             return inline_table(self.spark, [], self.spec.schema)
-        rows = self.spark.read.schema(self.spec.schema).parquet(self.folder)
-        return rows.select(*self.spec.columns)
+        options = {"basePath": self.folder} if self.by_day else {"recursiveFileLookup": True}
+        reader = self.spark.read.schema(self.spec.schema).options(**options)
+        rows = reader.parquet(*(wanted if len(wanted) < len(names) else [self.folder]))
+        rows = rows.selectExpr(*self.spec.columns)
+        return rows if days == ALL_DAYS else rows.where(days.holds(self.spec.dated_by))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that pass a filter of the keys as they are scanned."""
+        return possible_matches(self.read(), keys, [self.spec.searched_by])
+
+    def highest(self, column: str) -> DataFrame:
+        """The column, which is all that is scanned."""
+        return self.read().select(column)
 
     def append(self, rows: DataFrame) -> None:
         """Add the declared columns of ``rows``."""
-        rows = self.spec.conform(rows)
-        if self.partition_by:
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        rows, day = self.spec.conform(rows), self.spec.dated_by
+        if self.by_day:
+            writer = rows.hint("rebalance", day).write.partitionBy(day)
+        elif day:
+            writer = rows.withColumn(_MONTH, F.trunc(day, "month")).write.partitionBy(_MONTH)
         else:
             writer = rows.write
         writer.mode("append").parquet(self.folder)
 
+    def _may_hold(self, entry: str, days: DateRange) -> bool:
+        _, _, first_day = entry.partition("=")
+        earliest = days.start if self.by_day else days.start.replace(day=1)
+        return days == ALL_DAYS or not first_day or str(earliest) <= first_day <= str(days.end)
+
 
-def append_missing(table: AppendTable, rows: DataFrame, within: Column | None = None) -> None:
+def append_missing(table: AppendTable, rows: DataFrame, days: DateRange = ALL_DAYS) -> None:
     """Append the rows whose key the table lacks, which makes a repeated write harmless.
 
-    ``within`` narrows the stored rows that could have these keys, so that files can be skipped.
+    Only the stored rows of ``days`` are searched, and only likely matches are shuffled.
     """
-    stored = table.read() if within is None else table.read().where(within)
     key = list(table.spec.key)
-    table.append(rows.join(stored.select(*key), key, "left_anti"))
+    stored = possible_matches(table.read(days).select(*key), rows, key)
+    table.append(rows.join(stored, key, "left_anti"))
+
+
+def append_remainder(table: AppendTable, rows: DataFrame) -> None:
+    """Complete a copy of ``rows``, which may hold repeats, wherever an earlier attempt stopped."""
+    stored = table.read()
+    table.append(rows if stored.isEmpty() else table.spec.conform(rows).exceptAll(stored))

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cagewatch.folders import locate, matching_paths
-from cagewatch.functions.dates import ALL_DAYS, DateRange, covering_filter
+from cagewatch.folders import child_names, is_file, leave_mark
+from cagewatch.functions.dates import DateRange, covering_filter
 from cagewatch.sources.specs import TRANSACTIONS
-from cagewatch.sources.tables import Tables, inline_table
+from cagewatch.sources.tables import Tables
+from cagewatch.sources.typed_files import read_declared
+
+BATCH_BYTES_SETTING = "spark.cagewatch.batchBytes"
+DEFAULT_BATCH_BYTES = 2**36
+
+_MARKS = "_complete"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
 class Feed:
     """Parquet files of delivered versions, best kept in one ``load_date=yyyy-MM-dd`` folder a day.
 
-    Files that hold ``load_date`` as a column work too; they are skipped by their statistics.
+    Files that hold ``load_date`` as a column work too, also beside such folders; they are skipped
+    by their statistics. Every file that is read is checked against the declared columns.
     """
 
     spark: SparkSession
@@ -36,31 +46,53 @@ class Feed:
             writer = rows.hint("rebalance", "load_date").write.partitionBy("load_date")
         writer.mode("append").parquet(self.folder)
 
+    def mark_complete(self, through: date) -> None:
+        """Declare that all files of this day and of the days before it have arrived."""
+        leave_mark(self.spark, f"{self.folder}/{_MARKS}/{through}")
+
+    def complete_through(self) -> date | None:
+        """The last day that is known to be complete. A feed of a single file can gain no other."""
+        if is_file(self.spark, self.folder):
+            return date.max
+        marks = child_names(self.spark, f"{self.folder}/{_MARKS}")
+        return date.fromisoformat(marks[-1]) if marks else None
+
     def read(self, *load_windows: DateRange) -> DataFrame:
         """The versions in the files of any of the load windows, whose days may be missing.
 
         The folders of other days are not even listed.
         """
-        reader = self.spark.read.schema(TRANSACTIONS.schema)
-        if ALL_DAYS in load_windows:
-            return reader.parquet(self.folder)
-        folders = self._day_folders()
-        if not folders:
-            return reader.parquet(self.folder).where(covering_filter(load_windows, "load_date"))
-        wanted = [folders[day] for day in folders if any(day in days for days in load_windows)]
-        if not wanted:
-            return inline_table(self.spark, [], TRANSACTIONS.schema)
-        return reader.option("basePath", self.folder).parquet(*wanted)
-
-    def read_stream(self) -> DataFrame:
-        """The versions as a stream that picks up each file once, however late it comes."""
-        reader = self.spark.readStream.schema(TRANSACTIONS.schema)
-        file_system, path = locate(self.spark, self.folder)
+
+        def is_wanted(name: str) -> bool:
+            day = re.fullmatch(r"load_date=(\d{4}-\d\d-\d\d)", name)
+            return not day or any(date.fromisoformat(day[1]) in days for days in load_windows)
+
+        names = [name for name in child_names(self.spark, self.folder) if name[0] not in "._"]
+        wanted = [f"{self.folder}/{name}" for name in names if is_wanted(name)]
+        versions = self.read_files(wanted if len(wanted) < len(names) else [self.folder])
+        return versions.where(covering_filter(load_windows, "load_date"))
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """The versions in some of the feed's files or folders."""
+        return read_declared(self.spark, self.folder, TRANSACTIONS, paths)
+
+    def arrivals(self) -> DataFrame:
+        """A stream with the ``path`` of each file, once, however late it comes.
+
+        A batch has at most `BATCH_BYTES_SETTING` bytes, or one file; the others wait their turn.
+        """
         # A stream follows a folder or a pattern, so a lone file is given as a pattern.
         parent, _, name = self.folder.rpartition("/")
-        files = f"{parent}/{{{name}}}" if file_system.isFile(path) else self.folder
-        return reader.option("maxFileAge", "36500d").parquet(files)
+        is_lone = is_file(self.spark, self.folder)
+        return self._follow(f"{parent}/{{{name}}}" if is_lone else self.folder)
+
+    def completions(self) -> DataFrame:
+        """A stream like `arrivals` that has no rows, but starts a batch when a day is marked."""
+        return self._follow(f"{self.folder}/{_MARKS}/*").where("false")
 
-    def _day_folders(self) -> dict[date, str]:
-        paths = matching_paths(self.spark, self.folder, "load_date=????-??-??")
-        return {date.fromisoformat(path.rpartition("=")[2]): path for path in paths}
+    def _follow(self, files: str) -> DataFrame:
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        return reader.load(
+            files, recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes
+        ).select("path")

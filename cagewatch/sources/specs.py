@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cagewatch.functions.amounts import MONEY
 
+FEED_GROUP = "feed"
+LOOKUP_GROUPS = ("types", "customers", "settings")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -16,14 +19,18 @@ class TableSpec:
 
     Of several rows with the same ``key``, that with the greatest ``version`` columns is current.
     A table that streams search is written ``sorted_by`` the searched column, so scans skip pages.
+    One that is read by date is divided by the column ``dated_by``, and one in which hashes are
+    looked up is ``searched_by`` them. A source table's ``group`` may be given a home of its own.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
-    is_lookup: bool = False
+    group: str | None = None
     sorted_by: str | None = None
+    dated_by: str | None = None
+    searched_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -61,6 +68,7 @@ TRANSACTIONS = TableSpec(
     {**EXTRACT_FIELDS, "src_property": "string", "load_date": "date"},
     key=("transid", "src_property"),
     version=("lastmoddate", "load_date"),
+    group=FEED_GROUP,
 )
 
 LANDING = TableSpec(
@@ -74,11 +82,11 @@ TRANSACTION_TYPES = TableSpec(
     {"dttypid": "bigint", "dttypname": "string", "lastmoddate": "timestamp_ntz"},
     key=("dttypid",),
     version=("lastmoddate",),
-    is_lookup=True,
+    group="types",
 )
 
 METRIC_TYPES = TableSpec(
-    "metric_types", {"metric_name": "string", "dttypname": "string"}, is_lookup=True
+    "metric_types", {"metric_name": "string", "dttypname": "string"}, group="types"
 )
 
 CUSTOMERS = TableSpec(
@@ -91,7 +99,7 @@ CUSTOMERS = TableSpec(
     },
     key=("customernumber",),
     version=("lastmoddate",),
-    is_lookup=True,
+    group="customers",
 )
 
 RULE_PARAMETERS = TableSpec(
@@ -106,7 +114,7 @@ RULE_PARAMETERS = TableSpec(
     },
     key=("env_schema", "ruleid", "param_name"),
     version=("lastmoddate", "param_id"),
-    is_lookup=True,
+    group="settings",
 )
 
 RUN_REQUESTS = TableSpec(

@@ -3,36 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cagewatch.sources.specs import TableSpec
+from cagewatch.sources.specs import LOOKUP_GROUPS, TableSpec
+from cagewatch.sources.typed_files import cast_strictly, read_declared
+
+# Followed by the name of a group of tables, the session setting that gives it a home.
+HOME_SETTING = "spark.cagewatch.home."
+# Begins a home that is a schema of the catalog rather than a folder.
+IN_CATALOG = "catalog:"
 
 
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each table as ``NAME.parquet``: one file or a tree of partitions.
 
-    With ``lookup_schema``, the lookup tables are read from that schema of the catalog instead.
+    The groups feed, types, customers and settings may each live elsewhere, as ``homes`` or the
+    session's `HOME_SETTING` say: in another folder or, except for the feed, in ``catalog:SCHEMA``.
+    ``lookup_schema`` puts all three groups of lookup tables into one schema of the catalog.
     """
 
     spark: SparkSession
     folder: str
     lookup_schema: str | None = None
+    homes: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, spec: TableSpec) -> str:
         """Where the table's files are."""
-        return f"{self.folder}/{spec.name}.parquet"
+        return f"{self._home(spec)}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table with its declared columns and types."""
-        if spec.is_lookup and self.lookup_schema:
-            return spec.conform(self.spark.table(f"{self.lookup_schema}.{spec.name}"))
-        return self.spark.read.schema(spec.schema).parquet(self.location(spec))
+        """The table with its declared columns and types. One that lacks a column is refused."""
+        if name := self._catalog_name(spec):
+            return cast_strictly(self.spark.table(name), spec, F.lit(name))
+        return read_declared(self.spark, self.location(spec), spec)
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add rows to a table that is a folder or in the catalog."""
+        writer = spec.conform(rows).write.mode("append")
+        if name := self._catalog_name(spec):
+            writer.saveAsTable(name)
+        else:
+            writer.parquet(self.location(spec))
+
+    def _catalog_name(self, spec: TableSpec) -> str | None:
+        home = self._home(spec)
+        return f"{home[len(IN_CATALOG) :]}.{spec.name}" if home.startswith(IN_CATALOG) else None
+
+    def _home(self, spec: TableSpec) -> str:
+        if spec.group in self.homes:
+            return self.homes[spec.group]
+        if spec.group in LOOKUP_GROUPS and self.lookup_schema:
+            return IN_CATALOG + self.lookup_schema
+        configured = spec.group and self.spark.conf.get(HOME_SETTING + spec.group, None)
+        return configured or self.folder
 
 
 def inline_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:

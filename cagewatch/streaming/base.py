@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cagewatch.sources.feed import Feed
+from cagewatch.workspace import released_afterwards
 
 
 class FeedStream(ABC):
@@ -15,7 +16,8 @@ class FeedStream(ABC):
 
     Rows come weeks late and monitoring may drop none, so no watermark could ever free streaming
     state. What a job must remember is kept in tables instead, of which a batch reads only the part
-    that it touches.
+    that it touches. The stream itself only follows file names. Each batch reads its files like any
+    other job, so one that lacks a declared column stops the stream.
     """
 
     def __init__(self, feed: Feed, folder: str):
@@ -32,14 +34,18 @@ class FeedStream(ABC):
         """The job's output as it stands in its tables."""
 
     def prepare(self, versions: DataFrame) -> DataFrame:
-        """Reduce the stream to what `process` needs, so that the files are read by column."""
+        """Reduce a batch to what `process` needs, so that the files are read by column."""
         return versions
 
+    def source(self) -> DataFrame:
+        """The stream whose batches name the files to process."""
+        return self.feed.arrivals()
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a Spark trigger, such as ``processingTime="5 minutes"``."""
         return (
-            self.prepare(self.feed.read_stream())
-            .writeStream.foreachBatch(self.process)
+            self.source()
+            .writeStream.foreachBatch(self._take_in)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -48,3 +54,8 @@ class FeedStream(ABC):
     def catch_up(self) -> None:
         """Process the files that have arrived since the last stop, then stop again."""
         self.start(availableNow=True).awaitTermination()
+
+    def _take_in(self, files: DataFrame, batch_id: int) -> None:
+        versions = self.feed.read_files([path for (path,) in files.collect()])
+        with released_afterwards(self.spark):
+            self.process(self.prepare(versions), batch_id)

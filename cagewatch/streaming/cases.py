@@ -1,17 +1,21 @@
-"""A stream that runs the daily rule whenever a file day arrives."""
+"""A stream that runs the daily rule whenever a file day is complete."""
 
 from __future__ import annotations
 
+import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cagewatch.folders import child_names, leave_mark
+from cagewatch.functions.dates import DateRange, days_among
 from cagewatch.jobs.filing import file_alerts
 from cagewatch.operators.skew import salted_join
 from cagewatch.rule.alerts import CASE_HASH
 from cagewatch.rule.evaluation import RuleInputs
-from cagewatch.rule.runs import Run, RunSet
-from cagewatch.rule.settings import STANDARD_SETTINGS, RuleSettings
+from cagewatch.rule.runs import STREAM, Run, RunSet
+from cagewatch.rule.settings import STANDARD_SETTINGS, SettingsSource, current_settings
 from cagewatch.rule.windows import WINDOW_COLUMNS
 from cagewatch.sinks.case_store import CaseStore
 from cagewatch.sources.feed import Feed
@@ -20,12 +24,15 @@ from cagewatch.sources.tables import Tables
 from cagewatch.streaming.base import FeedStream
 from cagewatch.streaming.replay import replay
 
+logger = logging.getLogger(__name__)
+
 
 class CaseCreation(FeedStream):
-    """Takes each arriving file day as a process date and files its new cases exactly once.
+    """Takes each complete file day as a process date and files its new cases exactly once.
 
-    File days must arrive whole and in order. The feed folder serves as the history of earlier
-    days, so the stream holds no state. ``tables`` supplies the lookups and the cases filed before.
+    A day waits until the feed marks it complete, however its files arrive. ``tables`` supplies the
+    lookups. Give the daily job's ``store``, so that a case is filed by whichever comes first.
+    Without one, the stream has a store of its own in ``folder``, which knows the archived cases.
     """
 
     def __init__(
@@ -33,26 +40,34 @@ class CaseCreation(FeedStream):
         feed: Feed,
         folder: str,
         tables: Tables,
-        settings: RuleSettings = STANDARD_SETTINGS,
+        settings: SettingsSource = STANDARD_SETTINGS,
+        store: CaseStore | None = None,
     ):
         super().__init__(feed, folder)
         self.tables = tables
         self.settings = settings
-        self.store = CaseStore.in_folder(self.spark, folder, tables.read(STORED_CASES))
+        self.store = store or CaseStore.in_folder(self.spark, folder, tables.read(STORED_CASES))
+        self._days_run = f"{folder}/days_run"
 
-    def prepare(self, versions: DataFrame) -> DataFrame:
-        return versions.select("load_date")
+    def source(self) -> DataFrame:
+        return self.feed.arrivals().union(self.feed.completions())
 
     def process(self, versions: DataFrame, batch_id: int) -> None:
-        """Run the rule for the batch's file days, with the batch as the job run."""
-        days = sorted(day for (day,) in versions.select("load_date").distinct().collect())
+        """Run the rule for the days that are due, oldest first, with the batch as the job run."""
+        days, settings = self._due_days(versions), current_settings(self.settings)
+        if settings is None:
+            logger.error("%d file days wait for valid settings.", len(days))
+            return
         inputs = RuleInputs.load(self.tables, self.feed)
-        for runs in RunSet.passes(Run(day, self.settings, job_run_id=batch_id) for day in days):
+        due = (Run(day, settings, job_run_id=batch_id, filed_by=STREAM) for day in days)
+        for runs in RunSet.passes(due):
             file_alerts(inputs.alerts(runs), self.store)
+            leave_mark(self.spark, f"{self._days_run}/{runs.process_dates.end}")
 
     def result(self) -> DataFrame:
-        details, cases = self.store.details.read(), self.store.cases.read()
-        return salted_join(details, cases, [CASE_HASH], spread_by=["transid"]).select(
+        details, cases = self.store.details.read(), self.store.created_cases()
+        details = details.drop(CASE_HASH, "process_date")
+        return salted_join(details, cases, ["case_id"], spread_by=["transid"]).select(
             CASE_HASH,
             "process_date",
             "ptnid",
@@ -64,6 +79,18 @@ class CaseCreation(FeedStream):
             *WINDOW_COLUMNS,
         )
 
+    def _due_days(self, versions: DataFrame) -> list[date]:
+        """The complete file days after the last one run, and those that got another file."""
+        complete = self.feed.complete_through()
+        if complete is None:
+            return []
+        done = [date.fromisoformat(name) for name in child_names(self.spark, self._days_run)[-1:]]
+        waiting = self.feed.read(DateRange(max(done, default=date.min), complete))
+        days = set(days_among(waiting, "load_date")) - set(done)
+        if done:
+            days.update(day for day in days_among(versions, "load_date") if day <= complete)
+        return sorted(days)
+
 
 def stream_case_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions of all filed cases, after the feed is replayed through `CaseCreation`."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.text import ticket_ref
 from cagewatch.operators.skew import salted_join
-from cagewatch.sinks.change_table import SIGN, ChangeTable, same_days
+from cagewatch.sinks.change_table import SIGN, ChangeTable, same_days, same_keys
 from cagewatch.sinks.transactions import insert_unseen
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.metrics import TICKETS_ISSUED, TICKETS_REDEEMED, MetricCatalog
@@ -16,6 +16,7 @@ from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import Tables
 from cagewatch.streaming.base import FeedStream
 from cagewatch.streaming.replay import replay
+from cagewatch.workspace import materialize
 
 _TICKET = {"src_property": "string", "ticket_ref": "string"}
 _SIDE = {"transid": "bigint", "ptnid": "bigint", "transdt": "timestamp_ntz"}
@@ -58,11 +59,12 @@ class TicketHandovers(FeedStream):
         delivered = self.catalog.rows(versions, [TICKETS_ISSUED, TICKETS_REDEEMED])
         insert_unseen(self.legs, batch_id, delivered)
         new = self.legs.changes(batch_id)
-        earlier = self.legs.read(same_days(new, "trans_date", self.within_days), before=batch_id)
+        in_reach = same_keys(new, list(_TICKET), same_days(new, "trans_date", self.within_days))
+        earlier = self.legs.read(in_reach, before=batch_id)
         legs = earlier.withColumn("is_new", F.lit(False)).unionByName(
             new.drop(SIGN).withColumn("is_new", F.lit(True))
         )
-        self.handovers.insert(batch_id, self._new_pairs(legs))
+        self.handovers.insert(batch_id, self._new_pairs(materialize(legs)))
 
     def result(self) -> DataFrame:
         return self.handovers.read()
@@ -71,7 +73,7 @@ class TicketHandovers(FeedStream):
         """Pair legs only within neighbouring time bands, and only across different patrons.
 
         Redemptions first meet the distinct issuing patrons, so a reference that one account reuses
-        for all its tickets yields no candidates at all.
+        for all its tickets yields no candidates at all. An old redemption meets only new issues.
         """
 
         def side(metric: str, prefix: str, band: Column) -> DataFrame:
@@ -82,11 +84,15 @@ class TicketHandovers(FeedStream):
         band = F.floor(F.unix_date("trans_date") / self.within_days)
         issues = side(TICKETS_ISSUED, "issue", band)
         redemptions = side(TICKETS_REDEEMED, "redeem", F.explode(F.array(band, band - 1)))
-        issuer = [*_TICKET, "band", "issue_ptnid", "issue_is_new"]
-        issuers = issues.select(*issuer).distinct()
+        ages = F.expr("explode(if(redeem_is_new, array(true, false), array(true)))")
+        meeting = [*_TICKET, "band", "issue_is_new"]
+        issuer = [*meeting, "issue_ptnid"]
         candidates = salted_join(
-            redemptions, issuers, [*_TICKET, "band"], spread_by=["redeem_transid"]
-        ).where("issue_ptnid != redeem_ptnid AND (issue_is_new OR redeem_is_new)")
+            redemptions.withColumn("issue_is_new", ages),
+            issues.select(*issuer).distinct(),
+            meeting,
+            spread_by=["redeem_transid"],
+        ).where("issue_ptnid != redeem_ptnid")
 
         issued = F.col("issue_transdt")
         deadline = issued + F.make_dt_interval(F.lit(self.within_days))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -26,33 +26,48 @@ def replay(
     The job first catches up on the history, and then gets each remaining week as a delivery of new
     files. It is stopped in between and opened anew, as a scheduler would run it.
     """
-    spark, stored = tables.spark, Feed.of(tables)
-    last_day = stored.read(ALL_DAYS).agg(F.max("load_date")).first()[0] or date.min
+    last_day = Feed.of(tables).read(ALL_DAYS).agg(F.max("load_date")).first()[0] or date.min
     cuts = sorted({add_days(last_day, -_DAYS_PER_DELIVERY * n) for n in range(deliveries + 1)})
-    inbox = _FeedWithHistory(spark, scratch_folder(spark, "inbox"), stored, cuts[0])
-    folder = scratch_folder(spark, "stream")
+    feed, folder = ReplayedFeed.as_of(tables, cuts[0]), scratch_folder(tables.spark, "stream")
 
-    open_job(inbox, folder).catch_up()
+    open_job(feed, folder).catch_up()
     for delivered_through, week_end in itertools.pairwise(cuts):
-        week = DateRange(add_days(delivered_through, 1), week_end)
-        inbox.deliver(stored.read(week), by_day=False)
-        open_job(inbox, folder).catch_up()
-    return open_job(inbox, folder).result()
+        feed.release(DateRange(add_days(delivered_through, 1), week_end))
+        open_job(feed, folder).catch_up()
+    return open_job(feed, folder).result()
 
 
 @dataclass(frozen=True)
-class _FeedWithHistory(Feed):
-    """A new feed that also shows another one's days up to a date, without copying their files."""
+class ReplayedFeed(Feed):
+    """A new feed that also shows a stored one's days up to a date, without copying their files."""
 
-    history: Feed
-    history_end: date
+    stored: Feed
+    history: DateRange
+
+    @classmethod
+    def as_of(cls, tables: Tables, day: date) -> ReplayedFeed:
+        """The stored feed as it stood when the files of ``day`` were complete."""
+        inbox = scratch_folder(tables.spark, "inbox")
+        feed = cls(tables.spark, inbox, Feed.of(tables), DateRange(date.min, day))
+        feed.mark_complete(day)
+        return feed
+
+    def release(self, days: DateRange) -> None:
+        """Deliver the stored feed's next days as new files, and mark them complete."""
+        self.deliver(self.stored.read(days), by_day=False)
+        self.mark_complete(days.end)
 
     def read(self, *load_windows: DateRange) -> DataFrame:
-        return self._with_history(super().read(*load_windows), self.history.read(*load_windows))
+        return self._with_history(super().read(*load_windows), self.stored.read(*load_windows))
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        inbox_name = self.folder.rpartition("/")[2]
+        delivered = super().read_files([path for path in paths if inbox_name in path])
+        past = [path for path in paths if inbox_name not in path]
+        return self._with_history(delivered, self.stored.read_files(past)) if past else delivered
 
-    def read_stream(self) -> DataFrame:
-        return self._with_history(super().read_stream(), self.history.read_stream())
+    def arrivals(self) -> DataFrame:
+        return super().arrivals().union(self.stored.arrivals())
 
     def _with_history(self, delivered: DataFrame, stored: DataFrame) -> DataFrame:
-        is_past = DateRange(date.min, self.history_end).holds("load_date")
-        return delivered.unionByName(stored.where(is_past))
+        return delivered.union(stored.where(self.history.holds("load_date")))

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import MONEY_TOTAL, count_total, money_total
+from cagewatch.jobs.live_totals import LiveTotals
 from cagewatch.jobs.window_refresh import daily_deltas
-from cagewatch.rule.settings import STANDARD_SETTINGS, RuleSettings
-from cagewatch.rule.windows import COUNT, END, START, WINDOW_TYPES, is_alert, sliding_windows
+from cagewatch.rule.settings import STANDARD_SETTINGS, RuleSettings, SettingsSource
+from cagewatch.rule.windows import (
+    AMOUNT,
+    COUNT,
+    END,
+    START,
+    WINDOW_TYPES,
+    is_alert,
+    sliding_windows,
+)
 from cagewatch.sinks.change_table import SIGN, ChangeTable, signed
-from cagewatch.sinks.transactions import TRANSACTION_AMOUNTS, merge_versions
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.metrics import MetricCatalog
 from cagewatch.sources.specs import TableSpec
 from cagewatch.sources.tables import Tables
 from cagewatch.streaming.base import FeedStream
 from cagewatch.streaming.replay import replay
+from cagewatch.workspace import released_afterwards
 
 METRIC_TOTALS = TableSpec(
     "metric_totals",
@@ -40,35 +48,28 @@ SLIDING_WINDOWS = TableSpec(
 WARNINGS = TableSpec("warnings", SLIDING_WINDOWS.columns, SLIDING_WINDOWS.key)
 
 
-class _TotalsStream(FeedStream):
-    """Turns batches of versions into signed changes of the current transactions."""
+class _TotalsStream(LiveTotals, FeedStream):
+    """Live totals that take each batch of the feed, under the settings in force at that time."""
 
     def __init__(
         self,
         feed: Feed,
         folder: str,
         catalog: MetricCatalog,
-        settings: RuleSettings,
+        settings: SettingsSource,
         output: TableSpec,
     ):
-        super().__init__(feed, folder)
-        self.catalog = catalog
-        self.settings = settings
-        self.transactions = ChangeTable(self.spark, folder, TRANSACTION_AMOUNTS)
-        self.output = ChangeTable(self.spark, folder, output)
-
-    def prepare(self, versions: DataFrame) -> DataFrame:
-        return TRANSACTION_AMOUNTS.conform(versions)
+        FeedStream.__init__(self, feed, folder)
+        LiveTotals.__init__(self, feed.spark, folder, catalog, settings, output)
 
     def process(self, versions: DataFrame, batch_id: int) -> None:
-        """Merge one batch, then apply all changes that the output lacks, also a stopped batch's."""
-        merge_versions(self.transactions, versions)
-        for batch, changes in self.transactions.unapplied_changes(self.output):
-            self.apply(batch, changes)
+        self.apply(versions)
 
-    @abstractmethod
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        """Commit to the output, under the same number, what one batch of changes does to it."""
+    def catch_up(self) -> None:
+        """Process the files that have arrived, and a change of settings even if none has."""
+        super().catch_up()
+        with released_afterwards(self.spark):
+            self.follow_settings()
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -82,14 +83,21 @@ class MetricTotals(_TotalsStream):
         feed: Feed,
         folder: str,
         catalog: MetricCatalog,
-        settings: RuleSettings = STANDARD_SETTINGS,
+        settings: SettingsSource = STANDARD_SETTINGS,
     ):
         super().__init__(feed, folder, catalog, settings, METRIC_TOTALS)
 
-    def apply(self, batch: int, changes: DataFrame) -> None:
+    def adjust(self, batch: int, changes: DataFrame, settings: RuleSettings) -> None:
+        deltas = self._totals(changes, settings)
+        self.output.add(batch, deltas, row_count="transaction_count", dated_by="trans_date")
+
+    def recompute(self, batch: int, transactions: DataFrame, settings: RuleSettings) -> None:
+        self.output.replace(batch, self.output.read(), self._totals(transactions, settings))
+
+    def _totals(self, changes: DataFrame, settings: RuleSettings) -> DataFrame:
         amount = F.col("qualifieddebitamt")
-        qualifies = amount >= self.settings.min_amount
-        deltas = (
+        qualifies = amount >= settings.min_amount
+        return (
             self.catalog.rows(changes)
             .groupBy(*METRIC_TOTALS.key)
             .agg(
@@ -99,7 +107,6 @@ class MetricTotals(_TotalsStream):
                 money_total(F.when(qualifies, signed(amount))).alias("qualified_amount"),
             )
         )
-        self.output.add(batch, deltas, row_count="transaction_count", dated_by="trans_date")
 
 
 class SlidingAlerts(_TotalsStream):
@@ -113,17 +120,42 @@ class SlidingAlerts(_TotalsStream):
         feed: Feed,
         folder: str,
         catalog: MetricCatalog,
-        settings: RuleSettings = STANDARD_SETTINGS,
+        settings: SettingsSource = STANDARD_SETTINGS,
     ):
         super().__init__(feed, folder, catalog, settings, WARNINGS)
         self.windows = ChangeTable(self.spark, folder, SLIDING_WINDOWS)
 
-    def apply(self, batch: int, changes: DataFrame) -> None:
-        days = daily_deltas(changes, self.catalog, self.settings)
-        deltas = sliding_windows(days, self.settings.rolling_days)
-        self.windows.add(batch, deltas, row_count=COUNT, dated_by=END)
-        alerting = self.windows.changes(batch).where(is_alert(self.settings.alert_test))
-        self.output.commit(batch, alerting)
+    def adjust(self, batch: int, changes: DataFrame, settings: RuleSettings) -> None:
+        self.windows.add(batch, self._windows(changes, settings), row_count=COUNT, dated_by=END)
+        self.output.commit(batch, self.windows.changes(batch).where(is_alert(settings.alert_test)))
+
+    def recompute(self, batch: int, transactions: DataFrame, settings: RuleSettings) -> None:
+        self.windows.replace(batch, self.windows.read(), self._windows(transactions, settings))
+        alerting = self.windows.read().where(is_alert(settings.alert_test))
+        self.output.replace(batch, self.output.read(), alerting)
+
+    def compared_with(self, batch: int) -> DataFrame:
+        """Each warning that stood after a batch or stands now, and what has become of it."""
+
+        def side(warnings: DataFrame, name: str) -> DataFrame:
+            totals = f"{COUNT} AS {name}_count", f"{AMOUNT} AS {name}_amount"
+            return warnings.selectExpr("ptnid", END, *totals)
+
+        old, new = side(self.output.read(before=batch + 1), "old"), side(self.output.read(), "new")
+        change_type = (
+            F.when(F.isnull("old_count"), "raised")
+            .when(F.isnull("new_count"), "withdrawn")
+            .when(F.expr("old_count = new_count AND old_amount = new_amount"), "kept")
+            .otherwise("changed")
+        )
+        both = old.join(new, ["ptnid", END], "full")
+        return both.select("ptnid", END, change_type.alias("change_type"), *both.columns[2:])
+
+    def _is_begun(self, batch: int) -> bool:
+        return self.windows.last_batch() >= batch
+
+    def _windows(self, changes: DataFrame, settings: RuleSettings) -> DataFrame:
+        return sliding_windows(daily_deltas(changes, self.catalog, settings), settings.rolling_days)
 
 
 def stream_metric_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

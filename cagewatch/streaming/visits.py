@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.operators.spans import with_span_group
-from cagewatch.sinks.change_table import ChangeTable, same_days
+from cagewatch.sinks.change_table import ChangeTable, same_days, same_keys
 from cagewatch.sinks.transactions import insert_unseen
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import TableSpec
@@ -74,7 +74,8 @@ class PatronVisits(FeedStream):
         )
         slots = materialize(VISITS.conform(slots))
         gap_days = math.ceil(self.gap_hours / 24)
-        stored = self.visits.read(same_days(slots, "visit_start", gap_days, until="visit_end"))
+        in_reach = same_days(slots, "visit_start", gap_days, until="visit_end")
+        stored = self.visits.read(same_keys(slots, _VISITOR, in_reach))
         reach = slots.groupBy(*_VISITOR).agg((F.min("visit_start") - gap).alias("reach"))
         stored = stored.join(reach, _VISITOR).where("visit_end >= reach").drop("reach")
         spans = stored.unionByName(slots)

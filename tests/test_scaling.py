@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, functions as F
 
-from cagewatch.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING, salted_join
+from cagewatch.operators.key_filter import FILTER_WORDS_SETTING, possible_matches
+from cagewatch.operators.skew import (
+    DEFAULT_HOT_KEY_ROWS,
+    HOT_KEY_ROWS_SETTING,
+    HotKeys,
+    salted_join,
+)
 from cagewatch.plans.alerts import alert_windows
 from cagewatch.plans.defaults import DEFAULT_RUN
 from cagewatch.plans.dry_runs import recent_alert_windows, rule_case_transactions
@@ -17,9 +26,16 @@ from cagewatch.plans.metrics import combined_metrics
 from cagewatch.rule.alerts import CASE_HASH, apply_rule
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import Run, RunSet
+from cagewatch.sinks.transactions import same_transactions
 from cagewatch.sources.specs import CUSTOMERS
 from cagewatch.sources.tables import Tables, inline_table
-from cagewatch.workspace import CHECKPOINT_SETTING, scratch_table, shared_folder
+from cagewatch.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    released_afterwards,
+    scratch_table,
+    shared_folder,
+)
 from tests.builders import AS_IF_LARGE, case_hash, configured, day, noon, write_tables
 
 
@@ -104,3 +120,70 @@ def test_a_case_too_large_to_gather_gets_the_exact_hash(spark):
     alerts = apply_rule(rows, inline_table(spark, [], CUSTOMERS.schema), DEFAULT_RUN)
     cases = alerts.groupBy(CASE_HASH).count().collect()
     assert cases == [(case_hash("720CAGE", *transids), len(transids))]
+
+
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(61_000).selectExpr("if(id < 60000, id % 6000, id) AS key", "id")
+    with configured(spark, AS_IF_LARGE):
+        hot = HotKeys.find(rows, ["key"])
+        assert [part.count() for part in hot.split(rows)] == [60_000, 1_000]
+        joined = hot.join(rows, rows.select("key").distinct(), ["key"], spread_by=["id"])
+        assert joined.count() == 61_000
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(1, 100_000), (200, 3_000), (2**21, 1_001)])
+def test_a_key_filter_of_any_size_loses_no_match(spark, words, most_passing):
+    keys = spark.range(1_000).selectExpr("int(id * 100) AS id")
+    with configured(spark, {FILTER_WORDS_SETTING: str(words)}):
+        passing = possible_matches(spark.range(100_000), keys, ["id"])
+    count, matches = passing.selectExpr("count(*)", "count_if(id % 100 = 0)").first()
+    assert matches == 1_000 <= count <= most_passing
+
+
+@pytest.mark.parametrize("batch_rows", [1_000, 1_200_000])
+def test_a_batch_passes_on_no_more_rows_of_ten_times_the_history(spark, batch_rows):
+    def transactions(ids: DataFrame) -> DataFrame:
+        return ids.selectExpr(
+            "id AS transid",
+            "concat('P', id % 301) AS src_property",
+            "date_add(DATE '2020-01-01', int(id % 1400)) AS transdt",
+        )
+
+    corrections = spark.range(0, 100_000, 500)
+    scope = same_transactions(transactions(corrections.union(spark.range(-batch_rows, 0))))
+    passed = [scope(transactions(spark.range(size))).count() for size in (100_000, 1_000_000)]
+    assert 200 <= passed[0] <= passed[1] <= 230
+
+
+def test_edges_that_were_shuffled_once_stay_in_place(spark, any_key_size):
+    edges = spark.range(500).selectExpr("least(id, 100) AS node", "id AS neighbour")
+    with HotKeys.find(edges, ["node"]).joined_in_place(edges, ["neighbour"]) as edges_from:
+        reached = edges_from(spark.range(99, 101).toDF("node"))
+        assert len(reached.collect()) == 401
+        plan = reached._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
+
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with released_afterwards(spark):
+        held = materialize(spark.range(3)), scratch_table(spark.range(3))
+        assert len(set(shared.iterdir()) - before) == len(held)
+    assert set(shared.iterdir()) <= before
+    assert earlier.count() == 3
+
+
+def test_a_callers_own_session_leaves_no_checkpoint_behind(tmp_path):
+    application = f"""
+from pyspark.sql import SparkSession
+from cagewatch.workspace import materialize
+options = {{"spark.ui.enabled": "false", "{CHECKPOINT_SETTING}": "{tmp_path}"}}
+spark = SparkSession.builder.master("local[1]").config(map=options).getOrCreate()
+held = materialize(spark.range(3))
+"""
+    # Capturing the output also waits for the JVM, which shares it and cleans up last.
+    command = [sys.executable, "-c", application]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert list(tmp_path.iterdir()) and not list(tmp_path.rglob("rdd-*"))

@@ -119,11 +119,18 @@ def test_lookup_tables_can_come_from_a_catalog_schema(spark, tmp_path):
     assert rows_of(names) == Counter([(7, "Ada")])
 
 
-@pytest.mark.parametrize("ranges", [0, 3, 100])
-def test_a_covering_filter_keeps_every_day_of_its_ranges(spark, ranges):
+@pytest.mark.parametrize("ranges", [0, 3, 64, 65, 130])
+def test_a_covering_filter_keeps_exactly_the_days_of_its_ranges(spark, ranges):
     wanted = [day(3 * n) for n in range(ranges)]
     times = inline_table(spark, [{"time": noon(n)} for n in range(-1, 400)], "time timestamp_ntz")
     kept = times.where(covering_filter([DateRange(each, each) for each in wanted], "time"))
-    kept_days = {row.time.date() for row in kept.collect()}
-    assert kept_days >= set(wanted)
-    assert all(min(wanted) <= each <= max(wanted) for each in kept_days)
+    assert {row.time.date() for row in kept.collect()} == set(wanted)
+
+
+def test_the_feed_is_exact_for_more_windows_than_a_scan_is_given(spark, tmp_path, capsys):
+    versions = [version(n, load_date=day(n)) for n in range(140)]
+    feed = Feed.of(Tables(spark, write_tables(tmp_path, devtrans=versions)))
+    loaded = feed.read(*[DateRange(day(n), day(n)) for n in range(0, 130, 2)])
+    assert sorted(row.transid for row in loaded.collect()) == list(range(0, 130, 2))
+    loaded.explain("formatted")
+    assert f"GreaterThanOrEqual(load_date,{day(128)})" in capsys.readouterr().out

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -12,10 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from cagewatch.functions.dates import DateRange
 from cagewatch.portable_sql import sql_for
+from cagewatch.rule.settings import RuleSettings
 from cagewatch.rule.windows import AMOUNT
 from cagewatch.sinks.change_table import SIGN, ChangeTable
 from cagewatch.sinks.parquet import ParquetTable
-from cagewatch.sources.feed import Feed
+from cagewatch.sources.feed import BATCH_BYTES_SETTING, Feed
 from cagewatch.sources.metrics import MetricCatalog
 from cagewatch.sources.specs import TRANSACTIONS
 from cagewatch.sources.tables import Tables, inline_table
@@ -29,7 +31,7 @@ from cagewatch.streaming.transactions import (
     stream_transaction_upsert,
 )
 from cagewatch.streaming.visits import PatronVisits
-from tests.builders import day, noon, version, write_tables
+from tests.builders import configured, day, noon, version, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -92,8 +94,10 @@ def test_cases_are_filed_once_from_day_folders_across_a_crash(spark, messy_dir,
     tables, feed = Tables(spark, messy_dir), Feed(spark, str(tmp_path / "feed"))
     open_job = partial(CaseCreation, feed, str(tmp_path), tables)
     feed.deliver(Feed.of(tables).read(DateRange(date.min, day(10))))
+    feed.mark_complete(day(10))
     _crash(open_job(), ParquetTable, "append", after_calls=3)
     feed.deliver(Feed.of(tables).read(DateRange(day(9), date.max)))
+    feed.mark_complete(date.max)
     open_job().catch_up()
     assert assert_matches_sql(open_job().result(), sql_for("stream_case_creation"), messy_dir) > 0
 
@@ -132,3 +136,57 @@ def test_a_feed_in_day_folders_is_replayed_too(spark, tmp_path):
     versions = inline_table(spark, [version(n, 1, n) for n in (0, 9, 20)], TRANSACTIONS.schema)
     Feed.of(Tables(spark, str(tmp_path))).deliver(versions)
     assert rows_of(stream_transaction_upsert(spark, str(tmp_path))) == rows_of(versions)
+
+
+def test_a_day_that_arrives_in_two_files_gives_one_case_once_it_is_complete(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path / "feed"))
+    job = CaseCreation(feed, str(tmp_path), Tables(spark, write_tables(tmp_path / "tables")))
+    for transid, src_property in enumerate(["NORTH", "SOUTH"]):
+        delivered = [version(transid, amount="700", src_property=src_property)]
+        feed.deliver(inline_table(spark, delivered, TRANSACTIONS.schema))
+        feed.mark_complete(day(0))
+        job.catch_up()
+    assert job.store.is_empty()
+    feed.mark_complete(day(-1))
+    job.catch_up()
+    assert [row[AMOUNT] for row in job.store.cases.read().collect()] == [1400]
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_none_of_it_is_dropped(spark, tmp_path):
+    feed = Feed(spark, str(tmp_path / "feed"))
+    versions = inline_table(spark, [version(n, 1, n) for n in range(3)], TRANSACTIONS.schema)
+    feed.deliver(versions)
+    job = TransactionUpsert(feed, str(tmp_path))
+    with configured(spark, {BATCH_BYTES_SETTING: "1"}):
+        job.catch_up()
+    assert job.transactions.batches() == [0, 1, 2]
+    assert rows_of(job.result()) == rows_of(versions)
+
+
+def test_warnings_follow_valid_settings_even_without_new_files(spark, tmp_path, caplog):
+    catalog = MetricCatalog.load(Tables(spark, write_tables(tmp_path / "tables")))
+    feed, stored = Feed(spark, str(tmp_path / "feed")), [None]
+    delivered = [version(1, 1, amount="700"), version(2, 2, amount="30")]
+    feed.deliver(inline_table(spark, delivered, TRANSACTIONS.schema))
+    job = SlidingAlerts(feed, str(tmp_path), catalog, lambda: stored[-1])
+    stricter = RuleSettings(rolling_days=1, min_amount=Decimal("29.50"), amount_2=Decimal(30))
+
+    warned = []
+    for settings in None, RuleSettings(), stricter, None:
+        stored.append(settings)
+        job.catch_up()
+        warned.append(Counter(row.ptnid for row in job.result().collect()))
+    assert warned == [{}, {1: 7}, {1: 2, 2: 2}, {1: 2, 2: 2}]
+    assert "Refused the stored settings" in caplog.text
+    published = job.output.changes(job.output.last_batch()).groupBy("ptnid").sum(SIGN)
+    assert dict(published.collect()) == {1: -5, 2: 2}
+
+
+def test_live_totals_are_recounted_under_a_new_minimum(spark, tmp_path):
+    feed = [version(1, amount="700"), version(2, amount="30")]
+    tables = Tables(spark, write_tables(tmp_path / "tables", devtrans=feed))
+    for minimum, qualified in (50, 700), (30, 730):
+        settings = RuleSettings(min_amount=Decimal(minimum))
+        job = MetricTotals(Feed.of(tables), str(tmp_path), MetricCatalog.load(tables), settings)
+        job.catch_up()
+        assert job.result().select("amount", "qualified_amount").collect() == [(730, qualified)]
