@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cagewatch.functions.dates import DateRange
+from cagewatch.functions.dates import ALL_DAYS, DateRange, add_days, date_literal, days_among
 from cagewatch.plans.alerts import alert_episodes
-from cagewatch.plans.defaults import DEFAULT_LOOKBACK, DEFAULT_PAST_RUN, DEFAULT_RUN
+from cagewatch.plans.defaults import DEFAULT_PAST_RUN, DEFAULT_RUN
 from cagewatch.rule.alerts import CASE_HASH, chosen_windows, counted_rows
 from cagewatch.rule.comparison import compare_windows
-from cagewatch.rule.evaluation import RuleInputs
+from cagewatch.rule.evaluation import RuleInputs, may_count
 from cagewatch.rule.runs import Run, RunSet
 from cagewatch.rule.windows import END, qualifying
+from cagewatch.sinks.transactions import same_transactions
 from cagewatch.sources.metrics import METRIC_COLUMNS, metric_rows
 from cagewatch.sources.specs import TRANSACTIONS
-from cagewatch.sources.tables import Tables
+from cagewatch.sources.tables import Tables, inline_table
+from cagewatch.sources.versions import current_versions
+from cagewatch.workspace import materialize
+
+# What a case records of a transaction besides its key.
+_FILED_COLUMNS = tuple(name for name in METRIC_COLUMNS if name not in TRANSACTIONS.key)
 
 
 def late_data_impact(spark: SparkSession, data_dir: str, run: Run = DEFAULT_PAST_RUN) -> DataFrame:
     """A past run against hindsight: the alerts that later files would add, withdraw or change."""
-    tables, runs = Tables(spark, data_dir), RunSet([run])
-    as_run = RuleInputs.load(tables).windows(runs).withColumn("side", F.lit("run"))
-    from_all_files = counted_rows(runs.share(metric_rows(tables)), runs)
+    inputs, runs = RuleInputs.load(Tables(spark, data_dir)), RunSet([run])
+    as_run = inputs.windows(runs).withColumn("side", F.lit("run"))
+    candidates = inputs.feed.read(ALL_DAYS).where(may_count(runs))
+    from_all_files = counted_rows(runs.share(_as_they_stand(candidates, inputs)), runs)
     in_hindsight = chosen_windows(from_all_files, runs).withColumn("side", F.lit("hindsight"))
     return compare_windows(
         as_run.unionByName(in_hindsight), "impact", {"run": "withdrawn", "hindsight": "missed"}
@@ -49,50 +56,69 @@ def unreviewed_redemptions(
 
 
 def alert_detection_delay(
-    spark: SparkSession,
-    data_dir: str,
-    process_dates: DateRange = DEFAULT_LOOKBACK,
-    like: Run = DEFAULT_RUN,
+    spark: SparkSession, data_dir: str, like: Run = DEFAULT_RUN, as_of: date | None = None
 ) -> DataFrame:
-    """Each alert episode known today, and the first process date that raised a window inside it.
+    """Each alert episode known today, and the first daily run that raised a window inside it.
 
-    ``delay_days`` counts from the day after the episode's first alert. Both are null for an episode
-    that no run of the process dates raised.
+    Every run that had files is replayed, through ``as_of`` or else the newest file day. An episode
+    is due on the day after its first alert, from which ``delay_days`` counts. Its ``status`` is
+    raised, not_due, or missed if it was due and no run has raised it.
     """
     inputs = RuleInputs.load(Tables(spark, data_dir))
-    raised = [
-        inputs.windows(runs).select(
-            F.col("ptnid").alias("patron"),
-            END,
-            runs.column(lambda run: run.process_date).alias("process_date"),
-        )
-        for runs in RunSet.passes(replace(like, process_date=day) for day in process_dates)
-    ]
+    file_days = days_among(inputs.feed.read(ALL_DAYS), "load_date")
+    as_of = as_of or max(file_days, default=date.min)
+    reach = like.settings.raw_load_days + like.buffer_days - 1
+    loaded_by = (DateRange(day, min(add_days(day, reach), as_of)) for day in file_days)
+    every_run = (replace(like, process_date=day) for day in sorted(set().union(*loaded_by)))
+
+    raised = inline_table(spark, [], f"patron bigint, {END} date, process_date date")
+    for runs in RunSet.passes(every_run):
+        process_date = runs.column(lambda run: run.process_date)
+        raised = raised.union(inputs.windows(runs).select("ptnid", END, process_date))
     is_inside = F.expr(f"ptnid = patron AND {END} BETWEEN episode_start AND episode_end")
     due = F.date_add("episode_start", like.settings.rolling_days + 1)
+    status = (
+        F.when(F.isnotnull("first_raised"), "raised")
+        .when(due > date_literal(as_of), "not_due")
+        .otherwise("missed")
+    )
     return (
         alert_episodes(spark, data_dir, like.settings)
-        .join(reduce(DataFrame.unionByName, raised), is_inside, "left")
+        .join(raised, is_inside, "left")
         .groupBy("ptnid", "episode_start", "episode_end", "amount")
         .agg(F.min("process_date").alias("first_raised"))
-        .withColumn("delay_days", F.datediff("first_raised", due))
+        .withColumns({"delay_days": F.datediff("first_raised", due), "status": status})
     )
 
 
 def corrected_case_transactions(
     spark: SparkSession, data_dir: str, run: Run = DEFAULT_PAST_RUN
 ) -> DataFrame:
-    """The transactions of a past run's alerts that have changed since, as filed and as they stand.
+    """The transactions of a past run's cases that have changed since, as filed and as they stand.
 
-    Filed cases are never rewritten, so investigators need this list beside them. The current
-    columns are null if the transaction is no redemption any more.
+    Filed cases are never rewritten, so investigators need this list beside them. A transaction
+    that is no redemption any more ``is_voided`` and has no current values. For the others,
+    ``changed_columns`` names what was corrected.
     """
-    tables = Tables(spark, data_dir)
-    key, facts = list(TRANSACTIONS.key), ("ptnid", "transdt", "qualifieddebitamt")
-    filed = RuleInputs.load(tables).alerts(RunSet([run])).transactions()
-    current = metric_rows(tables).where("NOT is_repeat").select(*key, F.struct(*facts).alias("now"))
+    inputs, key = RuleInputs.load(Tables(spark, data_dir)), list(TRANSACTIONS.key)
+    filed = materialize(inputs.alerts(RunSet([run])).transactions().dropna(subset=CASE_HASH))
+    current = _as_they_stand(filed, inputs).where("NOT is_repeat")
+    changes = [f"if(now IS NULL OR now.{c} <=> {c}, NULL, '{c}')" for c in _FILED_COLUMNS]
     return (
-        filed.join(current, key, "left")
-        .where(~F.col("now").eqNullSafe(F.struct(*facts)))
-        .selectExpr(CASE_HASH, *key, *facts, *[f"now.{name} AS current_{name}" for name in facts])
+        filed.join(current.select(*key, F.struct(*_FILED_COLUMNS).alias("now")), key, "left")
+        .selectExpr(
+            CASE_HASH,
+            *key,
+            "now IS NULL AS is_voided",
+            f"array_compact(array({', '.join(changes)})) AS changed_columns",
+            *_FILED_COLUMNS,
+            *[f"now.{name} AS current_{name}" for name in _FILED_COLUMNS],
+        )
+        .where("is_voided OR size(changed_columns) > 0")
     )
+
+
+def _as_they_stand(transactions: DataFrame, inputs: RuleInputs) -> DataFrame:
+    """The current metric rows of these transactions and a few more; no others are even ranked."""
+    versions = same_transactions(transactions)(inputs.feed.read(ALL_DAYS))
+    return inputs.catalog.rows(current_versions(versions, TRANSACTIONS))
