@@ -2,48 +2,58 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import fields, replace
 from datetime import date
 from functools import partial
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cagewatch.functions.dates import DateRange
+from cagewatch.functions.dates import DateRange, add_days
 from cagewatch.jobs.backfill import backfill
 from cagewatch.jobs.daily import DONE, NO_SETTINGS, InvalidArguments, RunArguments, run_daily
+from cagewatch.jobs.extracts import REFUSED, load_extracts
 from cagewatch.jobs.ingest import LineLoader
+from cagewatch.jobs.migration import migrate_archive
+from cagewatch.jobs.promotion import promote_settings
 from cagewatch.jobs.queue import RUN_LOG, work_off_queue
+from cagewatch.jobs.retention import purge_expired
 from cagewatch.jobs.window_refresh import WindowTable
+from cagewatch.plans.defaults import DEFAULT_ARGUMENTS
 from cagewatch.rule.cases import CASES
 from cagewatch.rule.evaluation import RuleInputs
 from cagewatch.rule.runs import RUN, Run
-from cagewatch.rule.settings import DAILY_RULE_ID, STANDARD_SETTINGS, RuleSettings
+from cagewatch.rule.settings import DAILY_RULE_ID, RuleSettings, SettingsSource
 from cagewatch.session import build_session
 from cagewatch.sinks.case_store import CaseStore
 from cagewatch.sinks.database import Database
 from cagewatch.sinks.parquet import ParquetTable
+from cagewatch.sources import specs
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.landing import LandingZone
 from cagewatch.sources.metrics import MetricCatalog
 from cagewatch.sources.parameters import load_settings
 from cagewatch.sources.requests import ENVIRONMENTS, PRODUCTION_SCHEMA, SCHEMAS, TEST_MODES
-from cagewatch.sources.specs import LANDING, RUN_REQUESTS, STORED_CASE_DETAILS, STORED_CASES
-from cagewatch.sources.tables import Tables
+from cagewatch.sources.tables import HOME_SETTING, IN_CATALOG, Tables
+from cagewatch.sources.typed_files import MissingColumns
 from cagewatch.streaming.base import FeedStream
 from cagewatch.streaming.cases import CaseCreation
 from cagewatch.streaming.handovers import TicketHandovers
 from cagewatch.streaming.totals import MetricTotals, SlidingAlerts
 from cagewatch.streaming.transactions import TransactionUpsert, VersionIngest
 from cagewatch.streaming.visits import PatronVisits
+from cagewatch.workspace import released_afterwards
 
 logger = logging.getLogger(__name__)
 
 EXIT_NO_SETTINGS = 1
 EXIT_BAD_ARGUMENTS = 2
+EXIT_REFUSED_FILES = 3
 
 _STREAMS = ("versions", "transactions", "totals", "warnings", "cases", "visits", "handovers")
 
@@ -57,9 +67,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cagewatch").setLevel(logging.INFO)
-    tables = Tables(build_session(), options.tables, options.lookup_schema)
+    spark = build_session()
     try:
-        options.job(tables, options)
+        with _table_homes(spark, options), released_afterwards(spark):
+            options.job(Tables(spark, options.tables), options)
+    except MissingColumns as error:
+        logger.error("Refused: %s", error)
+        return EXIT_REFUSED_FILES
     except InvalidArguments as error:
         logger.error("Refused: %s", error)
         return EXIT_BAD_ARGUMENTS
@@ -72,45 +86,87 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _daily(tables: Tables, options: Namespace) -> None:
     """Apply the rule for one process date and file its new cases."""
     arguments = RunArguments(**{f.name: getattr(options, f.name) for f in fields(RunArguments)})
-    report = run_daily(arguments, tables, partial(_open_store, tables, options), options.dry_run)
+    open_store = partial(_open_store, tables, options.store)
+    report = run_daily(arguments, tables, open_store, options.dry_run, options.output)
     if report.status == NO_SETTINGS:
         raise _NoSettings
     if report.status == DONE:
         if arguments.run_test_mode != "no":
             report.alerts.transactions().drop(RUN).show(truncate=False)
         CASES.conform(report.new_cases).show(truncate=False)
+        if not options.output:
+            logger.info("Only the first rows are shown; --output exports them all.")
 
 
 def _backfill(tables: Tables, options: Namespace) -> None:
     """File, as lookback, the cases of a range of past process dates."""
     dates = DateRange(options.first, options.last)
     like = Run(dates.start, _settings(tables, options), options.ruleid, options.jobrunid)
-    backfill(dates, like, RuleInputs.load(tables), _open_store(tables, options, options.env_schema))
+    store = _open_store(tables, options.store, options.env_schema)
+    backfill(dates, like, RuleInputs.load(tables), store)
 
 
 def _queue(tables: Tables, options: Namespace) -> None:
     """Run and log the requests that are not in the run log yet."""
     log = ParquetTable(tables.spark, options.output, RUN_LOG)
-    work_off_queue(tables.read(RUN_REQUESTS), tables, partial(_open_store, tables, options), log)
+    open_store = partial(_open_store, tables, options.store)
+    work_off_queue(tables.read(specs.RUN_REQUESTS), tables, open_store, log)
 
 
 def _import_cases(tables: Tables, options: Namespace) -> None:
-    """Start a new case store with the cases filed so far."""
-    store = _open_store(tables, options, options.env_schema)
+    """Start a new case store with the archived cases, every row as it is."""
+    store = _open_store(tables, options.store, options.env_schema)
     if not store.is_empty():
         raise InvalidArguments(f"the store of {options.env_schema} is not empty")
-    store.import_history(tables.read(STORED_CASES), tables.read(STORED_CASE_DETAILS))
+    store.import_history(tables.read(specs.STORED_CASES), tables.read(specs.STORED_CASE_DETAILS))
+
+
+def _migrate_cases(tables: Tables, options: Namespace) -> None:
+    """Move the archived cases into a case store, one per hash and each transaction once."""
+    store = _open_store(tables, options.store, options.env_schema)
+    migrate_archive(tables.read(specs.STORED_CASES), tables.read(specs.STORED_CASE_DETAILS), store)
+
+
+def _purge(tables: Tables, options: Namespace) -> None:
+    """Write a successor of the case store without its expired cases."""
+    if options.successor == options.store:
+        raise InvalidArguments("the successor must be another store")
+    store = _open_store(tables, options.store, options.env_schema)
+    successor = _open_store(tables, options.successor, options.env_schema)
+    actions = purge_expired(store, successor, tables.read(specs.PATRON_REVIEWS), options.cutoff)
+    actions.groupBy("action").count().show()
+    logger.warning("The expired cases are gone only once you have removed the old store.")
+
+
+def _promote_settings(tables: Tables, options: Namespace) -> None:
+    """Make one schema's settings of a rule those of another."""
+    if not promote_settings(tables, options.env_schema, options.target_schema, options.ruleid):
+        raise _NoSettings
+
+
+def _load_extracts(tables: Tables, options: Namespace) -> None:
+    """Check typed extracts against the declared columns and add them to the feed."""
+    report = load_extracts(options.extracts, Feed.of(tables))
+    report.groupBy("status", "missing_columns", "cast_columns").count().show(truncate=False)
+    if refused := report.where(F.col("status") == REFUSED).count():
+        raise MissingColumns(f"{refused} extracts lack declared columns")
+
+
+def _mark_complete(tables: Tables, options: Namespace) -> None:
+    """Declare that the feed has all files through a day, so that the case stream runs it."""
+    Feed.of(tables).mark_complete(options.through)
 
 
 def _ingest(tables: Tables, options: Namespace) -> None:
     """Check landed extract lines and store them as typed rows or in quarantine."""
-    zone = LandingZone(tables.spark, tables.location(LANDING))
+    zone = LandingZone(tables.spark, tables.location(specs.LANDING))
     LineLoader(tables.spark, options.output).load(zone, DateRange(options.first, options.last))
 
 
 def _refresh_windows(tables: Tables, options: Namespace) -> None:
     """Apply some file days to the stored rolling totals."""
-    table = WindowTable(tables.spark, options.output, MetricCatalog.load(tables), STANDARD_SETTINGS)
+    settings = _stored_settings(tables, options)
+    table = WindowTable(tables.spark, options.output, MetricCatalog.load(tables), settings)
     refreshes = table.apply(Feed.of(tables).read(DateRange(options.first, options.last)))
     table.changed_windows(refreshes).groupBy("change_type").count().show()
 
@@ -126,32 +182,63 @@ def _stream(tables: Tables, options: Namespace) -> None:
 
 def _report(tables: Tables, options: Namespace) -> None:
     """Run a named query, and show its first rows or write all of them."""
-    result = options.query(tables.spark, tables.folder)
+    result = options.query(tables.spark, tables.folder, **_query_arguments(tables, options))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=False)
 
 
+def _query_arguments(tables: Tables, options: Namespace) -> dict[str, object]:
+    """The date, stored settings and store, in each form that the query has a parameter for."""
+    wanted, day = inspect.signature(options.query).parameters.keys(), options.process_date
+    offered = {
+        **dict.fromkeys(["process_date", "as_of", "scored_from"], day),
+        "process_dates": DateRange(options.first or day, day),
+        "stored_through": add_days(day, -1),
+        "env_schema": options.env_schema,
+        "arguments": replace(
+            DEFAULT_ARGUMENTS,
+            env_schema=options.env_schema,
+            process_date=str(day),
+            ruleid=options.ruleid,
+        ),
+    }
+    if wanted & {"settings", "rolling_days", "run", "like"}:
+        settings = _settings(tables, options)
+        run = Run(day, settings, options.ruleid)
+        offered.update(settings=settings, rolling_days=settings.rolling_days, run=run, like=run)
+    if options.store:
+        if "store" not in wanted:
+            raise InvalidArguments(f"{options.query.__name__} reads no case store")
+        offered["store"] = _open_store(tables, options.store, options.env_schema)
+    return {name: offered[name] for name in wanted & offered.keys()}
+
+
 def _open_stream(tables: Tables, options: Namespace) -> FeedStream:
-    feed, folder = Feed.of(tables), options.output
+    feed, folder, settings = Feed.of(tables), options.output, _stored_settings(tables, options)
     match options.name:
         case "versions":
             return VersionIngest(feed, folder)
         case "transactions":
             return TransactionUpsert(feed, folder)
         case "totals":
-            return MetricTotals(feed, folder, MetricCatalog.load(tables))
+            return MetricTotals(feed, folder, MetricCatalog.load(tables), settings)
         case "warnings":
-            return SlidingAlerts(feed, folder, MetricCatalog.load(tables))
+            return SlidingAlerts(feed, folder, MetricCatalog.load(tables), settings)
         case "cases":
-            return CaseCreation(feed, folder, tables, _settings(tables, options))
+            store = options.store and _open_store(tables, options.store, options.env_schema)
+            return CaseCreation(feed, folder, tables, settings, store)
         case "visits":
             return PatronVisits(feed, folder)
         case _:
             return TicketHandovers(feed, folder, MetricCatalog.load(tables))
 
 
+def _stored_settings(tables: Tables, options: Namespace) -> SettingsSource:
+    return partial(load_settings, tables, options.env_schema, options.ruleid)
+
+
 def _settings(tables: Tables, options: Namespace) -> RuleSettings:
     settings = load_settings(tables, options.env_schema, options.ruleid)
     if settings is None:
@@ -159,10 +246,26 @@ def _settings(tables: Tables, options: Namespace) -> RuleSettings:
     return settings
 
 
-def _open_store(tables: Tables, options: Namespace, env_schema: str) -> CaseStore:
-    if options.store.startswith("jdbc:"):
-        return CaseStore(Database(tables.spark, options.store, env_schema).table)
-    return CaseStore.in_folder(tables.spark, f"{options.store}/{env_schema}")
+def _open_store(tables: Tables, location: str, env_schema: str) -> CaseStore:
+    if location.startswith("jdbc:"):
+        return CaseStore(Database(tables.spark, location, env_schema).table)
+    return CaseStore.in_folder(tables.spark, f"{location}/{env_schema}")
+
+
+@contextmanager
+def _table_homes(spark: SparkSession, options: Namespace) -> Iterator[None]:
+    """Tell the session, and so every query, where the options put each group of tables."""
+    homes = {specs.FEED_GROUP: options.feed}
+    for group in specs.LOOKUP_GROUPS:
+        in_catalog = options.lookup_schema and IN_CATALOG + options.lookup_schema
+        homes[group] = getattr(options, group) or in_catalog
+    with ExitStack() as undo:
+        for group, home in homes.items():
+            if home:
+                setting = HOME_SETTING + group
+                undo.callback(spark.conf.set, setting, spark.conf.get(setting, ""))
+                spark.conf.set(setting, home)
+        yield
 
 
 def _named_query(name: str) -> Callable[..., DataFrame]:
@@ -180,12 +283,15 @@ def _parser() -> ArgumentParser:
     def command(name: str, job: Callable, *groups: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=groups)
         sub.add_argument("--tables", required=True, help="folder of the source tables")
-        sub.set_defaults(job=job, lookup_schema=None)
+        sub.add_argument("--feed", help="other folder that holds the feed")
+        for group in specs.LOOKUP_GROUPS:
+            sub.add_argument(f"--{group}", help=f"folder or {IN_CATALOG}SCHEMA of the {group}")
+        sub.add_argument("--lookup-schema", help="catalog schema of all three")
+        sub.set_defaults(job=job, ruleid=DAILY_RULE_ID)
         return sub
 
     store = ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder or JDBC URL of the case stores")
-    store.add_argument("--lookup-schema", help="catalog schema to read the lookup tables from")
     schema = ArgumentParser(add_help=False)
     schema.add_argument("--schema", dest="env_schema", default=PRODUCTION_SCHEMA, choices=SCHEMAS)
     output = ArgumentParser(add_help=False)
@@ -202,6 +308,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--test-mode", dest="run_test_mode", default="no", help=", ".join(TEST_MODES))
     sub.add_argument("--lookback", dest="islookback", default="no", help="yes or no")
     sub.add_argument("--dry-run", action="store_true", help="show the new cases without filing")
+    sub.add_argument("--output", help="new folder for all cases and transactions of the run")
 
     sub = command("backfill", _backfill, store, schema, days)
     sub.add_argument("--job-run", dest="jobrunid", required=True, type=int)
@@ -209,15 +316,35 @@ def _parser() -> ArgumentParser:
 
     command("queue", _queue, store, output)
     command("import-cases", _import_cases, store, schema)
+    command("migrate-cases", _migrate_cases, store, schema)
     command("ingest", _ingest, days, output)
-    command("refresh-windows", _refresh_windows, days, output)
+    command("refresh-windows", _refresh_windows, schema, days, output)
 
-    sub = command("stream", _stream, output)
-    sub.set_defaults(env_schema=PRODUCTION_SCHEMA, ruleid=DAILY_RULE_ID)
+    sub = command("purge", _purge, store, schema)
+    sub.add_argument("--cutoff", required=True, type=date.fromisoformat, help="first day to keep")
+    sub.add_argument("--successor", required=True, help="folder or JDBC URL of the new stores")
+
+    sub = command("promote-settings", _promote_settings)
+    sub.add_argument("--from", dest="env_schema", required=True, choices=SCHEMAS)
+    sub.add_argument("--to", dest="target_schema", required=True, choices=SCHEMAS)
+    sub.add_argument("--rule", dest="ruleid", default=DAILY_RULE_ID)
+
+    sub = command("load-extracts", _load_extracts)
+    sub.add_argument("--extracts", required=True, help="folder of the extracts' Parquet files")
+
+    sub = command("mark-complete", _mark_complete)
+    sub.add_argument("--through", required=True, type=date.fromisoformat, help="last whole day")
+
+    sub = command("stream", _stream, schema, output)
     sub.add_argument("name", choices=_STREAMS)
     sub.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    sub.add_argument("--store", help="for cases: the case stores to share with the daily job")
 
-    sub = command("report", _report)
+    sub = command("report", _report, schema)
     sub.add_argument("query", type=_named_query, help="such as alerts.alert_episodes")
+    sub.add_argument("--process-date", type=date.fromisoformat, default=date.today())
+    sub.add_argument("--first", type=date.fromisoformat, help="first date of a report on several")
+    sub.add_argument("--rule", dest="ruleid", default=DAILY_RULE_ID)
+    sub.add_argument("--store", help="case stores to report on instead of the archive")
     sub.add_argument("--output", help="new folder for the result")
     return parser
