@@ -10,13 +10,13 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that divide a page into regions, and the other elements that end a block of text.
-_REGIONS = frozenset("article aside center div footer form header main nav section table".split())
+_REGIONS = frozenset("article aside center div footer form header main nav section".split())
 _BLOCKS = (
     _REGIONS
     | HEADINGS
     | frozenset(
         "address blockquote caption dd details dialog dl dt fieldset figcaption figure hgroup hr "
-        "li menu ol p pre summary tbody td tfoot th thead tr ul".split()
+        "li menu ol p pre summary table tbody td tfoot th thead tr ul".split()
     )
 )
 # Elements without an end tag, and those whose tags say nothing about the text inside.
@@ -44,9 +44,10 @@ _NEVER_CONTENT_ROLES = frozenset(
 )
 # Words that mark page furniture when a class or id begins or ends with them.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies discussion footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _STATE_WORDS = frozenset("category has no tag with without".split())
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -162,7 +163,9 @@ class _PageReader(HTMLParser):
         is_furniture = outer.is_furniture or tag == "form" or any(map(_names_furniture, names))
         path, block_depth = outer.path, outer.block_depth
         if tag in _BLOCKS:
-            starts_region = tag == "article" or (tag in _REGIONS and not in_article)
+            # Table cells with a name are those that lay a page out.
+            is_region = tag in _REGIONS or (tag == "td" and bool(names))
+            starts_region = tag == "article" or (is_region and not in_article)
             label = re.sub(r"\d+", "", " ".join(names)) if names else ""
             path = self.paths.setdefault(TagPath(path, tag, label, starts_region), len(self.paths))
             block_depth = len(self._open)

@@ -28,6 +28,14 @@ def test_ratios_alone_find_the_article_in_a_page_without_hints():
     assert "Sign up today." in content_blocks(page, threshold=0)
 
 
+def test_layout_cells_are_regions_but_a_table_of_data_is_content():
+    page = (
+        f"<table><tr><td class=a>Open daily.<td class=b>{PARAGRAPHS}"
+        "<table><tr><td>1<td>2</table><td class=c>Buy now!</table>"
+    )
+    assert content_blocks(page) == [*STORY, "1", "2"]
+
+
 def test_smoothing_keeps_the_small_parts_of_an_article():
     page = (
         "<article><header><h1><a href='/'>Title</a></h1><span>12 shares</span></header>"
