@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.functions.names import quoted, unused_name
 
@@ -21,7 +21,7 @@ DEFAULT_FILTER_WORDS = 2**21
 def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``on`` columns may be among those of ``keys``. Nulls match nulls."""
     flag = unused_name(rows, "possible")
-    return flag_possible_matches(rows, keys, on, flag).where(F.col(flag)).drop(flag)
+    return flag_possible_matches(rows, keys, on, flag).where(flag).drop(flag)
 
 
 def flag_possible_matches(
@@ -32,16 +32,19 @@ def flag_possible_matches(
     word, bits = unused_name(rows, "filter_word"), unused_name(rows, "filter_bits")
     own_word, own_bits = _place_in_filter(on, size)
     # Equal values of different types have different hashes.
-    typed = keys.select(*[F.col(c).try_cast(rows.schema[c].dataType).alias(c) for c in on])
-    words = typed.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    types = dict(rows.dtypes)
+    typed = keys.selectExpr(*[f"try_cast({quoted(c)} AS {types[c]}) AS {quoted(c)}" for c in on])
+    words = typed.groupBy(F.expr(f"{own_word} AS {word}"))
+    words = F.broadcast(words.agg(F.expr(f"bit_or({own_bits}) AS {bits}")))
     return (
-        rows.join(F.broadcast(words), own_word == F.col(word), "left")
-        .withColumn(flag, F.coalesce(bits, F.lit(0)).bitwiseAND(own_bits) == own_bits)
+        rows.join(words, F.expr(f"{own_word} = {word}"), "left")
+        .withColumn(flag, F.expr(f"(({own_bits}) & ~coalesce({bits}, 0)) = 0"))
         .drop(word, bits)
     )
 
 
-def _place_in_filter(on: Sequence[str], size: int) -> tuple[Column, Column]:
+def _place_in_filter(on: Sequence[str], size: int) -> tuple[str, str]:
+    """SQL for the word of a row's key, and for its bits in that word."""
     key = f"xxhash64({', '.join(map(quoted, on))})"
     bits = (f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (40, 46, 52, 58))
-    return F.expr(f"pmod({key}, {size})"), F.expr(" | ".join(bits))
+    return f"pmod({key}, {size})", " | ".join(bits)

@@ -102,10 +102,12 @@ class RunSet:
     def column(self, value_of: Callable[[Run], Hashable]) -> Column:
         """A property of each row's `RUN`; a plain constant if all runs agree on it."""
         values = [value_of(run) for run in self]
-        literal = date_literal if isinstance(values[0], date) else F.lit
         if len(set(values)) == 1:
-            return literal(values[0])
-        return F.get(F.array(*map(literal, values)), RUN)
+            return date_literal(values[0]) if isinstance(values[0], date) else F.lit(values[0])
+        if isinstance(values[0], date):
+            dates = ", ".join(f"DATE '{day}'" for day in values)
+            return F.expr(f"get(array({dates}), {RUN})")
+        return F.get(F.lit(values), RUN)
 
     def share(self, rows: DataFrame) -> DataFrame:
         """Mark ``rows`` as applying to all the runs."""

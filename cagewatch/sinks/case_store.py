@@ -162,14 +162,12 @@ class CaseStore:
             "attribute_rows": self.attributes,
             "creation_rows": self.creations,
         }
-        rows = self.details.read(days).select(
-            by, F.lit("detail_rows").alias("counter"), "qualifieddebitamt"
-        )
+        details = self.details.read(days)
+        rows = details.selectExpr(by, "'detail_rows' AS counter", "qualifieddebitamt")
         for counter, table in tables.items():
-            owners = table.read(days).select(by, F.lit(counter).alias("counter"))
-            rows = rows.unionByName(owners, allowMissingColumns=True)
+            rows = rows.union(table.read(days).selectExpr(by, f"'{counter}'", "NULL"))
         counters = (*tables, "detail_rows")
         return rows.groupBy(by).agg(
-            *[F.count_if(F.col("counter") == name).alias(name) for name in counters],
+            *[F.expr(f"count_if(counter = '{name}') AS {name}") for name in counters],
             money_total("qualifieddebitamt").alias("detail_amount"),
         )

@@ -65,7 +65,8 @@ class ParquetTable:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that pass a filter of the keys as they are scanned."""
-        return possible_matches(self.read(), keys, [self.spec.searched_by])
+        rows = self.read()
+        return rows if rows.isLocal() else possible_matches(rows, keys, [self.spec.searched_by])
 
     def highest(self, column: str) -> DataFrame:
         """The column, which is all that is scanned."""
@@ -93,9 +94,8 @@ def append_missing(table: AppendTable, rows: DataFrame, days: DateRange = ALL_DA
 
     Only the stored rows of ``days`` are searched, and only likely matches are shuffled.
     """
-    key = list(table.spec.key)
-    stored = possible_matches(table.read(days).select(*key), rows, key)
-    table.append(rows.join(stored, key, "left_anti"))
+    key, stored = list(table.spec.key), table.read(days)
+    table.append(rows.join(possible_matches(stored.selectExpr(*key), rows, key), key, "left_anti"))
 
 
 def append_remainder(table: AppendTable, rows: DataFrame) -> None:
