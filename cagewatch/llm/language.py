@@ -158,13 +158,22 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _training_sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """Passages from random places of random documents, sorted by ``lang``."""
-    draw = F.xxhash64(F.lit(training.seed), "doc_id", "text")
+    """Passages from random places of random documents, sorted by ``lang``.
+
+    Each language is thinned at the scan to about twice the documents that it may have, so however
+    common it is, its task ranks no more than those.
+    """
+    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
+    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(training.max_documents)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "doc_id", "text"), 1)
     places = F.greatest(F.length("text") - training.passage_chars, F.lit(0)) + 1
-    passage = F.substring("text", (F.pmod(draw, places) + 1).cast("int"), training.passage_chars)
-    passages = labelled.select(
-        F.col("lang").cast("string"), whole_text(passage).alias("passage"), draw.alias("draw")
-    ).where(F.col("lang").isNotNull() & F.col("passage").rlike(_LETTER))
+    passage = F.substring("text", (draw % places + 1).cast("int"), training.passage_chars)
+    passages = (
+        labelled.join(F.broadcast(sizes), "lang")
+        .where(draw / 2.0**63 * F.col("count") <= 2 * training.documents_per_language + 20)
+        .select("lang", whole_text(passage).alias("passage"), draw.alias("draw"))
+        .where(F.col("passage").rlike(_LETTER))
+    )
     return (
         top_per_key(passages, ["lang"], ["draw"], training.documents_per_language, "place")
         .orderBy("place", "lang")
