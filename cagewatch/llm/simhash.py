@@ -22,6 +22,7 @@ from cagewatch.llm.arrays import bounded_slices, flat_lists, list_array
 from cagewatch.llm.bk_tree import build_trees, search_trees
 from cagewatch.llm.texts import document_key, map_texts
 from cagewatch.operators.components import connected_components, merge_roots
+from cagewatch.operators.key_filter import flag_possible_matches
 from cagewatch.operators.ranking import first_per_key
 from cagewatch.operators.skew import salted_join, shuffle_partitions
 from cagewatch.workspace import scratch_table
@@ -84,12 +85,21 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of the `near_duplicate_groups`.
 
     It is the row with the least ``doc_id``, null ids last. Of rows equal in id and text, any one.
+    Only the rows that may have to go are shuffled.
     """
-    key = unused_name(docs, "key")
-    groups = _with_leaders(docs, shingle_words, max_distance, layout)
-    leaders = groups.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
-    once = first_per_key(docs.withColumn(key, document_key()), [key], [key])
-    return once.join(leaders.distinct(), key, "left_semi").drop(key)
+    key, flag = unused_name(docs, "key"), unused_name(docs, "may_go")
+    contested = scratch_table(
+        _with_leaders(docs, shingle_words, max_distance, layout)
+        .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
+        .count()
+        .where("count > 1 OR NOT leads")
+    )
+    flagged = flag_possible_matches(docs, contested.select("key.doc_id"), ["doc_id"], flag)
+    # With the stored keys' very type, the ranking and the join share one shuffle.
+    own_key = document_key().cast(contested.schema["key"].dataType)
+    once = first_per_key(flagged.where(flag).withColumn(key, own_key), [key], [key])
+    winners = once.join(contested.where("NOT leads").select("key").toDF(key), key, "left_anti")
+    return flagged.where(f"NOT {flag}").union(winners.drop(key)).drop(flag)
 
 
 def hamming_links(
