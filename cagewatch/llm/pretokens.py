@@ -7,8 +7,6 @@ so any stretch of a text can be cut without reading the rest.
 
 from __future__ import annotations
 
-import functools
-
 import numpy as np
 from tokenizers import Regex, normalizers
 
@@ -20,7 +18,6 @@ _CLASSIFIED_POINTS = 0x40000
 _CONTEXT_BYTES = 24
 
 
-@functools.cache
 def character_classes() -> np.ndarray:
     """The class of each code point, by the Unicode tables that tokenizer files are run with."""
     classes = np.full(_CLASSIFIED_POINTS + 1, _OTHER, np.uint8)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
+import subprocess
+import sys
 from collections import Counter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cagewatch.llm.bpe import BpeCodec, StreamDecoder, StreamEncoder, Vocabulary, encode_and_decode
@@ -115,6 +118,14 @@ def test_stored_ids_can_be_decoded_on_their_own(spark, codec):
     assert found == [("", []), ("", []), ("Hello world", [15_496, 995])]
 
 
+def test_a_codec_works_where_the_package_is_not_installed(codec):
+    task = (
+        "import pickle, sys, pyarrow; sys.modules['cagewatch'] = None;"
+        "pickle.load(sys.stdin.buffer).encode_texts(pyarrow.array(['a text']))"
+    )
+    subprocess.run([sys.executable, "-c", task], input=cloudpickle.dumps(codec), check=True)
+
+
 def test_a_tokenizer_of_another_kind_is_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         BpeCodec(tokenizer_dir / WORD_TOKENIZER)

@@ -99,6 +99,14 @@ def test_the_model_does_not_depend_on_partitions_or_useless_rows(spark, model):
     assert all(map(np.array_equal, again.network, model.network))
 
 
+def test_a_rare_language_is_learned_beside_one_that_is_thinned(spark):
+    random = Random(4)
+    common = [(100 + n, words(random, 30, LETTERS["aa"]), "aa") for n in range(3_000)]
+    docs = documents(spark, common + _labelled()[1:2])
+    model = fit_language_model(docs, Training(documents_per_language=5, steps=60))
+    assert identify_languages(docs, model).where("lang_pred != lang").isEmpty()
+
+
 def test_odd_rows_all_get_a_prediction(odd_docs, model):
     found = identify_languages(odd_docs, model).select("doc_id", "lang_pred", "score").collect()
     assert len(found) == len(odd_rows())

@@ -114,7 +114,7 @@ def test_odd_rows_are_grouped_row_by_row(odd_docs):
 
 
 def test_exactly_one_row_of_each_group_stays(odd_docs):
-    kept = drop_near_duplicates(odd_docs)
+    kept = drop_near_duplicates(odd_docs.union(odd_docs.where("doc_id IS NULL")))
     assert kept.columns == odd_docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 5, 6, 6, None, None, -7])
 
