@@ -1,27 +1,47 @@
 """Removal of multi-line passages that repeat across a corpus, by content-defined chunks.
 
-Where a text is cut depends only on the lines next to the cut, so a passage is cut alike wherever it
-stands. Hashes alone find the documents that may share a chunk. Only these have their chunks
-shuffled and compared byte for byte.
+A hash rolls over the hashes of a text's lines and chooses two kinds of cut. Its local minima divide
+a passage into short chunks. And where its value is rarer in the corpus than the value beside it, a
+shared passage begins or ends; without a cut there, the lines at its edges would fall into chunks
+with the text around them, and short passages would be missed altogether. Both kinds depend only on
+the lines next to the cut, so a passage is cut alike wherever it stands.
+
+Hashes alone find the chunks that may repeat. Only these are shuffled and compared byte for byte.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cagewatch.functions.names import unused_name
-from cagewatch.llm.texts import document_key, map_texts, whole_text
+from cagewatch.llm.arrays import bounded_slices
+from cagewatch.llm.texts import BLOCK_BYTES, document_key, map_texts, whole_text
 from cagewatch.operators.key_filter import flag_possible_matches, possible_matches
 from cagewatch.operators.ranking import first_per_key
+from cagewatch.operators.skew import HotKeys, salted_join
 from cagewatch.workspace import scratch_table
 
 _BASE, _MODULUS = 0x100000001B3, 2**61 - 1
 # Matches a text with two lines that are not blank.
 _SEVERAL_LINES = r"\A\s*+\S[^\n]*+\n\s*+\S"
+_CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "chunk": pa.binary()}))
+
+
+def rolling_hashes(lines: Sequence[bytes], window: int) -> list[int]:
+    """For each line, a polynomial hash of the hashes of the ``window`` lines that end with it."""
+    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
+    leaving_weight = pow(_BASE, window, _MODULUS)
+    rolling, state = [], 0
+    for entering, leaving in zip(hashes, [0] * window + hashes):
+        state = (state * _BASE + entering - leaving * leaving_weight) % _MODULUS
+        rolling.append(state)
+    return rolling
 
 
 def line_chunks(text: bytes, window: int = 2, reach: int = 1) -> list[bytes]:
@@ -34,12 +54,7 @@ def line_chunks(text: bytes, window: int = 2, reach: int = 1) -> list[bytes]:
     """
     lines = text.split(b"\n")
     numbers = [number for number, line in enumerate(lines) if line.strip()]
-    hashes = [xxhash.xxh64_intdigest(lines[number]) for number in numbers]
-    leaving_weight = pow(_BASE, window, _MODULUS)
-    rolling, state = [], 0
-    for entering, leaving in zip(hashes, [0] * window + hashes):
-        state = (state * _BASE + entering - leaving * leaving_weight) % _MODULUS
-        rolling.append(state)
+    rolling = rolling_hashes([lines[number] for number in numbers], window)
     cuts = [
         numbers[at]
         for at in range(reach + 1, len(numbers) - reach)
@@ -49,8 +64,10 @@ def line_chunks(text: bytes, window: int = 2, reach: int = 1) -> list[bytes]:
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
-    """Keep only the first occurrence in the corpus of each of the `line_chunks` of ``text``.
+    """Keep only the first occurrence in the corpus of each chunk of two or more lines of ``text``.
 
+    Texts are cut at the edges of shared passages, and the passages into `line_chunks`. Chunks are
+    equal if the bytes of their lines are; blank lines do not count, and go with the line before.
     First means least ``doc_id``, null ids last, and then earliest in the text. Every row stays with
     all its columns, its text shortened or even emptied, and ``removed_chars`` is added or replaced.
     Null texts and those with fewer than two lines that are not blank stay as they are. Rows equal
@@ -58,52 +75,107 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) ->
     """
     if window < 1 or reach < 1:
         raise ValueError("window and reach must be at least 1.")
-    flag = unused_name(docs, "may_repeat")
-    flagged = flag_possible_matches(docs, _suspects(docs, window, reach), ["doc_id"], flag)
-    is_suspect = F.col(flag) & whole_text().rlike(_SEVERAL_LINES)
-    untouched = flagged.where(~is_suspect).drop(flag).withColumn("removed_chars", F.lit(0))
-    return untouched.union(_rewrite(flagged.where(is_suspect).drop(flag), window, reach))
-
-
-def _suspects(docs: DataFrame, window: int, reach: int) -> DataFrame:
-    """The ``doc_id`` of every document with a chunk whose hash occurs twice, and of a few more."""
-
-    def chunk_hashes(texts: pa.Array) -> pa.Array:
-        chunked = (line_chunks(text, window, reach) for text in texts.to_pylist())
-        hashes = [[xxhash.xxh64_intdigest(chunk) >> 1 for chunk in chunks] for chunks in chunked]
-        return pa.array(hashes, pa.list_(pa.int64()))
-
-    hashes = map_texts("text", chunk_hashes, "array<bigint>")
-    occurrences = scratch_table(docs.select("doc_id", F.explode_outer(hashes).alias("hash")))
-    repeated = occurrences.groupBy("hash").count().where("count > 1")
-    return scratch_table(possible_matches(occurrences, repeated, ["hash"]).select("doc_id"))
-
-
-def _rewrite(docs: DataFrame, window: int, reach: int) -> DataFrame:
-    """Compare these documents' chunks and put each text together from its first occurrences."""
-    occurrences = docs.select(
-        document_key().alias("key"), F.posexplode_outer(_chunks(window, reach)).alias("at", "chunk")
-    ).withColumn("hash", F.xxhash64("chunk"))
-    in_order = F.sort_array(F.collect_list(F.struct("at", "chunk")))["chunk"]
-    key, rest = unused_name(docs, "key"), unused_name(docs, "rest")
-    rests = (
-        first_per_key(occurrences, ["hash", "chunk"], ["key", "at"])
-        .groupBy(F.col("key").alias(key))
-        .agg(F.array_join(in_order, "\n").alias(rest))
+    seams = scratch_table(_seams(docs))
+    chunks = scratch_table(_shared_chunks(docs, scratch_table(_inner_seams(seams)), window, reach))
+    firsts = first_per_key(chunks, ["hash", "chunk"], ["key", "start"])
+    repeats = scratch_table(
+        chunks.join(firsts.select("key", "start"), ["key", "start"], "left_anti")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
+    return _without_spans(docs, repeats, seams.where("at = 0").select("key"))
+
+
+def _seams(docs: DataFrame) -> DataFrame:
+    """Per document ``key``, the rolling ``hash`` over the filled line ``at`` and the next one."""
+
+    def seam_hashes(texts: pa.Array) -> pa.Array:
+        filled = (list(filter(bytes.strip, text.split(b"\n"))) for text in texts.to_pylist())
+        return pa.array([rolling_hashes(lines, 2)[1:] for lines in filled], pa.list_(pa.int64()))
+
+    hashes = map_texts("text", seam_hashes, "array<bigint>")
+    hashed = docs.select(document_key().alias("key"), hashes.alias("hashes"))
+    return hashed.select("key", F.posexplode_outer("hashes").alias("at", "hash")).dropna()
+
+
+def _inner_seams(seams: DataFrame) -> DataFrame:
+    """Per ``key``, the ``inner`` seams of passages: they repeat, and no neighbour more often."""
+
+    def repeated(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hash").count().where("count > 1")
+
+    likely = scratch_table(possible_matches(seams, repeated(seams), ["hash"]).distinct())
+    beside = Window.partitionBy("key").orderBy("at").rangeBetween(-1, 1)
+    return (
+        salted_join(likely, repeated(likely), ["hash"], spread_by=["key", "at"])
+        .withColumn("most", F.max("count").over(beside))
+        .where("count = most")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("at")).alias("inner"))
     )
-    text = F.coalesce(rest, F.lit(""))
-    outlines = docs.withColumns({key: document_key(), "removed_chars": F.length("text")})
+
+
+def _shared_chunks(docs: DataFrame, passages: DataFrame, window: int, reach: int) -> DataFrame:
+    """Each ``chunk`` of the shared passages, with its ``hash``, ``key``, ``start`` and ``end``."""
+
+    @F.arrow_udf("array<struct<start: int, end: int, chunk: binary>>")
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, inner in batches:
+            for block in bounded_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+                rows = zip(texts[block].to_pylist(), inner[block].to_pylist())
+                yield pa.array([list(_chunks_along(*row, window, reach)) for row in rows], _CHUNKS)
+
+    suspects = possible_matches(docs.select("doc_id", "text"), passages.select("key.*"), ["doc_id"])
+    keyed = suspects.select(_key_as_in(passages).alias("key"), "text")
     return (
-        outlines.join(rests, outlines[key] == rests[key], "left")
-        .drop(key)
-        .withColumns({"text": text, "removed_chars": F.col("removed_chars") - F.length(text)})
-        .drop(rest)
+        first_per_key(keyed, ["key"], ["key"])
+        .join(passages, "key")
+        .select("key", F.inline_outer(cut(whole_text().cast("binary"), "inner")))
+        .withColumn("hash", F.xxhash64("chunk"))
     )
 
 
-def _chunks(window: int, reach: int) -> Column:
-    def chunks(texts: pa.Array) -> pa.Array:
-        chunked = [line_chunks(text, window, reach) for text in texts.to_pylist()]
-        return pa.array(chunked, pa.list_(pa.string()))
+def _chunks_along(
+    text: bytes, inner: list[int], window: int, reach: int
+) -> Iterator[tuple[int, int, bytes]]:
+    """The chunks along each run of ``inner`` seams: their span of lines, and their filled lines."""
+    lines = text.split(b"\n")
+    numbers = [number for number, line in enumerate(lines) if line.strip()]
+    starts = [0, *numbers[1:], len(lines)]
+    for _, run in itertools.groupby(enumerate(inner), lambda pair: pair[1] - pair[0]):
+        seams = [seam for _, seam in run]
+        first = seams[0]
+        passage = b"\n".join(lines[number] for number in numbers[first : seams[-1] + 2])
+        for chunk in line_chunks(passage, window, reach):
+            following = first + chunk.count(b"\n") + 1
+            yield starts[first], starts[following], chunk
+            first = following
+
+
+def _without_spans(docs: DataFrame, repeats: DataFrame, row_keys: DataFrame) -> DataFrame:
+    """Cut each key's ``spans`` of lines out of its text. Other texts are hardly ever shuffled."""
+    key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
+    lines, flag = unused_name(docs, "lines"), unused_name(docs, "may_repeat")
+    flagged = flag_possible_matches(docs, repeats.select("key.doc_id"), ["doc_id"], flag)
+    is_suspect = F.col(flag) & whole_text().rlike(_SEVERAL_LINES)
+    suspects = flagged.where(is_suspect).withColumn(key, _key_as_in(repeats))
+    between_spans = F.zip_with(
+        F.array_prepend(F.col(spans)["end"], 0),
+        F.array_append(F.col(spans)["start"], F.size(lines)),
+        lambda start, end: F.slice(lines, start + 1, end - start),
+    )
+    rest = F.coalesce(F.array_join(F.flatten(between_spans), "\n"), "text")
+    shortened = (
+        HotKeys.find(row_keys.toDF(key), [key])
+        .join(suspects, repeats.toDF(key, spans), [key], "left")
+        .withColumn(lines, F.split(whole_text(), "\n"))
+        .withColumns({"text": rest, "removed_chars": F.length("text") - F.length(rest)})
+        .drop(key, spans, lines)
+    )
+    untouched = flagged.where(~is_suspect).withColumn("removed_chars", F.lit(0))
+    return untouched.union(shortened).drop(flag)
+
 
-    return map_texts("text", chunks, "array<string>")
+def _key_as_in(stored: DataFrame) -> Column:
+    """The document key in the very type of a stored one, so that a join needs no cast."""
+    return document_key().cast(stored.schema["key"].dataType)

@@ -17,7 +17,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 CLASHING_NAMES = (
     "key _key _salt _rest _item _scale _stratum _possible _may_repeat _filter_word hash chunk at "
     "fingerprint leader component_id score lang_pred kept n_words base_failed ids decoded digest "
-    "license removed_chars sequence_id offset shard slot row draw rank target a.b"
+    "license removed_chars sequence_id offset shard slot row draw rank target _spans _lines a.b"
 ).split()
 
 

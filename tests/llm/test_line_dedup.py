@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -15,15 +16,34 @@ from tests.builders import configured
 from tests.llm.corpus import documents, lines, odd_rows, stored_rows
 
 
+def _filled(text: str) -> list[str]:
+    return [line for line in text.split("\n") if line.strip()]
+
+
+def _plain_pieces(text: str, frequency: Counter) -> list[str]:
+    """Cut between two lines that are a rarer pair than the pair before or after them."""
+    counts = [frequency[pair] for pair in pairwise(_filled(text))]
+    cuts = [count < max(2, *counts[max(n - 1, 0) : n + 2]) for n, count in enumerate(counts)]
+    begins_piece, pieces = iter([False, *cuts]), [[]]
+    for line in text.split("\n"):
+        if line.strip() and next(begins_piece):
+            pieces.append([])
+        pieces[-1].append(line)
+    return ["\n".join(piece) for piece in pieces]
+
+
 def _plain_dedup(texts: dict[int, str]) -> dict[int, str]:
+    frequency = Counter(pair for text in texts.values() for pair in pairwise(_filled(text)))
     seen, rests = set(), {}
     for doc_id, text in sorted(texts.items()):
         kept = []
-        for chunk in line_chunks(text.encode()):
-            if chunk not in seen or b"\n" not in chunk.strip():
-                kept.append(chunk)
-            seen.add(chunk)
-        rests[doc_id] = b"\n".join(kept).decode()
+        for piece in _plain_pieces(text, frequency):
+            for chunk in map(bytes.decode, line_chunks(piece.encode())):
+                content = tuple(_filled(chunk))
+                if content not in seen or len(content) < 2:
+                    kept.append(chunk)
+                seen.add(content)
+        rests[doc_id] = "\n".join(kept)
     return rests
 
 
@@ -51,9 +71,39 @@ def test_a_shared_passage_stays_only_where_it_comes_first(spark):
     found = _deduplicated(spark, [(doc_id, "\n".join(text)) for doc_id, text in texts.items()])
     assert found[3].split("\n") == texts[3]
     for doc_id in 4, 7:
-        rest = found[doc_id].split("\n")
-        assert set(own[doc_id]) <= set(rest)
-        assert set(passage[8:-8]).isdisjoint(rest)
+        assert found[doc_id].split("\n") == [*own[doc_id][1:], own[doc_id][0]]
+
+
+@pytest.mark.usefixtures("any_key_size")
+def test_short_passages_go_whole_from_any_place(spark):
+    random = Random(3)
+    passages = [lines(random, count) for count in (2, 3, 4, 5)]
+    rows, expected = [], []
+    for doc_id in range(80):
+        own, place = lines(random, 4), random.randint(0, 4)
+        text = "\n".join([*own[:place], *passages[doc_id % 4], *own[place:]])
+        copies = 40 if doc_id in (0, 9) else 1
+        rows += [(doc_id, text)] * copies
+        expected += [(doc_id, text if doc_id < 4 else "\n".join(own))] * copies
+    found = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")
+    assert sorted(found.collect()) == expected
+
+
+def test_overlapping_and_periodic_passages_end_as_by_a_plain_loop(spark):
+    random = Random(4)
+    choices = [*"abcdefghijklmnopqrstuvwxyzé数", "", " ", "a\r"]
+    texts = {n: "\n".join(random.choices(choices, k=random.randint(0, 14))) for n in range(150)}
+    texts |= {200: "again\n" * 50, 201: "\n\ntick\ntock" * 30, 202: "\n" + texts[7]}
+    assert _deduplicated(spark, list(texts.items())) == _plain_dedup(texts)
+
+
+def test_a_long_near_copy_keeps_only_its_own_lines(spark):
+    random = Random(5)
+    original, changes = lines(random, 30_000), lines(random, 3_000)
+    copy = original.copy()
+    copy[::10] = changes
+    found = _deduplicated(spark, [(1, "\n".join(original)), (2, "\n".join(copy))])
+    assert found == {1: "\n".join(original), 2: "\n".join(changes)}
 
 
 def test_single_lines_may_repeat_but_copies_are_emptied(spark):
