@@ -24,7 +24,7 @@ from cagewatch.llm.arrays import bounded_slices
 from cagewatch.llm.texts import BLOCK_BYTES, document_key, map_texts, whole_text
 from cagewatch.operators.key_filter import flag_possible_matches, possible_matches
 from cagewatch.operators.ranking import first_per_key
-from cagewatch.operators.skew import HotKeys, salted_join
+from cagewatch.operators.skew import HotKeys, shuffle_partitions
 from cagewatch.workspace import scratch_table
 
 _BASE, _MODULUS = 0x100000001B3, 2**61 - 1
@@ -100,21 +100,31 @@ def _seams(docs: DataFrame) -> DataFrame:
 
 def _inner_seams(seams: DataFrame) -> DataFrame:
     """Per ``key``, the ``inner`` seams of passages: they repeat, and no neighbour more often."""
-
-    def repeated(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hash").count().where("count > 1")
-
-    likely = scratch_table(possible_matches(seams, repeated(seams), ["hash"]).distinct())
+    repeated = seams.groupBy("hash").count().where("count > 1")
+    likely = possible_matches(seams, repeated, ["hash"])
     beside = Window.partitionBy("key").orderBy("at").rangeBetween(-1, 1)
     return (
-        salted_join(likely, repeated(likely), ["hash"], spread_by=["key", "at"])
-        .withColumn("most", F.max("count").over(beside))
-        .where("count = most")
+        _with_frequencies(likely)
+        .where("frequency > 1")
+        .withColumn("most", F.max("frequency").over(beside))
+        .where("frequency = most")
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("at")).alias("inner"))
     )
 
 
+def _with_frequencies(seams: DataFrame) -> DataFrame:
+    """The distinct seams, each with the ``frequency`` of its hash among them.
+
+    Every hash is spread over salts, and only their subtotals meet, however common it is.
+    """
+    salt = F.pmod(F.xxhash64("key", "at"), F.lit(shuffle_partitions(seams.sparkSession)))
+    salted = scratch_table(seams.distinct().withColumn("salt", salt))
+    frequency = F.sum("count").over(Window.partitionBy("hash")).alias("frequency")
+    totals = salted.groupBy("hash", "salt").count().select("hash", "salt", frequency)
+    return salted.join(totals, ["hash", "salt"])
+
+
 def _shared_chunks(docs: DataFrame, passages: DataFrame, window: int, reach: int) -> DataFrame:
     """Each ``chunk`` of the shared passages, with its ``hash``, ``key``, ``start`` and ``end``."""
 
