@@ -48,19 +48,20 @@ def line_chunks(text: bytes, window: int = 2, reach: int = 1) -> list[bytes]:
     """Cut a text into chunks that give it back when joined by line feeds.
 
     A hash rolls over the hashes of the last ``window`` lines. A chunk begins at each line where it
-    is less than at the ``reach`` lines before and no greater than at as many after. So a chunk has
-    more than ``reach`` lines, unless it is the whole text, and 2 * reach + 1 on average. Blank
-    lines do not count; they stay with the line before them.
+    is no greater than at the ``reach`` lines on either side, unless one of those before began one.
+    So a chunk has more than ``reach`` lines, unless it is the whole text, and 2 * reach + 1 on
+    average, and a line that is said over and over falls into equal chunks. Blank lines do not
+    count; they stay with the line before them.
     """
     lines = text.split(b"\n")
     numbers = [number for number, line in enumerate(lines) if line.strip()]
     rolling = rolling_hashes([lines[number] for number in numbers], window)
-    cuts = [
-        numbers[at]
-        for at in range(reach + 1, len(numbers) - reach)
-        if min(rolling[at - reach : at]) > rolling[at] <= min(rolling[at + 1 : at + reach + 1])
-    ]
-    return [b"\n".join(lines[a:b]) for a, b in itertools.pairwise([0, *cuts, len(lines)])]
+    cuts, last = [0], 0
+    for at in range(reach + 1, len(numbers) - reach):
+        if at - last > reach and rolling[at] == min(rolling[at - reach : at + reach + 1]):
+            cuts.append(numbers[at])
+            last = at
+    return [b"\n".join(lines[a:b]) for a, b in itertools.pairwise([*cuts, len(lines)])]
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:

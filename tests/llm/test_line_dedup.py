@@ -97,6 +97,11 @@ def test_overlapping_and_periodic_passages_end_as_by_a_plain_loop(spark):
     assert _deduplicated(spark, list(texts.items())) == _plain_dedup(texts)
 
 
+def test_a_line_said_over_and_over_is_left_as_one_chunk(spark):
+    text = "\n".join(["start", *["again"] * 1_000, "end"])
+    assert _deduplicated(spark, [(1, text)]) == {1: "start\nagain\nagain\nend"}
+
+
 def test_a_long_near_copy_keeps_only_its_own_lines(spark):
     random = Random(5)
     original, changes = lines(random, 30_000), lines(random, 3_000)
