@@ -2,7 +2,8 @@
 
 Equal fingerprints are merged first, so copies cost nothing in the search. The distinct ones are put
 into buckets such that any two within the radius share one. A bucket is cut into shards of bounded
-size, each shard becomes a BK-tree, and the shards of a bucket search one another's trees.
+size, each shard becomes a BK-tree, and the shards of a bucket search one another's trees. Where a
+large group of near copies crowds a bucket, its members stop searching once they are connected.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 2**15
 _NODES_AT_ONCE = 2**17
+# Each pass over a crowd reaches this many times as many trees as the passes before it.
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -38,11 +41,13 @@ class TreeLayout:
     """How the search is divided. No value changes the result.
 
     A tree has about ``tree_nodes`` nodes or fewer. The trees are broadcast if they have at most
-    ``broadcast_nodes`` nodes in all; a larger forest reaches its queries through a join.
+    ``broadcast_nodes`` nodes in all; a larger forest reaches its queries through a join. A bucket
+    with more than ``ring_shards`` shards is searched as a crowd.
     """
 
     tree_nodes: int = 1024
     broadcast_nodes: int = 250_000
+    ring_shards: int = 8
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -115,24 +120,13 @@ def hamming_links(
     count = distinct.count()
     masks = bucket_masks(count, max_distance, layout.tree_nodes)
     forest = scratch_table(_shard_trees(distinct, masks, layout.tree_nodes))
-    trees = forest.select("bucket", F.col("shard").alias("tree"), "nodes", "slots")
-    if count * len(masks) <= layout.broadcast_nodes:
-        trees = F.broadcast(trees)
-    # Going halfway around the ring of a bucket's shards, every two of them meet.
-    ahead = "transform(sequence(shard, shard + shards div 2), other -> other % shards)"
-    probes = forest.selectExpr("bucket", f"explode({ahead}) AS tree", "nodes AS queries")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch["nodes"].value_lengths().to_numpy(), _NODES_AT_ONCE):
-                yield _spanning_links(batch[part], max_distance)
-
-    return (
-        probes.repartition(shuffle_partitions(distinct.sparkSession), "bucket", "tree")
-        .join(trees, ["bucket", "tree"])
-        .select("nodes", "slots", "queries")
-        .mapInArrow(search, "a bigint, b bigint")
-    )
+    is_crowd = F.col("shards") > layout.ring_shards
+    is_small = count * len(masks) <= layout.broadcast_nodes
+    links = _searched(_ring_tiles(forest.where(~is_crowd), is_small), max_distance)
+    crowds = forest.where(is_crowd)
+    if crowds.isEmpty():
+        return links
+    return links.union(_crowd_links(crowds, max_distance, layout.tree_nodes))
 
 
 def bucket_masks(count: int, max_distance: int, bucket_size: int) -> list[int]:
@@ -197,6 +191,77 @@ def _shard_trees(distinct: DataFrame, masks: list[int], tree_nodes: int) -> Data
     )
 
 
+def _ring_tiles(forest: DataFrame, is_small: bool) -> DataFrame:
+    """Each shard as ``queries`` to the trees halfway around its bucket, so that every two meet."""
+    trees = forest.select("bucket", F.col("shard").alias("tree"), "nodes", "slots")
+    ahead = "transform(sequence(shard, shard + shards div 2), other -> other % shards)"
+    return (
+        forest.selectExpr("bucket", f"explode({ahead}) AS tree", "nodes AS queries")
+        .repartition(shuffle_partitions(forest.sparkSession), "bucket", "tree")
+        .join(F.broadcast(trees) if is_small else trees, ["bucket", "tree"])
+    )
+
+
+def _crowd_links(crowds: DataFrame, radius: int, block_nodes: int) -> DataFrame:
+    """Links within crowded buckets, without comparing the members of a large group pair by pair.
+
+    All nodes search their bucket's first tree, and the largest group that results is the bucket's
+    core. Only nodes outside the core go on to more and more trees. No link is lost: of two near
+    nodes, either both end up in the core, or one of them searches every tree.
+    """
+    seekers = crowds.select("bucket", "shards", F.explode("nodes").alias("node"))
+    links = cores = None
+    trees = range(1)
+    while not seekers.isEmpty():
+        found = scratch_table(_searched(_crowd_tiles(seekers, crowds, trees, block_nodes), radius))
+        links = found if links is None else links.union(found)
+        labels = scratch_table(connected_components(links))
+        labelled = scratch_table(seekers.join(labels, "node", "left"))
+        if cores is None:
+            sizes = labelled.groupBy("bucket", "component").agg(F.count("component").alias("size"))
+            member = F.max_by("component", "size").alias("node")
+            cores = scratch_table(sizes.groupBy("bucket").agg(member))
+        grown = cores.join(labels, "node").select("bucket", "component")
+        outside = salted_join(labelled, grown, ["bucket", "component"], "left_anti", ["node"])
+        seekers = scratch_table(outside.where(F.col("shards") > trees.stop).drop("component"))
+        trees = range(trees.stop, trees.stop * _WIDENING)
+    return links
+
+
+def _crowd_tiles(
+    seekers: DataFrame, crowds: DataFrame, trees: range, block_nodes: int
+) -> DataFrame:
+    """The ``seekers`` in blocks of ``queries``, each with each of these trees of its bucket."""
+    blocks = seekers.groupBy("bucket").agg(F.ceil(F.count("*") / block_nodes).alias("blocks"))
+    shards = F.sequence(F.lit(trees.start), F.least("shards", F.lit(trees.stop)) - 1)
+    probes = (
+        salted_join(seekers, blocks, ["bucket"], spread_by=["node"])
+        .groupBy("bucket", "shards", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+        .agg(F.sort_array(F.collect_list("node")).alias("queries"))
+        .withColumn("shard", F.explode(shards))
+    )
+    targets = (
+        crowds.where(F.col("shard").between(trees.start, trees.stop - 1))
+        .join(blocks, "bucket")
+        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    )
+    tile = ["bucket", "block", "shard"]
+    return probes.repartition(shuffle_partitions(crowds.sparkSession), *tile).join(
+        targets.hint("merge"), tile
+    )
+
+
+def _searched(tiles: DataFrame, radius: int) -> DataFrame:
+    """The spanning links between each row's ``queries`` and its tree of ``nodes`` and ``slots``."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch["nodes"].value_lengths().to_numpy(), _NODES_AT_ONCE):
+                yield _spanning_links(batch[part], radius)
+
+    return tiles.select("nodes", "slots", "queries").mapInArrow(search, "a bigint, b bigint")
+
+
 def _spanning_links(probed: pa.RecordBatch, radius: int) -> pa.RecordBatch:
     nodes, offsets = flat_lists(probed["nodes"])
     slots, _ = flat_lists(probed["slots"])

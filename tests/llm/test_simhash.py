@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from cagewatch.llm import bk_tree
+from cagewatch.llm import bk_tree, simhash as simhash_module
 from cagewatch.llm.queries import near_duplicate_documents
 from cagewatch.llm.simhash import (
     TreeLayout,
@@ -22,6 +22,7 @@ from cagewatch.llm.simhash import (
     near_duplicate_groups,
     simhash,
 )
+from cagewatch.operators.components import connected_components
 from cagewatch.sources.tables import inline_table
 from tests.builders import AS_IF_LARGE, configured
 from tests.llm.corpus import documents, odd_rows, stored_rows
@@ -86,7 +87,15 @@ def test_near_fingerprints_share_a_bucket_at_any_corpus_size(count):
         assert any(mask & flips == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("layout", [TreeLayout(), TreeLayout(8), TreeLayout(5, broadcast_nodes=0)])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        TreeLayout(),
+        TreeLayout(8, ring_shards=400),
+        TreeLayout(5, broadcast_nodes=0),
+        TreeLayout(3, ring_shards=0),
+    ],
+)
 def test_links_connect_what_all_near_pairs_connect(spark, layout):
     values = _clustered_fingerprints(400)
     table = inline_table(spark, [{"fingerprint": value} for value in values], "fingerprint bigint")
@@ -96,6 +105,23 @@ def test_links_connect_what_all_near_pairs_connect(spark, layout):
     assert _least_reachable(values, links) == _least_reachable(values, near)
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    near_copies, strangers = list(range(2**12)), [0xFFFF << 20, 0xFFFE << 20]
+    records = [{"fingerprint": value} for value in near_copies + strangers]
+    searched, pairs = simhash_module._searched, []
+
+    def counting(tiles, radius):
+        pairs.append(tiles.selectExpr("sum(size(nodes) * size(queries))").first()[0] or 0)
+        return searched(tiles, radius)
+
+    monkeypatch.setattr(simhash_module, "_searched", counting)
+    table = inline_table(spark, records, "fingerprint bigint")
+    links = hamming_links(table, 4, TreeLayout(16))
+    sizes = connected_components(links).groupBy("component").count()
+    assert sorted(row["count"] for row in sizes.collect()) == [2, len(near_copies)]
+    assert sum(pairs) < 200 * len(near_copies)
+
+
 def test_the_sample_corpus_is_grouped_as_by_all_pairs(spark, sample_dir):
     stored = stored_rows(sample_dir, "documents")
     prints = {row["doc_id"]: _plain_fingerprint(row["text"]) for row in stored}
