@@ -6,6 +6,9 @@ shared passage begins or ends; without a cut there, the lines at its edges would
 with the text around them, and short passages would be missed altogether. Both kinds depend only on
 the lines next to the cut, so a passage is cut alike wherever it stands.
 
+A paragraph that was never wrapped is as much a passage as one that was, though it is a single line.
+So a very long line also counts as a chunk by itself.
+
 Hashes alone find the chunks that may repeat. Only these are shuffled and compared byte for byte.
 """
 
@@ -27,9 +30,12 @@ from cagewatch.operators.ranking import first_per_key
 from cagewatch.operators.skew import HotKeys, shuffle_partitions
 from cagewatch.workspace import scratch_table
 
+PARAGRAPH_WORDS = 50
+
 _BASE, _MODULUS = 0x100000001B3, 2**61 - 1
 # Matches a text with two lines that are not blank.
 _SEVERAL_LINES = r"\A\s*+\S[^\n]*+\n\s*+\S"
+_SEAMS = pa.list_(pa.struct({"at": pa.int32(), "is_paragraph": pa.bool_(), "hash": pa.int64()}))
 _CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "chunk": pa.binary()}))
 
 
@@ -64,53 +70,84 @@ def line_chunks(text: bytes, window: int = 2, reach: int = 1) -> list[bytes]:
     return [b"\n".join(lines[a:b]) for a, b in itertools.pairwise([*cuts, len(lines)])]
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, reach: int = 1) -> DataFrame:
-    """Keep only the first occurrence in the corpus of each chunk of two or more lines of ``text``.
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, reach: int = 1, paragraph_words: int | None = PARAGRAPH_WORDS
+) -> DataFrame:
+    """Keep only the first occurrence in the corpus of each chunk of ``text``.
+
+    Texts are cut at the edges of shared passages, and the passages into `line_chunks` of two or
+    more lines. A line of more than ``paragraph_words`` words is a chunk too, unless that is None.
+    Chunks are equal if the bytes of their lines are; blank lines do not count, and go with the line
+    before. First means least ``doc_id``, null ids last, and then earliest in the text.
 
-    Texts are cut at the edges of shared passages, and the passages into `line_chunks`. Chunks are
-    equal if the bytes of their lines are; blank lines do not count, and go with the line before.
-    First means least ``doc_id``, null ids last, and then earliest in the text. Every row stays with
-    all its columns, its text shortened or even emptied, and ``removed_chars`` is added or replaced.
-    Null texts and those with fewer than two lines that are not blank stay as they are. Rows equal
-    in id and text count as one document, and each gets that document's result.
+    Every row stays with all its columns, its text shortened or even emptied, and ``removed_chars``
+    is added or replaced. Null and blank texts, and those of one short line, stay as they are. Rows
+    equal in id and text count as one document, and each gets that document's result.
     """
-    if window < 1 or reach < 1:
-        raise ValueError("window and reach must be at least 1.")
-    seams = scratch_table(_seams(docs))
+    if window < 1 or reach < 1 or (paragraph_words is not None and paragraph_words < 1):
+        raise ValueError("window, reach and paragraph_words must be at least 1.")
+    seams = scratch_table(_seams(docs, paragraph_words))
     chunks = scratch_table(_shared_chunks(docs, scratch_table(_inner_seams(seams)), window, reach))
-    firsts = first_per_key(chunks, ["hash", "chunk"], ["key", "start"])
+    place = ["key", "start", "end"]
+    firsts = first_per_key(chunks, ["hash", "chunk"], place)
+    # Sorted apart, starts and ends still bound the same gaps, also where one span holds another.
+    spans = F.struct(*[F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")])
     repeats = scratch_table(
-        chunks.join(firsts.select("key", "start"), ["key", "start"], "left_anti")
+        chunks.join(firsts.select(place), place, "left_anti")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(spans.alias("spans"))
     )
-    return _without_spans(docs, repeats, seams.where("at = 0").select("key"))
+    return _without_spans(docs, repeats, seams.where("at = 0").select("key"), paragraph_words)
 
 
-def _seams(docs: DataFrame) -> DataFrame:
-    """Per document ``key``, the rolling ``hash`` over the filled line ``at`` and the next one."""
+def _seams(docs: DataFrame, paragraph_words: int | None) -> DataFrame:
+    """Per document ``key``, the rolling ``hash`` over the filled line ``at`` and the next one.
+
+    A line that ``is_paragraph`` has a further row, with the hash of that line alone.
+    """
+
+    def seams_of(text: bytes) -> Iterator[tuple[int, bool, int]]:
+        lines = list(filter(bytes.strip, text.split(b"\n")))
+        yield from zip(itertools.count(), itertools.repeat(False), rolling_hashes(lines, 2)[1:])
+        for at, line in enumerate(lines if paragraph_words else ()):
+            if len(line.split(maxsplit=paragraph_words)) > paragraph_words:
+                yield at, True, xxhash.xxh64_intdigest(line) % _MODULUS
 
     def seam_hashes(texts: pa.Array) -> pa.Array:
-        filled = (list(filter(bytes.strip, text.split(b"\n"))) for text in texts.to_pylist())
-        return pa.array([rolling_hashes(lines, 2)[1:] for lines in filled], pa.list_(pa.int64()))
+        return pa.array([list(seams_of(text)) for text in texts.to_pylist()], _SEAMS)
 
-    hashes = map_texts("text", seam_hashes, "array<bigint>")
-    hashed = docs.select(document_key().alias("key"), hashes.alias("hashes"))
-    return hashed.select("key", F.posexplode_outer("hashes").alias("at", "hash")).dropna()
+    result_type = "array<struct<at: int, is_paragraph: boolean, hash: bigint>>"
+    seams = map_texts("text", seam_hashes, result_type)
+    hashed = docs.select(document_key().alias("key"), seams.alias("seams"))
+    return hashed.select("key", F.inline_outer("seams")).dropna()
+
+
+def _has_seams(paragraph_words: int | None) -> Column:
+    """Whether `_seams` gives a text any row: it has two filled lines, or a paragraph's words."""
+    many_words = rf"|\A\s*+(?:\S++\s++){{{paragraph_words}}}+\S" if paragraph_words else ""
+    return whole_text().rlike(_SEVERAL_LINES + many_words)
 
 
 def _inner_seams(seams: DataFrame) -> DataFrame:
-    """Per ``key``, the ``inner`` seams of passages: they repeat, and no neighbour more often."""
+    """Per ``key``, the ``paragraphs`` that repeat, and the ``inner`` seams of passages.
+
+    An inner seam repeats, and no neighbour does so more often.
+    """
+
+    def places(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col("at"))))
+
     repeated = seams.groupBy("hash").count().where("count > 1")
     likely = possible_matches(seams, repeated, ["hash"])
     beside = Window.partitionBy("key").orderBy("at").rangeBetween(-1, 1)
+    is_paragraph = F.col("is_paragraph")
     return (
         _with_frequencies(likely)
         .where("frequency > 1")
-        .withColumn("most", F.max("frequency").over(beside))
-        .where("frequency = most")
+        .withColumn("most", F.max(F.when(~is_paragraph, F.col("frequency"))).over(beside))
+        .where("is_paragraph OR frequency = most")
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list("at")).alias("inner"))
+        .agg(places(~is_paragraph).alias("inner"), places(is_paragraph).alias("paragraphs"))
     )
 
 
@@ -130,10 +167,10 @@ def _shared_chunks(docs: DataFrame, passages: DataFrame, window: int, reach: int
     """Each ``chunk`` of the shared passages, with its ``hash``, ``key``, ``start`` and ``end``."""
 
     @F.arrow_udf("array<struct<start: int, end: int, chunk: binary>>")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, inner in batches:
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, inner, paragraphs in batches:
             for block in bounded_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
-                rows = zip(texts[block].to_pylist(), inner[block].to_pylist())
+                rows = zip(*(column[block].to_pylist() for column in (texts, inner, paragraphs)))
                 yield pa.array([list(_chunks_along(*row, window, reach)) for row in rows], _CHUNKS)
 
     suspects = possible_matches(docs.select("doc_id", "text"), passages.select("key.*"), ["doc_id"])
@@ -141,18 +178,20 @@ def _shared_chunks(docs: DataFrame, passages: DataFrame, window: int, reach: int
     return (
         first_per_key(keyed, ["key"], ["key"])
         .join(passages, "key")
-        .select("key", F.inline_outer(cut(whole_text().cast("binary"), "inner")))
+        .select("key", F.inline_outer(cut(whole_text().cast("binary"), "inner", "paragraphs")))
         .withColumn("hash", F.xxhash64("chunk"))
     )
 
 
 def _chunks_along(
-    text: bytes, inner: list[int], window: int, reach: int
+    text: bytes, inner: list[int], paragraphs: list[int], window: int, reach: int
 ) -> Iterator[tuple[int, int, bytes]]:
-    """The chunks along each run of ``inner`` seams: their span of lines, and their filled lines."""
+    """The span and filled lines of each paragraph, and each chunk along the ``inner`` seams."""
     lines = text.split(b"\n")
     numbers = [number for number, line in enumerate(lines) if line.strip()]
     starts = [0, *numbers[1:], len(lines)]
+    for at in paragraphs:
+        yield starts[at], starts[at + 1], lines[numbers[at]]
     for _, run in itertools.groupby(enumerate(inner), lambda pair: pair[1] - pair[0]):
         seams = [seam for _, seam in run]
         first = seams[0]
@@ -163,17 +202,19 @@ def _chunks_along(
             first = following
 
 
-def _without_spans(docs: DataFrame, repeats: DataFrame, row_keys: DataFrame) -> DataFrame:
+def _without_spans(
+    docs: DataFrame, repeats: DataFrame, row_keys: DataFrame, paragraph_words: int | None
+) -> DataFrame:
     """Cut each key's ``spans`` of lines out of its text. Other texts are hardly ever shuffled."""
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     lines, flag = unused_name(docs, "lines"), unused_name(docs, "may_repeat")
     flagged = flag_possible_matches(docs, repeats.select("key.doc_id"), ["doc_id"], flag)
-    is_suspect = F.col(flag) & whole_text().rlike(_SEVERAL_LINES)
+    is_suspect = F.col(flag) & _has_seams(paragraph_words)
     suspects = flagged.where(is_suspect).withColumn(key, _key_as_in(repeats))
     between_spans = F.zip_with(
         F.array_prepend(F.col(spans)["end"], 0),
         F.array_append(F.col(spans)["start"], F.size(lines)),
-        lambda start, end: F.slice(lines, start + 1, end - start),
+        lambda start, end: F.slice(lines, start + 1, F.greatest(end - start, F.lit(0))),
     )
     rest = F.coalesce(F.array_join(F.flatten(between_spans), "\n"), "text")
     shortened = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from itertools import pairwise
 from random import Random
@@ -13,7 +14,7 @@ from cagewatch.llm.line_dedup import line_chunks, remove_repeated_chunks
 from cagewatch.llm.queries import deduplicated_lines
 from cagewatch.operators.key_filter import FILTER_WORDS_SETTING
 from tests.builders import configured
-from tests.llm.corpus import documents, lines, odd_rows, stored_rows
+from tests.llm.corpus import documents, lines, odd_rows, stored_rows, words
 
 
 def _filled(text: str) -> list[str]:
@@ -32,23 +33,38 @@ def _plain_pieces(text: str, frequency: Counter) -> list[str]:
     return ["\n".join(piece) for piece in pieces]
 
 
-def _plain_dedup(texts: dict[int, str]) -> dict[int, str]:
+def _with_their_blanks(chunk: str) -> list[str]:
+    """Each filled line together with the blank lines that go with it."""
+    groups = [[]]
+    for line in chunk.split("\n"):
+        if line.strip() and any(map(str.strip, groups[-1])):
+            groups.append([])
+        groups[-1].append(line)
+    return ["\n".join(group) for group in groups]
+
+
+def _plain_dedup(texts: dict[int, str], paragraph_words: int | None = 50) -> dict[int, str]:
     frequency = Counter(pair for text in texts.values() for pair in pairwise(_filled(text)))
-    seen, rests = set(), {}
+    seen, seen_lines, rests = set(), set(), {}
     for doc_id, text in sorted(texts.items()):
         kept = []
         for piece in _plain_pieces(text, frequency):
             for chunk in map(bytes.decode, line_chunks(piece.encode())):
                 content = tuple(_filled(chunk))
-                if content not in seen or len(content) < 2:
-                    kept.append(chunk)
+                if content in seen and len(content) > 1:
+                    continue
                 seen.add(content)
+                for line, with_blanks in zip(content or [""], _with_their_blanks(chunk)):
+                    if line not in seen_lines or len(line.split()) <= (paragraph_words or math.inf):
+                        kept.append(with_blanks)
+                    seen_lines.add(line)
         rests[doc_id] = "\n".join(kept)
     return rests
 
 
-def _deduplicated(spark, rows: list[tuple]) -> dict[int, str]:
-    return dict(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text").collect())
+def _deduplicated(spark, rows: list[tuple], **options: int | None) -> dict[int, str]:
+    found = remove_repeated_chunks(documents(spark, rows), **options)
+    return dict(found.select("doc_id", "text").collect())
 
 
 @pytest.mark.parametrize(("window", "reach"), [(1, 1), (2, 1), (4, 3)])
@@ -97,6 +113,33 @@ def test_overlapping_and_periodic_passages_end_as_by_a_plain_loop(spark):
     assert _deduplicated(spark, list(texts.items())) == _plain_dedup(texts)
 
 
+@pytest.mark.usefixtures("any_key_size")
+def test_a_shared_paragraph_goes_though_it_is_one_line(spark):
+    random = Random(6)
+    paragraph, shorter, own = words(random, 51), words(random, 50), lines(random, 6)
+    texts_and_rests = {
+        1: ([own[0], paragraph, own[1], shorter], [own[0], paragraph, own[1], shorter]),
+        2: ([shorter, own[2], paragraph, "", own[3]], [shorter, own[2], own[3]]),
+        3: ([paragraph, own[4], paragraph], [own[4]]),
+        4: ([paragraph], []),
+        5: ([paragraph + "!", own[5]], [paragraph + "!", own[5]]),
+        6: ([own[0], paragraph, own[1], shorter], []),
+    }
+    rows = [(doc_id, "\n".join(text)) for doc_id, (text, _) in texts_and_rests.items()]
+    expected = {doc_id: "\n".join(rest) for doc_id, (_, rest) in texts_and_rests.items()}
+    assert _deduplicated(spark, rows + [(4, paragraph)] * 40) == expected
+
+
+@pytest.mark.parametrize("paragraph_words", [2, None])
+def test_paragraphs_within_and_beside_chunks_end_as_by_a_plain_loop(spark, paragraph_words):
+    random = Random(7)
+    choices = [*"abcdefgh", "", " ", *(words(random, count) for count in [2, 3, 4] * 4)]
+    texts = {n: "\n".join(random.choices(choices, k=random.randint(0, 12))) for n in range(150)}
+    texts |= {200 + n: texts[n] for n in range(20)}
+    found = _deduplicated(spark, list(texts.items()), paragraph_words=paragraph_words)
+    assert found == _plain_dedup(texts, paragraph_words)
+
+
 def test_a_line_said_over_and_over_is_left_as_one_chunk(spark):
     text = "\n".join(["start", *["again"] * 1_000, "end"])
     assert _deduplicated(spark, [(1, text)]) == {1: "start\nagain\nagain\nend"}
