@@ -14,11 +14,17 @@ _NAMES = {
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal", "CC0"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2", "GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3", "GPL v3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
 }
 
@@ -111,6 +117,41 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """,
 }
 
+# What `scan_licenses` returns as the digest of each long licence's published text: whole, and then
+# without the appendix on how to apply it. A change to the normalisation calls for a new scan.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": [
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    ],
+    "CC0-1.0": ["7c6be32033aab37cbaea6fb604f7e6d9bc9562a59439b849f7b91445ba9adf02"],
+    "GFDL-1.2": ["14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c"],
+    "GFDL-1.3": ["c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4"],
+    "GPL-1.0": [
+        "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+        "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+    ],
+    "GPL-2.0": [
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ],
+    "GPL-3.0": [
+        "e2d23f0a894770c2a18019ed9ba20b06e8ae40e2aca00d1ea6093762e9aaa502",
+        "222e7c7957fb48836f9a0c54d074bb5bc75e73d13d6017e74720f9a77cbd331b",
+    ],
+    "LGPL-2.0": [
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ],
+    "LGPL-2.1": [
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ],
+    "LGPL-3.0": ["a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"],
+    "MPL-1.1": ["b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7"],
+    "MPL-2.0": ["8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"],
+}
+
 
 def known_licenses() -> dict[str, list[str]]:
     """The texts that stand for each licence: its wording, with or without a title, and notices."""

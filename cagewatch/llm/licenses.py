@@ -10,9 +10,9 @@ import functools
 import operator
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cagewatch.llm.license_texts import known_licenses
+from cagewatch.llm.license_texts import FULL_TEXT_DIGESTS, known_licenses
 from cagewatch.llm.texts import document_key, whole_text
 from cagewatch.sources.tables import inline_table
 
@@ -56,8 +56,14 @@ _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)](?=\h)"
 _IGNORED = rf"(?md){_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
 
 
-def scan_licenses(docs: DataFrame, known: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
-    """Look each document up among the ``known`` texts of each licence.
+def scan_licenses(
+    docs: DataFrame,
+    known: Mapping[str, Iterable[str]] | None = None,
+    known_digests: Mapping[str, Iterable[str]] | None = None,
+) -> DataFrame:
+    """Look each document up among the ``known`` texts and ``known_digests`` of each licence.
+
+    With neither, the built-in catalogue applies. A licence's digest is what a scan of it returns.
 
     Returns ``doc_id``, the ``digest`` of the whole canonical text, the ``license`` that has this
     digest (the first by name, or null), and ``licenses``: all that match the whole text or a whole
@@ -67,18 +73,10 @@ def scan_licenses(docs: DataFrame, known: Mapping[str, Iterable[str]] | None = N
     Null and empty texts have the digest of the empty text and match nothing. Rows equal in id and
     text give one result. Null ids are kept, and other columns are ignored.
     """
-    records = [
-        {"license": name, "text": text}
-        for name, texts in (known_licenses() if known is None else known).items()
-        for text in texts
-    ]
-    catalogue = inline_table(docs.sparkSession, records, "license string, text string")
-    # At most one digest per given text is broadcast, whatever the size of the corpus.
-    digests = F.broadcast(
-        _canonical_lines(catalogue, F.col("license"))
-        .selectExpr("key AS license", "sha2(array_join(lines, ''), 256) AS digest")
-        .where("digest != sha2('', 256)")
-    )
+    if known is None and known_digests is None:
+        known, known_digests = known_licenses(), FULL_TEXT_DIGESTS
+    # At most one row per entry of the catalogue is broadcast, whatever the size of the corpus.
+    digests = F.broadcast(_catalogue(docs.sparkSession, known or {}, known_digests or {}))
     units = F.concat(F.array(F.array_join("lines", "")), "lines")
     is_whole = F.col("place") == 0
     return (
@@ -97,6 +95,23 @@ def scan_licenses(docs: DataFrame, known: Mapping[str, Iterable[str]] | None = N
     )
 
 
+def _catalogue(
+    spark: SparkSession, texts: Mapping[str, Iterable[str]], digests: Mapping[str, Iterable[str]]
+) -> DataFrame:
+    """Each ``license`` with each ``digest`` that stands for it, but never that of an empty text."""
+
+    def table(entries: Mapping[str, Iterable[str]], column: str) -> DataFrame:
+        records = [{"license": name, column: entry} for name in entries for entry in entries[name]]
+        return inline_table(spark, records, f"license string, {column} string")
+
+    return (
+        _canonical_lines(table(texts, "text"), F.col("license"))
+        .selectExpr("key AS license", "sha2(array_join(lines, ''), 256) AS digest")
+        .union(table(digests, "digest"))
+        .where("digest != sha2('', 256)")
+    )
+
+
 def _canonical_lines(rows: DataFrame, key: Column) -> DataFrame:
     """Each row's ``key``, and the ``lines`` of its text reduced to canonical letters and digits."""
     wording = F.regexp_replace(F.lower(whole_text()), _IGNORED, "")

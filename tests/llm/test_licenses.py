@@ -5,14 +5,21 @@ from __future__ import annotations
 import hashlib
 import re
 import textwrap
+from pathlib import Path
 
-from cagewatch.llm.license_texts import WORDINGS
+import pytest
+
+from cagewatch.llm.license_texts import FULL_TEXT_DIGESTS, WORDINGS
 from cagewatch.llm.licenses import scan_licenses
 from cagewatch.llm.queries import document_licenses
 from tests.llm.corpus import documents, odd_rows, stored_rows
 
 MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
 
+# Where Debian and its derivatives keep the long licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def _licenses_of(spark, texts: list[str], **options: object) -> list[tuple]:
     found = scan_licenses(documents(spark, enumerate(texts)), **options).collect()
@@ -59,6 +66,26 @@ def test_licences_that_share_a_text_are_all_reported(spark):
     assert found == [("A", ["A", "B"]), (None, []), (None, [])]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="The system has no licence texts.")
+def test_long_licences_are_known_whole_and_without_their_appendix(spark):
+    expected = {}
+    for name in FULL_TEXT_DIGESTS:
+        text = (SYSTEM_LICENSES / (name.removesuffix(".0") if "GPL" in name else name)).read_text()
+        expected |= {
+            text: name,
+            "".join(text.partition(END_OF_TERMS)[:2]): name,
+            textwrap.indent(text.replace("License", "LICENCE"), "# "): name,
+            text.replace(" not ", " ", 1): None,
+        }
+    assert [name for name, _ in _licenses_of(spark, list(expected))] == list(expected.values())
+
+
+def test_a_scanned_digest_can_stand_for_its_text(spark):
+    digest = scan_licenses(documents(spark, [(1, "House rules apply")])).first().digest
+    found = _licenses_of(spark, ["house-rules apply!", MIT], known_digests={"A": [digest]})
+    assert found == [("A", ["A"]), (None, [])]
+
+
 def test_odd_rows_give_one_result_per_document(spark, odd_docs):
     found = scan_licenses(odd_docs).collect()
     assert len(found) == len(set(odd_rows()))
