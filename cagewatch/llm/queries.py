@@ -20,7 +20,7 @@ from cagewatch.llm.packing import cut_pieces, pack
 from cagewatch.llm.quality import calibrate, judge
 from cagewatch.llm.sharding import assign_shards
 from cagewatch.llm.simhash import near_duplicate_groups
-from cagewatch.llm.texts import whole_text
+from cagewatch.llm.texts import use_small_batches, whole_text
 from cagewatch.llm.token_ids import token_bytes
 from cagewatch.operators.skew import on_all_cores
 from cagewatch.workspace import scratch_table
@@ -41,7 +41,8 @@ _HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
+    """One of the corpus tables. The session is made to `use_small_batches` for its texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -6,11 +6,21 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 from cagewatch.llm.arrays import bounded_slices
 
 BLOCK_BYTES = 2**22
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session that sets no Arrow batch size send Python about one block at a time.
+
+    Every task holds several copies of a batch outside the heap, where Spark cannot spill them.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, BLOCK_BYTES)
 
 
 def whole_text(text: Column | str = "text") -> Column:
