@@ -1,10 +1,12 @@
 """Removal of multi-line passages that repeat across a corpus, by content-defined chunks.
 
-A hash rolls over the hashes of a text's lines and chooses two kinds of cut. Its local minima divide
-a passage into short chunks. And where its value is rarer in the corpus than the value beside it, a
-shared passage begins or ends; without a cut there, the lines at its edges would fall into chunks
-with the text around them, and short passages would be missed altogether. Both kinds depend only on
-the lines next to the cut, so a passage is cut alike wherever it stands.
+A hash rolls over the hashes of a text's lines. Every run of lines over which its values repeat in
+the corpus is a shared passage, and its local minima divide that into short chunks. The cuts depend
+only on the lines next to them, so most chunks of a copy equal earlier ones and go whole.
+
+A copy that begins, ends or was edited within a chunk has a new chunk there. So the first occurrence
+of each chunk is compared again, by pairs of lines. Neighbouring chunks share a line, so that every
+pair lies in one of them, and no repeated passage is missed, wherever the cuts fall.
 
 A paragraph that was never wrapped is as much a passage as one that was, though it is a single line.
 So a very long line also counts as a chunk by itself.
@@ -36,7 +38,8 @@ _BASE, _MODULUS = 0x100000001B3, 2**61 - 1
 # Matches a text with two lines that are not blank.
 _SEVERAL_LINES = r"\A\s*+\S[^\n]*+\n\s*+\S"
 _SEAMS = pa.list_(pa.struct({"at": pa.int32(), "is_paragraph": pa.bool_(), "hash": pa.int64()}))
-_CHUNKS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "chunk": pa.binary()}))
+_CHUNKS = pa.list_(pa.struct({"edges": pa.list_(pa.int32()), "chunk": pa.binary()}))
+_PLACE = ["key", "start", "end"]
 
 
 def rolling_hashes(lines: Sequence[bytes], window: int) -> list[int]:
@@ -73,12 +76,12 @@ def line_chunks(text: bytes, window: int = 2, reach: int = 1) -> list[bytes]:
 def remove_repeated_chunks(
     docs: DataFrame, window: int = 2, reach: int = 1, paragraph_words: int | None = PARAGRAPH_WORDS
 ) -> DataFrame:
-    """Keep only the first occurrence in the corpus of each chunk of ``text``.
+    """Keep only the first occurrence in the corpus of each passage of ``text``.
 
-    Texts are cut at the edges of shared passages, and the passages into `line_chunks` of two or
-    more lines. A line of more than ``paragraph_words`` words is a chunk too, unless that is None.
-    Chunks are equal if the bytes of their lines are; blank lines do not count, and go with the line
-    before. First means least ``doc_id``, null ids last, and then earliest in the text.
+    A passage is two or more lines, or one of more than ``paragraph_words`` words, unless that is
+    None. It goes if its bytes occur wholly before it; blank lines do not count, and go with the
+    line before. First means least ``doc_id``, null ids last, and then earliest in the text.
+    ``window`` and ``reach`` shape the `line_chunks` that are compared, but not the result.
 
     Every row stays with all its columns, its text shortened or even emptied, and ``removed_chars``
     is added or replaced. Null and blank texts, and those of one short line, stay as they are. Rows
@@ -87,15 +90,14 @@ def remove_repeated_chunks(
     if window < 1 or reach < 1 or (paragraph_words is not None and paragraph_words < 1):
         raise ValueError("window, reach and paragraph_words must be at least 1.")
     seams = scratch_table(_seams(docs, paragraph_words))
-    chunks = scratch_table(_shared_chunks(docs, scratch_table(_inner_seams(seams)), window, reach))
-    place = ["key", "start", "end"]
-    firsts = first_per_key(chunks, ["hash", "chunk"], place)
-    # Sorted apart, starts and ends still bound the same gaps, also where one span holds another.
+    passages = scratch_table(_inner_seams(seams))
+    chunks = scratch_table(_shared_chunks(docs, passages, window, reach))
+    firsts = scratch_table(first_per_key(chunks, ["hash", "chunk"], _PLACE))
+    later = chunks.select(_PLACE).join(firsts.select(_PLACE), _PLACE, "left_anti")
+    # Sorted apart, starts and ends still bound the same gaps, also where spans overlap.
     spans = F.struct(*[F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")])
     repeats = scratch_table(
-        chunks.join(firsts.select(place), place, "left_anti")
-        .groupBy("key")
-        .agg(spans.alias("spans"))
+        later.union(_repeated_pairs(firsts)).groupBy("key").agg(spans.alias("spans"))
     )
     return _without_spans(docs, repeats, seams.where("at = 0").select("key"), paragraph_words)
 
@@ -129,23 +131,17 @@ def _has_seams(paragraph_words: int | None) -> Column:
 
 
 def _inner_seams(seams: DataFrame) -> DataFrame:
-    """Per ``key``, the ``paragraphs`` that repeat, and the ``inner`` seams of passages.
-
-    An inner seam repeats, and no neighbour does so more often.
-    """
+    """Per ``key``, the ``paragraphs`` that repeat, and the ``inner`` seams: all that repeat."""
 
     def places(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.col("at"))))
 
     repeated = seams.groupBy("hash").count().where("count > 1")
     likely = possible_matches(seams, repeated, ["hash"])
-    beside = Window.partitionBy("key").orderBy("at").rangeBetween(-1, 1)
     is_paragraph = F.col("is_paragraph")
     return (
         _with_frequencies(likely)
         .where("frequency > 1")
-        .withColumn("most", F.max(F.when(~is_paragraph, F.col("frequency"))).over(beside))
-        .where("is_paragraph OR frequency = most")
         .groupBy("key")
         .agg(places(~is_paragraph).alias("inner"), places(is_paragraph).alias("paragraphs"))
     )
@@ -164,9 +160,12 @@ def _with_frequencies(seams: DataFrame) -> DataFrame:
 
 
 def _shared_chunks(docs: DataFrame, passages: DataFrame, window: int, reach: int) -> DataFrame:
-    """Each ``chunk`` of the shared passages, with its ``hash``, ``key``, ``start`` and ``end``."""
+    """Each ``chunk`` of the shared passages, with its ``hash``, ``key``, ``start`` and ``end``.
 
-    @F.arrow_udf("array<struct<start: int, end: int, chunk: binary>>")
+    Its ``edges`` are the start of each of its filled lines, and then its end.
+    """
+
+    @F.arrow_udf("array<struct<edges: array<int>, chunk: binary>>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, inner, paragraphs in batches:
             for block in bounded_slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
@@ -179,29 +178,52 @@ def _shared_chunks(docs: DataFrame, passages: DataFrame, window: int, reach: int
         first_per_key(keyed, ["key"], ["key"])
         .join(passages, "key")
         .select("key", F.inline_outer(cut(whole_text().cast("binary"), "inner", "paragraphs")))
+        .withColumns({"start": F.array_min("edges"), "end": F.array_max("edges")})
         .withColumn("hash", F.xxhash64("chunk"))
     )
 
 
 def _chunks_along(
     text: bytes, inner: list[int], paragraphs: list[int], window: int, reach: int
-) -> Iterator[tuple[int, int, bytes]]:
-    """The span and filled lines of each paragraph, and each chunk along the ``inner`` seams."""
+) -> Iterator[tuple[list[int], bytes]]:
+    """The edges and filled lines of each paragraph, and each chunk along the ``inner`` seams."""
     lines = text.split(b"\n")
     numbers = [number for number, line in enumerate(lines) if line.strip()]
+    filled = [lines[number] for number in numbers]
     starts = [0, *numbers[1:], len(lines)]
     for at in paragraphs:
-        yield starts[at], starts[at + 1], lines[numbers[at]]
+        yield starts[at : at + 2], filled[at]
     for _, run in itertools.groupby(enumerate(inner), lambda pair: pair[1] - pair[0]):
         seams = [seam for _, seam in run]
-        first = seams[0]
-        passage = b"\n".join(lines[number] for number in numbers[first : seams[-1] + 2])
-        for chunk in line_chunks(passage, window, reach):
+        first, end = seams[0], seams[-1] + 2
+        for chunk in line_chunks(b"\n".join(filled[first:end]), window, reach):
             following = first + chunk.count(b"\n") + 1
-            yield starts[first], starts[following], chunk
+            stop = min(following + 1, end)
+            yield starts[first : stop + 1], b"\n".join(filled[first:stop])
             first = following
 
 
+def _repeated_pairs(chunks: DataFrame) -> DataFrame:
+    """The place of each pair of lines in the ``chunks`` whose bytes occur wholly before it."""
+    pairs = (
+        chunks.select("key", "edges", F.split(F.col("chunk").cast("string"), "\n").alias("lines"))
+        .selectExpr("*", "posexplode(slice(lines, 2, size(lines))) AS (at, lower)")
+        .selectExpr(
+            "key",
+            "edges[at] AS start",
+            "edges[at + 1] AS middle",
+            "edges[at + 2] AS end",
+            "lines[at] AS upper",
+            "lower",
+        )
+        .withColumns({"hash": F.xxhash64("upper", "lower"), "is_echo": F.expr("upper = lower")})
+    )
+    # Of three equal lines, the last two overlap the first two rather than repeat them.
+    start = F.explode(F.expr("if(is_echo, array(start, middle), array(start))")).alias("start")
+    kept = first_per_key(pairs, ["hash", "upper", "lower"], _PLACE).select("key", "is_echo", start)
+    return pairs.join(kept, kept.columns, "left_anti").select(_PLACE)
+
+
 def _without_spans(
     docs: DataFrame, repeats: DataFrame, row_keys: DataFrame, paragraph_words: int | None
 ) -> DataFrame:

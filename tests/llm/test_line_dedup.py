@@ -7,6 +7,8 @@ from collections import Counter
 from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,18 +23,6 @@ def _filled(text: str) -> list[str]:
     return [line for line in text.split("\n") if line.strip()]
 
 
-def _plain_pieces(text: str, frequency: Counter) -> list[str]:
-    """Cut between two lines that are a rarer pair than the pair before or after them."""
-    counts = [frequency[pair] for pair in pairwise(_filled(text))]
-    cuts = [count < max(2, *counts[max(n - 1, 0) : n + 2]) for n, count in enumerate(counts)]
-    begins_piece, pieces = iter([False, *cuts]), [[]]
-    for line in text.split("\n"):
-        if line.strip() and next(begins_piece):
-            pieces.append([])
-        pieces[-1].append(line)
-    return ["\n".join(piece) for piece in pieces]
-
-
 def _with_their_blanks(chunk: str) -> list[str]:
     """Each filled line together with the blank lines that go with it."""
     groups = [[]]
@@ -44,20 +34,18 @@ def _with_their_blanks(chunk: str) -> list[str]:
 
 
 def _plain_dedup(texts: dict[int, str], paragraph_words: int | None = 50) -> dict[int, str]:
-    frequency = Counter(pair for text in texts.values() for pair in pairwise(_filled(text)))
-    seen, seen_lines, rests = set(), set(), {}
+    """Drop both lines of every pair that stood wholly before, and every paragraph seen before."""
+    firsts, seen_lines, rests = {}, set(), {}
     for doc_id, text in sorted(texts.items()):
-        kept = []
-        for piece in _plain_pieces(text, frequency):
-            for chunk in map(bytes.decode, line_chunks(piece.encode())):
-                content = tuple(_filled(chunk))
-                if content in seen and len(content) > 1:
-                    continue
-                seen.add(content)
-                for line, with_blanks in zip(content or [""], _with_their_blanks(chunk)):
-                    if line not in seen_lines or len(line.split()) <= (paragraph_words or math.inf):
-                        kept.append(with_blanks)
-                    seen_lines.add(line)
+        repeated, kept = set(), []
+        for at, pair in enumerate(pairwise(_filled(text))):
+            if firsts.setdefault(pair, (doc_id, at)) < (doc_id, at - 1):
+                repeated |= {at, at + 1}
+        for at, (line, group) in enumerate(zip(_filled(text) or [""], _with_their_blanks(text))):
+            is_paragraph = len(line.split()) > (paragraph_words or math.inf)
+            if at not in repeated and not (is_paragraph and line in seen_lines):
+                kept.append(group)
+            seen_lines.add(line)
         rests[doc_id] = "\n".join(kept)
     return rests
 
@@ -105,6 +93,35 @@ def test_short_passages_go_whole_from_any_place(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_no_passage_survives_in_a_large_group_of_edited_and_truncated_copies(spark, tmp_path):
+    random = Random(8)
+    # An original and its altered copies, made up for the test. Any two lines have over 50 words.
+    original = [words(random, 26) for _ in range(60)]
+    texts = [original]
+    for _ in range(300):
+        edited, at = original.copy(), random.randrange(59)
+        edited[random.randrange(60)] = words(random, 26)
+        texts += [edited, original[at : random.randint(at + 2, 60)], original]
+    rows = {doc_id: "\n".join(text) for doc_id, text in enumerate(texts)}
+    table = pa.table({"doc_id": list(rows), "text": list(rows.values())})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    found = {row.doc_id: row.text for row in deduplicated_lines(spark, str(tmp_path)).collect()}
+    pairs = Counter(pair for text in found.values() for pair in pairwise(_filled(text)))
+    assert max(pairs.values()) == 1
+    assert found[0].split("\n") == original
+    assert {doc_id for doc_id, text in found.items() if text} == {0, *range(1, len(texts), 3)}
+    assert found == _plain_dedup(rows)
+
+
+@pytest.mark.parametrize(("window", "reach"), [(1, 1), (4, 3)])
+def test_the_result_does_not_depend_on_the_cuts(spark, window, reach):
+    random = Random(9)
+    runs = [f"{letter}\n" * times for letter in "abcdefghijklmnop " for times in (1, 1, 2, 3, 5)]
+    texts = {n: "".join(random.choices(runs, k=random.randint(0, 8))) for n in range(150)}
+    found = _deduplicated(spark, list(texts.items()), window=window, reach=reach)
+    assert found == _plain_dedup(texts)
+
+
 def test_overlapping_and_periodic_passages_end_as_by_a_plain_loop(spark):
     random = Random(4)
     choices = [*"abcdefghijklmnopqrstuvwxyzé数", "", " ", "a\r"]
