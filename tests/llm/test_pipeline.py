@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import corpus_pipeline
@@ -48,6 +50,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [row.doc_id for row in outputs[4]].count(5) == 1
 
 
+def test_a_passage_of_many_copies_reaches_packing_once(spark, tmp_path):
+    random = Random(2)
+    # An original with edited (odd ids) and exact copies, made up for the test.
+    original = [words(random, 26) + "." for _ in range(30)]
+    texts = {doc_id: original.copy() for doc_id in range(100)}
+    for doc_id in range(1, 100, 2):
+        texts[doc_id][random.randrange(30)] = words(random, 26) + "."
+    rows = [(doc_id, "\n".join(text), "xx") for doc_id, text in texts.items()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = inline_table(spark, [{"doc_id": doc_id, "quality": 1} for doc_id in texts], LABELS)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+
+    docs, inputs = spark.read.parquet(str(tmp_path / "documents.parquet")), {}
+    for name, stage in corpus_pipeline.STAGES:
+        inputs[name] = {row.doc_id: row.text.split("\n") for row in docs.collect()}
+        docs = scratch_table(stage(spark, docs, str(tmp_path)))
+    assert inputs["line_dedup"] == texts
+
+    packed = inputs["best_fit_packing"]
+    pairs = Counter(pair for text in packed.values() for pair in pairwise(text))
+    assert {pairs[pair] for pair in pairwise(original)} == {1}
+    assert {doc_id for doc_id in packed if doc_id % 2 == 0} == {0}
+    assert {row.doc_id for row in docs.collect()} == set(packed)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     inline_table(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
