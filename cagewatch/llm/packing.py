@@ -2,7 +2,7 @@
 
 The pieces are dealt into groups of bounded size, and each group is packed by best-fit decreasing.
 Nearly full bins are final. Underfull ones climb a tree, whose nodes pack them as items together
-with those of neighbouring groups. Only ids and lengths move; the tokens stay where they are.
+with those of other groups. Only ids and lengths move; the tokens stay where they are.
 """
 
 from __future__ import annotations
@@ -19,16 +19,19 @@ from cagewatch.functions.names import unused_name
 from cagewatch.llm.token_ids import ID_BYTES
 from cagewatch.workspace import scratch_table
 
-_PLACEMENTS = "node bigint, item bigint, bin bigint, offset bigint, load bigint, climbs boolean"
+_PLACEMENTS = (
+    "node bigint, item bigint, bin bigint, offset bigint, load bigint, climbs boolean, "
+    "is_emptiest boolean"
+)
 
 
 @dataclass(frozen=True)
 class PackingTree:
     """The shape of the tree.
 
-    A node packs about ``node_items`` items or fewer and has up to ``fan_in`` children. A bin is
-    nearly full from the share ``full_share`` on. Of the others, a node passes up as many as its
-    parent has room for, the emptiest first; the rest become sequences as they are.
+    A node packs about ``node_items`` items or fewer. A bin is nearly full from the share
+    ``full_share`` on. All others climb, to a level with as many nodes as their number needs, until
+    no two of them fit together. The emptiest bins of ``fan_in`` neighbours meet in one node.
     """
 
     node_items: int = 50_000
@@ -120,14 +123,17 @@ def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 def _place(items: DataFrame, capacity: int, tree: PackingTree) -> DataFrame:
     """The final ``bin`` and ``offset`` of each ``item`` of a given ``size``."""
-    nodes = max(math.ceil(items.count() / tree.node_items), 1)
+    nodes = _nodes_for(items, tree)
     items = items.withColumn("node", F.pmod(F.xxhash64("item"), F.lit(nodes)))
     levels = []
-    while nodes > 1:
+    while nodes > 1 and _any_two_fit(items, capacity):
         levels.append(scratch_table(_pack_nodes(items, capacity, tree)))
-        parent = f"node div {tree.fan_in} AS node"
-        items = levels[-1].where("climbs").selectExpr("bin AS item", "load AS size", parent)
-        nodes = math.ceil(nodes / tree.fan_in)
+        climbing = levels[-1].where("climbs")
+        nodes = _nodes_for(climbing, tree)
+        # Only a node's emptiest bin can be half full or less, and every merge needs such a bin.
+        # The emptiest ones converge on node 0, so the climb ends even if the levels do not narrow.
+        parent = f"pmod(if(is_emptiest, node div {tree.fan_in}, xxhash64(bin)), {nodes}) AS node"
+        items = climbing.selectExpr("bin AS item", "load AS size", parent)
 
     placed = _pack_nodes(items, capacity, tree).select("item", "bin", "offset")
     for level in reversed(levels):
@@ -138,6 +144,14 @@ def _place(items: DataFrame, capacity: int, tree: PackingTree) -> DataFrame:
     return placed
 
 
+def _nodes_for(items: DataFrame, tree: PackingTree) -> int:
+    return max(math.ceil(items.count() / tree.node_items), 1)
+
+
+def _any_two_fit(items: DataFrame, capacity: int) -> bool:
+    return sum(row.size for row in items.select("size").orderBy("size").take(2)) <= capacity
+
+
 def _pack_nodes(items: DataFrame, capacity: int, tree: PackingTree) -> DataFrame:
     """Pack each node's items. The first item of a bin tells its ``load`` and if it ``climbs``."""
 
@@ -146,9 +160,7 @@ def _pack_nodes(items: DataFrame, capacity: int, tree: PackingTree) -> DataFrame
         sizes = node["size"].to_numpy()
         bins, offsets = best_fit(sizes.tolist(), capacity)
         loads = np.bincount(bins, sizes, len(sizes)).astype(np.int64)
-        underfull = np.flatnonzero((loads > 0) & (loads < tree.full_share * capacity))
-        emptiest = underfull[np.argsort(loads[underfull], kind="stable")]
-        climbing = emptiest[: tree.node_items // tree.fan_in]
+        emptiest = np.where(loads > 0, loads, capacity).argmin()
         return pa.table(
             {
                 "node": node["node"],
@@ -156,7 +168,8 @@ def _pack_nodes(items: DataFrame, capacity: int, tree: PackingTree) -> DataFrame
                 "bin": node["item"].take(bins),
                 "offset": offsets,
                 "load": loads,
-                "climbs": np.isin(np.arange(len(sizes)), climbing),
+                "climbs": (loads > 0) & (loads < tree.full_share * capacity),
+                "is_emptiest": np.arange(len(sizes)) == emptiest,
             }
         )
 

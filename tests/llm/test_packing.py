@@ -63,6 +63,19 @@ def test_underfull_bins_are_merged_up_the_tree(spark):
     assert _loads(_packed(spark, [1] * 100, tree), 100) == [100]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_no_two_underfull_sequences_would_fit_together(spark, seed):
+    lengths = Random(seed).choices(range(35, 62), k=60)
+    placed = _packed(spark, lengths, PackingTree(node_items=4, fan_in=4))
+    assert Counter(row.length for row in placed) == Counter(lengths)
+    assert sum(sorted(_loads(placed, 100))[:2]) > 100
+
+
+def test_the_climb_ends_though_most_bins_can_never_merge(spark):
+    placed = _packed(spark, [40, 55, *[70] * 60], PackingTree(node_items=4, fan_in=4))
+    assert Counter(_loads(placed, 100)) == {95: 1, 70: 60}
+
+
 def test_a_deep_tree_places_every_item_with_little_waste(spark):
     lengths = Random(1).choices(range(1, 60), k=3_000)
     placed = _packed(spark, lengths, PackingTree(node_items=300, fan_in=4))
