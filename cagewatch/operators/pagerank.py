@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.operators.skew import HotKeys
@@ -19,13 +21,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     point, so every node starts with one unit, the units flow along the edges until they have died
     away, and the totals are scaled to sum to 1 at the end. Once no node receives more than
     ``tolerance`` in a step, every total lacks less than that share of its exact value.
+
+    All joins of the graph are shuffled. Its files compress so well that Spark would otherwise
+    broadcast the edges or the scores of a large graph, and do so again and again as the units flow.
     """
     edges = scratch_table(edges)
     nodes = scratch_table(_node_weights(edges))
     outgoing = edges.withColumnRenamed("source", "node")
     hubs = HotKeys.find(outgoing, ["node"])
+    join_on_node = partial(hubs.join, on=["node"], spread_by=["target"], always_shuffle=True)
     links = scratch_table(
-        hubs.join(outgoing, nodes, ["node"], spread_by=["target"]).select(
+        join_on_node(outgoing, nodes).select(
             "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
         )
     )
@@ -35,7 +41,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     flow = _inflow(from_start.withColumn("latest", F.col("received")))
     while True:
         for _ in range(_STEPS_PER_PASS):
-            passed_on = hubs.join(links, flow, ["node"], spread_by=["target"]).select(
+            passed_on = join_on_node(links, flow).select(
                 "target", *[(share * F.col(c)).alias(c) for c in ("latest", "received")]
             )
             flow = _inflow(passed_on.unionByName(from_start))
@@ -45,7 +51,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
             break
 
     score = (1 + F.coalesce("received", F.lit(0.0))) / (nodes.count() + (received or 0.0))
-    return nodes.join(flow, "node", "left").select(*nodes.columns, score.alias("score"))
+    totals = nodes.join(flow.hint("merge"), "node", "left")
+    return totals.select(*nodes.columns, score.alias("score"))
 
 
 def _node_weights(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, functions as F
 
 from cagewatch.operators.key_filter import FILTER_WORDS_SETTING, possible_matches
+from cagewatch.operators.pagerank import page_rank
 from cagewatch.operators.skew import (
     DEFAULT_HOT_KEY_ROWS,
     HOT_KEY_ROWS_SETTING,
@@ -164,6 +165,25 @@ def test_edges_that_were_shuffled_once_stay_in_place(spark, any_key_size):
     assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
+@pytest.mark.parametrize("hot_key_rows", [DEFAULT_HOT_KEY_ROWS, 7])
+def test_page_rank_broadcasts_no_part_of_the_graph(spark, monkeypatch, hot_key_rows):
+    joins = set()
+
+    def run_and_note_joins(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        joins.update(re.findall(r"(\w+Join) \[node#", plan))
+        return scratch_table(rows)
+
+    monkeypatch.setattr("cagewatch.operators.pagerank.scratch_table", run_and_note_joins)
+    star = spark.range(1, 21).selectExpr("0L AS source", "id AS target", "1L AS weight")
+    with configured(spark, {HOT_KEY_ROWS_SETTING: str(hot_key_rows)}):
+        ranks = run_and_note_joins(page_rank(star))
+    assert joins == {"SortMergeJoin"}
+    expected = {0: 1 / 21.85} | dict.fromkeys(range(1, 21), (1 + 0.85 / 20) / 21.85)
+    assert dict(ranks.select("node", "score").collect()) == pytest.approx(expected)
+
+
 def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     earlier = materialize(spark.range(3))
