@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -16,9 +19,10 @@ from cagewatch.sinks.case_store import CaseStore
 from cagewatch.sources.feed import Feed
 from cagewatch.sources.specs import EXTRACT_FIELDS, TRANSACTIONS
 from cagewatch.sources.tables import Tables, inline_table
-from cagewatch.sources.typed_files import MissingColumns
+from cagewatch.sources.typed_files import Layout, MissingColumns
 from cagewatch.streaming.transactions import TransactionUpsert
-from tests.builders import day, version, write_tables
+from cagewatch.workspace import scratch_table
+from tests.builders import day, noon, version, write_tables
 from tests.comparison import rows_of
 
 
@@ -94,3 +98,45 @@ def test_an_extract_loads_whole_or_not_at_all_and_only_once(spark, tables, versi
             ("loaded", [], ["ptnid"], 1),
         ]
     assert rows_of(feed.read(ALL_DAYS)) == rows_of(versions.where("transid != 0"))
+
+
+def test_more_layouts_add_no_shuffle_and_each_is_opened_once(spark, tables, versions, tmp_path):
+    shuffles = []
+    for count, kind in enumerate(["bigint", "int", "string"], start=1):
+        _add_file(tables, versions.withColumn("ptnid", F.col("ptnid").cast(kind)))
+        with (
+            patch("cagewatch.jobs.extracts.scratch_table", wraps=scratch_table) as save,
+            patch.object(Layout, "read", autospec=True, side_effect=Layout.read) as read,
+        ):
+            load_extracts(tables.location(TRANSACTIONS), Feed(spark, str(tmp_path / kind)))
+        opened = [call.args[0].base for call in read.call_args_list]
+        assert opened.count(tables.location(TRANSACTIONS)) == count
+        save.assert_called_once()
+        plan = save.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(plan.count("Exchange"))
+    assert shuffles[1] == shuffles[2]
+    assert re.search(r" HashAggregate\(keys=\[[^]]*layout", plan), plan
+
+
+def test_odd_extracts_are_reported_and_repeated_rows_stay(spark, tables, tmp_path):
+    rows = [version(1), version(1), version(None, amount=None, src_property="")]
+    placeless = [version(2, src_property=None), version(3, load_date=None)]
+    extracts = inline_table(spark, rows + placeless, TRANSACTIONS.schema)
+    _add_file(tables, extracts.withColumn("debitamt", F.col("debitamt").cast("double")))
+    _add_file(tables, extracts.withColumn("ptnid", F.col("ptnid").cast("string")))
+    _add_file(tables, extracts.limit(0).drop("devid"))
+    feed, found = Feed(spark, str(tmp_path / "loaded")), ("loaded", (), ("ptnid", "debitamt"))
+    expected = [
+        ("NORTH", day(-1), *found, 4, 0, 400, noon(0)),
+        ("", day(-1), *found, 2, 0, 0, noon(0)),
+        (None, day(-1), *found, 0, 0, 0, None),
+        ("NORTH", None, *found, 0, 0, 0, None),
+    ]
+    for _ in range(2):
+        assert rows_of(load_extracts(tables.location(TRANSACTIONS), feed)) == Counter(expected)
+
+
+def test_a_folder_without_extracts_gives_an_empty_report(spark, tmp_path):
+    report = load_extracts(str(tmp_path), Feed(spark, str(tmp_path / "loaded")))
+    assert report.isEmpty()
+    assert dict(report.dtypes)["missing_columns"] == "array<string>"
