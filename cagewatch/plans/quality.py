feed_column_profile: count ids and times apart from the other columns

Symptom: Profiling a large feed filled the tasks' memory and spilled to disk.
Evidence: Each task kept the distinct values of all twelve columns in one hash table, under keys with a slot for every type. On 2.69 million rows a task held 252 MB, and 7.0 of the 9.0 million shuffled values were transaction ids and times.
Fix: Count transid, lastmoddate and transdt each alone under a narrow key, and the other nine columns together. Every scan reads only the property and its own columns, and repeats are still summed before the shuffle.
Effect: at 1 GB of input CPU 665 -> 707 s, shuffle 0.77 -> 0.83 GB, spill 0.56 -> 0.00 GB, read 0.66 -> 0.69 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 885 -> 235 MB; at 6 GB of input CPU 3955 -> 2532 s, shuffle 4.16 -> 4.77 GB, spill 3.83 -> 0.84 GB, read 3.95 -> 4.12 GB, longest task 89 -> 33 s, peak JVM execution memory of a task 940 -> 885 MB; with hot keys, at 1 GB of input CPU 878 -> 516 s, shuffle 0.78 -> 0.83 GB, spill 0.57 -> 0.00 GB, read 0.65 -> 0.68 GB, longest task 60 -> 13 s, peak JVM execution memory of a task 885 -> 235 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cagewatch.functions.amounts import count_total, money_total
@@ -18,6 +20,9 @@ from cagewatch.workspace import materialize
 # Files are cut in the morning, so a version that comes in the next day's file is still on time.
 ON_TIME_LAG_DAYS = 1
 
+# A transaction's own id and times, which few other rows share.
+_NEARLY_UNIQUE = ("transid", "lastmoddate", "transdt")
+
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per property and calendar day of the feed: missing files, repeats, new ids and late rows."""
@@ -61,33 +66,41 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per property and source column: nulls, blanks, distinct values and the top value's rows."""
+    feed = Tables(spark, data_dir).read(TRANSACTIONS)
+    # A task holds every distinct value that it meets, so the columns with most are counted alone.
+    # Each scan reads only the property and its own columns.
+    alone = [[name] for name in _NEARLY_UNIQUE]
+    together = [name for name in EXTRACT_FIELDS if name not in _NEARLY_UNIQUE]
+    return reduce(DataFrame.union, [_column_profile(feed, names) for names in [*alone, together]])
+
+
+def _column_profile(feed: DataFrame, names: list[str]) -> DataFrame:
     # Every cell becomes a row with its value in the slot of its type, which spares formatting it.
-    kinds = sorted(set(EXTRACT_FIELDS.values()))
-    slots = {kind: f"slot_{index}" for index, kind in enumerate(kinds)}
+    kinds = [EXTRACT_FIELDS[name] for name in names]
+    slots = {kind: f"slot_{index}" for index, kind in enumerate(sorted(set(kinds)))}
     cells = [
         F.struct(
             F.lit(position).alias("position"),
-            F.col(name).isNotNull().alias("is_filled"),
             *[
                 (F.col(name) if kind == own_kind else F.lit(None).cast(kind)).alias(slot)
                 for kind, slot in slots.items()
             ],
         )
-        for position, (name, own_kind) in enumerate(EXTRACT_FIELDS.items())
+        for position, (name, own_kind) in enumerate(zip(names, kinds))
     ]
-    rows, is_filled = F.col("count"), F.col("is_filled")
-    column_name = F.lit(list(EXTRACT_FIELDS))[F.col("position")].alias("column_name")
+    rows = F.col("count")
+    is_filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
+    is_blank = F.trim(slots["string"]) == "" if "string" in slots else F.lit(False)
+    column_name = F.lit(names)[F.col("position")].alias("column_name")
     return (
-        Tables(spark, data_dir)
-        .read(TRANSACTIONS)
-        .select("src_property", F.inline(F.array(*cells)))
-        .groupBy("src_property", "position", "is_filled", *slots.values())
+        feed.select("src_property", F.inline(F.array(*cells)))
+        .groupBy("src_property", "position", *slots.values())
         .count()
         .groupBy("src_property", column_name)
         .agg(
             F.sum(rows).alias("row_count"),
             count_total(F.when(~is_filled, rows)).alias("null_rows"),
-            count_total(F.when(F.trim(slots["string"]) == "", rows)).alias("blank_rows"),
+            count_total(F.when(is_blank, rows)).alias("blank_rows"),
             F.count_if(is_filled).alias("distinct_values"),
             F.max(F.when(is_filled, rows).otherwise(0)).alias("top_value_rows"),
         )
